@@ -1,0 +1,9 @@
+WITH stripped AS (
+    SELECT *, '[\s\v\x{85}\p{Z}]+' AS space,
+        regexp_replace(name, '^' || space || '|' || space || '$', '', 'g') AS words
+    FROM teacher_list
+)
+SELECT term_id, name,
+    nullif(regexp_extract(words, '(?s)^(.+?)' || space || '(.+)$', 1), '') AS first_name,
+    nullif(regexp_extract(words, '(?s)^(.+?)' || space || '(.+)$', 2), '') AS last_name
+FROM stripped
