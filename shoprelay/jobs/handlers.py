@@ -27,7 +27,7 @@ from shoprelay.storage.folders import Scratch
 
 @dataclass(frozen=True)
 class Work:
-    """What a handler is given. `changes` holds, per table, its compacted and routed changes."""
+    """What a handler is given. `changes` holds the `routed_keys` of each table."""
 
     shop: Shop
     run: Run
@@ -35,18 +35,10 @@ class Work:
     target: Target
     scratch: Scratch
 
-    def ids(self, *tables: str) -> DataFrame:
-        """The distinct changed ids of the given tables, or of all."""
-        frames = [self.changes[table].select("id") for table in tables or self.changes]
-        return union_all(frames).distinct() if len(frames) > 1 else frames[0]
-
     def scope(self, *tables: str) -> Scope:
-        """The scope of `ids`."""
-        return Scope(self.ids(*tables), self.scratch)
-
-    def stage(self, records: DataFrame) -> DataFrame:
-        """Build records once. They are then checked, delivered and merged from the same rows."""
-        return self.scratch.table(records)
+        """The changed ids of the given tables, or of all."""
+        frames = [self.changes[table].select("id") for table in tables or self.changes]
+        return Scope(union_all(frames).distinct() if len(frames) > 1 else frames[0], self.scratch)
 
 
 Handler = Callable[[Work], list[Load]]
@@ -58,87 +50,90 @@ def load_members(work: Work) -> list[Load]:
         posts = work.scope(schemas.POSTS)
         members = members_of_posts(work.shop, posts)
         if schemas.CUSTOMERS in work.changes:
-            members = members.union(work.ids(schemas.CUSTOMERS))
+            members = members.union(work.scope(schemas.CUSTOMERS).keys)
         scope = posts.derive(members)
     else:
         scope = work.scope()
-    return [Load(work.stage(member_records(work.shop, work.run, scope)))]
+    return [Load(member_records(work.shop, work.run, scope), keys=scope.keys)]
 
 
 def load_orders(work: Work) -> list[Load]:
     """Changed orders."""
-    return [Load(work.stage(order_records(work.shop, work.run, work.scope())))]
+    scope = work.scope()
+    return [Load(order_records(work.shop, work.run, scope), keys=scope.keys)]
 
 
 def load_teachers(work: Work) -> list[Load]:
     """Changed teachers."""
-    return [Load(work.stage(teacher_records(work.shop, work.run, work.scope())))]
+    scope = work.scope()
+    return [Load(teacher_records(work.shop, work.run, scope), keys=scope.keys)]
 
 
 def load_products(work: Work) -> list[Load]:
     """Changed products, built once: those that send their stock, and those that don't."""
     site, key = work.run.site, schemas.PRODUCT.key
     sends_stock = {
-        StockRule.FIRST_IS_INSERT: F.col("operation") == INSERT,
-        StockRule.ANY_IS_INSERT: F.col("any_insert"),
-        StockRule.ALWAYS: F.lit(True),
+        StockRule.FIRST_IS_INSERT: "first_is_insert",
+        StockRule.ANY_IS_INSERT: "any_is_insert",
+        StockRule.ALWAYS: "true",
     }[site.stock_rule]
-    batch = work.changes[schemas.POSTS].select("id", sends_stock.alias("sends_stock"))
+    batch = work.changes[schemas.POSTS].selectExpr("id", f"{sends_stock} AS sends_stock")
     records = product_records(work.shop, work.run, work.scope())
     records = records.join(batch.withColumnRenamed("id", key), key)
     if site.inherit_within_batch:
         records = inherit_within(records, batch, "sends_stock")
-    records = work.stage(records)
-    loads = [Load(records.where("sends_stock").drop("sends_stock"))]
-    if site.stock_rule is not StockRule.ALWAYS:
-        loads.append(Load(records.where("NOT sends_stock").drop("sends_stock", "available_stock")))
-    return loads
+    if site.stock_rule is StockRule.ALWAYS:
+        return [Load(records.drop("sends_stock"), keys=work.scope().keys)]
+    records = work.scratch.table(records)
+    return [
+        Load(records.where("sends_stock").drop("sends_stock")),
+        Load(records.where("NOT sends_stock").drop("sends_stock", "available_stock")),
+    ]
 
 
 def load_order_items(work: Work) -> list[Load]:
     """Changed lines and their refunds, by the site's refund rule."""
     match work.run.site.refund_rule:
         case RefundRule.ADJUST:
-            lines = _changed_lines(work)
-            return [Load(sales_records(lines, work.run)), _adjustments(work, lines)]
+            lines = work.scratch.table(order_lines(work.shop, scope=work.scope()))
+            return [Load(sales_records(lines, work.run)), _adjustments(lines, work.target)]
         case RefundRule.RECOMPUTE:
-            return _recomputed_lines(work)
+            net = refunds.net_lines_around(work.shop, work.scope())
+            net = work.scratch.table(net.where("changed OR is_stray"))
+            return [
+                Load(refunds.net_records(net.where("changed"), work.run, refunds.net_quantity())),
+                recomputed_refunds(net, wanted="changed AND NOT has_sale"),
+            ]
         case RefundRule.NONE:
-            return [Load(work.stage(plain_item_records(work.shop, work.run, work.scope())))]
+            scope = work.scope()
+            return [Load(plain_item_records(work.shop, work.run, scope), keys=scope.keys)]
 
 
 def load_sales_only(work: Work) -> list[Load]:
     """Changed sales lines as they were sold. Stored refund amounts stay."""
-    return [Load(sales_records(_changed_lines(work), work.run))]
+    scope = work.scope()
+    return [Load(sales_records(order_lines(work.shop, scope=scope), work.run), keys=scope.keys)]
 
 
 def load_refunds_only(work: Work) -> list[Load]:
     """Changed refund lines, added to what the target holds."""
-    return [_adjustments(work, _changed_lines(work))]
+    lines = order_lines(work.shop, *refunds.REFUND_ATTRIBUTES, scope=work.scope())
+    return [_adjustments(work.scratch.table(lines), work.target)]
 
 
-def refund_load(patches: DataFrame, changed_lines: DataFrame) -> Load:
-    """The patches, and the changed refund lines that name no line, to be kept as rejects."""
-    records = patches.unionByName(refunds.keyless_refunds(changed_lines), allowMissingColumns=True)
-    sent = (refunds.KEY, *refunds.PATCH_FIELDS)
-    return Load(records, notes=[name for name in records.columns if name not in sent])
+def recomputed_refunds(net: DataFrame, wanted: str) -> Load:
+    """Patches for the wanted rows of `net_lines_around`, with the stray refunds as rejects."""
+    patches = refunds.recomputed_patches(net.where(wanted))
+    return Load(patches, notes=["n_refunds"], rejects=refunds.as_rejects(net.where("is_stray")))
 
 
-def _changed_lines(work: Work) -> DataFrame:
-    return work.stage(order_lines(work.shop, scope=work.scope()))
-
-
-def _adjustments(work: Work, lines: DataFrame) -> Load:
-    return refund_load(work.stage(refunds.adjusting_patches(lines, work.target.read())), lines)
-
-
-def _recomputed_lines(work: Work) -> list[Load]:
-    lines = work.stage(refunds.related_lines(work.shop, work.ids(), work.scratch))
-    net = work.stage(refunds.net_lines(lines, changed=F.bool_or("changed")).where("changed"))
-    return [
-        Load(refunds.net_records(net, work.run, refunds.net_quantity())),
-        refund_load(refunds.recomputed_patches(net.where("NOT has_sale")), lines.where("changed")),
-    ]
+def _adjustments(lines: DataFrame, target: Target) -> Load:
+    return Load(
+        refunds.adjusting_patches(lines, target.read()),
+        notes=["refund_line_id", "found_in"],
+        keys=lines.select("refunded_item_id").dropna().distinct(),
+        rejects=refunds.as_rejects(lines.where(refunds.IS_STRAY)),
+    )
 
 
 HANDLERS: dict[str, Handler] = {

@@ -47,9 +47,8 @@ def refresh_quantities(
     workspace, key = Workspace(spark, source, state_dir), ORDER_ITEM.key
     quantity = {"item_quantity": Attribute("_qty", read_amount)}
     target = workspace.target(ORDER_ITEM)
-    with Scratch(spark) as scratch:
-        patch = scratch.table(pivot_latest(workspace.shop.item_meta, key, quantity))
-        target.upsert(Load(patch, ignore_nulls=ignore_nulls))
+    patch = pivot_latest(workspace.shop.item_meta, key, quantity).select(key, *quantity)
+    target.upsert(Load(patch, ignore_nulls=ignore_nulls))
     return target.read().select(
         key,
         F.col("item_quantity").try_cast(AMOUNT).alias("quantity"),
@@ -73,7 +72,7 @@ def load_active_plans(
     )
     plans = lookup(active, member_of_user(workspace.shop), "user_id")
     sent = Scratch(spark).table(plans.select("post_id", MEMBER.key, "plan"))
-    receipt = workspace.target(MEMBER).upsert(Load(sent, notes=["post_id"]))
+    receipt = workspace.target(MEMBER).upsert(Load(sent, notes=["post_id"]), expect_faults=True)
     return receipt.outcomes_of(sent).select(
         *sent.columns, F.col("error").isNull().alias("accepted"), "error", "created"
     )

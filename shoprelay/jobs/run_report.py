@@ -76,7 +76,7 @@ def _load(sync: Sync, kind: CrmObject, queued: list[Batch]) -> DataFrame:
             continue
         batches = [batch for batch in queued if batch.table == table]
         with Scratch(workspace.spark) as scratch:
-            loads, receipt = sync.load_object(kind, batches, scratch)
+            loads, receipt = sync.load_object(kind, batches, scratch, keep_loads=True)
             for load in loads:
                 write_audit(load.sent, receipt, workspace.root / "audit" / table)
         changes = sync.queue.read([batch.name for batch in batches])

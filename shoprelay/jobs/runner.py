@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shoprelay.config import RefundRule, Run
 from shoprelay.jobs.handlers import HANDLERS, Handler, Work
-from shoprelay.operators.changes import compact, takes
+from shoprelay.operators.changes import routed_keys
 from shoprelay.operators.merge import Load
 from shoprelay.schemas import OBJECTS, ORDER_ITEM, CrmObject
 from shoprelay.session import in_parallel
@@ -107,9 +106,12 @@ class Sync:
         self.queue.settle(report.batches, errors)
 
     def load_object(
-        self, kind: CrmObject, batches: Sequence[Batch], scratch: Scratch
+        self, kind: CrmObject, batches: Sequence[Batch], scratch: Scratch, keep_loads: bool = False
     ) -> tuple[list[Load], Receipt]:
-        """Build and upsert one object's records for those batches that its target still lacks."""
+        """Build and upsert one object's records for those batches that its target still lacks.
+
+        With `keep_loads` the records are written to `scratch` first, to be read again later.
+        """
         target = self.workspace.target(kind)
         queued = {batch.name for batch in self.queue.batches()}
         applied = [name for name in target.applied(self.name) if name in queued]
@@ -119,11 +121,12 @@ class Sync:
             return [], Receipt(target)
 
         work = Work(self._shop_for(kind), self.run, changes, target, scratch)
-        unsent = self.run.site.unsent_fields.get(kind.name, ())
-        loads = [
-            replace(load, records=load.records.drop(*unsent))
-            for load in self.handlers[kind.name](work)
-        ]
+        loads = []
+        for load in self.handlers[kind.name](work):
+            records = load.records.drop(*self.run.site.unsent_fields.get(kind.name, ()))
+            # The receiver and the target must get the same rows, even from a shop that changes.
+            is_reread = keep_loads or self.delivery
+            loads.append(replace(load, records=scratch.table(records) if is_reread else records))
         marks = {self.name: applied + [batch.name for batch in fresh]}
         gate = partial(self._deliver, kind) if self.delivery else None
         return loads, target.upsert(*loads, marks=marks, gate=gate)
@@ -133,8 +136,7 @@ class Sync:
         changes = {}
         for table in sorted({batch.table for batch in batches} & {route.table for route in routes}):
             rows = self.queue.read([batch.name for batch in batches if batch.table == table])
-            taken = reduce(or_, [takes(route) for route in routes if route.table == table])
-            changes[table] = compact(rows).where(taken)
+            changes[table] = routed_keys(rows, [route for route in routes if route.table == table])
         return changes
 
     def _shop_for(self, kind: CrmObject) -> Shop:

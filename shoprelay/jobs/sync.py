@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprelay.config import DEFAULT_RUN, STAGING_RUN, Run
-from shoprelay.jobs.handlers import load_refunds_only, load_sales_only, refund_load
+from shoprelay.jobs.handlers import load_refunds_only, load_sales_only, recomputed_refunds
 from shoprelay.jobs.runner import Sync
-from shoprelay.operators.joins import flag_matches
+from shoprelay.operators.joins import Scope, flag_matches
 from shoprelay.operators.sets import union_tagged
 from shoprelay.plans import refunds
 from shoprelay.schemas import (
@@ -158,7 +158,7 @@ def sync_refunds(
     sync = Sync("sync_refunds", workspace, run.only("order_items"), handlers)
     sync.read_changes()
     batches = sync.queue.batches()
-    loads, receipt = sync.load_object(ORDER_ITEM, batches, Scratch(spark))
+    loads, receipt = sync.load_object(ORDER_ITEM, batches, Scratch(spark), keep_loads=True)
     sync.queue.settle({ORDER_ITEM.name: [batch.name for batch in batches]})
 
     causes = schema_of(order_item_id=LONG, refund_line_id=LONG, found_in=TEXT)
@@ -175,14 +175,12 @@ def sync_refunds_idempotent(
     the changes pending for the sync that loads the sales lines.
     """
     workspace, scratch, key = Workspace(spark, source, state_dir), Scratch(spark), ORDER_ITEM.key
-    changed = scratch.table(workspace.log.pending(ITEMS).selectExpr(f"id AS {key}").distinct())
-    related = refunds.related_lines(workspace.shop, changed, scratch, *refunds.REFUND_ATTRIBUTES)
-    lines = scratch.table(related)
-    net = refunds.net_lines(lines, changed=F.bool_or("changed"))
-    affected = flag_matches(net, changed, key, "id_changed").where("changed OR id_changed")
-    patches = scratch.table(refunds.recomputed_patches(affected))
-    workspace.target(ORDER_ITEM).upsert(refund_load(patches, lines.where("changed")))
-    return patches
+    ids = scratch.table(workspace.log.pending(ITEMS).selectExpr(f"id AS {key}").distinct())
+    net = refunds.net_lines_around(workspace.shop, Scope(ids, scratch), *refunds.REFUND_ATTRIBUTES)
+    refunded = flag_matches(net.where("n_refunds > 0 OR is_stray"), ids, key, "id_changed")
+    load = recomputed_refunds(scratch.table(refunded), wanted="changed OR id_changed")
+    workspace.target(ORDER_ITEM).upsert(load)
+    return load.records
 
 
 def _written(sync: Sync, kind: CrmObject) -> DataFrame:

@@ -6,7 +6,7 @@ are reduced before the shuffle, however many of them one owner has.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ class Attribute:
 
     key: str
     read: Callable[[Column], Column] = _unchanged
-    absent: object = None
+    absent: str | int | bool | None = None
 
 
 def pivot_greatest(meta: DataFrame, owner: str, keys: Mapping[str, str]) -> DataFrame:
@@ -42,10 +42,10 @@ def pivot_latest(meta: DataFrame, owner: str, attributes: Mapping[str, Attribute
     Pass the result, or a left join to it, through `fill_absent`. Values are read before they are
     grouped, because Spark can then aggregate numbers by hashing where text would need a sort.
     """
-    key, written = F.col("meta_key"), F.col("meta_id")
+    key = F.col("meta_key")
     readers = list(dict.fromkeys(attribute.read for attribute in attributes.values()))
     values = {
-        f"_value_{position}": F.when(
+        f"_read_{position}": F.when(
             key.isin(*[a.key for a in attributes.values() if a.read is read]),
             read(F.col("meta_value")),
         )
@@ -53,26 +53,31 @@ def pivot_latest(meta: DataFrame, owner: str, attributes: Mapping[str, Attribute
     }
     columns = []
     for name, attribute in attributes.items():
-        is_key, value = key == attribute.key, f"_value_{readers.index(attribute.read)}"
-        columns.append(F.max_by(value, F.when(is_key, written)).alias(name))
-        if attribute.absent is not None:
-            columns.append(F.bool_or(is_key).alias(f"_has_{name}"))
+        columns.append(f"_read_{readers.index(attribute.read)} AS {name}")
+        columns.append(f"IF(meta_key = {attribute.key!r}, meta_id, NULL) AS _written_{name}")
     return (
         meta.where(key.isin(*sorted({attribute.key for attribute in attributes.values()})))
         .withColumns(values)
-        .groupBy(F.col("owner_id").alias(owner))
-        .agg(*columns)
+        .selectExpr(f"owner_id AS {owner}", *columns)
+        .groupBy(owner)
+        .agg(*latest_of(attributes))
     )
 
 
+def latest_of(attributes: Iterable[str]) -> list[Column]:
+    """The aggregates that merge several `pivot_latest` rows of an owner."""
+    templates = ("max_by({0}, _written_{0}) AS {0}", "max(_written_{0}) AS _written_{0}")
+    return [F.expr(template.format(name)) for name in attributes for template in templates]
+
+
 def fill_absent(rows: DataFrame, attributes: Mapping[str, Attribute]) -> DataFrame:
     """Give attributes that were never stored their `absent` value. A stored null stays null."""
     filled = {
-        name: F.when(F.col(f"_has_{name}"), F.col(name)).otherwise(attribute.absent)
+        name: F.expr(f"nvl2(_written_{name}, {name}, {attribute.absent!r})")
         for name, attribute in attributes.items()
         if attribute.absent is not None
     }
-    return rows.withColumns(filled).drop(*[f"_has_{name}" for name in filled])
+    return rows.withColumns(filled).drop(*[f"_written_{name}" for name in attributes])
 
 
 def pivot_to_map(meta: DataFrame, *owner: str) -> DataFrame:

@@ -31,21 +31,38 @@ def compact(changes: DataFrame) -> DataFrame:
         F.min("trigger_id").alias("first_trigger_id"),
         F.max("trigger_id").alias("last_trigger_id"),
         F.min_by("operation", "trigger_id").alias("operation"),
-        F.bool_or(F.col("operation") == INSERT).alias("any_insert"),
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
         F.count("*").alias("n_changes"),
     )
 
 
-def takes(route: Route) -> Column:
-    """Whether the route applies to a compacted change."""
-    on_table = F.col("table_name") == route.table
-    return on_table & (F.col("operation") == route.operation) if route.operation else on_table
+def routed_keys(changes: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """The ids among one table's changes that any of its routes takes, and how they were inserted.
+
+    Unlike `compact` this keeps flags rather than text, so Spark can aggregate without sorting.
+    """
+
+    def first_is_among(*operations: str) -> Column:
+        return F.min_by(F.col("operation").isin(*operations), "trigger_id")
+
+    operations = {route.operation for route in routes}
+    taken = F.lit(True) if None in operations else first_is_among(*sorted(operations))
+    keys = changes.groupBy("id").agg(
+        taken.alias("taken"),
+        first_is_among(INSERT).alias("first_is_insert"),
+        F.bool_or(F.col("operation") == INSERT).alias("any_is_insert"),
+    )
+    return keys.where("taken").drop("taken")
 
 
 def with_handlers(compacted: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """One row per compacted change and `handler` that consumes it."""
+
+    def takes(route: Route) -> Column:
+        on_table = F.col("table_name") == route.table
+        return on_table & (F.col("operation") == route.operation) if route.operation else on_table
+
     handlers = F.array(*[F.when(takes(route), route.handler) for route in routes])
     return compacted.withColumn("handler", F.explode(handlers)).dropna(subset="handler")
 

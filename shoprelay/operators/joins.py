@@ -28,11 +28,6 @@ def restrict(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
     return lookup(rows, keys.select(*on).distinct(), *on, how="left_semi")
 
 
-def exclude(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
-    """The rows whose key is not among `keys`. A key may be hot on either side."""
-    return lookup(rows, keys.select(*on).distinct(), *on, how="left_anti")
-
-
 def flag_matches(rows: DataFrame, keys: DataFrame, on: str | list[str], flag: str) -> DataFrame:
     """Add to rows that are unique in `on` a column that says whether they are among `keys`."""
     present = keys.select(on).distinct().withColumn(flag, F.lit(True))
@@ -49,7 +44,7 @@ class Scope:
     """The keys that a plan is limited to: one column of distinct ids, or None for all rows."""
 
     def __init__(self, keys: DataFrame | None = None, scratch: Scratch | None = None):
-        self._keys = keys
+        self.keys = keys
         self._scratch = scratch
 
     def limit(self, rows: DataFrame, column: str) -> DataFrame:
@@ -58,9 +53,9 @@ class Scope:
         Apply this after grouping by the column. Spark moves a small scope below the grouping, down
         to the scan; with a large one it groups first, so a hot owner is reduced before the join.
         """
-        if self._keys is None:
+        if self.keys is None:
             return rows
-        return rows.join(self._keys.toDF(column), column, "left_semi")
+        return rows.join(self.keys.toDF(column), column, "left_semi")
 
     def derive(self, keys: DataFrame) -> Scope:
         """The scope of exactly the given ids, which were computed from this scope.
@@ -79,7 +74,7 @@ class Scope:
 
     @cached_property
     def _is_small(self) -> bool:
-        return self._keys is not None and fits_broadcast(self._keys)
+        return self.keys is not None and fits_broadcast(self.keys)
 
 
 EVERYTHING = Scope()

@@ -24,12 +24,16 @@ class Load:
     """Records to upsert. Stored columns that are not sent keep their values.
 
     `notes` are columns that are not sent but help to trace a rejected record. A null overwrites
-    the stored value unless `ignore_nulls` is set.
+    the stored value unless `ignore_nulls` is set. `keys` may give the records' keys, or more, from
+    a cheaper source, so that costly records are built only once. `rejects` are rows with an
+    `error` that could not even be made into records; they are kept with those that fail later.
     """
 
     records: DataFrame
     notes: Sequence[str] = ()
     ignore_nulls: bool = False
+    keys: DataFrame | None = None
+    rejects: DataFrame | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -39,6 +43,11 @@ class Load:
     def sent(self) -> DataFrame:
         return self.records.select(*self.columns)
 
+    def columns_to_convert(self, schema: StructType) -> list[str]:
+        """The columns that are sent with another type than the stored one."""
+        own = self.records.schema
+        return [name for name in self.columns if own[name].dataType != schema[name].dataType]
+
 
 def faulty_keys(load: Load, key: str, schema: StructType) -> DataFrame:
     """The keys that cannot be loaded, with their `error`.
@@ -47,8 +56,7 @@ def faulty_keys(load: Load, key: str, schema: StructType) -> DataFrame:
     """
     misfits = [
         F.col(name).isNotNull() & F.col(name).try_cast(schema[name].dataType).isNull()
-        for name in load.columns
-        if load.records.schema[name].dataType != schema[name].dataType
+        for name in load.columns_to_convert(schema)
     ]
     error = (
         F.when(F.col(key).isNull(), MISSING_KEY)
@@ -72,7 +80,10 @@ def merge(stored: DataFrame, loads: Sequence[Load], key: str) -> DataFrame:
     """
     types = {field.name: field.dataType.simpleString() for field in stored.schema}
     layers = [_layer(load, position, key, types) for position, load in enumerate(loads)]
-    touched = union_all(layer.select(key) for layer in layers)
+    touched = union_all(
+        layer.select(key) if load.keys is None else load.keys.toDF(key)
+        for load, layer in zip(loads, layers, strict=True)
+    )
     incoming = reduce(lambda earlier, later: earlier.join(later, key, "full"), layers)
     joined = incoming.join(stored.join(touched, key, "left_semi"), key, "left")
 

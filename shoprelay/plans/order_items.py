@@ -11,7 +11,7 @@ from shoprelay.functions.parsing import read_amount, read_id
 from shoprelay.functions.text import label
 from shoprelay.operators.attributes import Attribute, fill_absent, pivot_latest
 from shoprelay.operators.joins import EVERYTHING, Scope
-from shoprelay.schemas import ORDER_ITEM
+from shoprelay.schemas import ORDER_ITEM, TOTAL
 from shoprelay.sources.shop import Shop
 
 ITEM_ATTRIBUTES = {
@@ -96,6 +96,7 @@ def as_item_records(lines: DataFrame, run: Run, **fields: Column) -> DataFrame:
     """Records with the given fields and those that every kind of line fills alike."""
     fields |= {
         "order_item_id": F.col("order_item_id"),
+        "item_quantity": fields["item_quantity"].cast(TOTAL),
         "parent_order_number": F.col("order_id"),
         "cost": F.col("total"),
         "item_cost": F.col("total"),

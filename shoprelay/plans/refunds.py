@@ -12,11 +12,11 @@ from shoprelay.operators.joins import Scope, flag_matches, restrict
 from shoprelay.plans.order_items import ITEM_ATTRIBUTES, as_item_records, order_lines, sale_fields
 from shoprelay.schemas import TOTAL
 from shoprelay.sources.shop import Shop
-from shoprelay.storage.folders import Scratch
 
 KEY = "order_item_id"
 PATCH_FIELDS = ("order_item_status", "item_quantity", "refund_amount")
 REFUND_ATTRIBUTES = ("quantity", "total", "refunded_item_id", "is_refund")
+IS_STRAY = "is_refund AND refunded_item_id IS NULL"
 
 
 def with_prior_state(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,29 +65,42 @@ def adjusting_patches(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def net_lines(lines: DataFrame, **more: Column) -> DataFrame:
-    """One row per id that is a sales line or is named by a refund line, in a single aggregation.
+    """Gather each line with the refunds that name it, in a single aggregation.
 
-    The row has the sales line's columns, which are null unless `has_sale`, and the number, summed
-    quantity and summed absolute total of its refunds. `more` are further aggregates over both.
+    A row has the sales line's columns, which are null unless `has_sale`, and the number, summed
+    quantity and summed absolute total of the refunds. `more` are further aggregates over both.
     """
-    is_refund = F.col("is_refund")
-    is_sale = ~is_refund
+    is_sale, is_refund = ~F.col("is_refund"), F.col("refunded_item_id").isNotNull()
     sale_columns = [
         F.max(F.when(is_sale, F.col(name))).alias(name)
         for name in lines.columns
         if name not in (KEY, "is_refund", "refunded_item_id", *more)
     ]
-    return (
-        lines.where(is_sale | F.col("refunded_item_id").isNotNull())
-        .groupBy(F.coalesce("refunded_item_id", KEY).alias(KEY))
-        .agg(
-            F.bool_or(is_sale).alias("has_sale"),
-            F.count_if(is_refund).alias("n_refunds"),
-            F.sum(F.when(is_refund, F.zeroifnull("quantity"))).alias("refund_quantity"),
-            F.sum(F.when(is_refund, F.abs(F.zeroifnull("total")))).alias("refund_total"),
-            *sale_columns,
-            *[aggregate.alias(name) for name, aggregate in more.items()],
-        )
+    return lines.groupBy(F.coalesce("refunded_item_id", KEY).alias(KEY)).agg(
+        F.bool_or(is_sale).alias("has_sale"),
+        F.count_if(is_refund).alias("n_refunds"),
+        F.sum(F.when(is_refund, F.zeroifnull("quantity"))).alias("refund_quantity"),
+        F.sum(F.when(is_refund, F.abs(F.zeroifnull("total")))).alias("refund_total"),
+        *sale_columns,
+        *[aggregate.alias(name) for name, aggregate in more.items()],
+    )
+
+
+def net_lines_around(shop: Shop, changed: Scope, *attributes: str) -> DataFrame:
+    """`net_lines` of at least the changed lines and those that they refund, with all refunds.
+
+    A row is `changed` if its sale or one of its refunds is. It `is_stray` if its id is that of a
+    changed refund line with an unreadable pointer.
+    """
+    ids = changed.keys.toDF(KEY)
+    pointer = {KEY: ITEM_ATTRIBUTES["refunded_item_id"]}
+    pointers = pivot_latest(shop.item_meta, "line_id", pointer).where(f"{KEY} IS NOT NULL")
+    affected = ids.union(changed.limit(pointers, "line_id").select(KEY))
+    related = changed.follow(affected.union(restrict(pointers, affected, KEY).select("line_id")))
+    return net_lines(
+        flag_matches(order_lines(shop, *attributes, scope=related), ids, KEY, "changed"),
+        changed=F.expr(f"bool_or(changed AND NOT ({IS_STRAY}))"),
+        is_stray=F.expr(f"bool_or(changed AND {IS_STRAY})"),
     )
 
 
@@ -102,7 +115,7 @@ def net_records(net: DataFrame, run: Run, quantity: Column) -> DataFrame:
     status = F.when(F.col("n_refunds") > 0, REFUNDED).otherwise(fields["order_item_status"])
     fields |= {
         "order_item_status": status,
-        "item_quantity": quantity.cast(TOTAL),
+        "item_quantity": quantity,
         "refund_amount": F.col("refund_total"),
     }
     return as_item_records(net.where("has_sale"), run, **fields)
@@ -120,24 +133,11 @@ def recomputed_patches(net: DataFrame) -> DataFrame:
     return refunded.select(KEY, "n_refunds", *_patch(net_quantity(), F.col("refund_total")))
 
 
-def related_lines(shop: Shop, changed: DataFrame, scratch: Scratch, *attributes: str) -> DataFrame:
-    """The changed lines, the lines that they refund, and all refunds of either.
-
-    The column `changed` says whether a line's own id is in the one-column frame of changed ids.
-    """
-    changed = changed.toDF(KEY)
-    pointer = {KEY: ITEM_ATTRIBUTES["refunded_item_id"]}
-    pointers = pivot_latest(shop.item_meta, "line_id", pointer).dropna()
-    affected = changed.union(Scope(changed).limit(pointers, "line_id").select(KEY))
-    refunds = restrict(pointers, affected, KEY).select("line_id")
-    scope = Scope(scratch.table(affected.union(refunds).distinct()), scratch)
-    return flag_matches(order_lines(shop, *attributes, scope=scope), changed, KEY, "changed")
-
-
-def keyless_refunds(lines: DataFrame) -> DataFrame:
-    """The refund lines whose pointer is unreadable, as records that a target will set aside."""
-    unreadable = lines.where("is_refund AND refunded_item_id IS NULL")
-    return unreadable.selectExpr(f"refunded_item_id AS {KEY}", f"{KEY} AS refund_line_id")
+def as_rejects(strays: DataFrame) -> DataFrame:
+    """Stray refund lines in the form in which a target keeps them."""
+    return strays.selectExpr(
+        f"BIGINT(NULL) AS {KEY}", f"{KEY} AS refund_line_id", "'unreadable_pointer' AS error"
+    )
 
 
 def _patch(quantity: Column, amount: Column) -> list[Column]:

@@ -20,8 +20,9 @@ from shoprelay.sources.shop import Shop, Source, open_shop
 
 def customer_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Show each customer's latest phone and address attributes."""
-    shop = open_shop(spark, source)
-    return _per_customer(shop, pivot_latest(shop.user_meta, "user_id", members.CONTACT_ATTRIBUTES))
+    shop, attributes = open_shop(spark, source), members.CONTACT_ATTRIBUTES
+    stored = _per_customer(shop, pivot_latest(shop.user_meta, "user_id", attributes))
+    return stored.select("customer_id", *attributes)
 
 
 def customer_addresses(spark: SparkSession, source: Source) -> DataFrame:

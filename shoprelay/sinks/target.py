@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoprelay.functions.formatting import record_json
-from shoprelay.operators.joins import exclude
 from shoprelay.operators.merge import Load, faulty_keys, merge, with_errors
 from shoprelay.schemas import DATE, LONG, TEXT, CrmObject, schema_of
+from shoprelay.session import in_parallel
 from shoprelay.storage.folders import Folder
-from shoprelay.storage.tables import KeyedTable, Marks
+from shoprelay.storage.tables import KeyedTable, Marks, TableState
 
 # `record_id` and `synced_on` are the CRM's own fields. `created_in` and `loaded_in` are the
 # versions in which a load created and last wrote the record; they are 0 for exported records.
@@ -43,32 +44,33 @@ class Target(KeyedTable):
         return written.select(*self.kind.columns)
 
     def upsert(
-        self, *loads: Load, marks: Marks | None = None, gate: Check | None = None
+        self,
+        *loads: Load,
+        marks: Marks | None = None,
+        gate: Check | None = None,
+        expect_faults: bool = False,
     ) -> Receipt:
         """Apply the loads in order and publish the result, rejects included, as one version.
 
-        Records that cannot be loaded are set aside and don't stop the others. `gate` sees each
-        load's good records last, and returns the keys that it turns down, each once, with an
-        `error`. If it raises, the target stays as it was.
+        Records with a missing or repeated key, or a value that does not fit, are set aside and
+        don't stop the others. As most loads have none, they are merged at once and the written
+        keys are audited before they are published; only if that fails, or with `expect_faults`,
+        is each load screened. `gate` sees a load's good records last, and returns the keys that it
+        turns down, each once, with an `error`. If it raises, the target stays as it was.
         """
-        base, key = self._starting_point(), self.kind.key
-        version = base.version + 1
-        accepted, rejects = [], []
         for load in loads:
-            unknown = set(load.columns) - set(self.schema.names)
-            if unknown or key not in load.columns:
+            if self.kind.key not in load.columns or set(load.columns) - set(self.schema.names):
                 raise ValueError(f"a load of {self.kind.name} cannot have columns {load.columns}")
-            for check in filter(None, (self._faults, gate)):
-                faults = check(load)
-                if not faults.isEmpty():
-                    rejects.append(self._set_aside(load.records, faults, version))
-                    load = replace(load, records=exclude(load.records.dropna(subset=key), faults, key))
-            accepted.append(load)
-
-        rows = merge(self._rows(base.parts), accepted, key).withColumns(
-            {"created_in": F.coalesce("created_in", F.lit(version)), "loaded_in": F.lit(version)}
+        base = self._starting_point()
+        known = [load.rejects for load in loads if load.rejects is not None]
+        (part, rejects), *set_aside = in_parallel(
+            self.root.spark,
+            [
+                partial(self._load, base, loads, gate, expect_faults),
+                *[partial(self._set_aside, base, rows) for rows in known],
+            ],
         )
-        part = self._write(rows, base)
+        rejects += [name for names in set_aside for name in names]
         self._versions.publish(
             base,
             parts=[*base.parts, part],
@@ -90,18 +92,45 @@ class Target(KeyedTable):
         """Every record that was ever set aside, as JSON, with its error."""
         return self.root.read_parquet(self.state.rejects, REJECTS)
 
+    def _load(
+        self, base: TableState, loads: Sequence[Load], gate: Check | None, screen: bool
+    ) -> tuple[str, list[str]]:
+        """Write the merged rows and the rejects, and return the names of their folders."""
+        if not (screen or gate or any(load.columns_to_convert(self.schema) for load in loads)):
+            part = self._write_merged(base, loads)
+            if self._faults(Load(self._scan([part]).select(self.kind.key))).isEmpty():
+                return part, []
+        accepted, rejects, key = [], [], self.kind.key
+        for load in loads:
+            for check in filter(None, (self._faults, gate)):
+                judged = with_errors(load.records, check(load), key)
+                folders = self._set_aside(base, judged.where("error IS NOT NULL"))
+                if folders:
+                    load = replace(load, records=judged.where("error IS NULL").drop("error"))
+                    rejects += folders
+            accepted.append(load)
+        return self._write_merged(base, accepted), rejects
+
     def _faults(self, load: Load) -> DataFrame:
         return faulty_keys(load, self.kind.key, self.schema)
 
-    def _set_aside(self, records: DataFrame, faults: DataFrame, version: int) -> str:
-        failed = with_errors(records, faults, self.kind.key).dropna(subset="error")
+    def _write_merged(self, base: TableState, loads: Sequence[Load]) -> str:
+        version = F.lit(base.version + 1)
+        rows = merge(self._rows(base.parts), loads, self.kind.key)
+        stamps = {"created_in": F.coalesce("created_in", version), "loaded_in": version}
+        return self._write(rows.withColumns(stamps), base)
+
+    def _set_aside(self, base: TableState, failed: DataFrame) -> list[str]:
+        """Write rows that have an `error` to a folder, if there are any."""
+        if failed.isEmpty():
+            return []
         rejects = failed.select(
             F.col(self.kind.key).try_cast("long").alias("external_id"),
             "error",
-            record_json(records.schema).alias("record"),
-            F.lit(version).cast("long").alias("rejected_in"),
+            record_json(field for field in failed.schema if field.name != "error").alias("record"),
+            F.lit(base.version + 1).cast("long").alias("rejected_in"),
         )
-        return self.root.add_parquet("rejects", rejects)
+        return [self.root.add_parquet("rejects", rejects)]
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,7 +102,7 @@ class KeyedTable(Table):
             return base
         first, *later = base.parts
         if 4 * sum((self.root / part).size() for part in later) < (self.root / first).size():
-            parts = [first, self.root.add_parquet("rows", self._newest(later))]
+            parts = [first, self.root.add_parquet("rows", self._merged(later))]
         else:
             parts = [self.root.add_parquet("rows", self._rows(base.parts))]
         return self._versions.publish(base, parts=parts)
@@ -115,9 +115,9 @@ class KeyedTable(Table):
         if len(parts) < 2:
             return self._scan(parts)
         untouched = self._scan(parts[:1]).join(self._scan(parts[1:]), self.keys, "left_anti")
-        return self._newest(parts[1:]).unionByName(untouched)
+        return self._merged(parts[1:]).unionByName(untouched)
 
-    def _newest(self, parts: Sequence[str]) -> DataFrame:
+    def _merged(self, parts: Sequence[str]) -> DataFrame:
         rows = self._scan(parts)
         if len(parts) == 1:
             return rows
@@ -126,6 +126,23 @@ class KeyedTable(Table):
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+class SummaryTable(KeyedTable):
+    """A table in which the rows appended for a key are folded together by `aggregates`."""
+
+    def __init__(
+        self, root: Folder, schema: StructType, keys: Sequence[str], aggregates: Sequence[Column]
+    ):
+        super().__init__(root, schema, keys)
+        self._aggregates = [*aggregates, F.max("written_in").alias("written_in")]
+
+    def _rows(self, parts: Sequence[str]) -> DataFrame:
+        return self._merged(parts)
+
+    def _merged(self, parts: Sequence[str]) -> DataFrame:
+        rows = self._scan(parts)
+        return rows.groupBy(*self.keys).agg(*self._aggregates) if len(parts) > 1 else rows
+
+
 def publish(root: Folder, rows: DataFrame) -> DataFrame:
     """Write the rows as the new content of the table at `root`, and return them as written."""
     return Table(root, rows.schema).replace(rows)

@@ -1,53 +1,29 @@
-"""Tables that Spark's stateful aggregation keeps current as rows stream in.
+"""Summaries that are kept current as rows stream in.
 
-No row is too late to count, so there is no watermark and state is kept for every key.
+No row is too late to count, so there is no watermark and no key ever expires. Spark's state
+store therefore holds only the daily counts, whose keys the calendar bounds. Summaries with a key
+per record would have to be kept in it whole, so each micro-batch appends its own summary to the
+written table instead, which folds them together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprelay.codes import INSERT, UPDATE
-from shoprelay.operators.attributes import fill_absent, pivot_latest
+from shoprelay.operators.attributes import fill_absent, latest_of, pivot_latest
 from shoprelay.operators.changes import compact, unprocessed
 from shoprelay.plans.order_items import ITEM_TEXTS
 from shoprelay.schemas import ITEM_META, LOG
 from shoprelay.sources.shop import Source, as_meta
 from shoprelay.storage.folders import Folder
-from shoprelay.storage.tables import KeyedTable
-from shoprelay.streaming.pace import CATCH_UP, Pace
+from shoprelay.storage.tables import KeyedTable, SummaryTable
+from shoprelay.streaming.pace import CATCH_UP, Pace, batch_mark
 from shoprelay.workspace import StateDir, Workspace
 
-# State that grows with the keys belongs on disk rather than on the executors' heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def stream_compact_changes(
-    spark: SparkSession, source: Source, state_dir: StateDir = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep a work queue with one entry per pending key, whatever order its changes arrive in."""
-    workspace = Workspace(spark, source, state_dir)
-    queue = compact(unprocessed(workspace.shop.stream(LOG, pace.files_per_batch))).select(
-        "table_name",
-        "id",
-        "first_trigger_id",
-        "last_trigger_id",
-        "operation",
-        "last_created_at",
-        "n_changes",
-    )
-    return keep_current(queue, ["table_name", "id"], workspace.root / "compacted_changes", pace)
-
 
 def stream_daily_change_counts(
     spark: SparkSession, source: Source, state_dir: StateDir = None, pace: Pace = CATCH_UP
@@ -64,7 +40,34 @@ def stream_daily_change_counts(
             F.count_if(~F.col("is_processed")).alias("n_pending"),
         )
     )
-    return keep_current(counts, keys, workspace.root / "daily_change_counts", pace)
+    folder = workspace.root / "streams" / "daily_change_counts"
+    table = KeyedTable(folder / "table", counts.schema, keys)
+    # Update mode yields totals rather than increments, so a replayed micro-batch does no harm.
+    writer = counts.writeStream.foreachBatch(lambda totals, _: table.append(totals))
+    pace.start(writer.outputMode("update"), folder / "checkpoint").awaitTermination()
+    return table.read().select(*counts.columns)
+
+
+def stream_compact_changes(
+    spark: SparkSession, source: Source, state_dir: StateDir = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep a work queue with one entry per pending key, whatever order its changes arrive in."""
+    workspace = Workspace(spark, source, state_dir)
+    folded = {
+        "first_trigger_id": F.min("first_trigger_id"),
+        "last_trigger_id": F.max("last_trigger_id"),
+        "operation": F.min_by("operation", "first_trigger_id"),
+        "last_created_at": F.max("last_created_at"),
+        "n_changes": F.sum("n_changes"),
+    }
+    return keep_summary(
+        unprocessed(workspace.shop.stream(LOG, pace.files_per_batch)),
+        summarize=lambda changes: compact(changes).select("table_name", "id", *folded),
+        keys=["id", "table_name"],
+        fold=[aggregate.alias(name) for name, aggregate in folded.items()],
+        folder=workspace.root / "streams" / "compacted_changes",
+        pace=pace,
+    )
 
 
 def stream_latest_item_meta(
@@ -72,33 +75,32 @@ def stream_latest_item_meta(
 ) -> DataFrame:
     """Keep one wide row per order item, with the text that was written last for each attribute."""
     workspace, key = Workspace(spark, source, state_dir), "order_item_id"
-    meta = as_meta(workspace.shop.stream(ITEM_META, pace.files_per_batch))
-    wide = fill_absent(pivot_latest(meta, key, ITEM_TEXTS), ITEM_TEXTS)
-    return keep_current(wide, [key], workspace.root / "latest_item_meta", pace)
-
+    latest = keep_summary(
+        as_meta(workspace.shop.stream(ITEM_META, pace.files_per_batch)),
+        summarize=lambda meta: pivot_latest(meta, key, ITEM_TEXTS),
+        keys=[key],
+        fold=latest_of(ITEM_TEXTS),
+        folder=workspace.root / "streams" / "latest_item_meta",
+        pace=pace,
+    )
+    return fill_absent(latest, ITEM_TEXTS)
 
-def keep_current(totals: DataFrame, keys: Sequence[str], folder: Folder, pace: Pace) -> DataFrame:
-    """Run a streaming aggregation into a keyed table, and return the table when the stream ends.
 
-    Each micro-batch writes only the keys that it changed. It writes their totals rather than
-    increments, so a micro-batch that is replayed after a restart counts nothing twice.
-    """
-    table = KeyedTable(folder / "table", totals.schema, keys)
-    writer = totals.writeStream.foreachBatch(lambda rows, _: table.append(rows))
-    with _state_on_disk(totals.sparkSession):
-        query = pace.start(writer.outputMode("update"), folder / "checkpoint")
-    query.awaitTermination()
-    return table.read().select(*totals.columns)
+def keep_summary(
+    stream: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    fold: Sequence[Column],
+    folder: Folder,
+    pace: Pace,
+) -> DataFrame:
+    """Append each micro-batch's summary to a table, once, and return it when the stream ends."""
+    table = SummaryTable(folder / "table", summarize(stream).schema, keys, fold)
 
+    def add(rows: DataFrame, batch_id: int) -> None:
+        mark = [batch_mark(rows, batch_id)]
+        if table.applied("stream") != mark:
+            table.append(summarize(rows), marks={"stream": mark})
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    pace.start(stream.writeStream.foreachBatch(add), folder / "checkpoint").awaitTermination()
+    return table.read().select(*table.schema.names)

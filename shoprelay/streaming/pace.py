@@ -1,9 +1,10 @@
-"""How a stream is triggered."""
+"""How a stream is triggered, and how its micro-batches are told apart."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoprelay.storage.folders import Folder
@@ -23,3 +24,9 @@ class Pace:
 
 
 CATCH_UP = Pace()
+
+
+def batch_mark(batch: DataFrame, batch_id: int) -> str:
+    """A name that a replayed micro-batch shares, but none of a stream with a new checkpoint."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}/{batch_id}"

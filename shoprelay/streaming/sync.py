@@ -20,7 +20,7 @@ from shoprelay.schemas import LOG, MEMBER, OBJECTS, ORDER, ORDER_ITEM, PRODUCT,
 from shoprelay.sinks.delivery import Delivery
 from shoprelay.sources.shop import Source
 from shoprelay.storage.work_queue import WorkQueue
-from shoprelay.streaming.pace import CATCH_UP, Pace
+from shoprelay.streaming.pace import CATCH_UP, Pace, batch_mark
 from shoprelay.workspace import StateDir, Workspace
 
 
@@ -52,9 +52,7 @@ class StreamingSync(Sync):
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch. Handling it again changes nothing."""
-        # Batch ids start again with a new checkpoint, but the query's id is then new too.
-        query_id = changes.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.queue.admit(changes, self.run.site.consumers, mark=f"{query_id}/{batch_id}")
+        self.queue.admit(changes, self.run.site.consumers, batch_mark(changes, batch_id))
         self._load_queued()
 
     def _load_queued(self) -> None:
