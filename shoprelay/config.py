@@ -82,6 +82,10 @@ class Site:
         """The objects that any route leads to."""
         return sorted({route.object_name for route in self.routes})
 
+    def routes_to(self, object_name: str) -> list[Route]:
+        """The routes that lead to an object."""
+        return [route for route in self.routes if route.object_name == object_name]
+
     def only(self, *handlers: str) -> Site:
         """This site with just the routes of the given handlers."""
         unknown = set(handlers) - {route.handler for route in self.routes}

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoprelay import schemas
-from shoprelay.codes import INSERT
 from shoprelay.config import RefundRule, Run, StockRule
+from shoprelay.operators.changes import routed_keys
 from shoprelay.operators.joins import Scope
 from shoprelay.operators.merge import Load
 from shoprelay.operators.sets import union_all
@@ -20,30 +19,41 @@ from shoprelay.plans.order_items import order_lines, plain_item_records, sales_r
 from shoprelay.plans.orders import order_records
 from shoprelay.plans.products import inherit_within, product_records
 from shoprelay.plans.teachers import teacher_records
-from shoprelay.sinks.target import Target
 from shoprelay.sources.shop import Shop
 from shoprelay.storage.folders import Scratch
 
 
 @dataclass(frozen=True)
 class Work:
-    """What a handler is given. `changes` holds the `routed_keys` of each table."""
+    """What a handler is given: log rows by table, and a way to read the stored records."""
 
+    kind: schemas.CrmObject
     shop: Shop
     run: Run
-    changes: dict[str, DataFrame]
-    target: Target
+    changes: Mapping[str, DataFrame]
+    stored: Callable[[], DataFrame]
     scratch: Scratch
 
+    def keys(self, table: str) -> DataFrame:
+        """The `routed_keys` of a table for this object."""
+        routes = self.run.site.routes_to(self.kind.name)
+        return routed_keys(self.changes[table], [route for route in routes if route.table == table])
+
     def scope(self, *tables: str) -> Scope:
         """The changed ids of the given tables, or of all."""
-        frames = [self.changes[table].select("id") for table in tables or self.changes]
+        frames = [self.keys(table).select("id") for table in tables or self.changes]
         return Scope(union_all(frames).distinct() if len(frames) > 1 else frames[0], self.scratch)
 
 
 Handler = Callable[[Work], list[Load]]
 
 
+def build_loads(handler: Handler, work: Work) -> list[Load]:
+    """The handler's loads, without the fields that the site's CRM does not take."""
+    unsent = work.run.site.unsent_fields.get(work.kind.name, ())
+    return [replace(load, records=load.records.drop(*unsent)) for load in handler(work)]
+
+
 def load_members(work: Work) -> list[Load]:
     """Changed customers and the holders of changed memberships, built together."""
     if schemas.POSTS in work.changes:
@@ -77,13 +87,14 @@ def load_products(work: Work) -> list[Load]:
         StockRule.ANY_IS_INSERT: "any_is_insert",
         StockRule.ALWAYS: "true",
     }[site.stock_rule]
-    batch = work.changes[schemas.POSTS].selectExpr("id", f"{sends_stock} AS sends_stock")
-    records = product_records(work.shop, work.run, work.scope())
+    batch = work.keys(schemas.POSTS).selectExpr("id", f"{sends_stock} AS sends_stock")
+    scope = Scope(batch.select("id"), work.scratch)
+    records = product_records(work.shop, work.run, scope)
     records = records.join(batch.withColumnRenamed("id", key), key)
     if site.inherit_within_batch:
         records = inherit_within(records, batch, "sends_stock")
     if site.stock_rule is StockRule.ALWAYS:
-        return [Load(records.drop("sends_stock"), keys=work.scope().keys)]
+        return [Load(records.drop("sends_stock"), keys=scope.keys)]
     records = work.scratch.table(records)
     return [
         Load(records.where("sends_stock").drop("sends_stock")),
@@ -96,7 +107,7 @@ def load_order_items(work: Work) -> list[Load]:
     match work.run.site.refund_rule:
         case RefundRule.ADJUST:
             lines = work.scratch.table(order_lines(work.shop, scope=work.scope()))
-            return [Load(sales_records(lines, work.run)), _adjustments(lines, work.target)]
+            return [Load(sales_records(lines, work.run)), _adjustments(lines, work.stored())]
         case RefundRule.RECOMPUTE:
             net = refunds.net_lines_around(work.shop, work.scope())
             net = work.scratch.table(net.where("changed OR is_stray"))
@@ -118,7 +129,7 @@ def load_sales_only(work: Work) -> list[Load]:
 def load_refunds_only(work: Work) -> list[Load]:
     """Changed refund lines, added to what the target holds."""
     lines = order_lines(work.shop, *refunds.REFUND_ATTRIBUTES, scope=work.scope())
-    return [_adjustments(work.scratch.table(lines), work.target)]
+    return [_adjustments(work.scratch.table(lines), work.stored())]
 
 
 def recomputed_refunds(net: DataFrame, wanted: str) -> Load:
@@ -127,9 +138,9 @@ def recomputed_refunds(net: DataFrame, wanted: str) -> Load:
     return Load(patches, notes=["n_refunds"], rejects=refunds.as_rejects(net.where("is_stray")))
 
 
-def _adjustments(lines: DataFrame, target: Target) -> Load:
+def _adjustments(lines: DataFrame, stored: DataFrame) -> Load:
     return Load(
-        refunds.adjusting_patches(lines, target.read()),
+        refunds.adjusting_patches(lines, stored),
         notes=["refund_line_id", "found_in"],
         keys=lines.select("refunded_item_id").dropna().distinct(),
         rejects=refunds.as_rejects(lines.where(refunds.IS_STRAY)),

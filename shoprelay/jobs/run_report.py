@@ -13,9 +13,11 @@ from shoprelay.operators.sets import union_all, union_tagged
 from shoprelay.schemas import OBJECTS, CrmObject
 from shoprelay.session import in_parallel
 from shoprelay.sinks.audit import write_audit
+from shoprelay.sinks.delivery import Delivery, received_records
+from shoprelay.sinks.receivers import FolderReceiver
 from shoprelay.sinks.target import Receipt
 from shoprelay.sources.shop import Source
-from shoprelay.storage.folders import Scratch
+from shoprelay.storage.folders import Scratch, unique_name
 from shoprelay.storage.tables import publish
 from shoprelay.storage.work_queue import Batch
 from shoprelay.workspace import StateDir, Workspace
@@ -38,6 +40,21 @@ def sync_load_summary(
     )
 
 
+def sync_and_deliver(
+    spark: SparkSession,
+    source: Source,
+    state_dir: StateDir = None,
+    run: Run = DEFAULT_RUN,
+    chunk_size: int = 500,
+) -> DataFrame:
+    """Run `sync_incremental` with a new outbox folder as its receiver; list the keys in it."""
+    workspace = Workspace(spark, source, state_dir)
+    outbox = workspace.root / unique_name("outbox")
+    delivery = Delivery(FolderReceiver(outbox.uri()), chunk_size)
+    Sync("sync_incremental", workspace, run, delivery=delivery).drain().check()
+    return received_records(outbox).selectExpr("object_name", "BIGINT(key) AS external_id")
+
+
 def sync_run_report(
     spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = LEGACY_RUN
 ) -> DataFrame:

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shoprelay.config import RefundRule, Run
-from shoprelay.jobs.handlers import HANDLERS, Handler, Work
-from shoprelay.operators.changes import routed_keys
+from shoprelay.jobs.handlers import HANDLERS, Handler, Work, build_loads
 from shoprelay.operators.merge import Load
+from shoprelay.operators.sets import union_all
 from shoprelay.schemas import OBJECTS, ORDER_ITEM, CrmObject
 from shoprelay.session import in_parallel
 from shoprelay.sinks.delivery import Delivery
@@ -73,6 +73,8 @@ class Sync:
         self.read_changes()
         report = self.load(objects)
         self.acknowledge(report)
+        if self.workspace.shop.takes_acknowledgements:
+            self.workspace.log.hand_back(self.workspace.shop.mark_processed)
         return report
 
     def read_changes(self) -> None:
@@ -116,33 +118,27 @@ class Sync:
         queued = {batch.name for batch in self.queue.batches()}
         applied = [name for name in target.applied(self.name) if name in queued]
         fresh = [batch for batch in batches if batch.name not in applied]
-        changes = self._routed_changes(kind, fresh)
+        routed = {route.table for route in self.run.site.routes_to(kind.name)}
+        changes = {
+            table: self.queue.read([batch.name for batch in fresh if batch.table == table])
+            for table in sorted(routed & {batch.table for batch in fresh})
+        }
         if not changes:
             return [], Receipt(target)
 
-        work = Work(self._shop_for(kind), self.run, changes, target, scratch)
-        loads = []
-        for load in self.handlers[kind.name](work):
-            records = load.records.drop(*self.run.site.unsent_fields.get(kind.name, ()))
-            # The receiver and the target must get the same rows, even from a shop that changes.
-            is_reread = keep_loads or self.delivery
-            loads.append(replace(load, records=scratch.table(records) if is_reread else records))
+        work = Work(kind, self._shop_for(kind, changes), self.run, changes, target.read, scratch)
+        loads = build_loads(self.handlers[kind.name], work)
+        # A receiver and the target must get the same rows, even from a shop that keeps changing.
+        if keep_loads or self.delivery:
+            loads = [replace(load, records=scratch.table(load.records)) for load in loads]
         marks = {self.name: applied + [batch.name for batch in fresh]}
         gate = partial(self._deliver, kind) if self.delivery else None
         return loads, target.upsert(*loads, marks=marks, gate=gate)
 
-    def _routed_changes(self, kind: CrmObject, batches: Sequence[Batch]) -> dict[str, DataFrame]:
-        routes = [route for route in self.run.site.routes if route.object_name == kind.name]
-        changes = {}
-        for table in sorted({batch.table for batch in batches} & {route.table for route in routes}):
-            rows = self.queue.read([batch.name for batch in batches if batch.table == table])
-            changes[table] = routed_keys(rows, [route for route in routes if route.table == table])
-        return changes
-
-    def _shop_for(self, kind: CrmObject) -> Shop:
-        """The shop cannot narrow itself to changes that we logged, nor to unchanged refunds."""
+    def _shop_for(self, kind: CrmObject, changes: Mapping[str, DataFrame]) -> Shop:
+        """The shop cannot narrow itself to unchanged refunds, nor to changes that we logged."""
         recomputes = kind is ORDER_ITEM and self.run.site.refund_rule is RefundRule.RECOMPUTE
-        if recomputes or self.workspace.log.state.parts:
+        if recomputes or self.workspace.log.has_enqueued(union_all(changes.values())):
             return self.workspace.shop
         return self.workspace.shop.changed_part(kind.name)
 

@@ -80,14 +80,17 @@ def fill_absent(rows: DataFrame, attributes: Mapping[str, Attribute]) -> DataFra
     return rows.withColumns(filled).drop(*[f"_written_{name}" for name in attributes])
 
 
-def pivot_to_map(meta: DataFrame, *owner: str) -> DataFrame:
+def pivot_to_map(meta: DataFrame) -> DataFrame:
     """Per owner, `attributes` maps every key to its latest value; `n_rows` counts repeats too."""
     latest = (
-        meta.dropna(subset="meta_key")
-        .groupBy(*owner, "meta_key")
+        meta.where("meta_key IS NOT NULL")
+        .groupBy("owner_id", "meta_key")
         .agg(F.max_by("meta_value", "meta_id").alias("meta_value"), F.count("*").alias("n_rows"))
     )
     entries = F.sort_array(F.collect_list(F.struct("meta_key", "meta_value")))
-    return latest.groupBy(*owner).agg(
-        F.map_from_entries(entries).alias("attributes"), F.sum("n_rows").alias("n_rows")
+    # An owner's keys are now distinct and scattered, so gathering before the shuffle saves nothing.
+    return (
+        latest.repartition("owner_id")
+        .groupBy("owner_id")
+        .agg(F.map_from_entries(entries).alias("attributes"), F.sum("n_rows").alias("n_rows"))
     )

@@ -1,12 +1,13 @@
-"""Stacking frames."""
+"""Stacking, aligning and comparing frames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,3 +18,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the frames, with each frame's name in a first column called `tag`."""
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
+
+
+def conform(rows: DataFrame, schema: StructType, **constants: int) -> DataFrame:
+    """The rows with exactly the schema's columns and types; those that they lack are null."""
+    given = {name: f"`{name}`" for name in rows.columns} | constants
+    return rows.selectExpr(
+        *[
+            f"CAST({given.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in schema
+        ]
+    )
+
+
+def differences(old: DataFrame, new: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """(external_id, field, old_value, new_value) wherever two versions of a record differ."""
+    entries = [
+        f"IF(old.{name} <=> new.{name}, NULL, named_struct('field', '{name}',"
+        f" 'old_value', STRING(old.{name}), 'new_value', STRING(new.{name})))"
+        for name in fields
+    ]
+    return (
+        old.alias("old")
+        .join(new.alias("new"), key)
+        .selectExpr(f"{key} AS external_id", f"inline(array({', '.join(entries)}))")
+        .where("field IS NOT NULL")
+    )

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from shoprelay import schemas as S
 from shoprelay.config import DEFAULT_RUN, Run
+from shoprelay.operators.joins import lookup
 from shoprelay.operators.sets import union_all, union_tagged
 from shoprelay.plans.members import gives_plan
 from shoprelay.plans.orders import all_orders
 from shoprelay.plans.products import product_posts, teacher_and_tag_links
 from shoprelay.sources.shop import Shop, Source, open_shop
+from shoprelay.storage.folders import Scratch
 
 TableColumn = tuple[str, str]
 
@@ -42,10 +44,13 @@ def audit_orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 def audit_repeated_meta(spark: SparkSession, source: Source) -> DataFrame:
     """Find attributes stored more than once, and whether the latest and greatest value differ."""
     attribute = ("owner_id", "meta_table", "meta_key")
+    meta = open_shop(spark, source).all_meta().where("meta_key IS NOT NULL")
+    meta = meta.withColumn("hash", F.xxhash64(*attribute))
+    # Few attributes repeat. Counting hashes finds them, and at worst a few more, without
+    # shuffling any values.
+    suspects = Scratch(spark).table(meta.groupBy("hash").count().where("count > 1").drop("count"))
     values = (
-        open_shop(spark, source)
-        .all_meta()
-        .where("meta_key IS NOT NULL")
+        lookup(meta, suspects, "hash", how="left_semi")
         .groupBy(*attribute, "meta_value")
         .agg(F.count("*").alias("n_rows"), F.max("meta_id").alias("meta_id"))
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shoprelay.config import DEFAULT_RUN, Run
 from shoprelay.functions.formatting import month_text
 from shoprelay.operators.attributes import pivot_to_map
+from shoprelay.operators.sets import union_tagged
 from shoprelay.plans.orders import synced_orders, with_payment
-from shoprelay.schemas import AMOUNT
+from shoprelay.schemas import AMOUNT, META_TABLES
 from shoprelay.sources.shop import Source, open_shop
 
 # 2**14 HyperLogLog registers give distinct counts with a standard error of 0.8%.
@@ -104,8 +105,8 @@ def approx_meta_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def pivot_meta_map(spark: SparkSession, source: Source) -> DataFrame:
     """Give every owner in the key/value tables one map of all its attributes."""
-    maps = pivot_to_map(open_shop(spark, source).all_meta(), "owner_id", "meta_table")
-    return maps.select("meta_table", "owner_id", "attributes", "n_rows")
+    shop = open_shop(spark, source)
+    return union_tagged("meta_table", {name: pivot_to_map(shop.meta(name)) for name in META_TABLES})
 
 
 def _approx_distinct(values: Column) -> Column:

@@ -8,9 +8,9 @@ WITH judged AS (
                 WHEN p.post_type IN ('product', 'product_variation') THEN NULL
                 WHEN p.post_type = 'shop_order' THEN
                     if(p.id IN (SELECT id FROM order_statuses), NULL, 'unlisted_status')
-                WHEN p.post_type = 'wc_user_membership' THEN if(
-                    p.post_author IN (SELECT user_id FROM wc_customer_lookup), NULL, 'missing_member'
-                )
+                WHEN p.post_type = 'wc_user_membership' THEN CASE
+                    WHEN p.post_author IN (SELECT user_id FROM wc_customer_lookup) THEN NULL
+                    ELSE 'missing_member' END
                 ELSE 'wrong_type' END
             WHEN 'woocommerce_order_items' THEN CASE
                 WHEN i.order_item_id IS NULL THEN 'missing_row'

@@ -15,6 +15,8 @@ from shoprelay.operators.sets import union_tagged
 class Shop(ABC):
     """Gives plans their tables. Key/value tables all come with the same column names."""
 
+    takes_acknowledgements = False
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._tables: dict[str, DataFrame] = {}
@@ -41,6 +43,10 @@ class Shop(ABC):
         """A shop with at least the rows that the object's pending changes need."""
         return self
 
+    def mark_processed(self, changes: DataFrame) -> None:
+        """Set the flag of these rows in the shop's own log; see `takes_acknowledgements`."""
+        raise NotImplementedError(f"{type(self).__name__} is read-only")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's rows as they arrive."""
         raise NotImplementedError(f"{type(self).__name__} cannot be read as a stream")
@@ -96,6 +102,10 @@ class _AmendedShop(Shop):
             return self._replaced[name].select(*schemas.TABLES[name].names)
         return self._original.table(name)
 
+    def refresh(self) -> None:
+        super().refresh()
+        self._original.refresh()
+
 
 Source = Shop | str | os.PathLike
 

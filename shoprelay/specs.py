@@ -27,7 +27,7 @@ _CODE_LISTS = {
         "site, facet, code, label",
         [
             (site, facet, *entry)
-            for site, facets in {"production": codes.FACETS, "staging": codes.STAGING_FACETS}.items()
+            for site, facets in (("production", codes.FACETS), ("staging", codes.STAGING_FACETS))
             for facet, labels in facets.items()
             for entry in labels.items()
         ],

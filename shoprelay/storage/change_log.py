@@ -27,18 +27,21 @@ FIRST_OWN_ID = 2**48
 
 @dataclass(frozen=True)
 class LogState:
-    """The shop's rows up to `copied_through` are in `parts` or `archive`; later ones upstream."""
+    """The shop's rows up to `copied_through` are in `parts` or `archive`; later ones upstream.
+
+    `id_floor` keeps the ids of archived rows from being given out again.
+    """
 
     version: int = 0
     parts: list[str] = field(default_factory=list)
     archive: list[str] = field(default_factory=list)
     copied_through: int | None = None
-    last_archived: int | None = None
+    id_floor: int | None = None
     reader: str | None = None
 
 
 class ChangeLog:
-    """A log that follows the shop's `upstream` log without ever writing to it.
+    """A log that follows the shop's `upstream` log, which it only needs to read.
 
     Acknowledgements are stored beside the rows, so a sync never rewrites the shop's largest
     table. `archive` folds them into the rows, which keeps both small.
@@ -68,7 +71,7 @@ class ChangeLog:
         return self._pending_except(self.queue.state.finished, *tables)
 
     def progress(self, *tables: str) -> DataFrame:
-        """Per key that the shop left unprocessed: rows acknowledged, rows left, and the next one."""
+        """Per key that the shop left unprocessed: rows acknowledged, rows left, and the next."""
         rows = unprocessed(self._live(self.state), *tables)
         return (
             self._flag_acknowledged(rows, self.queue.state.finished)
@@ -99,6 +102,15 @@ class ChangeLog:
         """Acknowledge, and return, every pending change of the given (table_name, id) keys."""
         return self.queue.admit_finished(restrict(self.pending(), keys, "table_name", "id"))
 
+    def hand_back(self, mark_processed: Callable[[DataFrame], None]) -> None:
+        """Have the shop flag the acknowledged rows, so that they need no longer be listed here."""
+        finished = self.queue.state.finished
+        if finished:
+            mark_processed(self.queue.read(finished))
+        # Copied rows don't see the shop's flags; for them it takes `archive`.
+        if not self.state.parts:
+            self.queue.forget(finished)
+
     def append(self, rows: DataFrame) -> None:
         """Add log rows that already have their trigger ids."""
         base = self.state
@@ -111,18 +123,21 @@ class ChangeLog:
         These are returned as written, with any further columns of `changes`.
         """
         base = self.state
-        copies = [self._write(self._uncopied(base))] if self._upstream else []
-        copied_through = _greatest(base.copied_through, self._last_id(copies))
-        last = _greatest(copied_through, base.last_archived, self._last_id(base.parts))
-        rows = numbered(changes, _greatest(last, FIRST_OWN_ID - 1) + 1).withColumns(
+        uncopied, copied_through = self._due_for_copying(base)
+        last = _greatest(FIRST_OWN_ID - 1, copied_through, self._last_stored_id(base))
+        rows = numbered(changes, last + 1).withColumns(
             {"created_at": F.lit(date), "is_processed": F.lit(False)}
         )
-        part = self.root.add_parquet("rows", rows)
-        self._versions.publish(
-            base, parts=[*base.parts, *copies, part], copied_through=copied_through
-        )
+        writes = [partial(self.root.add_parquet, "rows", frame) for frame in (uncopied, rows)]
+        copy, part = in_parallel(self.root.spark, writes)
+        self._versions.publish(base, parts=[*base.parts, copy, part], copied_through=copied_through)
         return self.root.read_parquet([part], rows.schema)
 
+    def has_enqueued(self, changes: DataFrame) -> bool:
+        """Whether any of the changes came from `enqueue`, so that the shop knows nothing of it."""
+        own = f"trigger_id >= {FIRST_OWN_ID}"
+        return bool(self.state.parts) and not changes.where(own).isEmpty()
+
     def archive(self, before: datetime.date) -> None:
         """Move processed rows older than the date to folders by table and month.
 
@@ -130,11 +145,9 @@ class ChangeLog:
         halfway neither loses nor repeats a row.
         """
         base, finished = self.state, self.queue.state.finished
-        stored, uncopied = self._scan(base.parts), self._uncopied(base)
-        copied_through = _greatest(base.copied_through, _last_id(uncopied))
-        if copied_through is not None:
-            stored = stored.unionByName(uncopied.where(F.col("trigger_id") <= copied_through))
-        rows = _folded(self._flag_acknowledged(stored, finished))
+        uncopied, copied_through = self._due_for_copying(base)
+        rows = self._scan(base.parts).unionByName(uncopied)
+        rows = _folded(self._flag_acknowledged(rows, finished))
         is_due = F.col("is_processed") & (F.col("created_at") < before)
         if not finished and copied_through == base.copied_through and rows.where(is_due).isEmpty():
             return
@@ -145,7 +158,7 @@ class ChangeLog:
             [
                 partial(self.root.add_parquet, "archive", due, partition_by=list(folders)),
                 partial(self._write, rows.where(~is_due)),
-                partial(self._last_id, base.parts),
+                partial(self._last_stored_id, base),
             ],
         )
         self._versions.publish(
@@ -153,7 +166,7 @@ class ChangeLog:
             parts=[live],
             archive=[*base.archive, moved],
             copied_through=copied_through,
-            last_archived=_greatest(base.last_archived, last),
+            id_floor=last,
         )
         self.queue.forget(finished)
 
@@ -167,6 +180,12 @@ class ChangeLog:
             return rows
         return rows.where(F.col("trigger_id") > state.copied_through)
 
+    def _due_for_copying(self, state: LogState) -> tuple[DataFrame, int | None]:
+        """The shop's new rows up to a fixed id, since it may log more while they are copied."""
+        rows = self._uncopied(state)
+        through = _greatest(state.copied_through, _last_id(rows))
+        return rows.where(F.col("trigger_id") <= through), through
+
     def _pending_except(self, batches: list[str], *tables: str) -> DataFrame:
         rows = unprocessed(self._live(self.state), *tables)
         return rows.join(self.queue.read(batches), "trigger_id", "left_anti") if batches else rows
@@ -180,8 +199,8 @@ class ChangeLog:
     def _write(self, rows: DataFrame) -> str:
         return self.root.add_parquet("rows", rows.select(*COLUMNS))
 
-    def _last_id(self, parts: list[str]) -> int | None:
-        return _last_id(self._scan(parts)) if parts else None
+    def _last_stored_id(self, state: LogState) -> int | None:
+        return _greatest(state.id_floor, _last_id(self._scan(state.parts)) if state.parts else None)
 
 
 def _folded(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,47 +24,36 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def exists(self) -> bool:
-        system, path = self.locate()
-        return system.exists(path)
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or the named entry of it, exists."""
+        return self._system.exists(self._entry(name))
 
     def uri(self) -> str:
         """The absolute path with its scheme, for tools that don't share Spark's defaults."""
-        system, path = self.locate()
-        return system.makeQualified(path).toUri().toString()
+        return self._system.makeQualified(self._path).toUri().toString()
 
     def names(self) -> list[str]:
         """The visible entries of the folder; none if it does not exist."""
-        system, path = self.locate()
-        if not system.exists(path):
+        if not self.exists():
             return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def size(self) -> int:
         """The bytes stored below the folder."""
-        system, path = self.locate()
-        return system.getContentSummary(path).getLength()
+        return self._system.getContentSummary(self._path).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        system, path = (self / name).locate()
-        stream = system.open(path)
-        try:
+        with closing(self._system.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole. Raises `FileExistsError` if the name is taken."""
-        system, final = (self / name).locate()
-        _, draft = (self / unique_name(".draft")).locate()
-        stream = system.create(draft, False)
-        try:
+        draft, final = self._entry(unique_name(".draft")), self._entry(name)
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if system.exists(final) or not system.rename(draft, final):
+        if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError((self / name).path)
 
     def add_parquet(self, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -77,10 +69,16 @@ class Folder:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*[(self / name).path for name in names])
 
-    def locate(self):
-        """The Hadoop `FileSystem` and `Path` of this folder."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _entry(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/{name}") if name else self._path
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 def unique_name(kind: str) -> str:
@@ -114,14 +112,16 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._folder = fresh_folder(spark, "scratch")
+        self._has_written = False
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once. Unlike a checkpoint, the result has an exact size for planning."""
+        self._has_written = True
         return self._folder.read_parquet([self._folder.add_parquet("table", rows)], rows.schema)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        system, own_folder = self._folder.locate()
-        system.delete(own_folder, True)
+        if self._has_written:
+            self._folder._system.delete(self._folder._path, True)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoprelay.operators.sets import conform
 from shoprelay.schemas import LONG
 from shoprelay.storage.folders import Folder
 from shoprelay.storage.versions import Versions
@@ -73,13 +74,8 @@ class Table:
         return self.root.read_parquet(parts, self._stored_schema)
 
     def _write(self, rows: DataFrame, base: TableState) -> str:
-        """Write the rows with the table's types; columns that they lack are null."""
-        given = {name: f"`{name}`" for name in rows.columns} | {"written_in": base.version + 1}
-        columns = [
-            f"CAST({given.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
-            for f in self._stored_schema
-        ]
-        return self.root.add_parquet("rows", rows.selectExpr(*columns))
+        stamped = conform(rows, self._stored_schema, written_in=base.version + 1)
+        return self.root.add_parquet("rows", stamped)
 
 
 class KeyedTable(Table):

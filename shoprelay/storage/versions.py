@@ -26,17 +26,28 @@ class Versions(Generic[State]):
     def __init__(self, root: Folder, state_type: type[State]):
         self._folder = root / "versions"
         self._state_type = state_type
+        self._last_seen: State | None = None
 
     def latest(self) -> State:
         """The last published state, or the defaults if there is none."""
-        names = self._folder.names()
-        return self._state_type(**json.loads(self._folder.read_text(names[-1])) if names else {})
+        state = self._last_seen
+        # Numbers have no gaps, so a long history is listed only when someone else added to it.
+        if state is None or self._folder.exists(_file_name(state.version + 1)):
+            names = self._folder.names()
+            stored = json.loads(self._folder.read_text(names[-1])) if names else {}
+            state = self._last_seen = self._state_type(**stored)
+        return state
 
     def publish(self, base: State, **changes: object) -> State:
         """Publish the successor of `base`."""
         state = replace(base, version=base.version + 1, **changes)
         try:
-            self._folder.create_text(f"{state.version:012d}.json", json.dumps(asdict(state)))
+            self._folder.create_text(_file_name(state.version), json.dumps(asdict(state)))
         except FileExistsError as taken:
             raise ConcurrentWrite(f"another job has published {taken}") from taken
+        self._last_seen = state
         return state
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

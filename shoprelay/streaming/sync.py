@@ -133,6 +133,6 @@ def stream_sync_products(
 
 def _follow(kind: CrmObject, workspace: Workspace, run: Run, pace: Pace) -> DataFrame:
     """Stream one object, and return the records that have been loaded into its target."""
-    handlers = [route.handler for route in run.site.routes if route.object_name == kind.name]
+    handlers = [route.handler for route in run.site.routes_to(kind.name)]
     StreamingSync(f"stream_sync_{kind.name}s", workspace, run.only(*handlers)).follow(pace)
     return workspace.target(kind).read().where("loaded_in > 0")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoprelay.schemas import CrmObject
+from shoprelay.schemas import OBJECTS, CrmObject
 from shoprelay.sinks.target import Target
 from shoprelay.sources.crm_export import exported_records
 from shoprelay.sources.shop import Source, open_shop
@@ -35,18 +35,21 @@ class Workspace:
         self.shop = open_shop(spark, source)
         self.root = Folder(spark, os.fspath(state_dir)) if state_dir else fresh_folder(spark, "run")
         self.log = ChangeLog(self.root / "log", upstream=lambda: self.shop.log)
+        self._targets = {
+            name: Target(self.root / "targets" / name, kind) for name, kind in OBJECTS.items()
+        }
         self._from_export = from_export
 
     def target(self, kind: CrmObject) -> Target:
         """The target of an object, ready to be loaded."""
-        target = Target(self.root / "targets" / kind.name, kind)
+        target = self._targets[kind.name]
         if self._awaits_export(target):
             target.start_from(exported_records(self.shop.crm_export, kind))
         return target
 
     def stored(self, kind: CrmObject) -> DataFrame:
         """What the CRM is known to hold, at least the exported fields, without writing anything."""
-        target = Target(self.root / "targets" / kind.name, kind)
+        target = self._targets[kind.name]
         if self._awaits_export(target):
             return exported_records(self.shop.crm_export, kind)
         return target.read()
