@@ -30,7 +30,9 @@ _CRLF_FILE_RECORDS = 50_000
 def write_csv(records: DataFrame, folder: str, line_ending: str = "LF") -> None:
     """Write UTF-8 files with a header each to a new folder. Nulls become empty cells."""
     if line_ending == "LF":
-        as_cells(records).write.options(**_DIALECT, emptyValue="").csv(folder)
+        # An empty line would not be read as a record.
+        blank = '""' if len(records.columns) == 1 else ""
+        as_cells(records).write.options(**_DIALECT, emptyValue=blank).csv(folder)
         return
     end, starts_file = LINE_ENDINGS[line_ending], position_in_partition() % _CRLF_FILE_RECORDS == 0
     header = F.when(starts_file, csv_header(records.columns) + end).otherwise("")

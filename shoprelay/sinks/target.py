@@ -102,6 +102,7 @@ class Target(KeyedTable):
                 return part, []
         accepted, rejects, key = [], [], self.kind.key
         for load in loads:
+            load = replace(load, records=load.records.withColumn(key, F.col(key).try_cast(LONG)))
             for check in filter(None, (self._faults, gate)):
                 judged = with_errors(load.records, check(load), key)
                 folders = self._set_aside(base, judged.where("error IS NOT NULL"))
@@ -125,7 +126,7 @@ class Target(KeyedTable):
         if failed.isEmpty():
             return []
         rejects = failed.select(
-            F.col(self.kind.key).try_cast("long").alias("external_id"),
+            F.col(self.kind.key).alias("external_id"),
             "error",
             record_json(field for field in failed.schema if field.name != "error").alias("record"),
             F.lit(base.version + 1).cast("long").alias("rejected_in"),

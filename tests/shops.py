@@ -75,8 +75,10 @@ class ShopRows:
             folder, rows = self.folder / f"{table}.parquet", self.rows.pop(table, [])
             if rows or not folder.exists():
                 folder.mkdir(parents=True, exist_ok=True)
-                file = folder / f"part-{next(self._serial):06d}.parquet"
-                pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), file)
+                # A running stream must not come upon half a file.
+                draft = folder / ".draft"
+                pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), draft)
+                draft.rename(folder / f"part-{next(self._serial):06d}.parquet")
         return str(self.folder)
 
     def _with(self, table, owner, meta):
