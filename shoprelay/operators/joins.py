@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows, and limits to changed keys.
 
-Nothing here forces a broadcast: Spark broadcasts a side only after checking its size.
+A side is broadcast only after its size was checked against the session's threshold.
 """
 
 from __future__ import annotations
@@ -48,28 +48,34 @@ class Scope:
         self._scratch = scratch
 
     def limit(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose column is in scope.
-
-        Apply this after grouping by the column. Spark moves a small scope below the grouping, down
-        to the scan; with a large one it groups first, so a hot owner is reduced before the join.
-        """
+        """Exactly the rows whose column, a unique key, is in scope."""
         if self.keys is None:
             return rows
         return rows.join(self.keys.toDF(column), column, "left_semi")
 
+    def prefilter(self, rows: DataFrame, column: str) -> DataFrame:
+        """At least the rows whose column is in scope, for a table that is joined afterwards.
+
+        A small scope is broadcast and thins out a large table as it is scanned. A large one would
+        cost a shuffle of its own, and before a hot owner's rows are grouped, so it is not applied.
+        """
+        if self.keys is None or fits_broadcast(rows) or not self._is_small:
+            return rows
+        return rows.join(F.broadcast(self.keys.toDF(column)), column, "left_semi")
+
     def derive(self, keys: DataFrame) -> Scope:
         """The scope of exactly the given ids, which were computed from this scope.
 
-        Spark takes keys that come out of a large table to be large, and would shuffle the next
-        table to join them. Writing them down shows their real size.
+        Spark takes keys that come out of a large table to be large. Writing them down shows their
+        real size.
         """
         keys = keys.dropna().distinct()
-        if self._is_small and self._scratch and not fits_broadcast(keys):
+        if self._scratch and not fits_broadcast(keys):
             keys = self._scratch.table(keys)
         return Scope(keys, self._scratch)
 
     def follow(self, keys: DataFrame) -> Scope:
-        """A scope that holds at least the given ids, and is narrow only where that saves work."""
+        """A scope to `prefilter` by: the given ids where that can save work, or else all rows."""
         return self.derive(keys) if self._is_small and not fits_broadcast(keys) else EVERYTHING
 
     @cached_property

@@ -48,8 +48,8 @@ def member_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFrame
 
 def contact_details(shop: Shop, users: Scope = EVERYTHING) -> DataFrame:
     """Per user, the phone and address. Shipping stands in for missing billing, not for empty."""
-    stored = users.limit(pivot_latest(shop.user_meta, "user_id", CONTACT_ATTRIBUTES), "user_id")
-    return stored.select(
+    meta = users.prefilter(shop.user_meta, "owner_id")
+    return pivot_latest(meta, "user_id", CONTACT_ATTRIBUTES).select(
         "user_id",
         F.col("billing_phone").alias("primary_phone"),
         F.coalesce("billing_address_1", "shipping_address_1").alias("street"),
@@ -63,8 +63,8 @@ def standing(shop: Shop, site: Site, users: Scope = EVERYTHING) -> DataFrame:
     A renewal, upgrade or resignation changes the plan but never moves `member_since`.
     """
     active, membership = gives_plan(site), is_membership()
-    posts = users.limit(shop.posts.where(active | membership), "post_author")
-    dates = users.follow(posts.select("id")).limit(membership_dates(shop), "id")
+    posts = users.prefilter(shop.posts.where(active | membership), "post_author")
+    dates = membership_dates(shop, users.follow(posts.select("id")))
     newest_active = F.when(active, F.col("id"))
     return (
         posts.join(dates, "id", "left")
@@ -86,12 +86,13 @@ def active_plans(shop: Shop, site: Site) -> DataFrame:
     )
 
 
-def membership_dates(shop: Shop) -> DataFrame:
+def membership_dates(shop: Shop, posts: Scope = EVERYTHING) -> DataFrame:
     """Per post with dates: its smallest start, as text and as a readable time, and its last end."""
     key, value = F.col("meta_key"), F.col("meta_value")
     is_start, is_end = key == "_start_date", key == "_end_date"
     return (
-        shop.post_meta.where(is_start | is_end)
+        posts.prefilter(shop.post_meta, "owner_id")
+        .where(is_start | is_end)
         .groupBy(F.col("owner_id").alias("id"))
         .agg(
             F.bool_or(is_start).alias("has_start"),

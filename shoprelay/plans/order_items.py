@@ -47,14 +47,16 @@ def with_attributes(
 ) -> DataFrame:
     """Add the named `ITEM_ATTRIBUTES`, or all of them. Only their meta keys are read."""
     attributes = {name: ITEM_ATTRIBUTES[name] for name in names or ITEM_ATTRIBUTES}
-    stored = scope.limit(pivot_latest(shop.item_meta, "order_item_id", attributes), "order_item_id")
+    meta = scope.prefilter(shop.item_meta, "owner_id")
+    stored = pivot_latest(meta, "order_item_id", attributes)
     return fill_absent(items.join(stored, "order_item_id", "left"), attributes)
 
 
 def with_post(items: DataFrame, shop: Shop, scope: Scope = EVERYTHING) -> DataFrame:
     """The items whose order or refund post exists, with its type, status and date."""
     posts = shop.posts.selectExpr("id AS order_id", "post_type", "post_status", "post_date")
-    return items.join(scope.follow(items.select("order_id")).limit(posts, "order_id"), "order_id")
+    orders = scope.follow(items.select("order_id"))
+    return items.join(orders.prefilter(posts, "order_id"), "order_id")
 
 
 def order_lines(shop: Shop, *attributes: str, scope: Scope = EVERYTHING) -> DataFrame:

@@ -67,6 +67,6 @@ def with_payment(
 ) -> DataFrame:
     """Add the given `PAYMENT_KEYS` columns, or all. Of repeated values the greatest text counts."""
     keys = {name: PAYMENT_KEYS[name] for name in columns or PAYMENT_KEYS}
-    texts = scope.limit(pivot_greatest(shop.post_meta, "id", keys), "id")
+    texts = pivot_greatest(scope.prefilter(shop.post_meta, "owner_id"), "id", keys)
     typed = {name: read(F.col(name)) for name, read in _READERS.items() if name in keys}
     return orders.join(texts.withColumns(typed), "id", "left")

@@ -64,26 +64,27 @@ def product_posts(shop: Shop) -> DataFrame:
 
 def with_price(posts: DataFrame, shop: Shop, scope: Scope = EVERYTHING) -> DataFrame:
     """Add `max_price` and `stock_quantity`."""
-    prices = scope.limit(shop.prices.withColumnRenamed("product_id", "id"), "id")
+    prices = scope.prefilter(shop.prices.withColumnRenamed("product_id", "id"), "id")
     return posts.join(prices, "id", "left")
 
 
 def with_facets(posts: DataFrame, shop: Shop, site: Site, scope: Scope = EVERYTHING) -> DataFrame:
     """Add a column for each of the site's facets."""
-    facets = facet_labels(shop.links, site.facets).withColumnRenamed("object_id", "id")
-    return posts.join(scope.limit(facets, "id"), "id", "left")
+    facets = facet_labels(scope.prefilter(shop.links, "object_id"), site.facets)
+    return posts.join(facets.withColumnRenamed("object_id", "id"), "id", "left")
 
 
-def teacher_and_tag_links(shop: Shop, site: Site) -> DataFrame:
+def teacher_and_tag_links(shop: Shop, site: Site, posts: Scope = EVERYTHING) -> DataFrame:
     """Each link from a post to a teacher or tag, with that term."""
-    return linked_terms(shop.links, term_roles(shop.terms, shop.taxonomy, site.teacher_parent))
+    roles = term_roles(shop.terms, shop.taxonomy, site.teacher_parent)
+    return linked_terms(posts.prefilter(shop.links, "object_id"), roles)
 
 
 def with_inherited(
     posts: DataFrame, shop: Shop, site: Site, owners: Scope = EVERYTHING
 ) -> DataFrame:
     """Add each post's owner as `object_id`, and the owner's `teacher_id` and `tags`."""
-    inherited = owners.limit(teacher_and_tags(teacher_and_tag_links(shop, site)), "object_id")
+    inherited = teacher_and_tags(teacher_and_tag_links(shop, site, owners))
     return lookup(posts.withColumn("object_id", owner_of("id")), inherited, "object_id")
 
 

@@ -35,7 +35,8 @@ def with_prior_state(lines: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .withColumnRenamed("refunded_item_id", KEY)
     )
-    in_target = stored.join(refunds, KEY, "left_semi").selectExpr(
+    in_target = Scope(refunds.select(KEY)).prefilter(stored, KEY)
+    in_target = in_target.selectExpr(
         KEY, "'target' AS in_target", "item_quantity", "refund_amount AS earlier_amount"
     )
     in_batch = lines.selectExpr(KEY, "'batch' AS in_batch", "quantity")
@@ -94,9 +95,13 @@ def net_lines_around(shop: Shop, changed: Scope, *attributes: str) -> DataFrame:
     """
     ids = changed.keys.toDF(KEY)
     pointer = {KEY: ITEM_ATTRIBUTES["refunded_item_id"]}
-    pointers = pivot_latest(shop.item_meta, "line_id", pointer).where(f"{KEY} IS NOT NULL")
-    affected = ids.union(changed.limit(pointers, "line_id").select(KEY))
-    related = changed.follow(affected.union(restrict(pointers, affected, KEY).select("line_id")))
+
+    def pointers(meta: DataFrame) -> DataFrame:
+        return pivot_latest(meta, "line_id", pointer).where(f"{KEY} IS NOT NULL")
+
+    affected = ids.union(pointers(changed.prefilter(shop.item_meta, "owner_id")).select(KEY))
+    their_refunds = restrict(pointers(shop.item_meta), affected, KEY).select("line_id")
+    related = changed.follow(affected.union(their_refunds))
     return net_lines(
         flag_matches(order_lines(shop, *attributes, scope=related), ids, KEY, "changed"),
         changed=F.expr(f"bool_or(changed AND NOT ({IS_STRAY}))"),

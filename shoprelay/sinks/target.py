@@ -62,15 +62,10 @@ class Target(KeyedTable):
             if self.kind.key not in load.columns or set(load.columns) - set(self.schema.names):
                 raise ValueError(f"a load of {self.kind.name} cannot have columns {load.columns}")
         base = self._starting_point()
-        known = [load.rejects for load in loads if load.rejects is not None]
-        (part, rejects), *set_aside = in_parallel(
-            self.root.spark,
-            [
-                partial(self._load, base, loads, gate, expect_faults),
-                *[partial(self._set_aside, base, rows) for rows in known],
-            ],
-        )
-        rejects += [name for names in set_aside for name in names]
+        merging = partial(self._load, base, loads, gate, expect_faults)
+        keeping = partial(self._keep_known_rejects, base, loads)
+        (part, failed), known = in_parallel(self.root.spark, [merging, keeping])
+        rejects = failed + known
         self._versions.publish(
             base,
             parts=[*base.parts, part],
@@ -104,11 +99,13 @@ class Target(KeyedTable):
         for load in loads:
             load = replace(load, records=load.records.withColumn(key, F.col(key).try_cast(LONG)))
             for check in filter(None, (self._faults, gate)):
-                judged = with_errors(load.records, check(load), key)
-                folders = self._set_aside(base, judged.where("error IS NOT NULL"))
-                if folders:
-                    load = replace(load, records=judged.where("error IS NULL").drop("error"))
-                    rejects += folders
+                faults = check(load)
+                if faults.isEmpty():
+                    continue
+                judged = with_errors(load.records, faults, key)
+                rejects.append(self._write_rejects(base, judged.where("error IS NOT NULL")))
+                good = judged.where("error IS NULL").drop("error")
+                load = replace(load, records=good, keys=load.records.select(key).distinct())
             accepted.append(load)
         return self._write_merged(base, accepted), rejects
 
@@ -121,17 +118,18 @@ class Target(KeyedTable):
         stamps = {"created_in": F.coalesce("created_in", version), "loaded_in": version}
         return self._write(rows.withColumns(stamps), base)
 
-    def _set_aside(self, base: TableState, failed: DataFrame) -> list[str]:
-        """Write rows that have an `error` to a folder, if there are any."""
-        if failed.isEmpty():
-            return []
+    def _keep_known_rejects(self, base: TableState, loads: Sequence[Load]) -> list[str]:
+        known = [load.rejects for load in loads if load.rejects is not None]
+        return [self._write_rejects(base, rows) for rows in known if not rows.isEmpty()]
+
+    def _write_rejects(self, base: TableState, failed: DataFrame) -> str:
         rejects = failed.select(
             F.col(self.kind.key).alias("external_id"),
             "error",
             record_json(field for field in failed.schema if field.name != "error").alias("record"),
             F.lit(base.version + 1).cast("long").alias("rejected_in"),
         )
-        return [self.root.add_parquet("rejects", rejects)]
+        return self.root.add_parquet("rejects", rejects)
 
 
 @dataclass(frozen=True)

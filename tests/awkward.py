@@ -30,7 +30,7 @@ DATETIMES = [
 ]
 BAD_DATETIMES = ["2021-02-30 00:00:00", "0000-00-00 00:00:00", "2020-09-01", "soon", "", " ", None]
 TEXTS = ["", " ", "plain", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "NULL", "#1"]
-TEXTS += ["one\ntwo", "one\r\ntwo", "end\r", "\n", "größer 陶器 🧶", "￿", "a;b", "word " * 3000]
+TEXTS += ["one\ntwo", "one\r\ntwo", "end\r", "\n", "größer 陶器 🧶", "\uffff", "a;b", "word " * 3000]
 FIRST_NAMES = ["Ann", "ann ", "ÁNN", " Ann", "Bé", "Be", ""]
 LAST_NAMES = ["van Dyk", "VAN DYK  ", "Öst", "Ost", ""]
 FULL_NAMES = ["Ann van Dyk", "\tAnn\xa0Öst\n", "Bé  Ost", "Ann", "", " \xa0", "a;b", "Cy van  Dyk"]
@@ -118,7 +118,8 @@ def _add_items(rng, shop):
     values = dict.fromkeys(["_qty", "_line_total", "_line_subtotal"], AMOUNTS)
     values |= {"_product_id": _id_texts(IDS[:30]), "_variation_id": ["0"] * 9 + _id_texts([7])}
     _add_meta(rng, shop, S.ITEM_META, rng.sample(IDS, 160), values)
-    _add_meta(rng, shop, S.ITEM_META, rng.sample(IDS, 90), {"_refunded_item_id": _id_texts(IDS[:40])})
+    pointers = {"_refunded_item_id": _id_texts(IDS[:40])}
+    _add_meta(rng, shop, S.ITEM_META, rng.sample(IDS, 90), pointers)
 
 
 def _add_terms(rng, shop):
@@ -150,7 +151,7 @@ def _add_changes(rng, shop):
 
 
 def _add_export(rng, shop):
-    amounts = [None, Decimal("0.00"), Decimal("2.00"), Decimal("-5.50"), Decimal("99999999999999.99")]
+    amounts = [None, *map(Decimal, ["0.00", "2.00", "-5.50", "99999999999999.99"])]
     for name, kind in S.OBJECTS.items():
         for external_id in rng.sample(IDS, 70):
             values = {

@@ -42,8 +42,8 @@ def assert_same(actual, expected):
     """Two Arrow tables have the same columns and rows, in any row order."""
     assert actual.column_names == expected.column_names
     got, wanted = (Counter(map(repr, table.to_pylist())) for table in (actual, expected))
-    extra, lacking = ([row[:400] for row in list(diff)[:3]] for diff in (got - wanted, wanted - got))
-    assert (extra, lacking) == ([], [])
+    extra, lacking = list(got - wanted), list(wanted - got)
+    assert got == wanted, f"extra: {str(extra[:3]):.900}\nlacking: {str(lacking[:3]):.900}"
 
 
 @contextmanager

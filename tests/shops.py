@@ -35,7 +35,8 @@ class ShopRows:
         return self
 
     def customer(self, customer_id, user_id=None, meta=None, **values):
-        return self.add(S.CUSTOMERS, customer_id, user_id, **values)._with(S.USER_META, user_id, meta)
+        self.add(S.CUSTOMERS, customer_id, user_id, **values)
+        return self._with(S.USER_META, user_id, meta)
 
     def post(self, post_id, post_type, status="publish", meta=None, **values):
         self.add(S.POSTS, post_id, post_type=post_type, post_status=status, **values)
@@ -64,7 +65,7 @@ class ShopRows:
 
     def change(self, table, *ids, operation="UPDATE", **values):
         for key in ids:
-            self.add(S.LOG, next(self._serial), key, operation=operation, table_name=table, **values)
+            self.add(S.LOG, next(self._serial), key, DAY, operation, table, **values)
         return self
 
     def stored(self, object_name, external_id, **values):

@@ -77,9 +77,12 @@ def test_archiving_neither_loses_nor_repeats_rows(spark, shop, state, monkeypatc
     assert Path(log.root.path, log.state.archive[0], "table=posts", "month=2020-01").is_dir()
 
 
-@pytest.mark.parametrize(("site", "lists"), [(PRODUCTION, ["members"]), (STAGING, ["members", "order_items"])])
+@pytest.mark.parametrize(
+    ("site", "lists"), [(PRODUCTION, ["members"]), (STAGING, ["members", "order_items"])]
+)
 def test_each_handler_of_the_site_gets_a_work_list(spark, shop, state, site, lists):
-    route_changes(spark, shop.change(S.CUSTOMERS, 1).change(S.ITEM_META, 2).write(), state, Run(site))
+    source = shop.change(S.CUSTOMERS, 1).change(S.ITEM_META, 2).write()
+    route_changes(spark, source, state, Run(site))
     assert sorted(path.name for path in Path(state).glob("work-*/handler=*")) == [
         f"handler={name}" for name in lists
     ]
@@ -89,7 +92,8 @@ def test_snapshots_yield_inserts_and_updates_but_no_deletes(spark, shop, tmp_pat
     old = ShopRows(tmp_path / "old").order(1).order(2).order(3)
     old.add(S.ITEM_META, 1, 70, "_qty", None).add(S.TAXONOMY, 8, 80, "product_tag")
     shop.order(1).order(2, post_excerpt=" ").order(4)
-    shop.add(S.ITEM_META, 1, 70, "_qty", "").add(S.ITEM_META, 2, 71).add(S.TAXONOMY, 8, 80, "Product_tag")
+    shop.add(S.ITEM_META, 1, 70, "_qty", "").add(S.ITEM_META, 2, 71)
+    shop.add(S.TAXONOMY, 8, 80, "Product_tag")
     logged = capture_snapshot_changes(spark, shop.write(), old.write())
     assert rows(logged, "table_name", "row_key", "id", "operation") == [
         (S.POSTS, 2, 2, "UPDATE"),

@@ -27,7 +27,8 @@ def test_site_label_and_date_reach_the_job(spark, command, shop, tmp_path):
 
 
 def test_a_backfill_writes_only_with_the_commit_flag(command, shop, state, capsys):
-    shop.customer(1, 10, first_name="Ann", last_name="Ost").membership(5, 10, 411, _start_date="2019")
+    shop.customer(1, 10, first_name="Ann", last_name="Ost")
+    shop.membership(5, 10, 411, _start_date="2019")
     command("backfill_member_since", shop.write(), "--state", state, "--member", "Ann Ost")
     assert "2019" in capsys.readouterr().out and not Path(state).exists()
     command("backfill_member_since", shop.write(), "--state", state, "--commit")

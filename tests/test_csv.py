@@ -23,7 +23,7 @@ def as_csv(records, **dialect):
 
 
 @pytest.mark.parametrize("line_ending", LINE_ENDINGS)
-def test_an_export_survives_our_reader_and_an_independent_one(spark, folder, monkeypatch, line_ending):
+def test_an_export_survives_ours_and_another_reader(spark, folder, monkeypatch, line_ending):
     monkeypatch.setattr(csv_files, "_CRLF_FILE_RECORDS", 50)
     records = [(cell, number, cell) for number, cell in enumerate([*CELLS, None])]
     frame = spark.createDataFrame(records, "first string, number long, last string").coalesce(2)

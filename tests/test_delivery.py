@@ -62,18 +62,19 @@ def test_an_empty_load_sends_nothing(spark, folder, outbox):
 @pytest.fixture
 def drain(spark, shop, state):
     for customer_id in range(5):
-        shop.customer(customer_id, email=f"person{customer_id}@example.org").change(CUSTOMERS, customer_id)
+        shop.customer(customer_id).change(CUSTOMERS, customer_id)
 
     def run(receiver):
-        workspace, delivery = Workspace(spark, shop.write(), state), Delivery(receiver, chunk_size=2)
-        return workspace, Sync("test", workspace, DEFAULT_RUN.only("members"), delivery=delivery).drain()
+        workspace, delivery = Workspace(spark, shop.write(), state), Delivery(receiver, 2)
+        sync = Sync("test", workspace, DEFAULT_RUN.only("members"), delivery=delivery)
+        return workspace, sync.drain()
 
     return run
 
 
 def test_a_refused_chunk_fails_the_load_until_a_later_run_completes_it(drain, outbox):
     store = FolderReceiver(outbox.uri())
-    workspace, report = drain(lambda chunk: Reply("full") if "\n4," in chunk.content else store(chunk))
+    workspace, report = drain(lambda c: Reply("full") if "\n4," in c.content else store(c))
     assert isinstance(report.errors["member"], LoadRefused)
     assert (workspace.log.pending().count(), workspace.stored(MEMBER).count()) == (5, 0)
 
@@ -111,6 +112,6 @@ def test_the_audit_trail_has_every_field_as_text(spark, shop):
 def test_a_reported_run_keeps_a_line_per_record_and_then_acknowledges(spark, shop, state):
     source = shop.customer(1).order(2).change(CUSTOMERS, 1).change(POSTS, 2, 2).write()
     sync_run_report(spark, source, state)
-    lines = [line for file in Path(state).glob("audit/*/*/part-*") for line in file.read_text().splitlines()]
+    lines = "".join(file.read_text() for file in Path(state).glob("audit/*/*/part-*")).splitlines()
     assert [json.loads(line)["outcome"] for line in lines] == [{"created": True}] * 2
     assert Workspace(spark, source, state).log.pending().isEmpty()

@@ -22,7 +22,8 @@ POST = {
 
 def dump(tmp_path, *lines):
     path = tmp_path / "dump.json"
-    path.write_text("\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines))
+    texts = [line if isinstance(line, str) else json.dumps(line) for line in lines]
+    path.write_text("\n".join(texts))
     return str(path)
 
 
@@ -38,9 +39,11 @@ def test_good_rows_are_typed_and_the_others_quarantined(spark, tmp_path, folder)
         POST | {"guid": None},
         '{"id": "7", "post_ty',
     )
-    posts = read_dump(spark, path, POSTS, folder, ["id", "post_date", "post_excerpt"], "post_type != 'page'")
+    columns = ["id", "post_date", "post_excerpt"]
+    posts = read_dump(spark, path, POSTS, folder, columns, where="post_type != 'page'")
     assert rows(posts) == [(1, datetime.datetime(2024, 3, 10, 2, 30), ' a "b"\r\n'), (2, None, "")]
-    quarantine = dict(rows(Table(folder, schema_of(problem=TEXT, line=TEXT)).read(), "problem", "line"))
+    set_aside = Table(folder, schema_of(problem=TEXT, line=TEXT)).read()
+    quarantine = dict(rows(set_aside, "problem", "line"))
     assert list(quarantine) == [
         "guid is missing",
         "malformed line",
@@ -52,7 +55,8 @@ def test_good_rows_are_typed_and_the_others_quarantined(spark, tmp_path, folder)
 
 def test_decimals_dates_flags_and_negative_numbers(spark, tmp_path, folder):
     price = {"product_id": "1", "max_price": "12.5", "stock_quantity": "-2"}
-    assert rows(read_dump(spark, dump(tmp_path, price), PRICES, folder)) == [(1, Decimal("12.5"), -2)]
+    prices = read_dump(spark, dump(tmp_path, price), PRICES, folder)
+    assert rows(prices) == [(1, Decimal("12.5"), -2)]
     change = {"trigger_id": "1", "id": "2", "created_at": "2025-01-02", "is_processed": "1"}
     path = dump(tmp_path, change | {"operation": "INSERT", "table_name": POSTS})
     assert rows(read_dump(spark, path, LOG, folder), "created_at", "is_processed") == [

@@ -1,6 +1,5 @@
 import datetime
 import json
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -35,8 +34,9 @@ def test_timestamps_become_days_at_any_depth(spark):
 
 
 def test_json_keeps_every_field_and_writes_decimals_as_strings(spark, awkward):
+    total = "order_total_value"
     expected = {
-        order["order_number"]: {k: str(v) if isinstance(v, Decimal) else v for k, v in order.items()}
+        order["order_number"]: order | {total: None if order[total] is None else str(order[total])}
         for order in stated(awkward, "rebuild_orders")
     }
     assert {key: json.loads(text) for key, text in order_json(spark, awkward).collect()} == expected
@@ -45,7 +45,7 @@ def test_json_keeps_every_field_and_writes_decimals_as_strings(spark, awkward):
 def test_names_split_at_the_first_white_space_of_any_kind(spark):
     expected = {
         "Ann van  Dyk": ("Ann", "van  Dyk"),
-        " Ann\xa0\tOst\n": ("Ann", "Ost"),
+        "\u2003Ann\xa0\tOst\n": ("Ann", "Ost"),
         "Ann O\nst": ("Ann", "O\nst"),
         " Ann\xa0": (None, None),
         "": (None, None),

@@ -1,4 +1,4 @@
-"""On held-out rows, the models rank about as well as the rate of their strongest feature, or better."""
+"""On held-out rows, the models keep up with the plain rate of their strongest feature."""
 
 import datetime
 

@@ -32,7 +32,10 @@ def distances(edges, start):
 
 def test_a_group_that_spans_many_blocks_is_numbered_like_one_window(spark):
     events = spark.range(3000).selectExpr(
-        "IF(id % 3 = 0, id % 50, 7) AS owner", "hash(id) % 4 AS at", "id", "nullif(id % 5, 0) AS value"
+        "IF(id % 3 = 0, id % 50, 7) AS owner",
+        "hash(id) % 4 AS at",
+        "id",
+        "nullif(id % 5, 0) AS value",
     )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ordered = in_sequence(events, "owner", ["at", "id"], ["value"], Scratch(spark))
@@ -70,5 +73,6 @@ def test_descendants_in_a_deep_tree_with_loops_and_several_parents(spark):
         if steps
     ]
     scratch = CountingScratch(spark)
-    assert rows(descendants(spark.createDataFrame(edges, "a long, b long"), scratch)) == sorted(expected)
+    found = descendants(spark.createDataFrame(edges, "a long, b long"), scratch)
+    assert rows(found) == sorted(expected)
     assert scratch.passes <= 7

@@ -50,8 +50,10 @@ def test_amounts(spark, ansi):
         "0.014" + "9" * 40: "0.01",
         "0" * 50 + "3": "3",
     }
-    unreadable = [None, "", " ", ".", "n/a", "1,250.00", "5\n", "\t5", "1e", "NaN", "1d", "٣", "- 1"]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    unreadable = [None, "", " ", ".", "n/a", "1,250.00", "5\n", "\t5"]
+    unreadable += ["1e", "NaN", "1d", "٣", "- 1"]
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     with helpers.settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert read_all(spark, read_amount, expected) == expected
 

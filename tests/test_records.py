@@ -66,7 +66,8 @@ def test_legacy_members_take_any_post_as_plan_and_leave_unsent_fields_alone(spar
 )
 def test_orders_take_the_greatest_text_and_need_a_listed_status(spark, shop, site, order_date):
     shop.customer(5, 10).customer(4, 10).order(2, "wc-pending").order(3)
-    shop.order(1, post_date=MORNING, meta={"_order_total": ["9.00", "10.00"], "_customer_user": "10"})
+    meta = {"_order_total": ["9.00", "10.00"], "_customer_user": "10"}
+    shop.order(1, post_date=MORNING, meta=meta)
     orders = rebuild.rebuild_orders(spark, shop.write(), run=Run(site))
     assert rows(orders, "order_number", "member_id", "order_date", "order_total_value") == [
         (1, 4, order_date, Decimal("9.00")),
@@ -102,7 +103,8 @@ def catalogue(shop):
     [(PRODUCTION, (None, None, "00:00:00")), (CORRECTED, (40, "clay;wool;wool", "10:30:00"))],
 )
 def test_an_updated_variation_of_an_unchanged_product(spark, catalogue, site, expected):
-    products = sync.sync_updated_products(spark, catalogue.change(S.POSTS, 2).write(), run=Run(site))
+    source = catalogue.change(S.POSTS, 2).write()
+    products = sync.sync_updated_products(spark, source, run=Run(site))
     assert rows(products, "teacher_id", "tags", "post_time") == [expected]
     assert rows(products, "category", "day_of_week", "available_stock") == [(None, "Sunday", 5)]
 

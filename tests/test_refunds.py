@@ -50,11 +50,11 @@ def test_refunds_of_unknown_lines(spark, shop, state, sync, run, expected):
     assert (reject.error, json.loads(reject.record)["refund_line_id"]) == ("unreadable_pointer", 12)
 
 
-@pytest.mark.parametrize(("job", "patches_again"), [(sync_refunds, 0), (sync_refunds_idempotent, 1)])
-def test_a_refund_job_can_be_repeated_and_patches_nothing_else(spark, shop, state, job, patches_again):
+@pytest.mark.parametrize(("job", "repatched"), [(sync_refunds, 0), (sync_refunds_idempotent, 1)])
+def test_a_refund_job_can_be_repeated_and_patches_nothing_else(spark, shop, state, job, repatched):
     shop.order(1).line(10, 1, _qty="3").refund(11, 10, -1, -10).change(ITEMS, 11)
     source = shop.stored("order_item", 10, quantity=3).write()
     assert job(spark, source, state).count() == 1
-    assert job(spark, source, state).count() == patches_again
+    assert job(spark, source, state).count() == repatched
     stored = Workspace(spark, source, state).stored(ORDER_ITEM)
     assert rows(stored, "item_quantity", "refund_amount", "parent_order_number") == [(2, 10, None)]

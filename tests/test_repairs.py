@@ -80,9 +80,11 @@ def test_a_resync_leaves_the_regular_backlog_alone(spark, shop, state):
 
 
 def test_cascades_patch_only_their_own_fields(spark, shop, state):
-    shop.order(1, "wc-cancelled").line(10, 1).stored("order_item", 10, status="Completed", quantity=3)
+    shop.order(1, "wc-cancelled").line(10, 1)
+    shop.stored("order_item", 10, status="Completed", quantity=3)
     shop.post(2, "product").term(30, "clay", "product_tag", linked_to=[2])
-    source = shop.stored("product", 2, available_stock=4).change(S.POSTS, 1).change(S.TAXONOMY, 30).write()
+    shop.stored("product", 2, available_stock=4)
+    source = shop.change(S.POSTS, 1).change(S.TAXONOMY, 30).write()
     assert cascade.cascade_order_status_to_items(spark, source, state).count() == 1
     assert cascade.cascade_order_status_to_items(spark, source, state).isEmpty()
     cascade.cascade_changes_to_products(spark, source, state)

@@ -73,7 +73,8 @@ def test_all_targets_end_the_same_after_batches_and_a_replay(spark, tmp_path, st
 
     workspace = Workspace(spark, source, state)
     for kind in (S.MEMBER, S.ORDER, S.ORDER_ITEM, S.PRODUCT):
-        expected, target = duck(source, SPECS.statement(f"stream_sync_{kind.name}s")), workspace.target(kind)
+        expected = duck(source, SPECS.statement(f"stream_sync_{kind.name}s"))
+        target = workspace.target(kind)
         loaded = target.read().where("loaded_in > 0").select(*expected.column_names)
         assert_same(loaded.toArrow(), expected)
         assert target.state.version == 4
@@ -94,7 +95,8 @@ def test_a_failed_object_catches_up_after_a_restart_without_new_changes(spark, s
 
 def test_a_running_stream_sees_the_shops_current_rows(spark, shop, state):
     workspace = Workspace(spark, shop.order(1).change(S.POSTS, 1).write(), state)
-    query = sync.StreamingSync("test", workspace, DEFAULT_RUN.only("orders")).start(Pace("1 second"))
+    stream = sync.StreamingSync("test", workspace, DEFAULT_RUN.only("orders"))
+    query = stream.start(Pace("1 second"))
     try:
         query.processAllAvailable()
         shop.order(2).write()

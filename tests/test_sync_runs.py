@@ -131,8 +131,9 @@ def test_syncing_every_key_in_batches_equals_a_rebuild(spark, tmp_path, state):
         (S.PRODUCT, rebuild.rebuild_products),
         (S.TEACHER, rebuild.rebuild_teachers),
     ]:
-        assert rows(workspace.stored(kind), *kind.columns) == rows(job(spark, shop.write(), run=run))
-    # Only a sync keeps refunds of unknown lines, and gives a quantity where the sale's is unreadable.
+        rebuilt = job(spark, shop.write(), run=run)
+        assert rows(workspace.stored(kind), *kind.columns) == rows(rebuilt)
+    # Only a sync keeps refunds of unknown lines, and has a quantity where the sale's is unreadable.
     rebuilt = rebuild.rebuild_order_items(spark, shop.write(), run=run)
     unreadable = [row.order_item_id for row in rebuilt.where("item_quantity IS NULL").collect()]
     sales = workspace.stored(S.ORDER_ITEM).where("parent_order_number IS NOT NULL")

@@ -36,7 +36,11 @@ def content(target):
 
 def test_a_load_touches_only_its_keys_and_columns(target, products):
     receipt = target.upsert(Load(products("available_stock long", (1, None), (3, 7))))
-    assert content(target) == [(1, "a", None, "updated"), (2, "b", 6, "kept"), (3, None, 7, "inserted")]
+    assert content(target) == [
+        (1, "a", None, "updated"),
+        (2, "b", 6, "kept"),
+        (3, None, 7, "inserted"),
+    ]
     assert rows(receipt.outcomes()) == [(1, False, None), (3, True, None)]
 
 
@@ -48,7 +52,8 @@ def test_nulls_can_leave_stored_values_alone(target, products):
 def test_later_loads_lie_over_earlier_ones(target, products):
     first = products("name string, available_stock long", (1, "x", 1), (3, "y", 1))
     target.upsert(Load(first), Load(products("available_stock long", (3, 9), (4, 9))))
-    assert [row[:3] for row in content(target)] == [(1, "x", 1), (2, "b", 6), (3, "y", 9), (4, None, 9)]
+    stored = rows(target.read(), KEY, "name", "available_stock")
+    assert stored == [(1, "x", 1), (2, "b", 6), (3, "y", 9), (4, None, 9)]
 
 
 @pytest.mark.parametrize("expect_faults", [False, True])
@@ -62,7 +67,8 @@ def test_each_record_has_one_outcome(target, products, expect_faults):
         (4, None, "missing_key"),
     ]
     assert by_key(target.read(), KEY, "name") == {1: "x", 2: "b"}
-    assert sorted(json.loads(row.record)["note"] for row in target.rejected().collect()) == [2, 3, 4]
+    kept = [json.loads(row.record) for row in target.rejected().collect()]
+    assert sorted(record["note"] for record in kept) == [2, 3, 4]
 
 
 def test_values_are_converted_or_rejected(target, products):
@@ -84,9 +90,9 @@ def test_unknown_columns_are_refused(target, products):
 
 
 def test_a_failed_write_is_never_seen_and_earlier_reads_stay_valid(spark, target, products):
-    before = target.read()
+    before, failure = target.read(), "raise_error('made to fail')"
     with pytest.raises(Exception, match="made to fail"):
-        target.rebuild(spark.range(9).selectExpr(f"IF(id = 8, raise_error('made to fail'), id) {KEY}"))
+        target.rebuild(spark.range(9).selectExpr(f"IF(id = 8, {failure}, id) AS {KEY}"))
     assert rows(Target(target.root, PRODUCT).read(), KEY) == [(1,), (2,)]
     target.rebuild(products("name string", (7, "new")))
     assert (rows(before, KEY), rows(target.read(), KEY)) == ([(1,), (2,)], [(7,)])
