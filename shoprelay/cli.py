@@ -30,6 +30,7 @@ _JOB_PACKAGES = ("jobs", "streaming", "reports", "models", "previews")
 
 
 def _delivery(name: str) -> Delivery:
+    """The `Delivery` with this importable name, or one made for the receiver that has it."""
     found = pkgutil.resolve_name(name)
     return found if isinstance(found, Delivery) else Delivery(found)
 
@@ -38,7 +39,6 @@ def _delivery(name: str) -> Delivery:
 _FLAGS = {
     "state_dir": ("--state", {"help": "folder for targets and progress; without it, a trial run"}),
     "objects": ("--object", {"action": "append", "choices": OBJECTS, "help": "sync only this"}),
-    "delivery": ("--deliver", {"type": _delivery, "help": "module:name of a Delivery or receiver"}),
     "names": ("--member", {"action": "append", "help": "limit the job to this full name"}),
     "commit": ("--commit", {"action": "store_true", "default": False, "help": "really write"}),
     "member_ids": ("--member-ids", {"nargs": "+", "type": int}),
@@ -61,7 +61,7 @@ def all_jobs() -> dict[str, Job]:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction):
                 takes_shop = list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
-                if takes_shop and not name.startswith("_"):
+                if takes_shop and job.__module__ == module.name and not name.startswith("_"):
                     jobs[name] = job
     return jobs
 
@@ -89,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument("--site", choices=SITES)
                 command.add_argument("--label", default=parameter.default.label)
                 command.add_argument("--date", type=datetime.date.fromisoformat, help="else today")
+                command.add_argument("--deliver", type=_delivery, help="module:name of a receiver")
     return parser
 
 
@@ -102,6 +103,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
             site=SITES.get(arguments.site, arguments.run.site),
             label=arguments.label,
             date=arguments.date or datetime.date.today(),
+            delivery=arguments.deliver,
         )
     result = arguments.job(spark, _source(spark, arguments), **options)
     if arguments.output:

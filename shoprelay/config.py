@@ -9,6 +9,7 @@ from enum import Enum, auto
 
 from shoprelay import codes
 from shoprelay.schemas import CUSTOMERS, ITEM_META, ITEMS, POSTS, TAXONOMY
+from shoprelay.sinks.delivery import Delivery
 
 
 class RefundRule(Enum):
@@ -166,11 +167,16 @@ SITES = {"production": PRODUCTION, "staging": STAGING, "legacy": LEGACY, "correc
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of a job. The date is never taken from the clock, so reruns are repeatable."""
+    """One execution of a job. The date is never taken from the clock, so reruns are repeatable.
+
+    With a `delivery`, whatever the job loads goes to a remote CRM first, and the targets mirror
+    what that accepted.
+    """
 
     site: Site = PRODUCTION
     label: str = "shop-sync"
     date: datetime.date = datetime.date(2026, 1, 1)
+    delivery: Delivery | None = None
 
     @property
     def stamp(self) -> str:

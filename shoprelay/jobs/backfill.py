@@ -15,7 +15,6 @@ from shoprelay.plans.members import customers_named, with_member_since
 from shoprelay.plans.teachers import teacher_terms
 from shoprelay.schemas import MEMBER
 from shoprelay.sources.shop import Shop, Source, open_shop
-from shoprelay.storage.folders import Scratch
 from shoprelay.workspace import StateDir, Workspace
 
 logger = logging.getLogger(__name__)
@@ -31,6 +30,7 @@ def backfill_member_since(
     state_dir: StateDir = None,
     names: Names = None,
     commit: bool = True,
+    run: Run = DEFAULT_RUN,
 ) -> DataFrame:
     """Set `member_since` to the start of each member's first membership ever.
 
@@ -44,8 +44,7 @@ def backfill_member_since(
     if not commit:
         return _announced(patch)
     target = workspace.target(MEMBER)
-    with Scratch(spark) as scratch:
-        target.upsert(Load(scratch.table(patch)))
+    target.upsert(Load(patch), delivery=run.delivery)
     patched = (F.col("loaded_in") == target.state.version).alias("patched")
     return target.read().select("member_id", "member_since", "member_status", patched)
 

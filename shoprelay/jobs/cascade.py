@@ -46,7 +46,8 @@ def cascade_order_status_to_items(
         )
     )
     stale = Scratch(spark).table(stale)
-    target.upsert(Load(stale.selectExpr(key, "new_status AS order_item_status")))
+    patch = Load(stale.selectExpr(key, "new_status AS order_item_status"))
+    target.upsert(patch, delivery=run.delivery)
     return stale
 
 
@@ -75,5 +76,5 @@ def cascade_changes_to_products(
     owned = unchanged.select(F.col("id").alias(PRODUCT.key), owner_of("id").alias("object_id"))
     stale = lookup(owned, owners, "object_id", how="inner")
     stale = scratch.table(stale.select(PRODUCT.key, *causes, *INHERITED_FIELDS))
-    workspace.target(PRODUCT).upsert(Load(stale, notes=list(causes)))
+    workspace.target(PRODUCT).upsert(Load(stale, notes=list(causes)), delivery=run.delivery)
     return stale

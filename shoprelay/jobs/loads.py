@@ -31,14 +31,18 @@ def refresh_stock(
     )
     target = workspace.target(PRODUCT)
     version_before = target.state.version
-    target.upsert(Load(stock.withColumn("synced_on", F.lit(run.date))))
+    target.upsert(Load(stock.withColumn("synced_on", F.lit(run.date))), delivery=run.delivery)
     return target.with_outcomes(since=version_before).selectExpr(
         f"{PRODUCT.key} AS external_id", "record_id", "available_stock", "synced_on", "outcome"
     )
 
 
 def refresh_quantities(
-    spark: SparkSession, source: Source, state_dir: StateDir = None, ignore_nulls: bool = True
+    spark: SparkSession,
+    source: Source,
+    state_dir: StateDir = None,
+    run: Run = DEFAULT_RUN,
+    ignore_nulls: bool = True,
 ) -> DataFrame:
     """Patch every item's quantity with the one that the shop stores, and show the whole target.
 
@@ -48,7 +52,7 @@ def refresh_quantities(
     quantity = {"item_quantity": Attribute("_qty", read_amount)}
     target = workspace.target(ORDER_ITEM)
     patch = pivot_latest(workspace.shop.item_meta, key, quantity).select(key, *quantity)
-    target.upsert(Load(patch, ignore_nulls=ignore_nulls))
+    target.upsert(Load(patch, ignore_nulls=ignore_nulls), delivery=run.delivery)
     return target.read().select(
         key,
         F.col("item_quantity").try_cast(AMOUNT).alias("quantity"),
@@ -72,7 +76,8 @@ def load_active_plans(
     )
     plans = lookup(active, member_of_user(workspace.shop), "user_id")
     sent = Scratch(spark).table(plans.select("post_id", MEMBER.key, "plan"))
-    receipt = workspace.target(MEMBER).upsert(Load(sent, notes=["post_id"]), expect_faults=True)
+    load = Load(sent, notes=["post_id"])
+    receipt = workspace.target(MEMBER).upsert(load, delivery=run.delivery, expect_faults=True)
     return receipt.outcomes_of(sent).select(
         *sent.columns, F.col("error").isNull().alias("accepted"), "error", "created"
     )

@@ -34,7 +34,10 @@ def rebuild_orders(
 def rebuild_order_items(
     spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Replace the order item target by a record for every sales line, net of all its refunds."""
+    """Replace the order item target by a record for every sales line, net of all its refunds.
+
+    On a site that adjusts for refunds, sync first: a pending refund would be subtracted again.
+    """
     return _rebuild(spark, source, state_dir, run, ORDER_ITEM, net_item_records)
 
 
@@ -62,4 +65,4 @@ def _rebuild(
 ) -> DataFrame:
     workspace = Workspace(spark, source, state_dir, from_export=False)
     records = plan(workspace.shop, run).drop(*run.site.unsent_fields.get(kind.name, ()))
-    return workspace.target(kind).rebuild(records)
+    return workspace.target(kind).rebuild(records, run.delivery).written().select(*kind.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,7 @@ def sync_and_deliver(
     workspace = Workspace(spark, source, state_dir)
     outbox = workspace.root / unique_name("outbox")
     delivery = Delivery(FolderReceiver(outbox.uri()), chunk_size)
-    Sync("sync_incremental", workspace, run, delivery=delivery).drain().check()
+    Sync("sync_incremental", workspace, replace(run, delivery=delivery)).drain().check()
     return received_records(outbox).selectExpr("object_name", "BIGINT(key) AS external_id")
 
 

@@ -15,7 +15,6 @@ from shoprelay.operators.merge import Load
 from shoprelay.operators.sets import union_all
 from shoprelay.schemas import OBJECTS, ORDER_ITEM, CrmObject
 from shoprelay.session import in_parallel
-from shoprelay.sinks.delivery import Delivery
 from shoprelay.sinks.target import Receipt
 from shoprelay.sources.shop import Shop
 from shoprelay.storage.folders import Scratch
@@ -48,8 +47,7 @@ class Sync:
     that stops after loading and before acknowledging therefore only acknowledges when restarted.
 
     `name` identifies the job in the workspace. `handlers` replace the standard ones for some
-    objects. With a `delivery`, records go to its receiver first, and the targets mirror what the
-    receiver accepted. `queue` is for jobs that don't take their changes from the workspace's log.
+    objects. `queue` is for jobs that don't take their changes from the workspace's log.
     """
 
     def __init__(
@@ -58,14 +56,12 @@ class Sync:
         workspace: Workspace,
         run: Run,
         handlers: Mapping[str, Handler] | None = None,
-        delivery: Delivery | None = None,
         queue: WorkQueue | None = None,
     ):
         self.name = name
         self.workspace = workspace
         self.run = run
         self.handlers = {**HANDLERS, **(handlers or {})}
-        self.delivery = delivery
         self.queue = queue or workspace.log.queue
 
     def drain(self, objects: Sequence[str] | None = None) -> SyncReport:
@@ -128,12 +124,10 @@ class Sync:
 
         work = Work(kind, self._shop_for(kind, changes), self.run, changes, target.read, scratch)
         loads = build_loads(self.handlers[kind.name], work)
-        # A receiver and the target must get the same rows, even from a shop that keeps changing.
-        if keep_loads or self.delivery:
+        if keep_loads:
             loads = [replace(load, records=scratch.table(load.records)) for load in loads]
         marks = {self.name: applied + [batch.name for batch in fresh]}
-        gate = partial(self._deliver, kind) if self.delivery else None
-        return loads, target.upsert(*loads, marks=marks, gate=gate)
+        return loads, target.upsert(*loads, delivery=self.run.delivery, marks=marks)
 
     def _shop_for(self, kind: CrmObject, changes: Mapping[str, DataFrame]) -> Shop:
         """The shop cannot narrow itself to unchanged refunds, nor to changes that we logged."""
@@ -141,7 +135,3 @@ class Sync:
         if recomputes or self.workspace.log.has_enqueued(union_all(changes.values())):
             return self.workspace.shop
         return self.workspace.shop.changed_part(kind.name)
-
-    def _deliver(self, kind: CrmObject, load: Load) -> DataFrame:
-        replies = self.delivery.send(load.sent, kind, self.workspace.root / "deliveries")
-        return self.delivery.rejected_keys(replies, kind)

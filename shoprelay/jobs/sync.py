@@ -30,7 +30,6 @@ from shoprelay.schemas import (
     CrmObject,
     schema_of,
 )
-from shoprelay.sinks.delivery import Delivery
 from shoprelay.sources.shop import Source
 from shoprelay.storage.folders import Scratch, empty_frame
 from shoprelay.workspace import StateDir, Workspace
@@ -42,15 +41,14 @@ def sync_incremental(
     state_dir: StateDir = None,
     run: Run = DEFAULT_RUN,
     objects: Sequence[str] | None = None,
-    delivery: Delivery | None = None,
 ) -> DataFrame:
     """Drain the change backlog into all five CRM objects.
 
     Returns the key of each record written and whether it was created. If an object fails, the
     others are still loaded and acknowledged before the error is raised. `objects` limits the run;
-    the other objects keep their changes. With a `delivery`, records also go to a remote receiver.
+    the other objects keep their changes.
     """
-    sync = Sync("sync_incremental", Workspace(spark, source, state_dir), run, delivery=delivery)
+    sync = Sync("sync_incremental", Workspace(spark, source, state_dir), run)
     written = {
         name: receipt.written().selectExpr(f"{receipt.target.kind.key} AS external_id", "created")
         for name, receipt in sorted(sync.drain(objects).check().receipts.items())
@@ -167,7 +165,7 @@ def sync_refunds(
 
 
 def sync_refunds_idempotent(
-    spark: SparkSession, source: Source, state_dir: StateDir = None
+    spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Recompute every refunded line that has a pending change, from its sale and all its refunds.
 
@@ -179,7 +177,7 @@ def sync_refunds_idempotent(
     net = refunds.net_lines_around(workspace.shop, Scope(ids, scratch), *refunds.REFUND_ATTRIBUTES)
     refunded = flag_matches(net.where("n_refunds > 0 OR is_stray"), ids, key, "id_changed")
     load = recomputed_refunds(scratch.table(refunded), wanted="changed OR id_changed")
-    workspace.target(ORDER_ITEM).upsert(load)
+    workspace.target(ORDER_ITEM).upsert(load, delivery=run.delivery)
     return load.records
 
 

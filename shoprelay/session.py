@@ -17,7 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # A sync compiles a few hundred classes, and a stream needs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column operation slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

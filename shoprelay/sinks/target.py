@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,7 +14,8 @@ from shoprelay.functions.formatting import record_json
 from shoprelay.operators.merge import Load, faulty_keys, merge, with_errors
 from shoprelay.schemas import DATE, LONG, TEXT, CrmObject, schema_of
 from shoprelay.session import in_parallel
-from shoprelay.storage.folders import Folder
+from shoprelay.sinks.delivery import Delivery
+from shoprelay.storage.folders import Folder, Scratch
 from shoprelay.storage.tables import KeyedTable, Marks, TableState
 
 # `record_id` and `synced_on` are the CRM's own fields. `created_in` and `loaded_in` are the
@@ -23,8 +24,6 @@ _BOOKKEEPING = schema_of(record_id=TEXT, synced_on=DATE, created_in=LONG, loaded
 
 REJECTS = schema_of(external_id=LONG, error=TEXT, record=TEXT, rejected_in=LONG)
 
-Check = Callable[[Load], DataFrame]
-
 
 class Target(KeyedTable):
     """Records keyed by the shop's id. Loads update and insert; nothing is ever deleted."""
@@ -37,17 +36,11 @@ class Target(KeyedTable):
         """Take over the records that the CRM already holds."""
         self.replace(exported.withColumns({"created_in": F.lit(0), "loaded_in": F.lit(0)}))
 
-    def rebuild(self, records: DataFrame) -> DataFrame:
-        """Replace all records at once, and return them as written."""
-        version = F.lit(self.state.version + 1)
-        written = self.replace(records.withColumns({"created_in": version, "loaded_in": version}))
-        return written.select(*self.kind.columns)
-
     def upsert(
         self,
         *loads: Load,
+        delivery: Delivery | None = None,
         marks: Marks | None = None,
-        gate: Check | None = None,
         expect_faults: bool = False,
     ) -> Receipt:
         """Apply the loads in order and publish the result, rejects included, as one version.
@@ -55,24 +48,18 @@ class Target(KeyedTable):
         Records with a missing or repeated key, or a value that does not fit, are set aside and
         don't stop the others. As most loads have none, they are merged at once and the written
         keys are audited before they are published; only if that fails, or with `expect_faults`,
-        is each load screened. `gate` sees a load's good records last, and returns the keys that it
-        turns down, each once, with an `error`. If it raises, the target stays as it was.
+        is each load screened.
+
+        With a `delivery`, the screened records are sent first, and those that the receiver rejects
+        are set aside too. If it refuses a chunk, the target stays as it was.
         """
-        for load in loads:
-            if self.kind.key not in load.columns or set(load.columns) - set(self.schema.names):
-                raise ValueError(f"a load of {self.kind.name} cannot have columns {load.columns}")
         base = self._starting_point()
-        merging = partial(self._load, base, loads, gate, expect_faults)
-        keeping = partial(self._keep_known_rejects, base, loads)
-        (part, failed), known = in_parallel(self.root.spark, [merging, keeping])
-        rejects = failed + known
-        self._versions.publish(
-            base,
-            parts=[*base.parts, part],
-            rejects=base.rejects + rejects,
-            marks={**base.marks, **(marks or {})},
-        )
-        return Receipt(self, [part], rejects)
+        base = replace(base, marks={**base.marks, **(marks or {})})
+        return self._publish(base, loads, delivery, expect_faults)
+
+    def rebuild(self, records: DataFrame, delivery: Delivery | None = None) -> Receipt:
+        """Like `upsert`, but the records replace all stored ones."""
+        return self._publish(replace(self.state, parts=[]), [Load(records)], delivery, False)
 
     def with_outcomes(self, since: int = 0) -> DataFrame:
         """All records, and whether the loads after a version inserted, updated or kept each."""
@@ -87,27 +74,53 @@ class Target(KeyedTable):
         """Every record that was ever set aside, as JSON, with its error."""
         return self.root.read_parquet(self.state.rejects, REJECTS)
 
-    def _load(
-        self, base: TableState, loads: Sequence[Load], gate: Check | None, screen: bool
+    def _publish(
+        self, base: TableState, loads: Sequence[Load], delivery: Delivery | None, screen: bool
+    ) -> Receipt:
+        for load in loads:
+            if self.kind.key not in load.columns or set(load.columns) - set(self.schema.names):
+                raise ValueError(f"a load of {self.kind.name} cannot have columns {load.columns}")
+        if screen or delivery or any(load.columns_to_convert(self.schema) for load in loads):
+            merging = partial(self._screen_and_merge, base, loads, delivery)
+        else:
+            merging = partial(self._merge_and_audit, base, loads)
+        keeping = partial(self._keep_known_rejects, base, loads)
+        (part, failed), known = in_parallel(self.root.spark, [merging, keeping])
+        rejects = failed + known
+        self._versions.publish(base, parts=[*base.parts, part], rejects=base.rejects + rejects)
+        return Receipt(self, [part], rejects)
+
+    def _merge_and_audit(self, base: TableState, loads: Sequence[Load]) -> tuple[str, list[str]]:
+        """The folder of the merged rows, and those of any rejects."""
+        part = self._write_merged(base, loads)
+        if self._faults(Load(self._scan([part]).select(self.kind.key))).isEmpty():
+            return part, []
+        return self._screen_and_merge(base, loads, None)
+
+    def _screen_and_merge(
+        self, base: TableState, loads: Sequence[Load], delivery: Delivery | None
     ) -> tuple[str, list[str]]:
-        """Write the merged rows and the rejects, and return the names of their folders."""
-        if not (screen or gate or any(load.columns_to_convert(self.schema) for load in loads)):
-            part = self._write_merged(base, loads)
-            if self._faults(Load(self._scan([part]).select(self.kind.key))).isEmpty():
-                return part, []
+        """The folder of the merged rows, and those of any rejects."""
         accepted, rejects, key = [], [], self.kind.key
-        for load in loads:
-            load = replace(load, records=load.records.withColumn(key, F.col(key).try_cast(LONG)))
-            for check in filter(None, (self._faults, gate)):
-                faults = check(load)
-                if faults.isEmpty():
-                    continue
-                judged = with_errors(load.records, faults, key)
-                rejects.append(self._write_rejects(base, judged.where("error IS NOT NULL")))
-                good = judged.where("error IS NULL").drop("error")
-                load = replace(load, records=good, keys=load.records.select(key).distinct())
-            accepted.append(load)
-        return self._write_merged(base, accepted), rejects
+
+        def without(faults: DataFrame, load: Load) -> Load:
+            if faults.isEmpty():
+                return load
+            judged = with_errors(load.records, faults, key)
+            rejects.append(self._write_rejects(base, judged.where("error IS NOT NULL")))
+            return replace(load, records=judged.where("error IS NULL").drop("error"))
+
+        with Scratch(self.root.spark) as scratch:
+            for load in loads:
+                # Built once, so that every step sees the same rows even if the shop moves on.
+                records = scratch.table(load.records.withColumn(key, F.col(key).try_cast(LONG)))
+                load = replace(load, records=records, keys=records.select(key).distinct())
+                load = without(self._faults(load), load)
+                if delivery:
+                    replies = delivery.send(load.sent, self.kind, self.root)
+                    load = without(delivery.rejected_keys(replies, self.kind), load)
+                accepted.append(load)
+            return self._write_merged(base, accepted), rejects
 
     def _faults(self, load: Load) -> DataFrame:
         return faulty_keys(load, self.kind.key, self.schema)

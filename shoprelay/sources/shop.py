@@ -84,7 +84,8 @@ class ParquetShop(Shop):
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        # By default a stream skips files that are a week older than the newest one it has seen.
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a plain path to be a folder; as a pattern it may name a single file too.

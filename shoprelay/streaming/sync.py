@@ -6,18 +6,19 @@ batch-independent rules, so their outcome is the same however the log is cut int
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoprelay.config import DEFAULT_RUN, Run
+from shoprelay.jobs.handlers import Handler
 from shoprelay.jobs.runner import Sync, SyncReport
 from shoprelay.operators.changes import unprocessed
 from shoprelay.operators.sets import union_tagged
 from shoprelay.plans.refunds import PATCH_FIELDS
 from shoprelay.schemas import LOG, MEMBER, OBJECTS, ORDER, ORDER_ITEM, PRODUCT, CrmObject
-from shoprelay.sinks.delivery import Delivery
 from shoprelay.sources.shop import Source
 from shoprelay.storage.work_queue import WorkQueue
 from shoprelay.streaming.pace import CATCH_UP, Pace, batch_mark
@@ -31,10 +32,16 @@ class StreamingSync(Sync):
     batches and tries again with the next micro-batch, while the others stay current.
     """
 
-    def __init__(self, name: str, workspace: Workspace, run: Run, **options):
+    def __init__(
+        self,
+        name: str,
+        workspace: Workspace,
+        run: Run,
+        handlers: Mapping[str, Handler] | None = None,
+    ):
         self.folder = workspace.root / "streams" / name
         steady = replace(run, site=run.site.batch_independent())
-        super().__init__(name, workspace, steady, queue=WorkQueue(self.folder / "queue"), **options)
+        super().__init__(name, workspace, steady, handlers, WorkQueue(self.folder / "queue"))
         self.last_report = SyncReport()
 
     def start(self, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -68,14 +75,13 @@ def stream_sync_incremental(
     state_dir: StateDir = None,
     run: Run = DEFAULT_RUN,
     pace: Pace = CATCH_UP,
-    delivery: Delivery | None = None,
 ) -> DataFrame:
     """Keep all five CRM objects current from the change stream.
 
     Returns every stored record's key, and whether it was inserted, updated or kept.
     """
     workspace = Workspace(spark, source, state_dir)
-    StreamingSync("stream_sync_incremental", workspace, run, delivery=delivery).follow(pace)
+    StreamingSync("stream_sync_incremental", workspace, run).follow(pace)
     targets = {name: workspace.target(OBJECTS[name]) for name in run.site.objects}
     outcomes = {
         name: target.with_outcomes().selectExpr(f"{target.kind.key} AS external_id", "outcome")

@@ -11,9 +11,12 @@ from tests.shops import ShopRows
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, which must not affect any result."""
+    """A session in a zone with daylight saving, which must not affect any result.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

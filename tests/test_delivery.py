@@ -5,9 +5,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
-from shoprelay.config import DEFAULT_RUN
+from shoprelay.config import Run
+from shoprelay.jobs.backfill import backfill_member_since
 from shoprelay.jobs.exports import load_prices_audited
+from shoprelay.jobs.rebuild import rebuild_members
 from shoprelay.jobs.run_report import sync_run_report
 from shoprelay.jobs.runner import Sync
 from shoprelay.schemas import CUSTOMERS, MEMBER, POSTS, PRICES
@@ -54,6 +57,32 @@ def test_every_record_is_in_exactly_one_chunk(spark, folder, outbox, max_connect
     assert {(row.operation, row.key_field) for row in received} == {("insert", None)}
 
 
+def test_a_task_that_dies_midway_resends_the_same_chunks(spark, folder, outbox):
+    store = FolderReceiver(outbox.uri())
+
+    def flaky(chunk):
+        store(chunk)
+        if chunk.chunk_id.endswith("-2") and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made to fail")
+        return Reply()
+
+    shuffled = member_ids(spark, 100, partitions=4).repartition(2)
+    replies = Delivery(flaky, chunk_size=10).send(shuffled, MEMBER, folder)
+    assert sum(reply.n_records for reply in replies.collect()) == 100
+    assert rows(received_rows(outbox).selectExpr("BIGINT(cells.member_id)")) == rows(shuffled)
+
+
+@pytest.mark.parametrize(
+    ("job", "fields"),
+    [(backfill_member_since, ["member_id", "member_since"]), (rebuild_members, MEMBER.columns)],
+)
+def test_repairs_reach_the_receiver_with_just_their_fields(spark, shop, outbox, job, fields):
+    source = shop.customer(1, 10).membership(5, 10, 411, _start_date="2019").write()
+    job(spark, source, run=Run(delivery=Delivery(FolderReceiver(outbox.uri()))))
+    (cells,) = [row.cells for row in received_rows(outbox).collect()]
+    assert (sorted(cells), cells["member_since"]) == (sorted(fields), "2019")
+
+
 def test_an_empty_load_sends_nothing(spark, folder, outbox):
     Delivery(FolderReceiver(outbox.uri())).send(member_ids(spark, 0), MEMBER, folder)
     assert not outbox.exists() and received_rows(outbox).isEmpty()
@@ -66,7 +95,7 @@ def drain(spark, shop, state):
 
     def run(receiver):
         workspace, delivery = Workspace(spark, shop.write(), state), Delivery(receiver, 2)
-        sync = Sync("test", workspace, DEFAULT_RUN.only("members"), delivery=delivery)
+        sync = Sync("test", workspace, Run(delivery=delivery).only("members"))
         return workspace, sync.drain()
 
     return run

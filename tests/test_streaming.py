@@ -1,5 +1,6 @@
 """Streams end where the SQL says, however their rows are cut into batches, stopped and replayed."""
 
+import os
 import random
 from pathlib import Path
 
@@ -93,6 +94,13 @@ def test_a_failed_object_catches_up_after_a_restart_without_new_changes(spark, s
     assert rows(workspace.stored(S.ORDER), "order_number") == [(1,)]
 
 
+def test_a_file_counts_however_old_it_is(spark, shop, state):
+    aggregates.stream_compact_changes(spark, shop.change(S.POSTS, 1).write(), state)
+    source = shop.change(S.POSTS, 2).write()
+    os.utime(max(Path(source, f"{S.LOG}.parquet").iterdir()), (1, 1))
+    assert rows(aggregates.stream_compact_changes(spark, source, state), "id") == [(1,), (2,)]
+
+
 def test_a_running_stream_sees_the_shops_current_rows(spark, shop, state):
     workspace = Workspace(spark, shop.order(1).change(S.POSTS, 1).write(), state)
     stream = sync.StreamingSync("test", workspace, DEFAULT_RUN.only("orders"))

@@ -7,7 +7,7 @@ from shoprelay.operators.merge import Load
 from shoprelay.schemas import LONG, PRODUCT, TEXT, schema_of
 from shoprelay.sinks.target import Target
 from shoprelay.storage.tables import KeyedTable, Table
-from shoprelay.storage.versions import ConcurrentWrite
+from shoprelay.storage.versions import ConcurrentWrite, Versions
 from shoprelay.workspace import Workspace
 from tests.helpers import by_key, rows
 from tests.shops import DAY
@@ -98,13 +98,17 @@ def test_a_failed_write_is_never_seen_and_earlier_reads_stay_valid(spark, target
     assert (rows(before, KEY), rows(target.read(), KEY)) == ([(1,), (2,)], [(7,)])
 
 
-def test_of_two_overlapping_writers_the_second_fails(target, products):
-    def overtake(load):
-        Target(target.root, PRODUCT).upsert(Load(products("name string", (1, "first"))))
-        return products("error string")
+def test_of_two_overlapping_writers_the_second_fails(target, products, monkeypatch):
+    rival, publish = Target(target.root, PRODUCT), Versions.publish
 
+    def overtaken(*arguments, **changes):
+        monkeypatch.undo()
+        rival.upsert(Load(products("name string", (1, "first"))))
+        return publish(*arguments, **changes)
+
+    monkeypatch.setattr(Versions, "publish", overtaken)
     with pytest.raises(ConcurrentWrite):
-        target.upsert(Load(products("name string", (1, "second"))), gate=overtake)
+        target.upsert(Load(products("name string", (1, "second"))))
     assert by_key(target.read(), KEY, "name")[1] == "first"
 
 
