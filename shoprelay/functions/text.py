@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -13,10 +14,9 @@ _FULL_NAME = r"(?Us)^\s*+(\S++)\s++(.*\S)"
 
 def label(code: Column, labels: Mapping[str, str] | Mapping[int, str]) -> Column:
     """The code's label, or null for a code that is not listed."""
-    if not labels:
-        return F.lit(None).cast("string")
-    pairs = [F.lit(part) for pair in labels.items() for part in pair]
-    return F.try_element_at(F.create_map(*pairs), code)
+    # Spark folds this into one map literal, which is quicker to build than a column per entry.
+    listed = F.from_json(F.lit(json.dumps(dict(labels))), "map<string, string>")
+    return F.try_element_at(listed, code.cast("string"))
 
 
 def name_parts(full_name: Column) -> dict[str, Column]:

@@ -25,13 +25,13 @@ from shoprelay.storage.folders import Scratch
 
 @dataclass(frozen=True)
 class Work:
-    """What a handler is given: log rows by table, and a way to read the stored records."""
+    """What a handler is given: log rows by table, and the stored records for some keys."""
 
     kind: schemas.CrmObject
     shop: Shop
     run: Run
     changes: Mapping[str, DataFrame]
-    stored: Callable[[], DataFrame]
+    stored_for: Callable[[DataFrame], DataFrame]
     scratch: Scratch
 
     def keys(self, table: str) -> DataFrame:
@@ -107,7 +107,7 @@ def load_order_items(work: Work) -> list[Load]:
     match work.run.site.refund_rule:
         case RefundRule.ADJUST:
             lines = work.scratch.table(order_lines(work.shop, scope=work.scope()))
-            return [Load(sales_records(lines, work.run)), _adjustments(lines, work.stored())]
+            return [Load(sales_records(lines, work.run)), _adjustments(lines, work)]
         case RefundRule.RECOMPUTE:
             net = refunds.net_lines_around(work.shop, work.scope())
             net = work.scratch.table(net.where("changed OR is_stray"))
@@ -129,7 +129,7 @@ def load_sales_only(work: Work) -> list[Load]:
 def load_refunds_only(work: Work) -> list[Load]:
     """Changed refund lines, added to what the target holds."""
     lines = order_lines(work.shop, *refunds.REFUND_ATTRIBUTES, scope=work.scope())
-    return [_adjustments(work.scratch.table(lines), work.stored())]
+    return [_adjustments(work.scratch.table(lines), work)]
 
 
 def recomputed_refunds(net: DataFrame, wanted: str) -> Load:
@@ -138,11 +138,12 @@ def recomputed_refunds(net: DataFrame, wanted: str) -> Load:
     return Load(patches, notes=["n_refunds"], rejects=refunds.as_rejects(net.where("is_stray")))
 
 
-def _adjustments(lines: DataFrame, stored: DataFrame) -> Load:
+def _adjustments(lines: DataFrame, work: Work) -> Load:
+    refunded = lines.select("refunded_item_id").dropna()
     return Load(
-        refunds.adjusting_patches(lines, stored),
+        refunds.adjusting_patches(lines, work.stored_for(refunded)),
         notes=["refund_line_id", "found_in"],
-        keys=lines.select("refunded_item_id").dropna().distinct(),
+        keys=refunded,
         rejects=refunds.as_rejects(lines.where(refunds.IS_STRAY)),
     )
 

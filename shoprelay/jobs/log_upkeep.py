@@ -61,7 +61,7 @@ def ack_changes(
         CUSTOMERS: workspace.shop.customers.selectExpr("customer_id AS id"),
         POSTS: synced_orders(workspace.shop, run.site).select("id"),
     }
-    marked = workspace.log.acknowledge_keys(union_tagged("table_name", loaded))
+    marked = workspace.log.acknowledge_keys(loaded)
     log = flag_matches(workspace.log.read(), marked, "trigger_id", "acked_now")
     return log.select("trigger_id", "id", "table_name", "is_processed", "acked_now")
 

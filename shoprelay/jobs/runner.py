@@ -122,7 +122,8 @@ class Sync:
         if not changes:
             return [], Receipt(target)
 
-        work = Work(kind, self._shop_for(kind, changes), self.run, changes, target.read, scratch)
+        shop = self._shop_for(kind, changes)
+        work = Work(kind, shop, self.run, changes, target.read_for, scratch)
         loads = build_loads(self.handlers[kind.name], work)
         if keep_loads:
             loads = [replace(load, records=scratch.table(load.records)) for load in loads]

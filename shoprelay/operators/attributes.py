@@ -66,18 +66,23 @@ def pivot_latest(meta: DataFrame, owner: str, attributes: Mapping[str, Attribute
 
 def latest_of(attributes: Iterable[str]) -> list[Column]:
     """The aggregates that merge several `pivot_latest` rows of an owner."""
-    templates = ("max_by({0}, _written_{0}) AS {0}", "max(_written_{0}) AS _written_{0}")
+    templates = (
+        "max_by({0}, _written_{0}) AS {0}",
+        "max(_written_{0}) AS _written_{0}",
+        "bool_or(_written_{0} IS NOT NULL) AS _has_{0}",
+    )
     return [F.expr(template.format(name)) for name in attributes for template in templates]
 
 
 def fill_absent(rows: DataFrame, attributes: Mapping[str, Attribute]) -> DataFrame:
     """Give attributes that were never stored their `absent` value. A stored null stays null."""
     filled = {
-        name: F.expr(f"nvl2(_written_{name}, {name}, {attribute.absent!r})")
+        name: F.expr(f"IF(_has_{name}, {name}, {attribute.absent!r})")
         for name, attribute in attributes.items()
         if attribute.absent is not None
     }
-    return rows.withColumns(filled).drop(*[f"_written_{name}" for name in attributes])
+    helpers = [f"_{helper}_{name}" for helper in ("written", "has") for name in attributes]
+    return rows.withColumns(filled).drop(*helpers)
 
 
 def pivot_to_map(meta: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoprelay.operators.joins import Scope, lookup
+from shoprelay.operators.joins import lookup
 from shoprelay.operators.sets import union_all
 
 MISSING_KEY = "missing_key"
@@ -72,20 +72,22 @@ def with_errors(records: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
     return lookup(records, verdicts, key).withColumn("error", error)
 
 
+def touched_keys(loads: Sequence[Load], key: str) -> DataFrame:
+    """At least the keys of all the loads."""
+    return union_all(
+        load.records.select(key) if load.keys is None else load.keys.toDF(key) for load in loads
+    )
+
+
 def merge(stored: DataFrame, loads: Sequence[Load], key: str) -> DataFrame:
     """The rows that the loads touch, as they are after applying the loads in order.
 
-    Each load must have distinct keys. For small loads, a large target is scanned but never
-    shuffled.
+    Each load must have distinct keys. `stored` needs to hold only the `touched_keys`.
     """
     types = {field.name: field.dataType.simpleString() for field in stored.schema}
     layers = [_layer(load, position, key, types) for position, load in enumerate(loads)]
-    touched = union_all(
-        layer.select(key) if load.keys is None else load.keys.toDF(key)
-        for load, layer in zip(loads, layers, strict=True)
-    )
     incoming = reduce(lambda earlier, later: earlier.join(later, key, "full"), layers)
-    joined = incoming.join(Scope(touched).prefilter(stored, key), key, "left")
+    joined = incoming.join(stored, key, "left")
 
     def merged(name: str) -> str:
         value = name

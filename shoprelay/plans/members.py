@@ -14,6 +14,8 @@ from shoprelay.operators.joins import EVERYTHING, Scope, lookup, restrict
 from shoprelay.schemas import MEMBER
 from shoprelay.sources.shop import Shop
 
+RENAMED_COLUMNS = {"customer_id": "member_id", "postcode": "zipcode"}
+
 CONTACT_ATTRIBUTES = {
     key: Attribute(key)
     for key in (
@@ -33,7 +35,7 @@ def member_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFrame
     accounts = contact_details(shop, users).join(standing(shop, run.site, users), "user_id", "full")
     return (
         lookup(customers, accounts, "user_id")
-        .withColumnsRenamed({"customer_id": "member_id", "postcode": "zipcode"})
+        .withColumnsRenamed(RENAMED_COLUMNS)
         .withColumns(
             {
                 "state": label(F.col("state"), run.site.states),

@@ -35,8 +35,7 @@ def with_prior_state(lines: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .withColumnRenamed("refunded_item_id", KEY)
     )
-    in_target = Scope(refunds.select(KEY)).prefilter(stored, KEY)
-    in_target = in_target.selectExpr(
+    in_target = stored.selectExpr(
         KEY, "'target' AS in_target", "item_quantity", "refund_amount AS earlier_amount"
     )
     in_batch = lines.selectExpr(KEY, "'batch' AS in_batch", "quantity")

@@ -14,10 +14,16 @@ from shoprelay.operators.changes import changed_ids
 from shoprelay.operators.joins import Scope, lookup
 from shoprelay.plans import members
 from shoprelay.plans.teachers import teacher_terms
-from shoprelay.schemas import CUSTOMERS, POSTS
+from shoprelay.schemas import CUSTOMERS, MEMBER, POSTS
 from shoprelay.sources.shop import Shop, Source, open_shop
 
 
+def customer_fields(spark: SparkSession, source: Source) -> DataFrame:
+    """Show the member fields that start from the customer's own row, under the CRM's names."""
+    renamed = open_shop(spark, source).customers.withColumnsRenamed(members.RENAMED_COLUMNS)
+    return renamed.select(*[name for name in MEMBER.columns if name in renamed.columns])
+
+
 def customer_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Show each customer's latest phone and address attributes."""
     shop, attributes = open_shop(spark, source), members.CONTACT_ATTRIBUTES
@@ -90,15 +96,18 @@ def member_since_patches(spark: SparkSession, source: Source) -> DataFrame:
     return backfill_member_since(spark, source, commit=False)
 
 
-def teacher_name_parts(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Show how each teacher's name splits into a first and a last name."""
-    return teacher_terms(open_shop(spark, source), run.site).withColumns(name_parts(F.col("name")))
+def customer_name_parts(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how each customer's full name would be split if it were given to a backfill."""
+    full_name = F.concat_ws(" ", "first_name", "last_name").alias("full_name")
+    names = open_shop(spark, source).customers.select("customer_id", full_name)
+    return names.withColumns(name_parts(F.col("full_name")))
 
 
 def teacher_namesakes(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
     """Show the customers whom the teachers' names select."""
     shop = open_shop(spark, source)
-    named = members.customers_named(shop.customers, teacher_name_parts(spark, shop, run))
+    names = teacher_terms(shop, run.site).withColumns(name_parts(F.col("name")))
+    named = members.customers_named(shop.customers, names)
     return named.select("customer_id", "first_name", "last_name")
 
 

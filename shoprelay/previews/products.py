@@ -66,11 +66,9 @@ def post_teachers(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -
     return lowest_teacher(term_links(spark, source, run))
 
 
-def teacher_list(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Show the terms that count as teachers."""
-    return teachers.teacher_terms(open_shop(spark, source), run.site)
-
-
-def teacher_fields(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Show every teacher under the CRM's field names."""
-    return teachers.teacher_records(open_shop(spark, source), run)
+def teacher_posts(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Show the terms that count as teachers, and how many posts are linked to each."""
+    shop = open_shop(spark, source)
+    taught = term_links(spark, shop, run).where("is_teacher")
+    counts = taught.groupBy("term_id").agg(F.count_distinct("object_id").alias("n_posts"))
+    return teachers.teacher_terms(shop, run.site).join(counts, "term_id", "left").fillna(0)

@@ -33,7 +33,7 @@ def pending_overwrites(
         stored = conform(workspace.stored(kind), kind.fields)
         tables = {route.table for route in run.site.routes_to(kind.name)}
         changes = {table: pending.where(pending.table_name == table) for table in sorted(tables)}
-        work = Work(kind, workspace.shop, run, changes, lambda: stored, scratch)
+        work = Work(kind, workspace.shop, run, changes, lambda _: stored, scratch)
         synced = merge(stored, build_loads(HANDLERS[kind.name], work), kind.key)
         changed = differences(stored, synced, kind.key, kind.columns[1:])
         return scratch.table(changed.where("old_value IS NOT NULL"))

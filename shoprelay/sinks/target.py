@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoprelay.functions.formatting import record_json
-from shoprelay.operators.merge import Load, faulty_keys, merge, with_errors
+from shoprelay.operators.joins import Scope
+from shoprelay.operators.merge import Load, faulty_keys, merge, touched_keys, with_errors
 from shoprelay.schemas import DATE, LONG, TEXT, CrmObject, schema_of
 from shoprelay.session import in_parallel
 from shoprelay.sinks.delivery import Delivery
@@ -61,6 +62,10 @@ class Target(KeyedTable):
         """Like `upsert`, but the records replace all stored ones."""
         return self._publish(replace(self.state, parts=[]), [Load(records)], delivery, False)
 
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """At least the records with these keys. For few keys, the target is never shuffled."""
+        return self._rows(self.state.parts, Scope(keys))
+
     def with_outcomes(self, since: int = 0) -> DataFrame:
         """All records, and whether the loads after a version inserted, updated or kept each."""
         outcome = (
@@ -114,7 +119,7 @@ class Target(KeyedTable):
             for load in loads:
                 # Built once, so that every step sees the same rows even if the shop moves on.
                 records = scratch.table(load.records.withColumn(key, F.col(key).try_cast(LONG)))
-                load = replace(load, records=records, keys=records.select(key).distinct())
+                load = replace(load, records=records, keys=records.select(key))
                 load = without(self._faults(load), load)
                 if delivery:
                     replies = delivery.send(load.sent, self.kind, self.root)
@@ -127,7 +132,8 @@ class Target(KeyedTable):
 
     def _write_merged(self, base: TableState, loads: Sequence[Load]) -> str:
         version = F.lit(base.version + 1)
-        rows = merge(self._rows(base.parts), loads, self.kind.key)
+        stored = self._rows(base.parts, Scope(touched_keys(loads, self.kind.key)))
+        rows = merge(stored, loads, self.kind.key)
         stamps = {"created_in": F.coalesce("created_in", version), "loaded_in": version}
         return self._write(rows.withColumns(stamps), base)
 

@@ -7,9 +7,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shoprelay import schemas
-from shoprelay.operators.sets import union_tagged
+from shoprelay.operators.sets import conform, union_tagged
+from shoprelay.storage.folders import Folder
 
 
 class Shop(ABC):
@@ -74,22 +76,44 @@ class Shop(ABC):
 
 
 class ParquetShop(Shop):
-    """A folder with a file or subfolder called `<table>.parquet` for each table."""
+    """A folder with a file or subfolder called `<table>.parquet` for each table.
+
+    Subfolders may be partitioned; by `table_name`, `post_type` and `meta_key` it pays most.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
-        self.folder = folder.rstrip("/")
+        self.folder = Folder(spark, folder)
+
+    def _read(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(schemas.TABLES[name])
+        return _declared(reader.parquet((self.folder / f"{name}.parquet").path), name)
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        table = self.folder / f"{name}.parquet"
+        # A stream takes a plain path to be a folder, but a pattern may name a single file.
+        path = (self.folder / f"{{{name}}}.parquet").path if table.is_file() else table.path
+        reader = _stream_reader(self.spark, files_per_batch).schema(schemas.TABLES[name])
+        return _declared(reader.parquet(path), name)
+
+
+class CatalogShop(Shop):
+    """Tables in a namespace of the session's catalog.
+
+    Bucketing a key/value table by its owner, and the owners by their id, spares their shuffles.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str):
+        super().__init__(spark)
+        self.namespace = namespace
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
+        return _declared(self.spark.table(f"{self.namespace}.{name}"), name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        # By default a stream skips files that are a week older than the newest one it has seen.
-        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream takes a plain path to be a folder; as a pattern it may name a single file too.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        reader = _stream_reader(self.spark, files_per_batch)
+        return _declared(reader.table(f"{self.namespace}.{name}"), name)
 
 
 class _AmendedShop(Shop):
@@ -100,7 +124,7 @@ class _AmendedShop(Shop):
 
     def _read(self, name: str) -> DataFrame:
         if name in self._replaced:
-            return self._replaced[name].select(*schemas.TABLES[name].names)
+            return _declared(self._replaced[name], name)
         return self._original.table(name)
 
     def refresh(self) -> None:
@@ -119,3 +143,17 @@ def open_shop(spark: SparkSession, source: Source) -> Shop:
 def as_meta(table: DataFrame) -> DataFrame:
     """A key/value table under the column names that the attribute operators expect."""
     return table.toDF("meta_id", "owner_id", "meta_key", "meta_value")
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """The table's declared columns, in their order and with their types."""
+    schema = schemas.TABLES[name]
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
+    return conform(rows.select(*schema.names), schema)
+
+
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default a stream skips files that are a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoprelay.functions.formatting import month_text
 from shoprelay.operators.changes import numbered, unprocessed
 from shoprelay.operators.joins import flag_matches, restrict
+from shoprelay.operators.sets import union_tagged
 from shoprelay.schemas import LOG, TABLES
 from shoprelay.session import in_parallel
 from shoprelay.storage.folders import Folder
@@ -98,9 +99,10 @@ class ChangeLog:
         seen = queue.finished + [batch["name"] for batch in queue.open]
         self.queue.admit(self._pending_except(seen, *consumers), consumers)
 
-    def acknowledge_keys(self, keys: DataFrame) -> DataFrame:
-        """Acknowledge, and return, every pending change of the given (table_name, id) keys."""
-        return self.queue.admit_finished(restrict(self.pending(), keys, "table_name", "id"))
+    def acknowledge_keys(self, ids: Mapping[str, DataFrame]) -> DataFrame:
+        """Acknowledge, and return, every pending change of the `id`s given for each table."""
+        keys = union_tagged("table_name", ids)
+        return self.queue.admit_finished(restrict(self.pending(*ids), keys, "id", "table_name"))
 
     def hand_back(self, mark_processed: Callable[[DataFrame], None]) -> None:
         """Have the shop flag the acknowledged rows, so that they need no longer be listed here."""

@@ -28,6 +28,10 @@ class Folder:
         """Whether the folder, or the named entry of it, exists."""
         return self._system.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._system.getFileStatus(self._path).isFile()
+
     def uri(self) -> str:
         """The absolute path with its scheme, for tools that don't share Spark's defaults."""
         return self._system.makeQualified(self._path).toUri().toString()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoprelay.operators.joins import EVERYTHING, Scope
 from shoprelay.operators.sets import conform
 from shoprelay.schemas import LONG
 from shoprelay.storage.folders import Folder
@@ -16,6 +17,8 @@ from shoprelay.storage.versions import Versions
 
 Marks = Mapping[str, list[str]]
 
+MAX_PARTS = 16
+
 
 @dataclass(frozen=True)
 class TableState:
@@ -86,7 +89,9 @@ class KeyedTable(Table):
     single write must have distinct keys that are not null.
     """
 
-    def __init__(self, root: Folder, schema: StructType, keys: Sequence[str], max_parts: int = 16):
+    def __init__(
+        self, root: Folder, schema: StructType, keys: Sequence[str], max_parts: int = MAX_PARTS
+    ):
         super().__init__(root, schema)
         self.keys = list(keys)
         self.max_parts = max_parts
@@ -98,7 +103,7 @@ class KeyedTable(Table):
             return base
         first, *later = base.parts
         if 4 * sum((self.root / part).size() for part in later) < (self.root / first).size():
-            parts = [first, self.root.add_parquet("rows", self._merged(later))]
+            parts = [first, self.root.add_parquet("rows", self._merged(self._scan(later)))]
         else:
             parts = [self.root.add_parquet("rows", self._rows(base.parts))]
         return self._versions.publish(base, parts=parts)
@@ -107,16 +112,19 @@ class KeyedTable(Table):
         state = self.state
         return self.compact() if len(state.parts) >= self.max_parts else state
 
-    def _rows(self, parts: Sequence[str]) -> DataFrame:
+    def _rows(self, parts: Sequence[str], scope: Scope = EVERYTHING) -> DataFrame:
+        """At least the rows whose first key is in scope. Parts are thinned out before they meet."""
+
+        def scan(some: Sequence[str]) -> DataFrame:
+            return scope.prefilter(self._scan(some), self.keys[0])
+
         if len(parts) < 2:
-            return self._scan(parts)
-        untouched = self._scan(parts[:1]).join(self._scan(parts[1:]), self.keys, "left_anti")
-        return self._merged(parts[1:]).unionByName(untouched)
-
-    def _merged(self, parts: Sequence[str]) -> DataFrame:
-        rows = self._scan(parts)
-        if len(parts) == 1:
-            return rows
+            return scan(parts)
+        later = scan(parts[1:])
+        untouched = scan(parts[:1]).join(later, self.keys, "left_anti")
+        return (self._merged(later) if len(parts) > 2 else later).unionByName(untouched)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         # A key has at most one row per part, so no window is larger than `max_parts`.
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("written_in")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
@@ -126,17 +134,22 @@ class SummaryTable(KeyedTable):
     """A table in which the rows appended for a key are folded together by `aggregates`."""
 
     def __init__(
-        self, root: Folder, schema: StructType, keys: Sequence[str], aggregates: Sequence[Column]
+        self,
+        root: Folder,
+        schema: StructType,
+        keys: Sequence[str],
+        aggregates: Sequence[Column],
+        max_parts: int = MAX_PARTS,
     ):
-        super().__init__(root, schema, keys)
+        super().__init__(root, schema, keys, max_parts)
         self._aggregates = [*aggregates, F.max("written_in").alias("written_in")]
 
-    def _rows(self, parts: Sequence[str]) -> DataFrame:
-        return self._merged(parts)
+    def _rows(self, parts: Sequence[str], scope: Scope = EVERYTHING) -> DataFrame:
+        rows = scope.prefilter(self._scan(parts), self.keys[0])
+        return self._merged(rows) if len(parts) > 1 else rows
 
-    def _merged(self, parts: Sequence[str]) -> DataFrame:
-        rows = self._scan(parts)
-        return rows.groupBy(*self.keys).agg(*self._aggregates) if len(parts) > 1 else rows
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*self._aggregates)
 
 
 def publish(root: Folder, rows: DataFrame) -> DataFrame:

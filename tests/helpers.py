@@ -1,16 +1,19 @@
 """Reading results and comparing them with the SQL that states them."""
 
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoprelay.schemas import TABLES
 from shoprelay.specs import Specs
 
 SPECS = Specs()
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def rows(frame, *columns):
@@ -39,13 +42,23 @@ def stated(folder, name):
 
 
 def assert_same(actual, expected):
-    """Two Arrow tables have the same columns and rows, in any row order."""
-    assert actual.column_names == expected.column_names
+    """Two Arrow tables have the same columns, types and rows, in any row order."""
+    schemas = [from_arrow_schema(table.schema, True).simpleString() for table in (actual, expected)]
+    assert schemas[0] == schemas[1], schemas
     got, wanted = (Counter(map(repr, table.to_pylist())) for table in (actual, expected))
     extra, lacking = list(got - wanted), list(wanted - got)
     assert got == wanted, f"extra: {str(extra[:3]):.900}\nlacking: {str(lacking[:3]):.900}"
 
 
+def executed(frame):
+    """Run the frame, and return its final plan with the rows that each shuffle moved."""
+    frame.collect()
+    jvm = frame.sparkSession._jvm
+    plan = jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([^)]+)\)", plan)
+    return plan, [float(count) for count in moved]
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

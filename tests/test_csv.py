@@ -14,6 +14,7 @@ from tests.helpers import rows
 
 # Made up for the test: every short mix of the characters that mean something in CSV.
 CELLS = [*TEXTS, *map("".join, itertools.product('a ",\r\n\\', repeat=3)), '"' * 50_000]
+CELLS += ["\x00", "a\x00b", "\ufeffa", "\x1a", "\x85", "\u2028", "\t", "\x0b"]
 
 
 def as_csv(records, **dialect):

@@ -15,11 +15,11 @@ from shoprelay.plans.order_items import order_lines
 from shoprelay.plans.orders import order_records
 from shoprelay.plans.products import product_records
 from shoprelay.reports.backlog import scan_pending_changes
+from shoprelay.sinks.target import Target
 from shoprelay.sources.shop import open_shop
 from shoprelay.storage.folders import Scratch
-from tests.helpers import SPECS, assert_same, duck, settings
+from tests.helpers import NO_BROADCAST, SPECS, assert_same, duck, executed, settings
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ONLY_KEYS_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "3KB"}
 SMALL_PARTITIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -37,15 +37,6 @@ PLANS = {
 }
 
 
-def executed(frame):
-    """Run the frame, and return its final plan with the rows that each shuffle moved."""
-    frame.collect()
-    jvm = frame.sparkSession._jvm
-    plan = jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
-    moved = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([^)]+)\)", plan)
-    return plan, [float(count) for count in moved]
-
-
 @pytest.fixture(scope="module")
 def medium(spark, data_dir):
     return open_shop(spark, data_dir / "sf0.01")
@@ -87,11 +78,17 @@ def test_a_few_changed_keys_shuffle_no_large_table(spark, data_dir, name):
     assert sum(few) < sum(everything) / 10
 
 
-def test_a_small_load_does_not_shuffle_its_target(spark, medium):
-    load = Load(spark.range(10_200, 10_300).withColumn("post_title", F.lit("new")))
+def test_a_small_load_does_not_shuffle_a_target_of_several_large_parts(spark, folder):
+    target = Target(folder, S.TEACHER)
+    for count in (40_000, 9_000, 8_000):
+        names = spark.range(count).selectExpr("id AS teacher_id", f"'load {count}' AS name")
+        target.upsert(Load(names))
+    keys = spark.range(7_950, 8_050).toDF("teacher_id")
     with settings(spark, ONLY_KEYS_BROADCAST):
-        _, moved = executed(merge(medium.posts, [load], "id"))
-    assert max(moved) <= 100
+        merged = merge(target.read_for(keys), [Load(keys)], "teacher_id")
+        _, moved = executed(merged)
+    assert max(moved) <= 200
+    assert dict(merged.groupBy("name").count().collect()) == {"load 8000": 50, "load 9000": 50}
 
 
 def test_filters_and_columns_reach_the_scans(spark, medium):

@@ -2,11 +2,12 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoprelay.operators.merge import Load
 from shoprelay.schemas import LONG, PRODUCT, TEXT, schema_of
 from shoprelay.sinks.target import Target
-from shoprelay.storage.tables import KeyedTable, Table
+from shoprelay.storage.tables import KeyedTable, SummaryTable, Table
 from shoprelay.storage.versions import ConcurrentWrite, Versions
 from shoprelay.workspace import Workspace
 from tests.helpers import by_key, rows
@@ -141,3 +142,12 @@ def test_compaction_bounds_the_parts_and_keeps_the_rows(spark, folder, size, rew
         assert len(table.state.parts) <= 3
     assert rows(table.read(), "id", "text") == sorted(expected.items())
     assert (table.state.parts[0] != first) == rewrites_first_part
+
+
+@pytest.mark.parametrize("size", [3, 40_000])
+def test_a_summary_keeps_its_totals_through_compaction(spark, folder, size):
+    schema, total = schema_of(id=LONG, n=LONG), F.sum("n").alias("n")
+    table = SummaryTable(folder, schema, ["id"], [total], max_parts=3)
+    for count in (size, 2, 2, 1, 1):
+        table.append(spark.range(count, numPartitions=1).selectExpr("id", "1 AS n"))
+    assert rows(table.read().where("id < 3"), "id", "n") == [(0, 5), (1, 3), (2, 1)]
