@@ -97,6 +97,8 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and write or show its result."""
     given = vars(arguments)
     options = {name: given[name] for name in _FLAGS if given.get(name) is not None}
+    if given.get("deliver") and not given.get("state_dir"):
+        raise SystemExit("--deliver needs --state, because a trial run would forget what it sent")
     if "run" in given:
         options["run"] = replace(
             arguments.run,

@@ -39,3 +39,8 @@ def test_a_jobs_required_parameter_is_a_required_flag(command, capsys):
     with pytest.raises(SystemExit):
         command("requeue_members", "some/shop")
     assert "--member-ids" in capsys.readouterr().err
+
+
+def test_a_trial_run_cannot_deliver(command):
+    with pytest.raises(SystemExit, match="needs --state"):
+        command("sync_orders", "some/shop", "--deliver", "builtins:print")
