@@ -62,22 +62,46 @@ FACETS = {
         309: "Sunday",
     },
     "trimester": {273: "Spring", 274: "Fall", 275: "Winter"},
-    "year": {277 + offset: str(2023 + offset) for offset in range(8)},
+    "year": {
+        277: "2023",
+        278: "2024",
+        279: "2025",
+        280: "2026",
+        281: "2027",
+        282: "2028",
+        283: "2029",
+        284: "2030",
+    },
 }
 
 # The staging site has no Sunday, and numbers its trimesters and years differently.
 STAGING_FACETS = {
     "category": FACETS["category"],
-    "day_of_week": {code: day for code, day in FACETS["day_of_week"].items() if day != "Sunday"},
+    "day_of_week": {
+        31: "Monday",
+        32: "Tuesday",
+        37: "Wednesday",
+        34: "Thursday",
+        40: "Friday",
+        48: "Saturday",
+    },
     "trimester": {274: "Winter", 275: "Spring", 276: "Summer"},
-    "year": {278 + offset: str(2023 + offset) for offset in range(8)},
+    "year": {
+        278: "2023",
+        279: "2024",
+        280: "2025",
+        281: "2026",
+        282: "2027",
+        283: "2028",
+        284: "2029",
+        285: "2030",
+    },
 }
 
-# Postal codes of the US states and the District of Columbia.
-US_STATES = {
+# State names by postal code, as the CRM has them: seven states are missing and seven misspelt.
+CRM_STATES = {
     "AK": "Alaska",
     "AL": "Alabama",
-    "AR": "Arkansas",
     "AZ": "Arizona",
     "CA": "California",
     "CO": "Colorado",
@@ -89,10 +113,8 @@ US_STATES = {
     "HI": "Hawaii",
     "IA": "Iowa",
     "ID": "Idaho",
-    "IL": "Illinois",
+    "IL": "Ilinois",
     "IN": "Indiana",
-    "KS": "Kansas",
-    "KY": "Kentucky",
     "LA": "Louisiana",
     "MA": "Massachusetts",
     "MD": "Maryland",
@@ -104,44 +126,40 @@ US_STATES = {
     "MT": "Montana",
     "NC": "North Carolina",
     "ND": "North Dakota",
-    "NE": "Nebraska",
     "NH": "New Hampshire",
     "NJ": "New Jersey",
     "NM": "New Mexico",
-    "NV": "Nevada",
     "NY": "New York",
     "OH": "Ohio",
-    "OK": "Oklahoma",
-    "OR": "Oregon",
-    "PA": "Pennsylvania",
+    "OR": "oregon",
+    "PA": "Pennsytvania",
     "RI": "Rhode Island",
-    "SC": "South Carolina",
+    "SC": "South carolina",
     "SD": "South Dakota",
     "TN": "Tennessee",
     "TX": "Texas",
-    "UT": "Utah",
-    "VA": "Virginia",
+    "VA": "vrgfmia",
     "VT": "Vermont",
     "WA": "Washington",
     "WI": "Wisconsin",
-    "WV": "West Virginia",
-    "WY": "Wyoming",
-}
-
-# The CRM's own state list lacks seven states and spells seven others as below. Stored records
-# and saved CRM filters use these spellings, so they are what a sync sends by default.
-STATES_UNKNOWN_TO_CRM = ("AR", "KS", "KY", "NE", "NV", "OK", "UT")
-CRM_SPELLINGS = {
-    "IL": "Ilinois",
-    "OR": "oregon",
-    "PA": "Pennsytvania",
-    "SC": "South carolina",
-    "VA": "vrgfmia",
     "WV": "west Virginia",
     "WY": "Wyornng",
 }
-CRM_STATES = {
-    code: CRM_SPELLINGS.get(code, name)
-    for code, name in US_STATES.items()
-    if code not in STATES_UNKNOWN_TO_CRM
+
+# The same list completed and corrected.
+US_STATES = CRM_STATES | {
+    "AR": "Arkansas",
+    "IL": "Illinois",
+    "KS": "Kansas",
+    "KY": "Kentucky",
+    "NE": "Nebraska",
+    "NV": "Nevada",
+    "OK": "Oklahoma",
+    "OR": "Oregon",
+    "PA": "Pennsylvania",
+    "SC": "South Carolina",
+    "UT": "Utah",
+    "VA": "Virginia",
+    "WV": "West Virginia",
+    "WY": "Wyoming",
 }

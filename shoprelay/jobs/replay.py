@@ -148,9 +148,9 @@ def replay_changes(manifest: DataFrame) -> DataFrame:
     return orders.unionByName(items).dropna()
 
 
-def items_by_order(manifest: DataFrame) -> DataFrame:
+def items_by_order(manifest: DataFrame, *split_by: str) -> DataFrame:
     """Per order, its `order_item_ids` in ascending order, repeats included, and their number."""
-    return manifest.groupBy("order_id").agg(
+    return manifest.groupBy("order_id", *split_by).agg(
         F.sort_array(F.collect_list("order_item_id")).alias("order_item_ids"),
         F.count("order_item_id").alias("n_items"),
     )

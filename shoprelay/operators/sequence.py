@@ -15,7 +15,8 @@ def in_sequence(
 ) -> DataFrame:
     """Add `seq`, counting from 1, and the `previous` and `next` row of the group as structs.
 
-    `order` must be unique within a group. The structs hold the `order` and `carry` columns.
+    `group` must not be null, and `order` must be unique within it. The structs hold the `order`
+    and `carry` columns.
 
     A window by group would sort a hot group in one task. Instead the rows are cut into even
     blocks along the order, the window runs within a block, and a summary row per block supplies
@@ -27,9 +28,16 @@ def in_sequence(
     )
     this_row = F.struct(*order, *carry)
 
+    # Only a block's first and last group can go on beyond it: at most two rows per block.
+    outer_groups = (
+        blocks.groupBy("_block")
+        .agg(F.array(F.min(group), F.max(group)).alias("ends"))
+        .select(F.explode("ends").alias(group), "_block")
+    )
     across = Window.partitionBy(group).orderBy("_block")
     edges = (
-        blocks.groupBy(group, "_block")
+        blocks.join(F.broadcast(outer_groups), [group, "_block"], "left_semi")
+        .groupBy(group, "_block")
         .agg(F.count("*").alias("n"), F.min(this_row).alias("head"), F.max(this_row).alias("tail"))
         .select(
             group,
@@ -38,11 +46,10 @@ def in_sequence(
             F.lag("tail").over(across).alias("_before"),
             F.lead("head").over(across).alias("_after"),
         )
-        .dropna(how="all", subset=["_before", "_after"])
     )
 
     within = Window.partitionBy(group, "_block").orderBy(*order)
-    return blocks.join(edges, [group, "_block"], "left").select(
+    return blocks.join(F.broadcast(edges), [group, "_block"], "left").select(
         *rows.columns,
         (F.zeroifnull("_offset") + F.row_number().over(within)).alias("seq"),
         F.coalesce(F.lag(this_row).over(within), "_before").alias("previous"),

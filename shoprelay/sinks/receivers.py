@@ -66,7 +66,10 @@ Receiver = Callable[[Chunk], Reply]
 
 @dataclass(frozen=True)
 class FolderReceiver:
-    """Stores each chunk with its descriptor as a JSON file in a folder that executors share."""
+    """Stores each chunk with its descriptor as a JSON file in a folder that executors share.
+
+    `folder` is an absolute path, or a URI of a file system that pyarrow supports.
+    """
 
     folder: str
 

@@ -1,4 +1,4 @@
-"""Replay manifests: CSV files that list orders and their items."""
+"""Replay manifests: CSV or Parquet files that list orders and their items."""
 
 from __future__ import annotations
 
@@ -14,5 +14,9 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
     A wrong header or a cell that is not a number fails the job, rather than replay half a list.
     """
-    reader = spark.read.schema(MANIFEST).options(header=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path).toDF("order_id", "order_item_id")
+    reader = spark.read.schema(MANIFEST)
+    if path.endswith(".parquet"):
+        rows = reader.parquet(path)
+    else:
+        rows = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return rows.toDF("order_id", "order_item_id")

@@ -64,6 +64,13 @@ def test_a_manifest_queues_each_order_once_and_each_item_row(spark, shop, tmp_pa
     ]
 
 
+def test_a_manifest_may_be_parquet(spark, shop, tmp_path):
+    manifest = str(tmp_path / "manifest.parquet")
+    spark.sql("SELECT 10L AS order_item_id, 1L AS ID").write.parquet(manifest)
+    queued = replay.replay_manifest(spark, shop.write(), manifest)
+    assert rows(queued, "table_name", "id") == [(S.POSTS, 1), (S.ITEMS, 10)]
+
+
 @pytest.mark.parametrize("text", ["order_item_id,ID\n1,10\n", "ID,order_item_id\n1,10\n2,x\n"])
 def test_a_faulty_manifest_queues_nothing(spark, shop, state, tmp_path, text):
     (manifest := tmp_path / "manifest.csv").write_text(text)
