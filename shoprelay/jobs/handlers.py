@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from shoprelay import schemas
 from shoprelay.config import RefundRule, Run, StockRule
 from shoprelay.operators.changes import routed_keys
-from shoprelay.operators.joins import Scope
+from shoprelay.operators.joins import Scope, fits_broadcast
 from shoprelay.operators.merge import Load
 from shoprelay.operators.sets import union_all
 from shoprelay.plans import refunds
@@ -34,14 +35,22 @@ class Work:
     stored_for: Callable[[DataFrame], DataFrame]
     scratch: Scratch
 
-    def keys(self, table: str) -> DataFrame:
-        """The `routed_keys` of a table for this object."""
-        routes = self.run.site.routes_to(self.kind.name)
-        return routed_keys(self.changes[table], [route for route in routes if route.table == table])
+    @cached_property
+    def keys(self) -> dict[str, DataFrame]:
+        """The `routed_keys` of each table.
+
+        Those of a large batch are written down. They are then compacted only once, and whether
+        they may be broadcast is judged by their real size, however often a hot key was logged.
+        """
+        routes, keys = self.run.site.routes_to(self.kind.name), {}
+        for table, changes in self.changes.items():
+            routed = routed_keys(changes, [route for route in routes if route.table == table])
+            keys[table] = routed if fits_broadcast(changes) else self.scratch.table(routed)
+        return keys
 
     def scope(self, *tables: str) -> Scope:
         """The changed ids of the given tables, or of all."""
-        frames = [self.keys(table).select("id") for table in tables or self.changes]
+        frames = [self.keys[table].select("id") for table in tables or self.changes]
         return Scope(union_all(frames).distinct() if len(frames) > 1 else frames[0], self.scratch)
 
 
@@ -87,7 +96,7 @@ def load_products(work: Work) -> list[Load]:
         StockRule.ANY_IS_INSERT: "any_is_insert",
         StockRule.ALWAYS: "true",
     }[site.stock_rule]
-    batch = work.keys(schemas.POSTS).selectExpr("id", f"{sends_stock} AS sends_stock")
+    batch = work.keys[schemas.POSTS].selectExpr("id", f"{sends_stock} AS sends_stock")
     scope = Scope(batch.select("id"), work.scratch)
     records = product_records(work.shop, work.run, scope)
     records = records.join(batch.withColumnRenamed("id", key), key)
@@ -96,10 +105,8 @@ def load_products(work: Work) -> list[Load]:
     if site.stock_rule is StockRule.ALWAYS:
         return [Load(records.drop("sends_stock"), keys=scope.keys)]
     records = work.scratch.table(records)
-    return [
-        Load(records.where("sends_stock").drop("sends_stock")),
-        Load(records.where("NOT sends_stock").drop("sends_stock", "available_stock")),
-    ]
+    new, updated = records.where("sends_stock"), records.where("NOT sends_stock")
+    return [Load(new.drop("sends_stock")), Load(updated.drop("sends_stock", "available_stock"))]
 
 
 def load_order_items(work: Work) -> list[Load]:

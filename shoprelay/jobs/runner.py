@@ -86,10 +86,12 @@ class Sync:
 
         def attempt(name: str) -> None:
             batches = [batch for batch in queued if name in batch.waiting]
+            self.workspace.spark.sparkContext.setJobDescription(f"{self.name}: {name}")
             try:
                 with Scratch(self.workspace.spark) as scratch:
                     _, report.receipts[name] = self.load_object(OBJECTS[name], batches, scratch)
                 report.batches[name] = [batch.name for batch in batches]
+                logger.info("%s is up to date with %d new batches", name, len(batches))
             except Exception as error:
                 logger.exception("%s was not loaded; its changes stay pending", name)
                 report.errors[name] = error

@@ -34,10 +34,14 @@ def flag_matches(rows: DataFrame, keys: DataFrame, on: str | list[str], flag: st
     return rows.join(present, on, "left").fillna({flag: False})
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which comes from the files and ignores most filters."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether the rows are within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 class Scope:
@@ -59,7 +63,7 @@ class Scope:
         A small scope is broadcast and thins out a large table as it is scanned. A large one would
         cost a shuffle of its own, and before a hot owner's rows are grouped, so it is not applied.
         """
-        if self.keys is None or fits_broadcast(rows) or not self._is_small:
+        if not self._can_thin(rows):
             return rows
         return rows.join(F.broadcast(self.keys.toDF(column)), column, "left_semi")
 
@@ -74,13 +78,20 @@ class Scope:
             keys = self._scratch.table(keys)
         return Scope(keys, self._scratch)
 
-    def follow(self, keys: DataFrame) -> Scope:
-        """A scope to `prefilter` by: the given ids where that can save work, or else all rows."""
-        return self.derive(keys) if self._is_small and not fits_broadcast(keys) else EVERYTHING
+    def follow(self, keys: DataFrame, into: DataFrame) -> Scope:
+        """The given ids, if they are worth computing to `prefilter` a table; or else all rows.
+
+        They are if this scope is less than a tenth of the table that they are looked up in.
+        """
+        worth_it = self._can_thin(into) and 10 * estimated_bytes(self.keys) < estimated_bytes(keys)
+        return self.derive(keys) if worth_it else EVERYTHING
+
+    def _can_thin(self, rows: DataFrame) -> bool:
+        return self.keys is not None and not fits_broadcast(rows) and self._is_small
 
     @cached_property
     def _is_small(self) -> bool:
-        return self.keys is not None and fits_broadcast(self.keys)
+        return fits_broadcast(self.keys)
 
 
 EVERYTHING = Scope()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shoprelay.codes import TAG_TAXONOMY
 from shoprelay.functions.text import label
-from shoprelay.operators.joins import lookup
 
 Facets = Mapping[str, Mapping[int, str]]
 
@@ -20,20 +19,19 @@ def terms_under(terms: DataFrame, taxonomy: DataFrame, parent: int) -> DataFrame
     return terms.join(children, "term_id", "left_semi")
 
 
-def term_roles(terms: DataFrame, taxonomy: DataFrame, teacher_parent: int) -> DataFrame:
-    """The taxonomy rows that make an existing term a teacher (`is_teacher`) or tag (`is_tag`)."""
+def linked_terms(
+    links: DataFrame, taxonomy: DataFrame, terms: DataFrame, teacher_parent: int
+) -> DataFrame:
+    """Each link that reaches a teacher (`is_teacher`) or tag (`is_tag`), with that term."""
     roles = taxonomy.select(
         "term_taxonomy_id",
         "term_id",
         (F.col("parent") == teacher_parent).alias("is_teacher"),
         (F.col("taxonomy") == TAG_TAXONOMY).alias("is_tag"),
     )
-    return roles.where("is_teacher OR is_tag").join(terms, "term_id")
-
-
-def linked_terms(links: DataFrame, roles: DataFrame) -> DataFrame:
-    """Each link that reaches a teacher or tag, with that term. Repeated links stay."""
-    return lookup(links, roles, "term_taxonomy_id", how="inner")
+    # One at a time, because Spark knows that each is small but takes their join to be large.
+    linked = links.join(roles.where("is_teacher OR is_tag"), "term_taxonomy_id")
+    return linked.join(terms, "term_id")
 
 
 def lowest_teacher(linked: DataFrame) -> DataFrame:

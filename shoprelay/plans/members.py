@@ -31,7 +31,7 @@ CONTACT_ATTRIBUTES = {
 def member_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFrame:
     """One record for each customer in scope, guests included."""
     customers = scope.limit(shop.customers, "customer_id")
-    users = scope.follow(customers.select("user_id"))
+    users = scope.follow(customers.select("user_id"), into=shop.post_meta)
     accounts = contact_details(shop, users).join(standing(shop, run.site, users), "user_id", "full")
     return (
         lookup(customers, accounts, "user_id")
@@ -66,7 +66,7 @@ def standing(shop: Shop, site: Site, users: Scope = EVERYTHING) -> DataFrame:
     """
     active, membership = gives_plan(site), is_membership()
     posts = users.prefilter(shop.posts.where(active | membership), "post_author")
-    dates = membership_dates(shop, users.follow(posts.select("id")))
+    dates = membership_dates(shop, users.follow(posts.select("id"), into=shop.post_meta))
     newest_active = F.when(active, F.col("id"))
     return (
         posts.join(dates, "id", "left")

@@ -9,13 +9,7 @@ from shoprelay.codes import PRODUCT_TYPES
 from shoprelay.config import Run, Site
 from shoprelay.functions.formatting import day_text, time_text
 from shoprelay.operators.joins import EVERYTHING, Scope, lookup
-from shoprelay.operators.taxonomy import (
-    facet_labels,
-    linked_terms,
-    owner_of,
-    teacher_and_tags,
-    term_roles,
-)
+from shoprelay.operators.taxonomy import facet_labels, linked_terms, owner_of, teacher_and_tags
 from shoprelay.schemas import PRODUCT
 from shoprelay.sources.shop import Shop
 
@@ -29,7 +23,7 @@ def product_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFram
     """
     posts = scope.limit(product_posts(shop), "id")
     products = with_facets(with_price(posts, shop, scope), shop, run.site, scope)
-    owners = scope.follow(posts.select(owner_of("id").alias("id")))
+    owners = scope.follow(posts.select(owner_of("id").alias("id")), into=shop.links)
 
     posted = F.col("post_date")
     midnight = F.when(posted.isNotNull(), "00:00:00")
@@ -76,8 +70,8 @@ def with_facets(posts: DataFrame, shop: Shop, site: Site, scope: Scope = EVERYTH
 
 def teacher_and_tag_links(shop: Shop, site: Site, posts: Scope = EVERYTHING) -> DataFrame:
     """Each link from a post to a teacher or tag, with that term."""
-    roles = term_roles(shop.terms, shop.taxonomy, site.teacher_parent)
-    return linked_terms(posts.prefilter(shop.links, "object_id"), roles)
+    links = posts.prefilter(shop.links, "object_id")
+    return linked_terms(links, shop.taxonomy, shop.terms, site.teacher_parent)
 
 
 def with_inherited(

@@ -100,9 +100,10 @@ def net_lines_around(shop: Shop, changed: Scope, *attributes: str) -> DataFrame:
 
     affected = ids.union(pointers(changed.prefilter(shop.item_meta, "owner_id")).select(KEY))
     their_refunds = restrict(pointers(shop.item_meta), affected, KEY).select("line_id")
-    related = changed.follow(affected.union(their_refunds))
+    related = changed.follow(affected.union(their_refunds), into=shop.item_meta)
+    lines = order_lines(shop, *attributes, scope=related).drop("post_type", "post_date")
     return net_lines(
-        flag_matches(order_lines(shop, *attributes, scope=related), ids, KEY, "changed"),
+        flag_matches(lines, ids, KEY, "changed"),
         changed=F.expr(f"bool_or(changed AND NOT ({IS_STRAY}))"),
         is_stray=F.expr(f"bool_or(changed AND {IS_STRAY})"),
     )

@@ -13,10 +13,10 @@ from shoprelay.storage.folders import Scratch
 
 def taxonomy_subtree_products(spark: SparkSession, source: Source) -> DataFrame:
     """Count the terms and products below each term at any depth; the sync looks one level down."""
-    shop = open_shop(spark, source)
+    shop, scratch = open_shop(spark, source), Scratch(spark)
     terms = shop.taxonomy.select("term_id").distinct()
     tree = shop.taxonomy.where("parent != 0").select("parent", "term_id")
-    below = descendants(tree, Scratch(spark)).withColumnRenamed("ancestor", "term_id")
+    below = descendants(tree, scratch).withColumnRenamed("ancestor", "term_id")
     shape = below.groupBy("term_id").agg(
         F.count("*").alias("n_descendants"), F.max("steps").alias("height")
     )
@@ -24,10 +24,12 @@ def taxonomy_subtree_products(spark: SparkSession, source: Source) -> DataFrame:
     entries = shop.taxonomy.selectExpr("term_taxonomy_id", "term_id AS descendant")
     own = shop.taxonomy.selectExpr("term_taxonomy_id", "term_id", "true AS is_direct")
     inherited = below.join(entries, "descendant").selectExpr("term_taxonomy_id", "term_id", "false")
+    # Written down, so that Spark sees how small it is and need not shuffle the links for it.
+    counted_for = scratch.table(own.union(inherited))
     products = product_posts(shop).selectExpr("id AS object_id")
     counts = (
         shop.links.join(products, "object_id", "left_semi")
-        .join(own.union(inherited), "term_taxonomy_id")
+        .join(counted_for, "term_taxonomy_id")
         .groupBy("term_id", "object_id")
         .agg(F.bool_or("is_direct").alias("is_direct"))
         .groupBy("term_id")

@@ -30,7 +30,8 @@ FIRST_OWN_ID = 2**48
 class LogState:
     """The shop's rows up to `copied_through` are in `parts` or `archive`; later ones upstream.
 
-    `id_floor` keeps the ids of archived rows from being given out again.
+    This relies on the shop numbering its changes as they arrive. `id_floor` keeps the ids of
+    archived rows from being given out again.
     """
 
     version: int = 0
