@@ -49,7 +49,7 @@ class Scope:
 
     def __init__(self, keys: DataFrame | None = None, scratch: Scratch | None = None):
         self.keys = keys
-        self._scratch = scratch
+        self.scratch = scratch
 
     def limit(self, rows: DataFrame, column: str) -> DataFrame:
         """Exactly the rows whose column, a unique key, is in scope."""
@@ -74,17 +74,17 @@ class Scope:
         real size.
         """
         keys = keys.dropna().distinct()
-        if self._scratch and not fits_broadcast(keys):
-            keys = self._scratch.table(keys)
-        return Scope(keys, self._scratch)
+        if self.scratch and not fits_broadcast(keys):
+            keys = self.scratch.table(keys)
+        return Scope(keys, self.scratch)
 
     def follow(self, keys: DataFrame, into: DataFrame) -> Scope:
-        """The given ids, if they are worth computing to `prefilter` a table; or else all rows.
+        """The given ids, if they are worth computing to `prefilter` a table; or else all rows."""
+        return self.derive(keys) if self.is_worth_following(keys, into) else EVERYTHING
 
-        They are if this scope is less than a tenth of the table that they are looked up in.
-        """
-        worth_it = self._can_thin(into) and 10 * estimated_bytes(self.keys) < estimated_bytes(keys)
-        return self.derive(keys) if worth_it else EVERYTHING
+    def is_worth_following(self, via: DataFrame, into: DataFrame) -> bool:
+        """Whether `into` is large, and this scope is less than a tenth of the id column `via`."""
+        return self._can_thin(into) and 10 * estimated_bytes(self.keys) < estimated_bytes(via)
 
     def _can_thin(self, rows: DataFrame) -> bool:
         return self.keys is not None and not fits_broadcast(rows) and self._is_small

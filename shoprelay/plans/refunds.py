@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoprelay.codes import REFUNDED
 from shoprelay.config import Run
 from shoprelay.operators.attributes import pivot_latest
-from shoprelay.operators.joins import Scope, flag_matches, restrict
+from shoprelay.operators.joins import EVERYTHING, Scope, flag_matches, restrict
 from shoprelay.plans.order_items import ITEM_ATTRIBUTES, as_item_records, order_lines, sale_fields
 from shoprelay.schemas import TOTAL
 from shoprelay.sources.shop import Shop
@@ -92,15 +92,13 @@ def net_lines_around(shop: Shop, changed: Scope, *attributes: str) -> DataFrame:
     A row is `changed` if its sale or one of its refunds is. It `is_stray` if its id is that of a
     changed refund line with an unreadable pointer.
     """
-    ids = changed.keys.toDF(KEY)
-    pointer = {KEY: ITEM_ATTRIBUTES["refunded_item_id"]}
-
-    def pointers(meta: DataFrame) -> DataFrame:
-        return pivot_latest(meta, "line_id", pointer).where(f"{KEY} IS NOT NULL")
-
-    affected = ids.union(pointers(changed.prefilter(shop.item_meta, "owner_id")).select(KEY))
-    their_refunds = restrict(pointers(shop.item_meta), affected, KEY).select("line_id")
-    related = changed.follow(affected.union(their_refunds), into=shop.item_meta)
+    ids, related = changed.keys.toDF(KEY), EVERYTHING
+    if changed.is_worth_following(shop.items.select(KEY), into=shop.item_meta):
+        latest = pivot_latest(shop.item_meta, "line_id", {KEY: ITEM_ATTRIBUTES["refunded_item_id"]})
+        pointers = changed.scratch.table(latest.select("line_id", KEY).dropna())
+        affected = ids.union(changed.limit(pointers, "line_id").select(KEY))
+        their_refunds = restrict(pointers, affected, KEY).select("line_id")
+        related = changed.derive(affected.union(their_refunds))
     lines = order_lines(shop, *attributes, scope=related).drop("post_type", "post_date")
     return net_lines(
         flag_matches(lines, ids, KEY, "changed"),

@@ -14,6 +14,8 @@ from shoprelay.jobs.log_upkeep import (
 from shoprelay.jobs.replay import requeue_members
 from shoprelay.jobs.sync import sync_members
 from shoprelay.operators.capture import VISIBLE_CUSTOMER_EDITS
+from shoprelay.sources.shop import open_shop
+from shoprelay.storage.change_log import ChangeLog
 from shoprelay.storage.versions import Versions
 from shoprelay.storage.work_queue import WorkQueue
 from shoprelay.workspace import Workspace
@@ -46,6 +48,16 @@ def test_a_sync_sees_enqueued_changes_and_the_shops_later_ones(spark, shop, stat
     assert rows(sync_members(spark, source, state), "member_id") == [(2,), (3,)]
 
 
+def test_progress_tells_acknowledged_rows_from_those_that_came_later(spark, shop, folder):
+    logged = open_shop(spark, shop.change(S.POSTS, 7, 7, 7, 8).write()).log
+    log = ChangeLog(folder)
+    log.append(logged.where("trigger_id <= 2"))
+    log.claim({S.POSTS: ["order"]}, "test")
+    log.append(logged.where("trigger_id > 2"))
+    log.queue.settle({"order": [batch.name for batch in log.queue.batches()]})
+    assert rows(ChangeLog(folder).progress()) == [(S.POSTS, 7, 2, 1, 3), (S.POSTS, 8, 0, 1, 4)]
+
+
 def test_acknowledging_again_changes_nothing(spark, shop, state):
     source = shop.customer(1).change(S.CUSTOMERS, 1, 1, 2).change(S.POSTS, 1).write()
     assert ack_changes(spark, source, state).where("acked_now").count() == 2

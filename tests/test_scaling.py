@@ -1,13 +1,14 @@
 """The plans that large or skewed data gets, forced here by shrinking Spark's thresholds."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoprelay import schemas as S
-from shoprelay.cli import all_jobs
 from shoprelay.config import DEFAULT_RUN
+from shoprelay.jobs import sync
 from shoprelay.operators.joins import Scope
 from shoprelay.operators.merge import Load, merge
 from shoprelay.plans.members import member_records
@@ -15,9 +16,11 @@ from shoprelay.plans.order_items import order_lines
 from shoprelay.plans.orders import order_records
 from shoprelay.plans.products import product_records
 from shoprelay.reports.backlog import scan_pending_changes
+from shoprelay.session import in_parallel
 from shoprelay.sinks.target import Target
 from shoprelay.sources.shop import open_shop
 from shoprelay.storage.folders import Scratch
+from shoprelay.streaming import sync as streams
 from tests.helpers import NO_BROADCAST, SPECS, assert_same, duck, executed, settings
 
 ONLY_KEYS_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "3KB"}
@@ -98,31 +101,26 @@ def test_filters_and_columns_reach_the_scans(spark, medium):
     assert "EqualTo(meta_key,_refunded_item_id)" in plan and "post_excerpt" not in plan
 
 
-@pytest.mark.parametrize("thresholds", [NO_BROADCAST, ONLY_KEYS_BROADCAST], ids=["large", "small"])
-@pytest.mark.parametrize(
-    "job",
-    [
-        "stream_sync_members",
-        "sync_orders",
-        "sync_items_then_refunds",
-        "stream_sync_order_items",
-        "stream_sync_products",
-    ],
-)
-def test_large_and_small_batches_of_a_large_shop_give_the_same_results(
-    spark, quiet_shop, job, thresholds
-):
-    with settings(spark, thresholds):
-        actual = all_jobs()[job](spark, quiet_shop).toArrow()
-    assert actual.num_rows
-    assert_same(actual, duck(quiet_shop, SPECS.statement(job)))
+def assert_syncs_match_their_sql(spark, source):
+    jobs = [
+        streams.stream_sync_members,
+        sync.sync_orders,
+        sync.sync_items_then_refunds,
+        sync.sync_refunds_idempotent,
+        streams.stream_sync_order_items,
+        streams.stream_sync_products,
+    ]
+    results = in_parallel(spark, [partial(job, spark, source) for job in jobs])
+    for job, result in zip(jobs, results, strict=True):
+        assert_same(result.toArrow(), duck(source, SPECS.statement(job.__name__)))
 
 
-@pytest.fixture(scope="module")
-def quiet_shop(medium, tmp_path_factory):
-    """The shop with only its last weeks still pending."""
-    folder = tmp_path_factory.mktemp("quiet")
-    log = medium.log.withColumn("is_processed", F.expr("is_processed OR created_at < '2025-12-10'"))
-    for name in S.TABLES:
-        medium.with_tables({S.LOG: log}).table(name).write.parquet(f"{folder}/{name}.parquet")
-    return folder
+def test_a_batch_too_large_to_broadcast_gives_the_same_results(spark, awkward):
+    with settings(spark, NO_BROADCAST):
+        assert_syncs_match_their_sql(spark, awkward)
+
+
+def test_thinning_out_every_table_gives_the_same_results(spark, awkward, monkeypatch):
+    for decision in ("_can_thin", "is_worth_following"):
+        monkeypatch.setattr(Scope, decision, lambda scope, *_, **__: scope.keys is not None)
+    assert_syncs_match_their_sql(spark, awkward)
