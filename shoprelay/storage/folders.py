@@ -63,7 +63,9 @@ class Folder:
     def add_parquet(self, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write the rows to a new subfolder and return its name."""
         name = unique_name(kind)
-        rows.write.partitionBy(*partition_by).parquet((self / name).path)
+        # By default 10,000 rows may be buffered unchecked, too many for a run of very long texts.
+        writer = rows.write.option("parquet.page.size.row.check.max", 100)
+        writer.partitionBy(*partition_by).parquet((self / name).path)
         return name
 
     def read_parquet(self, names: Sequence[str], schema: StructType) -> DataFrame:
