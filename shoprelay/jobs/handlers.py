@@ -116,7 +116,7 @@ def load_order_items(work: Work) -> list[Load]:
             lines = work.scratch.table(order_lines(work.shop, scope=work.scope()))
             return [Load(sales_records(lines, work.run)), _adjustments(lines, work)]
         case RefundRule.RECOMPUTE:
-            net = refunds.net_lines_around(work.shop, work.scope())
+            net = refunds.net_lines_around(work.shop, work.run.site, work.scope())
             net = work.scratch.table(net.where("changed OR is_stray"))
             return [
                 Load(refunds.net_records(net.where("changed"), work.run, refunds.net_quantity())),

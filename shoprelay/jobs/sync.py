@@ -174,10 +174,10 @@ def sync_refunds_idempotent(
     """
     workspace, scratch, key = Workspace(spark, source, state_dir), Scratch(spark), ORDER_ITEM.key
     ids = scratch.table(workspace.log.pending(ITEMS).selectExpr(f"id AS {key}").distinct())
-    net = refunds.net_lines_around(workspace.shop, Scope(ids, scratch), *refunds.REFUND_ATTRIBUTES)
-    refunded = net.where("n_refunds > 0 OR is_stray").drop("order_id", "post_status")
-    refunded = scratch.table(flag_matches(refunded, ids, key, "id_changed"))
-    load = recomputed_refunds(refunded, wanted="changed OR id_changed")
+    changed = Scope(ids, scratch)
+    net = refunds.net_lines_around(workspace.shop, run.site, changed, *refunds.REFUND_ATTRIBUTES)
+    refunded = flag_matches(net.where("n_refunds > 0 OR is_stray"), ids, key, "id_changed")
+    load = recomputed_refunds(scratch.table(refunded), wanted="changed OR id_changed")
     workspace.target(ORDER_ITEM).upsert(load, delivery=run.delivery)
     return load.records
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoprelay.codes import REFUNDED
-from shoprelay.config import Run
+from shoprelay.config import Run, Site
 from shoprelay.operators.attributes import pivot_latest
 from shoprelay.operators.joins import EVERYTHING, Scope, flag_matches, restrict
 from shoprelay.plans.order_items import ITEM_ATTRIBUTES, as_item_records, order_lines, sale_fields
@@ -86,7 +86,18 @@ def net_lines(lines: DataFrame, **more: Column) -> DataFrame:
     )
 
 
-def net_lines_around(shop: Shop, changed: Scope, *attributes: str) -> DataFrame:
+def net_order_lines(lines: DataFrame, site: Site, **more: Column) -> DataFrame:
+    """`net_lines` of `order_lines` that keeps, of a sale's post, only a listed status.
+
+    The status goes through as a number, since a text would make Spark sort all lines twice.
+    """
+    listed = F.lit(list(site.order_statuses))
+    numbered = lines.withColumn("post_status", F.array_position(listed, F.col("post_status")))
+    net = net_lines(numbered.drop("post_type", "post_date"), **more)
+    return net.withColumn("post_status", F.get(listed, F.col("post_status").cast("int") - 1))
+
+
+def net_lines_around(shop: Shop, site: Site, changed: Scope, *attributes: str) -> DataFrame:
     """`net_lines` of at least the changed lines and those that they refund, with all refunds.
 
     A row is `changed` if its sale or one of its refunds is. It `is_stray` if its id is that of a
@@ -99,9 +110,9 @@ def net_lines_around(shop: Shop, changed: Scope, *attributes: str) -> DataFrame:
         affected = ids.union(changed.limit(pointers, "line_id").select(KEY))
         their_refunds = restrict(pointers, affected, KEY).select("line_id")
         related = changed.derive(affected.union(their_refunds))
-    lines = order_lines(shop, *attributes, scope=related).drop("post_type", "post_date")
-    return net_lines(
-        flag_matches(lines, ids, KEY, "changed"),
+    return net_order_lines(
+        flag_matches(order_lines(shop, *attributes, scope=related), ids, KEY, "changed"),
+        site,
         changed=F.expr(f"bool_or(changed AND NOT ({IS_STRAY}))"),
         is_stray=F.expr(f"bool_or(changed AND {IS_STRAY})"),
     )
@@ -127,7 +138,7 @@ def net_records(net: DataFrame, run: Run, quantity: Column) -> DataFrame:
 def net_item_records(shop: Shop, run: Run) -> DataFrame:
     """Every sales line, net of all its refunds. An unreadable sold quantity stays null."""
     quantity = F.col("quantity") + F.zeroifnull("refund_quantity")
-    return net_records(net_lines(order_lines(shop)), run, quantity)
+    return net_records(net_order_lines(order_lines(shop), run.site), run, quantity)
 
 
 def recomputed_patches(net: DataFrame) -> DataFrame:

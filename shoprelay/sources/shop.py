@@ -17,6 +17,7 @@ from shoprelay.storage.folders import Folder
 class Shop(ABC):
     """Gives plans their tables. Key/value tables all come with the same column names."""
 
+    # Whether a sync should `mark_processed` the changes that it has loaded.
     takes_acknowledgements = False
 
     def __init__(self, spark: SparkSession):
@@ -46,7 +47,7 @@ class Shop(ABC):
         return self
 
     def mark_processed(self, changes: DataFrame) -> None:
-        """Set the flag of these rows in the shop's own log; see `takes_acknowledgements`."""
+        """Set the flag of these rows in the shop's own log."""
         raise NotImplementedError(f"{type(self).__name__} is read-only")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
