@@ -113,7 +113,8 @@ def _byte_levels() -> np.ndarray:
     A word always ends where the level falls, unless it falls to 0.
     """
     singles = [bytes([byte]) for byte in range(256)]
-    return np.array([b.isalpha() + 2 * (b"!" <= b <= b"~") + b.isspace() for b in singles], np.uint8)
+    levels = [byte.isalpha() + 2 * (b"!" <= byte <= b"~") + byte.isspace() for byte in singles]
+    return np.array(levels, np.uint8)
 
 
 class Codec:

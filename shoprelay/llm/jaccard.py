@@ -143,7 +143,8 @@ class _Join:
         postings, roots, work_before = self.steps.table(self._postings()), None, float("inf")
         while True:
             leaders = self.steps.table(self._leaders(postings))
-            followers = lookup(postings, leaders, "shingle", how="inner").where("node != other.node")
+            led = lookup(postings, leaders, "shingle", how="inner")
+            followers = led.where("node != other.node")
             roots = self._connect(followers, roots)
             postings = self._still_apart(followers.drop("other"), roots)
             n_postings, work = postings.agg(F.count("*"), F.sum("n_outsiders")).first()
@@ -201,7 +202,8 @@ class _Join:
             F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"),
             F.struct("node", "size", "rest", "group").alias("other"),
         )
-        return tiled.join(outsiders, ["shingle", "tile"]).where("group = main OR group < other.group")
+        pairs = tiled.join(outsiders, ["shingle", "tile"])
+        return pairs.where("group = main OR group < other.group")
 
     def _connect(self, proposed: DataFrame, roots: DataFrame | None) -> DataFrame:
         """The components so far, joined by those proposed pairs that pass all filters and link."""

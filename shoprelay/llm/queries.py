@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprelay.llm.bpe import default_tokenizer, round_trip
-from shoprelay.llm.frames import read_table
+from shoprelay.llm.chat import format_chats
+from shoprelay.llm.frames import Steps, read_table
+from shoprelay.llm.html_extraction import extract_main_text, fit_extractor
 from shoprelay.llm.jaccard import jaccard_groups
 from shoprelay.llm.line_dedup import dedup_lines
 from shoprelay.llm.mixing import fit_mixture
+from shoprelay.llm.neighbours import build_index
+from shoprelay.llm.pii import replace_pii
 from shoprelay.llm.quality import fit_references, judge_quality
+from shoprelay.llm.warc import read_warc, write_warc
+from shoprelay.operators.joins import lookup
+from shoprelay.storage.folders import fresh_folder
+
+# The session setting with the key for surrogates. Its default is public, so fit only for trials.
+SECRET_SETTING, TRIAL_SECRET = "spark.shoprelay.pii.secret", "trial run"
+
+# Pages carry no time of capture, which a WARC record must have.
+CAPTURED_AT = datetime.datetime(2026, 1, 1, tzinfo=datetime.UTC)
 
 # Each domain's share of the tokens of a mix that favours languages other than English.
 MIX_WEIGHTS = {"clean/english": 0.5, "clean/other": 0.45, "low_quality": 0.05, "toxic": 0.0}
@@ -18,7 +33,8 @@ MIX_WEIGHTS = {"clean/english": 0.5, "clean/other": 0.45, "low_quality": 0.05, "
 
 def domain_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The `domain` of each labelled document: toxic, else of low quality, else by language."""
-    langs = read_table(spark, folder, "documents").groupBy("doc_id").agg(F.min("lang").alias("lang"))
+    docs = read_table(spark, folder, "documents")
+    langs = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"))
     is_clean = (F.col("quality") == 1) & (F.col("toxic") == 0)
     domain = (
         F.when(F.col("toxic") == 1, "toxic")
@@ -30,6 +46,17 @@ def domain_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labels.join(langs, "doc_id").select("doc_id", domain.alias("domain"))
 
 
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with surrogates for its personal data, and how many and of which kinds."""
+    secret = spark.conf.get(SECRET_SETTING, TRIAL_SECRET).encode()
+    return replace_pii(read_table(spark, folder, "documents"), secret).select(
+        "doc_id",
+        "text",
+        F.size("surrogates").cast("long").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("surrogates.kind")), ",").alias("kinds"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distances to its language's reference, and whether it is kept."""
     docs = read_table(spark, folder, "documents")
@@ -48,6 +75,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding by id, the ten nearest of all others."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return build_index(embeddings).search(embeddings.where("vec_id % 100 = 0"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one, exactly or but for one word."""
     docs = read_table(spark, folder, "documents")
@@ -65,6 +98,34 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     return rates.select(F.col("key").alias("doc_id"), "n_tokens", *posteriors, "rate", "copies")
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, and list the verified records, each revisit with its response's page."""
+    pages = read_table(spark, folder, "pages")
+    records = read_warc(write_warc(pages, fresh_folder(spark, "warc").path, CAPTURED_AT)).select(
+        "page_id",
+        "record_type",
+        F.coalesce("refers_to", "record_id").alias("response_id"),
+        F.length("payload").cast("long").alias("stored_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+    )
+    records, is_response = Steps(spark).table(records), F.col("record_type") == "response"
+    responses = records.where(is_response).selectExpr(
+        "response_id", "page_id AS response_page", "stored_bytes AS payload_bytes"
+    )
+    return lookup(records, responses.distinct(), "response_id").select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(~is_response, F.col("response_page")).alias("refers_to"),
+    )
+
+
+def repaired_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation with its roles repaired at least cost, rendered for training."""
+    return format_chats(read_table(spark, folder, "conversations"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     coded = round_trip(read_table(spark, folder, "documents"), default_tokenizer())
@@ -77,6 +138,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, and its length."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extract_main_text(pages, fit_extractor(pages))
+    return extracted.selectExpr("page_id", "url", "text", "BIGINT(length(text)) AS n_chars")
+
+
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: 5-word shingles, at a similarity of 0.75 or more."""
     return jaccard_groups(read_table(spark, folder, "documents"))
