@@ -17,12 +17,12 @@ from shoprelay.llm.jaccard import drop_near_copies
 from shoprelay.llm.line_dedup import dedup_lines
 from shoprelay.llm.mixing import fit_rates
 from shoprelay.llm.quality import fit_references, judge_quality
-from shoprelay.llm.queries import domain_labels
+from shoprelay.llm.queries import ENGLISH, JUNK, OTHER_LANGUAGES, TOXIC, domain_labels
 
 COLUMNS = list(TABLES["documents"])
 
 # Each domain's share of the tokens of the finished corpus.
-WEIGHTS = {"clean/english": 0.6, "clean/other": 0.4, "low_quality": 0.0, "toxic": 0.0}
+WEIGHTS = {ENGLISH: 0.6, OTHER_LANGUAGES: 0.4, JUNK: 0.0, TOXIC: 0.0}
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A naive Bayes classifier of texts into domains, in built-in Spark functions only.
 
-Domains may nest, as in `clean/english`. Each level is decided among its siblings alone, so that the
+Domains may nest, as in `prose/english`. Each level is decided among its siblings alone, so that the
 many words that mark a language do not drown the few that mark, say, abuse in any language.
 """
 

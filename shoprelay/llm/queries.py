@@ -27,20 +27,24 @@ SECRET_SETTING, TRIAL_SECRET = "spark.shoprelay.pii.secret", "trial run"
 # Pages carry no time of capture, which a WARC record must have.
 CAPTURED_AT = datetime.datetime(2026, 1, 1, tzinfo=datetime.UTC)
 
+# The domains that the labels give. Abuse occurs in text of any quality, so it is decided first.
+TOXIC, JUNK = "toxic", "civil/junk"
+ENGLISH, OTHER_LANGUAGES = "civil/prose/english", "civil/prose/other_languages"
+
 # Each domain's share of the tokens of a mix that favours languages other than English.
-MIX_WEIGHTS = {"clean/english": 0.5, "clean/other": 0.45, "low_quality": 0.05, "toxic": 0.0}
+MIX_WEIGHTS = {ENGLISH: 0.5, OTHER_LANGUAGES: 0.45, JUNK: 0.05, TOXIC: 0.0}
 
 
 def domain_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The `domain` of each labelled document: toxic, else of low quality, else by language."""
+    """The `domain` of each labelled document: toxic, else junk, else by language."""
     docs = read_table(spark, folder, "documents")
     langs = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"))
     is_clean = (F.col("quality") == 1) & (F.col("toxic") == 0)
     domain = (
-        F.when(F.col("toxic") == 1, "toxic")
-        .when(F.col("quality") == 0, "low_quality")
-        .when(is_clean & (F.col("lang") == "en"), "clean/english")
-        .when(is_clean & (F.col("lang") != "en"), "clean/other")
+        F.when(F.col("toxic") == 1, TOXIC)
+        .when(F.col("quality") == 0, JUNK)
+        .when(is_clean & (F.col("lang") == "en"), ENGLISH)
+        .when(is_clean & (F.col("lang") != "en"), OTHER_LANGUAGES)
     )
     labels = read_table(spark, folder, "labels").distinct()
     return labels.join(langs, "doc_id").select("doc_id", domain.alias("domain"))
@@ -92,7 +96,7 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     rates = fit_mixture(docs, domain_labels(spark, folder), MIX_WEIGHTS).rates
     posteriors = [
-        F.round(F.col("memberships")[i], 6).alias(f"p_{domain.replace('/', '_')}")
+        F.round(F.col("memberships")[i], 6).alias(f"p_{domain.rpartition('/')[2]}")
         for i, domain in enumerate(MIX_WEIGHTS)
     ]
     return rates.select(F.col("key").alias("doc_id"), "n_tokens", *posteriors, "rate", "copies")

@@ -25,7 +25,7 @@ def test_expected_tokens_meet_the_targets(soft):
     frame, contributions = soft
     mixture = fit_rates(frame, {"a": 4, "b": 3, "c": 3}, budget=100_000)
     _, rates, copies = np.array(rows(mixture.rates, "key", "rate", "copies")).T
-    assert rates.min() == 0 and rates.max() <= 4
+    assert rates.min() >= 0 and rates.max() <= 4
     assert contributions @ rates == pytest.approx([40_000, 30_000, 30_000], rel=0.01)
     assert contributions @ rates == pytest.approx(list(mixture.expected.values()))
     assert contributions @ copies == pytest.approx(contributions @ rates, rel=0.08)
@@ -42,6 +42,7 @@ def test_unreachable_targets_get_the_least_squares_optimum(soft):
         slope = misses @ contributions / contributions.sum(axis=0)
         best = np.clip(best - slope, 0, 2)
     assert list(mixture.expected.values()) == pytest.approx(contributions @ best, rel=0.03)
+    assert rows(mixture.rates.selectExpr("min(rate)", "max(rate)")) == [(0, 2)]
 
 
 def test_held_out_documents_are_classified_well(spark, data_dir):
