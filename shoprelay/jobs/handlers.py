@@ -119,7 +119,7 @@ def load_order_items(work: Work) -> list[Load]:
             net = refunds.net_lines_around(work.shop, work.run.site, work.scope())
             net = work.scratch.table(net.where("changed OR is_stray"))
             return [
-                Load(refunds.net_records(net.where("changed"), work.run, refunds.net_quantity())),
+                Load(refunds.net_records(net.where("changed"), work.run)),
                 recomputed_refunds(net, wanted="changed AND NOT has_sale"),
             ]
         case RefundRule.NONE:

@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of the rows, and limits to changed keys.
 
-A side is broadcast only after its size was checked against the session's threshold.
+A side is broadcast only after its size was checked against the session's threshold, or if it is
+bounded by construction.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoprelay.operators.thinning import IdRanges, thin
 from shoprelay.storage.folders import Scratch
 
 
@@ -52,20 +54,26 @@ class Scope:
         self.scratch = scratch
 
     def limit(self, rows: DataFrame, column: str) -> DataFrame:
-        """Exactly the rows whose column, a unique key, is in scope."""
+        """Exactly the rows whose column is in scope."""
         if self.keys is None:
             return rows
-        return rows.join(self.keys.toDF(column), column, "left_semi")
+        thinned = self.prefilter(rows, column)
+        if thinned is not rows and self._is_small:
+            return thinned
+        return thinned.join(self.keys.toDF(column), column, "left_semi")
 
     def prefilter(self, rows: DataFrame, column: str) -> DataFrame:
         """At least the rows whose column is in scope, for a table that is joined afterwards.
 
-        A small scope is broadcast and thins out a large table as it is scanned. A large one would
-        cost a shuffle of its own, and before a hot owner's rows are grouped, so it is not applied.
+        The ranges of the keys go down to the scan. What is read is then thinned out without a
+        shuffle: by the keys themselves if they can be broadcast, and else by their Bloom filter.
         """
         if not self._can_thin(rows):
             return rows
-        return rows.join(F.broadcast(self.keys.toDF(column)), column, "left_semi")
+        rows = rows.where(self._ranges.cover(column))
+        if self._is_small:
+            return rows.join(F.broadcast(self.keys.toDF(column)), column, "left_semi")
+        return thin(rows, F.col(column), self.keys, self._ranges.n_ids)
 
     def derive(self, keys: DataFrame) -> Scope:
         """The scope of exactly the given ids, which were computed from this scope.
@@ -87,7 +95,11 @@ class Scope:
         return self._can_thin(into) and 10 * estimated_bytes(self.keys) < estimated_bytes(via)
 
     def _can_thin(self, rows: DataFrame) -> bool:
-        return self.keys is not None and not fits_broadcast(rows) and self._is_small
+        return self.keys is not None and not fits_broadcast(rows)
+
+    @cached_property
+    def _ranges(self) -> IdRanges:
+        return IdRanges.of(self.keys)
 
     @cached_property
     def _is_small(self) -> bool:

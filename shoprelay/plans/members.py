@@ -128,12 +128,13 @@ def members_of_posts(shop: Shop, posts: Scope) -> DataFrame:
     """The `customer_id` of everyone who holds a membership among the posts in scope."""
     held = posts.limit(shop.posts.where(is_membership()), "id")
     holders = held.selectExpr("post_author AS user_id")
-    return restrict(shop.customers, holders, "user_id").select("customer_id")
+    customers = posts.follow(holders, into=shop.customers).prefilter(shop.customers, "user_id")
+    return restrict(customers, holders, "user_id").select("customer_id")
 
 
-def member_of_user(shop: Shop) -> DataFrame:
+def member_of_user(shop: Shop, users: Scope = EVERYTHING) -> DataFrame:
     """Per `user_id`, the `member_id` that stands for it: its lowest customer id."""
-    accounts = shop.customers.where("user_id IS NOT NULL")
+    accounts = users.prefilter(shop.customers.where("user_id IS NOT NULL"), "user_id")
     return accounts.groupBy("user_id").agg(F.min("customer_id").alias("member_id"))
 
 

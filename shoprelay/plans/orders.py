@@ -29,9 +29,14 @@ _READERS = {"user_id": read_id, "order_total": read_amount}
 def order_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFrame:
     """One record for each order in scope that has a listed status. Missing data gives nulls."""
     orders = with_payment(scope.limit(synced_orders(shop, run.site), "id"), shop, scope=scope)
+    users = EVERYTHING
+    if scope.is_worth_following(shop.posts.select("id"), into=shop.customers):
+        buyers = shop.post_meta.where(F.col("meta_key") == PAYMENT_KEYS["user_id"])
+        named = scope.prefilter(buyers, "owner_id").select(read_id(F.col("meta_value")).alias("id"))
+        users = scope.derive(named)
     placed = F.col("post_date")
     return (
-        lookup(orders, member_of_user(shop), "user_id")
+        lookup(orders, member_of_user(shop, users), "user_id")
         .withColumns(
             {
                 "order_date": iso_text(placed) if run.site.sends_order_time else day_text(placed),

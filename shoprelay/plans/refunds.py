@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shoprelay.codes import REFUNDED
 from shoprelay.config import Run, Site
-from shoprelay.operators.attributes import pivot_latest
-from shoprelay.operators.joins import EVERYTHING, Scope, flag_matches, restrict
+from shoprelay.operators.joins import EVERYTHING, Scope, flag_matches
 from shoprelay.plans.order_items import ITEM_ATTRIBUTES, as_item_records, order_lines, sale_fields
 from shoprelay.schemas import TOTAL
 from shoprelay.sources.shop import Shop
@@ -105,11 +104,14 @@ def net_lines_around(shop: Shop, site: Site, changed: Scope, *attributes: str) -
     """
     ids, related = changed.keys.toDF(KEY), EVERYTHING
     if changed.is_worth_following(shop.items.select(KEY), into=shop.item_meta):
-        latest = pivot_latest(shop.item_meta, "line_id", {KEY: ITEM_ATTRIBUTES["refunded_item_id"]})
-        pointers = changed.scratch.table(latest.select("line_id", KEY).dropna())
-        affected = ids.union(changed.limit(pointers, "line_id").select(KEY))
-        their_refunds = restrict(pointers, affected, KEY).select("line_id")
-        related = changed.derive(affected.union(their_refunds))
+        # Pointers that a later row overrode only add lines, so they need not be pivoted away.
+        pointer = ITEM_ATTRIBUTES["refunded_item_id"]
+        pointers = shop.item_meta.where(F.col("meta_key") == pointer.key).select(
+            F.col("owner_id").alias("line_id"), pointer.read(F.col("meta_value")).alias(KEY)
+        )
+        affected = changed.derive(ids.union(changed.limit(pointers, "line_id").select(KEY)))
+        their_refunds = affected.limit(pointers, KEY).select("line_id")
+        related = changed.derive(affected.keys.union(their_refunds))
     return net_order_lines(
         flag_matches(order_lines(shop, *attributes, scope=related), ids, KEY, "changed"),
         site,
@@ -123,22 +125,21 @@ def net_quantity() -> Column:
     return (F.zeroifnull("quantity") + F.zeroifnull("refund_quantity")).cast(TOTAL)
 
 
-def net_records(net: DataFrame, run: Run, quantity: Column) -> DataFrame:
-    """A full record for each row of `net_lines` that has a sale."""
+def net_records(net: DataFrame, run: Run) -> DataFrame:
+    """A full record for each row of `net_lines` with a sale. An unreadable quantity stays null."""
     fields = sale_fields(run.site)
     status = F.when(F.col("n_refunds") > 0, REFUNDED).otherwise(fields["order_item_status"])
     fields |= {
         "order_item_status": status,
-        "item_quantity": quantity,
+        "item_quantity": F.col("quantity") + F.zeroifnull("refund_quantity"),
         "refund_amount": F.col("refund_total"),
     }
     return as_item_records(net.where("has_sale"), run, **fields)
 
 
 def net_item_records(shop: Shop, run: Run) -> DataFrame:
-    """Every sales line, net of all its refunds. An unreadable sold quantity stays null."""
-    quantity = F.col("quantity") + F.zeroifnull("refund_quantity")
-    return net_records(net_order_lines(order_lines(shop), run.site), run, quantity)
+    """Every sales line, net of all its refunds."""
+    return net_records(net_order_lines(order_lines(shop), run.site), run)
 
 
 def recomputed_patches(net: DataFrame) -> DataFrame:

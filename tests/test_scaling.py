@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from shoprelay import schemas as S
 from shoprelay.config import DEFAULT_RUN
 from shoprelay.jobs import sync
-from shoprelay.operators.joins import Scope
+from shoprelay.operators.joins import Scope, fits_broadcast
 from shoprelay.operators.merge import Load, merge
+from shoprelay.operators.sets import conform
+from shoprelay.operators.thinning import MAX_RANGES, IdRanges, thin
 from shoprelay.plans.members import member_records
 from shoprelay.plans.order_items import order_lines
 from shoprelay.plans.orders import order_records
-from shoprelay.plans.products import product_records
+from shoprelay.plans.products import product_posts, product_records
+from shoprelay.plans.refunds import net_lines_around
 from shoprelay.reports.backlog import scan_pending_changes
+from shoprelay.reports.members import membership_history
+from shoprelay.reports.revenue import facet_revenue_rollup
 from shoprelay.session import in_parallel
 from shoprelay.sinks.target import Target
 from shoprelay.sources.shop import open_shop
@@ -81,6 +86,101 @@ def test_a_few_changed_keys_shuffle_no_large_table(spark, data_dir, name):
     assert sum(few) < sum(everything) / 10
 
 
+def test_a_batch_too_large_to_broadcast_still_thins_out_the_tables(spark, data_dir):
+    shop, scratch, moved = open_shop(spark, data_dir / "sf0.1"), Scratch(spark), {}
+    for count in (200, 1000):
+        keys = shop.items.select("order_item_id").orderBy(F.xxhash64("order_item_id")).limit(count)
+        with settings(spark, ONLY_KEYS_BROADCAST):
+            scope = Scope(scratch.table(keys), scratch)
+            assert fits_broadcast(scope.keys) == (count == 200)
+            plan, moved[count] = executed(order_lines(shop, scope=scope))
+        (meta_filters,) = set(re.findall("PushedFilters: .*meta_key.*", plan))
+        assert "GreaterThanOrEqual(order_item_id" in meta_filters
+    assert sum(moved[1000]) <= 10 * 1000
+
+
+def test_ranges_and_filter_pass_every_key_and_few_others(spark):
+    ids = [-(2**63), -5, 0, None, *range(1000, 90_000, 37), 2**40, 2**63 - 1]
+    keys = spark.createDataFrame([(key,) for key in ids], "id long")
+    ranges, others = IdRanges.of(keys), spark.range(100_000, 200_000)
+    assert (len(ranges.bounds), ranges.n_ids) == (MAX_RANGES, len(ids) - 1)
+    assert keys.where(ranges.cover("id")).count() == ranges.n_ids
+    assert others.where(ranges.cover("id")).isEmpty()
+    assert thin(keys, F.col("id"), keys, len(ids)).count() == len(ids)
+    assert thin(others, F.col("id"), keys, len(ids)).count() < 2000
+    assert others.where(IdRanges.of(keys.limit(0)).cover("id")).isEmpty()
+
+
+def generated_shop(spark, source, size):
+    """`size` customers, each with an order of one line and a refund of it."""
+
+    def table(*columns):
+        return Scratch(spark).table(spark.range(1, size + 1).selectExpr(*columns))
+
+    tables = {
+        S.CUSTOMERS: table("id AS customer_id", "id AS user_id"),
+        S.POSTS: table("id", "'shop_order' AS post_type", "'wc-completed' AS post_status"),
+        S.POST_META: table("id AS post_id", "'_customer_user' AS meta_key", "id AS meta_value"),
+        S.ITEMS: table(
+            "explode(array(2 * id, 2 * id + 1)) AS order_item_id",
+            "id AS order_id",
+            "'line_item' AS order_item_type",
+        ),
+        S.ITEM_META: table(
+            "id AS meta_id",
+            "2 * id + 1 AS order_item_id",
+            "'_refunded_item_id' AS meta_key",
+            "2 * id AS meta_value",
+        ),
+    }
+    typed = {name: conform(rows, S.TABLES[name]) for name, rows in tables.items()}
+    return open_shop(spark, source).with_tables(typed)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [PLANS["orders"], lambda shop, scope: net_lines_around(shop, DEFAULT_RUN.site, scope)],
+    ids=["orders", "refunds"],
+)
+def test_the_work_for_ten_changes_does_not_grow_with_the_shop(spark, sample, monkeypatch, plan):
+    shops = [generated_shop(spark, sample, size) for size in (5000, 50_000)]
+    work, write = [], Scratch.table
+
+    def counting(scratch, frame):
+        work[-1] += frame.count() + sum(executed(frame)[1])
+        return write(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "table", counting)
+    for shop in shops:
+        work.append(0)
+        with settings(spark, ONLY_KEYS_BROADCAST):
+            changed = Scope(spark.range(10, 20, numPartitions=1), Scratch(spark))
+            changed.scratch.table(plan(shop, changed))
+    assert work[1] <= work[0] < 300
+
+
+@pytest.mark.parametrize("report", [membership_history, facet_revenue_rollup])
+def test_a_report_splits_a_hot_key_and_returns_the_same(spark, data_dir, report):
+    shop, scratch = open_shop(spark, data_dir / "sf0.1"), Scratch(spark)
+    product = product_posts(shop).agg(F.min("id")).first()[0]
+    names_product = "meta_key IN ('_product_id', '_variation_id') AND order_item_id % 3 = 0"
+    hot_values = {
+        S.POSTS: ("post_author", "IF(id % 3 = 0, 1, post_author)"),
+        S.ITEM_META: ("meta_value", f"IF({names_product}, '{product}', meta_value)"),
+    }
+    hot = shop.with_tables(
+        {
+            name: scratch.table(shop.table(name).withColumn(column, F.expr(value)).repartition(8))
+            for name, (column, value) in hot_values.items()
+        }
+    )
+    with settings(spark, NO_BROADCAST | SMALL_PARTITIONS):
+        split = report(spark, hot)
+        plan, _ = executed(split)
+    assert "skew=true" in plan and "SinglePartition" not in plan
+    assert_same(split.toArrow(), report(spark, hot).toArrow())
+
+
 def test_a_small_load_does_not_shuffle_a_target_of_several_large_parts(spark, folder):
     target = Target(folder, S.TEACHER)
     for count in (40_000, 9_000, 8_000):
@@ -89,8 +189,8 @@ def test_a_small_load_does_not_shuffle_a_target_of_several_large_parts(spark, fo
     keys = spark.range(7_950, 8_050).toDF("teacher_id")
     with settings(spark, ONLY_KEYS_BROADCAST):
         merged = merge(target.read_for(keys), [Load(keys)], "teacher_id")
-        _, moved = executed(merged)
-    assert max(moved) <= 200
+        plan, moved = executed(merged)
+    assert max(moved) <= 200 and "GreaterThanOrEqual(teacher_id,7950)" in plan
     assert dict(merged.groupBy("name").count().collect()) == {"load 8000": 50, "load 9000": 50}
 
 

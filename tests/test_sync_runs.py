@@ -1,7 +1,6 @@
 """Several runs on one state folder: progress, failures and restarts."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoprelay import schemas as S
 from shoprelay.config import CORRECTED, DEFAULT_RUN, Run
@@ -133,9 +132,7 @@ def test_syncing_every_key_in_batches_equals_a_rebuild(spark, tmp_path, state):
     ]:
         rebuilt = job(spark, shop.write(), run=run)
         assert rows(workspace.stored(kind), *kind.columns) == rows(rebuilt)
-    # Only a sync keeps refunds of unknown lines, and has a quantity where the sale's is unreadable.
+    # Only a sync keeps refunds of unknown lines.
     rebuilt = rebuild.rebuild_order_items(spark, shop.write(), run=run)
-    unreadable = [row.order_item_id for row in rebuilt.where("item_quantity IS NULL").collect()]
     sales = workspace.stored(S.ORDER_ITEM).where("parent_order_number IS NOT NULL")
-    quantity = F.when(~sales.order_item_id.isin(unreadable), sales.item_quantity)
-    assert rows(sales.withColumn("item_quantity", quantity), *S.ORDER_ITEM.columns) == rows(rebuilt)
+    assert rows(sales, *S.ORDER_ITEM.columns) == rows(rebuilt)
