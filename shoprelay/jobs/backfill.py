@@ -15,28 +15,27 @@ from shoprelay.plans.members import customers_named, with_member_since
 from shoprelay.plans.teachers import teacher_terms
 from shoprelay.schemas import MEMBER
 from shoprelay.sources.shop import Shop, Source, open_shop
+from shoprelay.storage.folders import fresh_folder
 from shoprelay.workspace import StateDir, Workspace
 
 logger = logging.getLogger(__name__)
 
 Names = Sequence[str] | DataFrame | None
 
-_INVALID_NAMES_SHOWN = 20
-
 
 def backfill_member_since(
     spark: SparkSession,
     source: Source,
     state_dir: StateDir = None,
     names: Names = None,
-    commit: bool = True,
+    commit: bool = False,
     run: Run = DEFAULT_RUN,
 ) -> DataFrame:
     """Set `member_since` to the start of each member's first membership ever.
 
-    `names` limits the job to people with these full names. Returns all members of the target,
-    and whether each was `patched`. Without `commit`, nothing is written and only the records that
-    would be patched are returned.
+    This is a dry run that returns the records it would patch, unless told to `commit`. It then
+    returns all members of the target, and whether each was `patched`. `names` limits the job to
+    people with these full names; the invalid ones go to a report, whose path is logged.
     """
     workspace = Workspace(spark, source, state_dir)
     found = _first_starts(workspace.shop, names)
@@ -49,6 +48,13 @@ def backfill_member_since(
     return target.read().select("member_id", "member_since", "member_status", patched)
 
 
+def commit_member_since(
+    spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Run `backfill_member_since` for every member, and commit it."""
+    return backfill_member_since(spark, source, state_dir, commit=True, run=run)
+
+
 def backfill_named_members_dry_run(
     spark: SparkSession, source: Source, run: Run = DEFAULT_RUN, names: Names = None
 ) -> DataFrame:
@@ -69,15 +75,15 @@ def _first_starts(shop: Shop, names: Names) -> DataFrame:
     if names is None or names.isEmpty():
         return with_member_since(shop.customers, shop)
     people = names.toDF("name").withColumns(name_parts(F.col("name")))
-    _warn_of_invalid(people.where("first_name IS NULL").select("name"))
+    _report_invalid(people.where("first_name IS NULL").select("name"))
     return with_member_since(customers_named(shop.customers, people), shop)
 
 
-def _warn_of_invalid(names: DataFrame) -> None:
-    shown = [row.name for row in names.orderBy("name").take(_INVALID_NAMES_SHOWN)]
-    if shown:
-        total = len(shown) if len(shown) < _INVALID_NAMES_SHOWN else names.count()
-        logger.warning("%d names lack a first or last name and match nobody: %s", total, shown)
+def _report_invalid(names: DataFrame) -> None:
+    if total := names.count():
+        report = fresh_folder(names.sparkSession, "invalid-names").path
+        names.write.parquet(report)
+        logger.warning("%d names lack a first or last name and match nobody; see %s", total, report)
 
 
 def _announced(records: DataFrame) -> DataFrame:

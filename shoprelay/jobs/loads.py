@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from shoprelay.config import DEFAULT_RUN, Run
 from shoprelay.functions.parsing import read_amount
 from shoprelay.functions.text import label
 from shoprelay.operators.attributes import Attribute, pivot_latest
-from shoprelay.operators.joins import Scope, lookup
+from shoprelay.operators.joins import EVERYTHING, Scope, lookup
 from shoprelay.operators.merge import Load
+from shoprelay.operators.sets import union_all
 from shoprelay.plans.members import gives_plan, member_of_user
-from shoprelay.plans.orders import synced_orders
+from shoprelay.plans.orders import order_records, synced_orders
 from shoprelay.schemas import AMOUNT, MEMBER, ORDER, ORDER_ITEM, POSTS, PRODUCT
+from shoprelay.sinks.audit import write_audit
+from shoprelay.sinks.inserts import InsertLoad
 from shoprelay.sources.crm_export import exported_rows
 from shoprelay.sources.shop import Source
 from shoprelay.storage.folders import Scratch
@@ -88,20 +93,57 @@ def append_order_statuses(
 ) -> DataFrame:
     """Append the status of changed orders to a journal, matching no keys; show the whole journal.
 
-    The journal starts from the CRM's orders and gains a row each time an order is sent.
+    The journal starts from the CRM's orders and gains a row each time an order is sent. With a
+    delivery, the records go to the receiver as inserts, and the journal takes those it accepts.
     """
     workspace, job = Workspace(spark, source, state_dir), "append_order_statuses"
-    shop, queue = workspace.shop, workspace.log.queue
+    shop = workspace.shop
     statuses = synced_orders(shop, run.site).selectExpr(f"id AS {ORDER.key}", "order_status")
     journal = Table(workspace.root / "order_journal", statuses.schema)
     if journal.state.version == 0:
         journal.replace(exported_rows(shop.crm_export, ORDER))
+    _insert_changed_orders(workspace, job, run, journal, lambda ids: ids.limit(statuses, ORDER.key))
+    return journal.read().selectExpr(ORDER.key, "written_in > 1 AS appended", "order_status")
+
+
+def insert_orders(
+    spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Send the full record of each changed order as a plain insert, and keep the results.
+
+    If the receiver refuses a chunk, the job fails and acknowledges nothing; the next run sends only
+    the rest. Returns the records of the loads that this run completed, each with the receiver's
+    `record_id`, `created` and `error`.
+    """
+    workspace = Workspace(spark, source, state_dir)
+    unsent = run.site.unsent_fields.get(ORDER.name, ())
+
+    def records(changed: Scope) -> DataFrame:
+        return order_records(workspace.shop, run, changed).drop(*unsent)
+
+    journal = Table(workspace.root / "inserted_orders", records(EVERYTHING).schema)
+    return _insert_changed_orders(workspace, "insert_orders", run, journal, records)
 
+
+def _insert_changed_orders(
+    workspace: Workspace, job: str, run: Run, journal: Table, records: Callable[[Scope], DataFrame]
+) -> DataFrame:
+    """Complete any load that was left unfinished, then load the remaining changes."""
+    queue, load = workspace.log.queue, InsertLoad(workspace.root / "inserts", ORDER, journal.schema)
     workspace.log.claim({POSTS: [ORDER.name]}, job)
-    batches = [batch.name for batch in queue.batches()]
-    fresh = sorted(set(batches) - set(journal.applied(job)))
-    if fresh:
-        changed = Scope(queue.read(fresh).select("id").distinct())
-        journal.append(changed.limit(statuses, ORDER.key), marks={job: batches})
-    queue.settle({ORDER.name: batches})
-    return journal.read().selectExpr(ORDER.key, "written_in > 1 AS appended", "order_status")
+    completed = [load.outcomes().limit(0)]
+    while waiting := [batch.name for batch in queue.batches()]:
+        if not set(load.state.inputs) & set(waiting):
+            with Scratch(workspace.spark) as scratch:
+                changed = Scope(scratch=scratch).derive(queue.read(waiting).select("id"))
+                load.begin(records(changed), waiting)
+        inputs = load.state.inputs
+        if run.delivery:
+            load.send(run.delivery)
+            write_audit(load.outcomes(), ORDER, workspace.root / "audit", load.state.records)
+        completed.append(load.outcomes())
+        if journal.applied(job) != inputs:
+            journal.append(completed[-1].where("error IS NULL"), marks={job: inputs})
+        queue.settle({ORDER.name: inputs})
+    workspace.hand_back()
+    return union_all(completed)

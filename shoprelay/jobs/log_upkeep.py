@@ -62,6 +62,7 @@ def ack_changes(
         POSTS: synced_orders(workspace.shop, run.site).select("id"),
     }
     marked = workspace.log.acknowledge_keys(loaded)
+    workspace.hand_back()
     log = flag_matches(workspace.log.read(), marked, "trigger_id", "acked_now")
     return log.select("trigger_id", "id", "table_name", "is_processed", "acked_now")
 

@@ -1,68 +1,92 @@
-"""Building whole objects from the shop tables, whatever the log says: a first load or a repair."""
+"""Building whole objects from the shop tables, whatever the log says: a first load or a repair.
+
+A rebuilt target notes the changes that were pending when it began. The next sync acknowledges them
+without loading them, so it subtracts no refund a second time. Rebuild from a snapshot or while the
+shop is quiet: a refund that arrives in a live database meanwhile may be read by both.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoprelay.config import DEFAULT_RUN, Run
+from shoprelay.operators.sets import union_tagged
 from shoprelay.plans.members import member_records
 from shoprelay.plans.orders import order_records
 from shoprelay.plans.products import product_records
 from shoprelay.plans.refunds import net_item_records
 from shoprelay.plans.teachers import teacher_records
-from shoprelay.schemas import MEMBER, ORDER, ORDER_ITEM, PRODUCT, TEACHER, CrmObject
-from shoprelay.sources.shop import Shop, Source
+from shoprelay.schemas import MEMBER, OBJECTS, ORDER, ORDER_ITEM, PRODUCT, TEACHER, CrmObject
+from shoprelay.session import in_parallel
+from shoprelay.sources.shop import Source
 from shoprelay.workspace import StateDir, Workspace
 
+_PLANS = {
+    MEMBER.name: member_records,
+    ORDER.name: order_records,
+    ORDER_ITEM.name: net_item_records,
+    PRODUCT.name: product_records,
+    TEACHER.name: teacher_records,
+}
+
+
+def first_load(
+    spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Go live: fill all of the site's targets, for a sync to take over. Lists the keys written."""
+    workspace, names = Workspace(spark, source, state_dir, from_export=False), run.site.objects
+    built = in_parallel(spark, [partial(_replace, workspace, run, OBJECTS[name]) for name in names])
+    keys = (rows.select(rows[0].alias("external_id")) for rows in built)
+    return union_tagged("object_name", dict(zip(names, keys, strict=True)))
+
 
 def rebuild_members(
     spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Replace the member target by a record for every customer."""
-    return _rebuild(spark, source, state_dir, run, MEMBER, member_records)
+    return _rebuild(spark, source, state_dir, run, MEMBER)
 
 
 def rebuild_orders(
     spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Replace the order target by a record for every order with a listed status."""
-    return _rebuild(spark, source, state_dir, run, ORDER, order_records)
+    return _rebuild(spark, source, state_dir, run, ORDER)
 
 
 def rebuild_order_items(
     spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Replace the order item target by a record for every sales line, net of all its refunds.
-
-    On a site that adjusts for refunds, sync first: a pending refund would be subtracted again.
-    """
-    return _rebuild(spark, source, state_dir, run, ORDER_ITEM, net_item_records)
+    """Replace the order item target by a record for every sales line, net of all its refunds."""
+    return _rebuild(spark, source, state_dir, run, ORDER_ITEM)
 
 
 def rebuild_products(
     spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Replace the product target by the whole catalogue, in which every variation inherits."""
-    return _rebuild(spark, source, state_dir, run, PRODUCT, product_records)
+    return _rebuild(spark, source, state_dir, run, PRODUCT)
 
 
 def rebuild_teachers(
     spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Replace the teacher target by a record for every teacher."""
-    return _rebuild(spark, source, state_dir, run, TEACHER, teacher_records)
+    return _rebuild(spark, source, state_dir, run, TEACHER)
 
 
 def _rebuild(
-    spark: SparkSession,
-    source: Source,
-    state_dir: StateDir,
-    run: Run,
-    kind: CrmObject,
-    plan: Callable[[Shop, Run], DataFrame],
+    spark: SparkSession, source: Source, state_dir: StateDir, run: Run, kind: CrmObject
 ) -> DataFrame:
-    workspace = Workspace(spark, source, state_dir, from_export=False)
-    records = plan(workspace.shop, run).drop(*run.site.unsent_fields.get(kind.name, ()))
-    return workspace.target(kind).rebuild(records, run.delivery).written().select(*kind.columns)
+    return _replace(Workspace(spark, source, state_dir, from_export=False), run, kind)
+
+
+def _replace(workspace: Workspace, run: Run, kind: CrmObject) -> DataFrame:
+    tables = {route.table for route in run.site.routes_to(kind.name)}
+    marks = workspace.cover(workspace.log.pending(*tables) if tables else None)
+    unsent = run.site.unsent_fields.get(kind.name, ())
+    records = _PLANS[kind.name](workspace.shop, run).drop(*unsent)
+    receipt = workspace.target(kind).rebuild(records, run.delivery, marks)
+    return receipt.written().select(*kind.columns)

@@ -37,7 +37,7 @@ def requeue_members(
     if isinstance(member_ids, Sequence):
         member_ids = spark.createDataFrame([(key,) for key in member_ids], "id long")
     changes = as_changes(member_ids, CUSTOMERS, UPDATE)
-    return Workspace(spark, source, state_dir).log.enqueue(changes, run.date)
+    return _enqueue(changes, source, state_dir, run)
 
 
 def requeue_renewed_members(
@@ -67,7 +67,7 @@ def replay_manifest(
 ) -> DataFrame:
     """Log an insert for each order and each item row of a manifest, and return the new log rows."""
     changes = replay_changes(read_manifest(spark, manifest))
-    return Workspace(spark, source, state_dir).log.enqueue(changes, run.date)
+    return _enqueue(changes, source, state_dir, run)
 
 
 def build_replay_manifest(
@@ -148,9 +148,17 @@ def replay_changes(manifest: DataFrame) -> DataFrame:
     return orders.unionByName(items).dropna()
 
 
-def items_by_order(manifest: DataFrame, *split_by: str) -> DataFrame:
+def items_by_order(manifest: DataFrame) -> DataFrame:
     """Per order, its `order_item_ids` in ascending order, repeats included, and their number."""
-    return manifest.groupBy("order_id", *split_by).agg(
+    return manifest.groupBy("order_id").agg(
         F.sort_array(F.collect_list("order_item_id")).alias("order_item_ids"),
         F.count("order_item_id").alias("n_items"),
     )
+
+
+def _enqueue(changes: DataFrame, source: Source, state_dir: StateDir, run: Run) -> DataFrame:
+    """A real run writes only the new rows. A trial run shows them in a whole copy of the log."""
+    log = Workspace(changes.sparkSession, source, state_dir).log
+    if state_dir is None:
+        log.take_over()
+    return log.enqueue(changes, run.date)

@@ -29,7 +29,12 @@ def sync_load_summary(
 ) -> DataFrame:
     """Run `sync_incremental`, and count each object's accepted, created and rejected records."""
     report = Sync("sync_incremental", Workspace(spark, source, state_dir), run).drain().check()
-    outcomes = {name: receipt.outcomes() for name, receipt in report.receipts.items()}
+    # The row of nulls counts as nothing, but keeps an idle object in the summary.
+    always = spark.sql("SELECT BOOLEAN(NULL) AS created, STRING(NULL) AS error")
+    outcomes = {
+        name: always.union(receipt.outcomes().select(always.columns))
+        for name, receipt in report.receipts.items()
+    }
     return (
         union_tagged("object_name", outcomes)
         .groupBy("object_name")
@@ -62,7 +67,8 @@ def sync_run_report(
     """Sync with one load per table and object, and report what each load read and sent.
 
     The report is written as a table, and each load's records and outcomes as an audit trail.
-    Any error ends the run before anything is acknowledged.
+    Any error ends the run before anything is acknowledged; the next run then also reports the loads
+    that this one completed.
     """
     workspace = Workspace(spark, source, state_dir)
     sync = Sync("sync_run_report", workspace, run)
@@ -80,31 +86,37 @@ def sync_run_report(
         )
     )
     written = publish(workspace.root / "run_report", report)
-    sync.queue.settle({name: [batch.name for batch in batches] for name in objects})
+    workspace.acknowledge({name: [batch.name for batch in batches] for name in objects})
     return written
 
 
 def _load(sync: Sync, kind: CrmObject, queued: list[Batch]) -> DataFrame:
     """Run one object's loads, and return a row for each change they read and record they sent."""
-    workspace = sync.workspace
-    version_before = workspace.target(kind).state.version
-    tallies = {}
-    for table, consumers in sync.run.site.consumers.items():
-        if kind.name not in consumers:
-            continue
-        batches = [batch for batch in queued if batch.table == table]
+    workspace, target = sync.workspace, sync.workspace.target(kind)
+    by_table = {
+        table: [batch for batch in queued if batch.table == table]
+        for table, consumers in sync.run.site.consumers.items()
+        if kind.name in consumers
+    }
+    for batches in by_table.values():
         with Scratch(workspace.spark) as scratch:
-            loads, receipt = sync.load_object(kind, batches, scratch, keep_loads=True)
-            for load in loads:
-                write_audit(load.sent, receipt, workspace.root / "audit" / table)
-        changes = sync.queue.read([batch.name for batch in batches])
-        tallies[table] = _tally(changes, receipt, version_before)
+            sync.load_object(kind, batches, scratch, keep_sent=True)
+
+    versions = [receipt.version for receipt in target.receipts_for([b.name for b in queued])]
+    tallies = {}
+    for table, batches in by_table.items():
+        names, folder = [batch.name for batch in batches], workspace.root / "audit" / table
+        receipts = target.receipts_for(names)
+        for receipt in receipts:
+            for number, sent in enumerate(receipt.sent_records()):
+                write_audit(receipt.outcomes_of(sent), kind, folder, f"{receipt.version}.{number}")
+        tallies[table] = _tally(sync.queue.read(names), receipts, versions)
     return union_tagged("table_name", tallies)
 
 
-def _tally(changes: DataFrame, receipt: Receipt, version_before: int) -> DataFrame:
+def _tally(changes: DataFrame, receipts: list[Receipt], versions: list[int]) -> DataFrame:
     # The row of nulls counts as nothing, but keeps an empty load in the report.
     always = changes.sparkSession.sql("SELECT BIGINT(NULL) AS changed_id, BOOLEAN(NULL) AS is_new")
     read = changes.selectExpr("id AS changed_id", "NULL AS is_new")
-    is_new = f"created_in > {version_before} AS is_new"
-    return union_all([always, read, receipt.written().selectExpr("NULL AS changed_id", is_new)])
+    columns = F.lit(None).alias("changed_id"), F.col("created_in").isin(versions).alias("is_new")
+    return union_all([always, read, *(receipt.written().select(*columns) for receipt in receipts)])

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shoprelay.config import RefundRule, Run
 from shoprelay.jobs.handlers import HANDLERS, Handler, Work, build_loads
-from shoprelay.operators.merge import Load
 from shoprelay.operators.sets import union_all
 from shoprelay.schemas import OBJECTS, ORDER_ITEM, CrmObject
 from shoprelay.session import in_parallel
 from shoprelay.sinks.target import Receipt
 from shoprelay.sources.shop import Shop
 from shoprelay.storage.folders import Scratch
-from shoprelay.storage.work_queue import Batch, WorkQueue
+from shoprelay.storage.work_queue import Batch
 from shoprelay.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -45,9 +44,10 @@ class Sync:
 
     A target publishes its new rows together with the names of the batches they came from. A run
     that stops after loading and before acknowledging therefore only acknowledges when restarted.
+    Changes that a rebuild has covered are acknowledged without being loaded.
 
     `name` identifies the job in the workspace. `handlers` replace the standard ones for some
-    objects. `queue` is for jobs that don't take their changes from the workspace's log.
+    objects.
     """
 
     def __init__(
@@ -56,21 +56,18 @@ class Sync:
         workspace: Workspace,
         run: Run,
         handlers: Mapping[str, Handler] | None = None,
-        queue: WorkQueue | None = None,
     ):
         self.name = name
         self.workspace = workspace
         self.run = run
         self.handlers = {**HANDLERS, **(handlers or {})}
-        self.queue = queue or workspace.log.queue
+        self.queue = workspace.log.queue
 
     def drain(self, objects: Sequence[str] | None = None) -> SyncReport:
         """One whole run. Objects that are left out keep their changes for a later one."""
         self.read_changes()
         report = self.load(objects)
         self.acknowledge(report)
-        if self.workspace.shop.takes_acknowledgements:
-            self.workspace.log.hand_back(self.workspace.shop.mark_processed)
         return report
 
     def read_changes(self) -> None:
@@ -89,7 +86,7 @@ class Sync:
             self.workspace.spark.sparkContext.setJobDescription(f"{self.name}: {name}")
             try:
                 with Scratch(self.workspace.spark) as scratch:
-                    _, report.receipts[name] = self.load_object(OBJECTS[name], batches, scratch)
+                    report.receipts[name] = self.load_object(OBJECTS[name], batches, scratch)
                 report.batches[name] = [batch.name for batch in batches]
                 logger.info("%s is up to date with %d new batches", name, len(batches))
             except Exception as error:
@@ -103,34 +100,31 @@ class Sync:
     def acknowledge(self, report: SyncReport) -> None:
         """Store what was loaded and what failed."""
         errors = {name: f"{type(error).__name__}: {error}" for name, error in report.errors.items()}
-        self.queue.settle(report.batches, errors)
+        self.workspace.acknowledge(report.batches, errors)
 
     def load_object(
-        self, kind: CrmObject, batches: Sequence[Batch], scratch: Scratch, keep_loads: bool = False
-    ) -> tuple[list[Load], Receipt]:
-        """Build and upsert one object's records for those batches that its target still lacks.
-
-        With `keep_loads` the records are written to `scratch` first, to be read again later.
-        """
-        target = self.workspace.target(kind)
-        queued = {batch.name for batch in self.queue.batches()}
-        applied = [name for name in target.applied(self.name) if name in queued]
-        fresh = [batch for batch in batches if batch.name not in applied]
+        self, kind: CrmObject, batches: Sequence[Batch], scratch: Scratch, keep_sent: bool = False
+    ) -> Receipt:
+        """Build and upsert one object's records for those batches that its target still lacks."""
+        workspace, target = self.workspace, self.workspace.target(kind)
+        unapplied, names = workspace.unapplied(kind), {batch.name for batch in batches}
+        fresh = [batch for batch in unapplied if batch.name in names]
         routed = {route.table for route in self.run.site.routes_to(kind.name)}
         changes = {
             table: self.queue.read([batch.name for batch in fresh if batch.table == table])
             for table in sorted(routed & {batch.table for batch in fresh})
         }
         if not changes:
-            return [], Receipt(target)
+            return Receipt(target)
 
+        changes = {table: workspace.uncovered(kind, rows) for table, rows in changes.items()}
+        marks = {self.name: workspace.applied(kind) + [batch.name for batch in fresh]}
+        if fresh == unapplied:
+            marks |= workspace.cover(None)
         shop = self._shop_for(kind, changes)
         work = Work(kind, shop, self.run, changes, target.read_for, scratch)
         loads = build_loads(self.handlers[kind.name], work)
-        if keep_loads:
-            loads = [replace(load, records=scratch.table(load.records)) for load in loads]
-        marks = {self.name: applied + [batch.name for batch in fresh]}
-        return loads, target.upsert(*loads, delivery=self.run.delivery, marks=marks)
+        return target.upsert(*loads, delivery=self.run.delivery, marks=marks, keep_sent=keep_sent)
 
     def _shop_for(self, kind: CrmObject, changes: Mapping[str, DataFrame]) -> Shop:
         """The shop cannot narrow itself to unchanged refunds, nor to changes that we logged."""

@@ -1,9 +1,7 @@
-WITH outcomes AS (
-    SELECT object_name, created FROM sync_incremental
-    UNION ALL
-    SELECT 'order_item', NULL FROM order_lines
-    WHERE changed AND is_refund AND refunded_item_id IS NULL
-)
 SELECT object_name, count(created) AS n_accepted, count(*) FILTER (created) AS n_created,
-    count(*) FILTER (created IS NULL) AS n_rejected
-FROM outcomes GROUP BY object_name
+    if(object_name = 'order_item', (
+        SELECT count(*) FROM order_lines WHERE changed AND is_refund AND refunded_item_id IS NULL
+    ), 0) AS n_rejected
+FROM (SELECT unnest(['member', 'order', 'order_item', 'product', 'teacher']) AS object_name)
+LEFT JOIN sync_incremental USING (object_name)
+GROUP BY object_name

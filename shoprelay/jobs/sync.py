@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoprelay.config import DEFAULT_RUN, STAGING_RUN, Run
 from shoprelay.jobs.handlers import load_refunds_only, load_sales_only, recomputed_refunds
@@ -156,12 +157,16 @@ def sync_refunds(
     sync = Sync("sync_refunds", workspace, run.only("order_items"), handlers)
     sync.read_changes()
     batches = sync.queue.batches()
-    loads, receipt = sync.load_object(ORDER_ITEM, batches, Scratch(spark), keep_loads=True)
-    sync.queue.settle({ORDER_ITEM.name: [batch.name for batch in batches]})
-
-    causes = schema_of(order_item_id=LONG, refund_line_id=LONG, found_in=TEXT)
-    sent = loads[0].records.select(*causes.names) if loads else empty_frame(spark, causes)
-    return sent.join(receipt.written(), ORDER_ITEM.key).select(*causes.names, *refunds.PATCH_FIELDS)
+    with Scratch(spark) as scratch:
+        receipt = sync.load_object(ORDER_ITEM, batches, scratch, keep_sent=True)
+    workspace.acknowledge({ORDER_ITEM.name: [batch.name for batch in batches]})
+
+    if not receipt.sent:
+        causes = schema_of(order_item_id=LONG, refund_line_id=LONG, found_in=TEXT)
+        fields = [ORDER_ITEM.fields[name] for name in refunds.PATCH_FIELDS]
+        return empty_frame(spark, StructType([*causes, *fields]))
+    rejected = receipt.rejected().withColumnRenamed("external_id", ORDER_ITEM.key)
+    return receipt.sent_records()[0].join(rejected, ORDER_ITEM.key, "left_anti")
 
 
 def sync_refunds_idempotent(

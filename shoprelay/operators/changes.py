@@ -77,12 +77,12 @@ def position_in_partition() -> Column:
     return F.monotonically_increasing_id() % _ROWS_PER_PARTITION
 
 
-def numbered(changes: DataFrame, first_id: int) -> DataFrame:
+def numbered(changes: DataFrame, first_id: int, rows_per_task: int = 2_000_000) -> DataFrame:
     """Give the changes unique trigger ids from `first_id` on, without a global order.
 
     Partition p of n counts p, p + n, p + 2n and so on. The partitions are even, so few ids are
-    skipped.
+    skipped. The changes are counted first, so they should be cheap to read.
     """
-    lanes = changes.sparkSession.sparkContext.defaultParallelism
+    lanes = changes.count() // rows_per_task + 1
     trigger_id = position_in_partition() * lanes + F.spark_partition_id() + first_id
     return changes.repartition(lanes).select(trigger_id.alias("trigger_id"), "*")

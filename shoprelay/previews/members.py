@@ -16,6 +16,7 @@ from shoprelay.plans import members
 from shoprelay.plans.teachers import teacher_terms
 from shoprelay.schemas import CUSTOMERS, MEMBER, POSTS
 from shoprelay.sources.shop import Shop, Source, open_shop
+from shoprelay.workspace import StateDir, Workspace
 
 
 def customer_fields(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,16 +74,22 @@ def customer_labels(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN)
     )
 
 
-def holders_of_changed_memberships(spark: SparkSession, source: Source) -> DataFrame:
+def holders_of_changed_memberships(
+    spark: SparkSession, source: Source, state_dir: StateDir = None
+) -> DataFrame:
     """Show the customers that changed membership posts lead to."""
-    shop = open_shop(spark, source)
-    return members.members_of_posts(shop, Scope(changed_ids(shop.log, POSTS)))
+    workspace = Workspace(spark, source, state_dir)
+    changed = Scope(changed_ids(workspace.due(MEMBER, POSTS)))
+    return members.members_of_posts(workspace.shop, changed)
 
 
-def changed_member_stamps(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
+def changed_member_stamps(
+    spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Show which members a run would stamp, and with what."""
-    shop = open_shop(spark, source)
-    records = members.member_records(shop, run, Scope(changed_ids(shop.log, CUSTOMERS)))
+    workspace = Workspace(spark, source, state_dir)
+    changed = Scope(changed_ids(workspace.due(MEMBER, CUSTOMERS)))
+    records = members.member_records(workspace.shop, run, changed)
     return records.select("member_id", "source")
 
 
@@ -93,7 +100,7 @@ def member_cells(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) ->
 
 def member_since_patches(spark: SparkSession, source: Source) -> DataFrame:
     """Show what a backfill of all members would send, writing nothing."""
-    return backfill_member_since(spark, source, commit=False)
+    return backfill_member_since(spark, source)
 
 
 def customer_name_parts(spark: SparkSession, source: Source) -> DataFrame:

@@ -63,11 +63,9 @@ def order_json(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> D
     return records.select("order_number", record_json(records.schema).alias("record"))
 
 
-def order_line_lists(spark: SparkSession, source: Source, page_size: int = 10_000) -> DataFrame:
-    """Show the lines of each order or refund, in pages by id so that no list grows without end."""
-    lines = order_items.line_items(open_shop(spark, source))
-    paged = lines.selectExpr("*", f"order_item_id DIV {page_size:d} AS page")
-    return items_by_order(paged, "page")
+def order_line_lists(spark: SparkSession, source: Source) -> DataFrame:
+    """Show all lines of each order or refund as one list."""
+    return items_by_order(order_items.line_items(open_shop(spark, source)))
 
 
 def line_posts(spark: SparkSession, source: Source) -> DataFrame:
@@ -119,5 +117,5 @@ def refund_patches(spark: SparkSession, source: Source, state_dir: StateDir = No
 
 
 def _changed_lines(workspace: Workspace) -> DataFrame:
-    changed = Scope(changed_ids(workspace.log.pending(ITEMS)))
+    changed = Scope(changed_ids(workspace.due(ORDER_ITEM, ITEMS)))
     return order_items.order_lines(workspace.shop, *refunds.REFUND_ATTRIBUTES, scope=changed)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprelay.codes import INSERT
-from shoprelay.operators.changes import changed_ids, compact, unprocessed
+from shoprelay.operators.changes import changed_ids, compact
 from shoprelay.operators.joins import Scope
 from shoprelay.plans.refunds import PATCH_FIELDS
 from shoprelay.schemas import CUSTOMERS, ORDER_ITEM, POSTS
@@ -33,16 +33,16 @@ def stored_item_state(spark: SparkSession, source: Source, state_dir: StateDir =
     return stored.select(ORDER_ITEM.key, *PATCH_FIELDS)
 
 
-def changed_posts(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the posts that the shop's log lists as changed."""
-    shop = open_shop(spark, source)
-    posts = Scope(changed_ids(shop.log, POSTS)).limit(shop.posts, "id")
+def changed_posts(spark: SparkSession, source: Source, state_dir: StateDir = None) -> DataFrame:
+    """Show the posts that have a pending change."""
+    workspace = Workspace(spark, source, state_dir)
+    posts = Scope(changed_ids(workspace.log.pending(POSTS))).limit(workspace.shop.posts, "id")
     return posts.select("id", "post_type", "post_status", "post_title")
 
 
 def post_changes_by_operation(
-    spark: SparkSession, source: Source, operation: str = INSERT
+    spark: SparkSession, source: Source, state_dir: StateDir = None, operation: str = INSERT
 ) -> DataFrame:
     """Show the changed posts that count as inserted, or as updated."""
-    changes = compact(unprocessed(open_shop(spark, source).log, POSTS))
+    changes = compact(Workspace(spark, source, state_dir).log.pending(POSTS))
     return changes.where(F.col("operation") == operation).select("id", "operation", "n_changes")

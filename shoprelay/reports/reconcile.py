@@ -75,6 +75,7 @@ def reconcile_refund_drift(
             "has_pending",
         )
         .where("stored_quantity != expected_quantity OR stored_refund != expected_refund")
+        .withColumns({c: F.col(c).try_cast(S.AMOUNT) for c in ("stored_quantity", "stored_refund")})
     )
 
 

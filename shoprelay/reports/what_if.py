@@ -27,12 +27,12 @@ def pending_overwrites(
 ) -> DataFrame:
     """List each stored value that the next sync would change or blank, touching no target."""
     workspace, scratch = Workspace(spark, source, state_dir), Scratch(spark)
-    pending = scratch.table(workspace.log.pending(*run.site.consumers))
 
     def overwrites(kind: CrmObject) -> DataFrame:
         stored = conform(workspace.stored(kind), kind.fields)
         tables = {route.table for route in run.site.routes_to(kind.name)}
-        changes = {table: pending.where(pending.table_name == table) for table in sorted(tables)}
+        due = scratch.table(workspace.due(kind, *tables))
+        changes = {table: due.where(due.table_name == table) for table in sorted(tables)}
         work = Work(kind, workspace.shop, run, changes, lambda _: stored, scratch)
         synced = merge(stored, build_loads(HANDLERS[kind.name], work), kind.key)
         changed = differences(stored, synced, kind.key, kind.columns[1:])

@@ -6,25 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoprelay.functions.formatting import cell_text
-from shoprelay.sinks.target import Receipt
+from shoprelay.schemas import CrmObject
 from shoprelay.storage.folders import Folder, unique_name
 
+_OUTCOME = ("created", "record_id", "error")
 
-def write_audit(sent: DataFrame, receipt: Receipt, folder: Folder) -> DataFrame:
-    """Write the trail of one load to a new subfolder, and return it as read back.
 
-    In `sent` the key is a number and every other field is text, so that decimals stay exact and
-    no field is left out. `outcome` holds `created`, or the `error` of a rejected record. The
-    result has these two structs and the line itself as `audit_json`.
+def write_audit(outcomes: DataFrame, kind: CrmObject, folder: Folder, load: str) -> DataFrame:
+    """Write the trail of the named load, unless an earlier run has, and return it as read back.
+
+    `outcomes` are the records that were sent, each with its outcome. In `sent` the key is a number
+    and every other field is text, so that decimals stay exact and no field is left out. `outcome`
+    holds `created` and the receiver's `record_id`, or the `error` of a rejected record. The result
+    has these two structs and the line itself as `audit_json`.
     """
-    key = receipt.target.kind.key
-    fields = [key if name == key else cell_text(F.col(name)).alias(name) for name in sent.columns]
-    entries = receipt.outcomes_of(sent).select(
-        F.struct(*fields).alias("sent"), F.struct("created", "error").alias("outcome")
-    )
-
-    path = (folder / unique_name(receipt.target.kind.name)).path
-    entries.select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"})).write.text(path)
-    lines = folder.spark.read.text(path).toDF("audit_json")
+    fields = [
+        name if name == kind.key else cell_text(F.col(name)).alias(name)
+        for name in outcomes.columns
+        if name not in _OUTCOME
+    ]
+    outcome = F.struct(*[name for name in _OUTCOME if name in outcomes.columns])
+    entries = outcomes.select(F.struct(*fields).alias("sent"), outcome.alias("outcome"))
+
+    attempts = (folder / name for name in folder.names() if name.startswith(f"{kind.name}-{load}-"))
+    trail = next((attempt for attempt in attempts if attempt.exists("_SUCCESS")), None)
+    if trail is None:
+        trail = folder / unique_name(f"{kind.name}-{load}")
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "true"})
+        entries.select(as_json).write.text(trail.path)
+    lines = folder.spark.read.text(trail.path).toDF("audit_json")
     parsed = lines.withColumn("entry", F.from_json("audit_json", entries.schema))
     return parsed.select("entry.*", "audit_json")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoprelay.functions.csv_text import LINE_ENDINGS, csv_header, csv_record
-from shoprelay.schemas import LONG, TEXT, CrmObject, schema_of
+from shoprelay.schemas import FLAG, LONG, TEXT, CrmObject, schema_of
 from shoprelay.sinks.receivers import REPLIES, Descriptor, Receiver, Sender
-from shoprelay.sources.csv_texts import csv_rows
+from shoprelay.sources.csv_texts import csv_rows, result_rows
 from shoprelay.storage.folders import Folder, Scratch, empty_frame, unique_name
 
 DESCRIPTOR_FIELDS = [item.name for item in fields(Descriptor)]
 
+RESULTS = schema_of(external_id=LONG, record_id=TEXT, created=FLAG, error=TEXT)
+
+_REPLIES = from_arrow_schema(REPLIES)
 _RECEIVED = schema_of(
     chunk_id=TEXT, **dict.fromkeys(DESCRIPTOR_FIELDS, TEXT), received_at=LONG, content=TEXT
 )
@@ -48,40 +51,70 @@ class Delivery:
 
         Raises `LoadRefused` if any chunk is refused.
         """
+        name = self.attempt(records, kind, folder, operation, unique_name("load"))
+        replies = read_replies(folder, [name])
+        check_none_refused(replies)
+        return replies
+
+    def attempt(
+        self, records: DataFrame, kind: CrmObject, folder: Folder, operation: str, load_id: str
+    ) -> str:
+        """Send each task's records until a chunk is refused; return the subfolder of replies."""
         records = records.withColumnsRenamed(dict(self.field_names.get(kind.name, {})))
         key_field = self._key_field(kind) if operation == "upsert" else None
         sender = Sender(
             self.receiver,
             Descriptor(kind.name, key_field, operation, line_ending=self.line_ending),
-            unique_name("load"),
+            load_id,
             csv_header(records.columns),
             LINE_ENDINGS[self.line_ending],
             self.chunk_size,
         )
-        schema = from_arrow_schema(REPLIES)
+        key = F.col(f"`{self._key_field(kind)}`").try_cast(LONG).alias("key")
         with Scratch(records.sparkSession) as scratch:
             # Written records come back in the same order, so a retried task cuts the same chunks.
-            lines = scratch.table(records.select(csv_record(records.schema).alias("line")))
+            lines = scratch.table(records.select(key, csv_record(records.schema).alias("line")))
             if self.max_connections:
                 lines = lines.coalesce(self.max_connections)
-            name = folder.add_parquet("replies", lines.mapInArrow(sender, schema))
-        replies = folder.read_parquet([name], schema)
-        refused = replies.where("refusal IS NOT NULL").select("chunk_id", "refusal").first()
-        if refused:
-            raise LoadRefused(f"{kind.name} chunk {refused.chunk_id}: {refused.refusal}")
-        return replies
+            return folder.add_parquet("replies", lines.mapInArrow(sender, _REPLIES))
+
+    def results(self, replies: DataFrame, kind: CrmObject) -> DataFrame:
+        """The receiver's `RESULTS` for each key of the chunks that it took.
 
-    def rejected_keys(self, replies: DataFrame, kind: CrmObject) -> DataFrame:
-        """The keys that the receiver rejected, each once, with its `error`."""
-        cells = csv_rows(replies.select("rejected"), "rejected")
-        key = F.col("cells")[self._key_field(kind)].try_cast("long").alias(kind.key)
-        error = F.coalesce(F.max(F.col("cells")["error"]), F.lit("rejected"))
-        return cells.groupBy(key).agg(error.alias("error"))
+        A record that it did not reject is accepted, even if it says nothing about it.
+        """
+        taken, cells = replies.where("refusal IS NULL"), F.col("cells")
+        told = result_rows(taken).select(
+            cells[self._key_field(kind)].try_cast(LONG).alias("external_id"),
+            F.nullif(cells["record_id"], F.lit("")).alias("record_id"),
+            cells["created"].try_cast(FLAG).alias("created"),
+            F.expr("IF(accepted, NULL, coalesce(cells.error, 'rejected'))").alias("error"),
+        )
+        sent = taken.selectExpr("explode(keys) AS external_id", "true AS was_sent")
+        return (
+            told.unionByName(sent, allowMissingColumns=True)
+            .groupBy("external_id")
+            .agg(*[F.max(name).alias(name) for name in (*RESULTS.names[1:], "was_sent")])
+            .where("was_sent")
+            .select(RESULTS.names)
+        )
 
     def _key_field(self, kind: CrmObject) -> str:
         return self.field_names.get(kind.name, {}).get(kind.key, kind.key)
 
 
+def read_replies(folder: Folder, names: Sequence[str]) -> DataFrame:
+    """The replies in the named subfolders, a row per chunk."""
+    return folder.read_parquet(names, _REPLIES)
+
+
+def check_none_refused(replies: DataFrame) -> None:
+    """Raise `LoadRefused` if any of the replies is a refusal."""
+    refused = replies.select("object_name", "chunk_id", "refusal").dropna().first()
+    if refused:
+        raise LoadRefused(f"{refused.object_name} chunk {refused.chunk_id}: {refused.refusal}")
+
+
 def received_rows(folder: Folder) -> DataFrame:
     """Each record that a `FolderReceiver` got: its `cells` by column name, and its chunk."""
     if folder.exists():

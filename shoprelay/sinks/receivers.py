@@ -22,6 +22,7 @@ REPLIES = pa.schema(
         "object_name": pa.string(),
         "chunk_id": pa.string(),
         "n_records": pa.int64(),
+        "keys": pa.list_(pa.int64()),
         "refusal": pa.string(),
         "accepted": pa.string(),
         "rejected": pa.string(),
@@ -53,7 +54,8 @@ class Chunk:
 class Reply:
     """Why the receiver refused the whole chunk, or else its results as CSV texts, if it has any.
 
-    `rejected` has the column `error` and the columns that were sent.
+    Both have the columns that were sent, or at least the key. `accepted` may add `record_id` and
+    `created`; `rejected` adds `error`.
     """
 
     refusal: str | None = None
@@ -90,7 +92,7 @@ class FolderReceiver:
 
 @dataclass(frozen=True)
 class Sender:
-    """Cuts a partition of CSV records into chunks and sends them until one is refused."""
+    """Cuts a partition of keys and CSV records into chunks and sends them until one is refused."""
 
     receiver: Receiver
     descriptor: Descriptor
@@ -100,12 +102,14 @@ class Sender:
     chunk_size: int
 
     def __call__(self, partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for batch in partition for line in batch.column(0).to_pylist())
-        for number, records in enumerate(batched(lines, self.chunk_size)):
+        rows = (row for batch in partition for row in zip(*batch.to_pydict().values()))
+        for number, chunk in enumerate(batched(rows, self.chunk_size)):
+            keys, records = zip(*chunk)
             chunk_id = f"{self.load_id}-{TaskContext.get().partitionId()}-{number}"
             content = self.line_end.join([self.header, *records, ""])
             reply = self.receiver(Chunk(chunk_id, self.descriptor, content))
             row = {"object_name": self.descriptor.object_name, "chunk_id": chunk_id, **vars(reply)}
-            yield pa.RecordBatch.from_pylist([row | {"n_records": len(records)}], REPLIES)
+            row |= {"n_records": len(records), "keys": keys}
+            yield pa.RecordBatch.from_pylist([row], REPLIES)
             if reply.refusal is not None:
                 return

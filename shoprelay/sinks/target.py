@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from shoprelay.operators.joins import Scope
 from shoprelay.operators.merge import Load, faulty_keys, merge, touched_keys, with_errors
 from shoprelay.schemas import DATE, LONG, TEXT, CrmObject, schema_of
 from shoprelay.session import in_parallel
-from shoprelay.sinks.delivery import Delivery
+from shoprelay.sinks.delivery import RESULTS, Delivery
 from shoprelay.storage.folders import Folder, Scratch
 from shoprelay.storage.tables import KeyedTable, Marks, TableState
 
@@ -43,6 +44,7 @@ class Target(KeyedTable):
         delivery: Delivery | None = None,
         marks: Marks | None = None,
         expect_faults: bool = False,
+        keep_sent: bool = False,
     ) -> Receipt:
         """Apply the loads in order and publish the result, rejects included, as one version.
 
@@ -52,15 +54,29 @@ class Target(KeyedTable):
         is each load screened.
 
         With a `delivery`, the screened records are sent first, and those that the receiver rejects
-        are set aside too. If it refuses a chunk, the target stays as it was.
+        are set aside too. If it refuses a chunk, the target stays as it was. With `keep_sent`, the
+        loads' records are stored with the receipt.
         """
-        base = self._starting_point()
-        base = replace(base, marks={**base.marks, **(marks or {})})
-        return self._publish(base, loads, delivery, expect_faults)
-
-    def rebuild(self, records: DataFrame, delivery: Delivery | None = None) -> Receipt:
+        base, sent = self._starting_point(), []
+        if keep_sent:
+            names = [self.root.add_parquet("sent", load.records) for load in loads]
+            sent = [(name, load.records.schema.jsonValue()) for name, load in zip(names, loads)]
+            written = Receipt(self, sent=sent).sent_records()
+            loads = [replace(load, records=records) for load, records in zip(loads, written)]
+        receipt = replace(self._load(base, loads, delivery, expect_faults), sent=sent)
+        return self._publish(base, receipt, marks or {})
+
+    def rebuild(
+        self, records: DataFrame, delivery: Delivery | None = None, marks: Marks | None = None
+    ) -> Receipt:
         """Like `upsert`, but the records replace all stored ones."""
-        return self._publish(replace(self.state, parts=[]), [Load(records)], delivery, False)
+        base = replace(self.state, parts=[])
+        return self._publish(base, self._load(base, [Load(records)], delivery, False), marks or {})
+
+    def receipts_for(self, inputs: Collection[str]) -> list[Receipt]:
+        """Of the loads that applied any of these marked inputs, be it before a restart."""
+        receipts = (Receipt(self, **stored) for stored in self.state.receipts)
+        return [receipt for receipt in receipts if set(receipt.inputs) & set(inputs)]
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """At least the records with these keys. For few keys, the target is never shuffled."""
@@ -79,9 +95,10 @@ class Target(KeyedTable):
         """Every record that was ever set aside, as JSON, with its error."""
         return self.root.read_parquet(self.state.rejects, REJECTS)
 
-    def _publish(
+    def _load(
         self, base: TableState, loads: Sequence[Load], delivery: Delivery | None, screen: bool
     ) -> Receipt:
+        """Write everything that the loads change, without publishing it."""
         for load in loads:
             if self.kind.key not in load.columns or set(load.columns) - set(self.schema.names):
                 raise ValueError(f"a load of {self.kind.name} cannot have columns {load.columns}")
@@ -90,23 +107,33 @@ class Target(KeyedTable):
         else:
             merging = partial(self._merge_and_audit, base, loads)
         keeping = partial(self._keep_known_rejects, base, loads)
-        (part, failed), known = in_parallel(self.root.spark, [merging, keeping])
-        rejects = failed + known
-        self._versions.publish(base, parts=[*base.parts, part], rejects=base.rejects + rejects)
-        return Receipt(self, [part], rejects)
+        receipt, known = in_parallel(self.root.spark, [merging, keeping])
+        return replace(receipt, rejects=[*receipt.rejects, *known])
+
+    def _publish(self, base: TableState, receipt: Receipt, marks: Marks) -> Receipt:
+        marks = {**base.marks, **marks}
+        marked, marked_before = (set(chain(*each.values())) for each in (marks, base.marks))
+        receipt = replace(receipt, version=base.version + 1, inputs=sorted(marked - marked_before))
+        stored = {name: value for name, value in vars(receipt).items() if name != "target"}
+        self._versions.publish(
+            base,
+            parts=[*base.parts, *receipt.parts],
+            rejects=[*base.rejects, *receipt.rejects],
+            marks=marks,
+            receipts=[kept for kept in (*base.receipts, stored) if marked & set(kept["inputs"])],
+        )
+        return receipt
 
-    def _merge_and_audit(self, base: TableState, loads: Sequence[Load]) -> tuple[str, list[str]]:
-        """The folder of the merged rows, and those of any rejects."""
+    def _merge_and_audit(self, base: TableState, loads: Sequence[Load]) -> Receipt:
         part = self._write_merged(base, loads)
         if self._faults(Load(self._scan([part]).select(self.kind.key))).isEmpty():
-            return part, []
+            return Receipt(self, [part])
         return self._screen_and_merge(base, loads, None)
 
     def _screen_and_merge(
         self, base: TableState, loads: Sequence[Load], delivery: Delivery | None
-    ) -> tuple[str, list[str]]:
-        """The folder of the merged rows, and those of any rejects."""
-        accepted, rejects, key = [], [], self.kind.key
+    ) -> Receipt:
+        accepted, rejects, results, key = [], [], [], self.kind.key
 
         def without(faults: DataFrame, load: Load) -> Load:
             if faults.isEmpty():
@@ -121,11 +148,16 @@ class Target(KeyedTable):
                 records = scratch.table(load.records.withColumn(key, F.col(key).try_cast(LONG)))
                 load = replace(load, records=records, keys=records.select(key))
                 load = without(self._faults(load), load)
-                if delivery:
-                    replies = delivery.send(load.sent, self.kind, self.root)
-                    load = without(delivery.rejected_keys(replies, self.kind), load)
-                accepted.append(load)
-            return self._write_merged(base, accepted), rejects
+                if not delivery:
+                    accepted.append(load)
+                    continue
+                replies = delivery.send(load.sent, self.kind, self.root)
+                name = self.root.add_parquet("results", delivery.results(replies, self.kind))
+                told = self.root.read_parquet([name], RESULTS).withColumnRenamed("external_id", key)
+                ids = told.where("record_id IS NOT NULL AND error IS NULL").select(key, "record_id")
+                accepted += [without(told.select(key, "error").dropna(), load), Load(ids)]
+                results.append(name)
+            return Receipt(self, [self._write_merged(base, accepted)], rejects, results)
 
     def _faults(self, load: Load) -> DataFrame:
         return faulty_keys(load, self.kind.key, self.schema)
@@ -153,11 +185,24 @@ class Target(KeyedTable):
 
 @dataclass(frozen=True)
 class Receipt:
-    """What one upsert stored. Without folders, it stands for a run that had nothing to load."""
+    """What one upsert stored. Without folders, it stands for a run that had nothing to load.
+
+    `results` are the receiver's, `sent` the folder and schema of each load's records if they were
+    kept, and `inputs` those that were marked for the first time with this `version`.
+    """
 
     target: Target
     parts: Sequence[str] = ()
     rejects: Sequence[str] = ()
+    results: Sequence[str] = ()
+    sent: Sequence[tuple[str, dict]] = ()
+    inputs: Sequence[str] = ()
+    version: int = 0
+
+    def sent_records(self) -> list[DataFrame]:
+        """The records of each load, with their notes."""
+        read = self.target.root.read_parquet
+        return [read([name], StructType.fromJson(schema)) for name, schema in self.sent]
 
     def written(self) -> DataFrame:
         """The records as the target now holds them; `created` is true for those it lacked."""
@@ -169,13 +214,23 @@ class Receipt:
         return self.target.root.read_parquet(self.rejects, REJECTS)
 
     def outcomes(self) -> DataFrame:
-        """(external_id, created, error) for each key written and each record rejected."""
+        """(external_id, created, error) for each key written and each record rejected.
+
+        Where a receiver has said whether it created a record, that counts, and after a delivery
+        there is also the `record_id` that it gave.
+        """
         written = self.written().select(F.col(self.target.kind.key).alias("external_id"), "created")
+        if self.results:
+            told = self.target.root.read_parquet(self.results, RESULTS).groupBy("external_id")
+            told = told.agg(F.max("created").alias("told"), F.max("record_id").alias("record_id"))
+            written = written.join(told, "external_id", "left").selectExpr(
+                "external_id", "coalesce(told, created) AS created", "record_id"
+            )
         rejected = self.rejected().select("external_id", "error")
         return written.unionByName(rejected, allowMissingColumns=True)
 
     def outcomes_of(self, sent: DataFrame) -> DataFrame:
-        """The records that were sent, each with its `created` and `error`."""
+        """The records that were sent, each with its `outcomes`."""
         key = self.target.kind.key
         outcomes = self.outcomes().withColumnRenamed("external_id", key).distinct()
         return with_errors(sent, outcomes, key)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from shoprelay.functions.formatting import month_text
 from shoprelay.operators.changes import numbered, unprocessed
 from shoprelay.operators.joins import flag_matches, restrict
-from shoprelay.operators.sets import union_tagged
+from shoprelay.operators.sets import conform, union_tagged
 from shoprelay.schemas import LOG, TABLES
 from shoprelay.session import in_parallel
-from shoprelay.storage.folders import Folder
+from shoprelay.storage.folders import Folder, Scratch
 from shoprelay.storage.versions import Versions
 from shoprelay.storage.work_queue import WorkQueue
 
@@ -28,16 +28,17 @@ FIRST_OWN_ID = 2**48
 
 @dataclass(frozen=True)
 class LogState:
-    """The shop's rows up to `copied_through` are in `parts` or `archive`; later ones upstream.
+    """`parts` and `archive` hold the rows that were logged here or taken over from the shop.
 
-    This relies on the shop numbering its changes as they arrive. `id_floor` keeps the ids of
-    archived rows from being given out again.
+    Any other row of the shop is read upstream, whatever its id and however late it appears.
+    `adopted` lists the rows that were taken over while the shop showed them as pending. `id_floor`
+    keeps the ids of archived rows from being given out again.
     """
 
     version: int = 0
     parts: list[str] = field(default_factory=list)
     archive: list[str] = field(default_factory=list)
-    copied_through: int | None = None
+    adopted: list[str] = field(default_factory=list)
     id_floor: int | None = None
     reader: str | None = None
 
@@ -52,7 +53,7 @@ class ChangeLog:
     def __init__(self, root: Folder, upstream: Callable[[], DataFrame] | None = None):
         self.root = root
         self.queue = WorkQueue(root / "queue")
-        self._upstream = upstream
+        self._upstream = upstream or partial(self._scan, [])
         self._versions = Versions(root, LogState)
 
     @property
@@ -70,11 +71,24 @@ class ChangeLog:
 
     def pending(self, *tables: str) -> DataFrame:
         """The unprocessed rows of the given tables, or of all tables, repeats included."""
-        return self._pending_except(self.queue.state.finished, *tables)
+        return self._without(self._unprocessed(*tables), self.queue.state.finished)
+
+    def unclaimed(self, *tables: str) -> DataFrame:
+        """The `pending` rows that no run has put into the queue."""
+        return self._without(self._unprocessed(*tables), self.queue.names())
+
+    def unclaimed_stored(self) -> DataFrame:
+        """The `unclaimed` rows that are stored here, which a stream of the shop's log may lack."""
+        return self._without(unprocessed(self._scan(self.state.parts)), self.queue.names())
+
+    def updates(self) -> DataFrame:
+        """A stream with a row of nulls for each time that rows are stored here."""
+        nulls = self._versions.stream().drop("value")
+        return conform(nulls, TABLES[LOG])
 
     def progress(self, *tables: str) -> DataFrame:
         """Per key that the shop left unprocessed: rows acknowledged, rows left, and the next."""
-        rows = unprocessed(self._live(self.state), *tables)
+        rows = self._unprocessed(*tables)
         return (
             self._flag_acknowledged(rows, self.queue.state.finished)
             .groupBy("table_name", "id")
@@ -85,20 +99,21 @@ class ChangeLog:
             )
         )
 
-    def claim(self, consumers: Mapping[str, list[str]], reader: str) -> None:
-        """Put the pending changes that no earlier run has read into the queue.
+    def register(self, reader: str) -> None:
+        """Name the one job that drains this log.
 
-        One job drains a log. A second one would acknowledge changes that the first never sees,
-        so any other `reader` than the first is refused.
+        A second one would acknowledge changes that the first never sees, so it is refused.
         """
         state = self.state
         if state.reader is None:
             self._versions.publish(state, reader=reader)
         elif state.reader != reader:
             raise ValueError(f"{self.root.path} is drained by {state.reader}, not by {reader}")
-        queue = self.queue.state
-        seen = queue.finished + [batch["name"] for batch in queue.open]
-        self.queue.admit(self._pending_except(seen, *consumers), consumers)
+
+    def claim(self, consumers: Mapping[str, list[str]], reader: str) -> None:
+        """Put the pending changes that no earlier run has read into the queue."""
+        self.register(reader)
+        self.queue.admit(self.unclaimed(*consumers), consumers)
 
     def acknowledge_keys(self, ids: Mapping[str, DataFrame]) -> DataFrame:
         """Acknowledge, and return, every pending change of the `id`s given for each table."""
@@ -109,31 +124,45 @@ class ChangeLog:
         """Have the shop flag the acknowledged rows, so that they need no longer be listed here."""
         finished = self.queue.state.finished
         if finished:
-            mark_processed(self.queue.read(finished))
-        # Copied rows don't see the shop's flags; for them it takes `archive`.
-        if not self.state.parts:
-            self.queue.forget(finished)
+            acknowledged = self.queue.read(finished)
+            mark_processed(acknowledged)
+            # Rows that are stored here don't see the shop's flags; for them it takes `archive`.
+            parts = self.state.parts
+            ours = acknowledged.join(unprocessed(self._scan(parts)), "trigger_id", "left_semi")
+            self.queue.forget(finished, keep=ours if parts else None)
 
     def append(self, rows: DataFrame) -> None:
         """Add log rows that already have their trigger ids."""
         base = self.state
         self._versions.publish(base, parts=[*base.parts, self._write(rows)])
 
+    def take_over(self) -> None:
+        """Copy the shop's rows, so that the written log is complete in itself."""
+        base = self.state
+        copy = self._write(self._uncopied(base))
+        adopted = self._adopt(base, self._scan([copy]))
+        self._versions.publish(base, parts=[*base.parts, copy], adopted=[adopted])
+
     def enqueue(self, changes: DataFrame, date: datetime.date) -> DataFrame:
         """Log (table_name, id, operation) changes as pending, all or none, under new trigger ids.
 
-        The shop's rows are copied first, so that the written log is complete up to the new rows.
-        These are returned as written, with any further columns of `changes`.
+        Only these rows are written. They are returned, with any further columns of `changes`.
         """
-        base = self.state
-        uncopied, copied_through = self._due_for_copying(base)
-        last = _greatest(FIRST_OWN_ID - 1, copied_through, self._last_stored_id(base))
-        rows = numbered(changes, last + 1).withColumns(
-            {"created_at": F.lit(date), "is_processed": F.lit(False)}
-        )
-        writes = [partial(self.root.add_parquet, "rows", frame) for frame in (uncopied, rows)]
-        copy, part = in_parallel(self.root.spark, writes)
-        self._versions.publish(base, parts=[*base.parts, copy, part], copied_through=copied_through)
+        base, spark = self.state, self.root.spark
+        with Scratch(spark) as scratch:
+            changes, *last_ids = in_parallel(
+                spark,
+                [
+                    partial(scratch.table, changes),
+                    partial(_last_id, self._upstream()),
+                    partial(self._last_stored_id, base),
+                ],
+            )
+            rows = numbered(changes, _greatest(FIRST_OWN_ID - 1, *last_ids) + 1).withColumns(
+                {"created_at": F.lit(date), "is_processed": F.lit(False)}
+            )
+            part = self.root.add_parquet("rows", rows)
+        self._versions.publish(base, parts=[*base.parts, part])
         return self.root.read_parquet([part], rows.schema)
 
     def has_enqueued(self, changes: DataFrame) -> bool:
@@ -147,29 +176,28 @@ class ChangeLog:
         The archive and the remaining live rows are published in one step, so a job that stops
         halfway neither loses nor repeats a row.
         """
-        base, finished = self.state, self.queue.state.finished
-        uncopied, copied_through = self._due_for_copying(base)
-        rows = self._scan(base.parts).unionByName(uncopied)
-        rows = _folded(self._flag_acknowledged(rows, finished))
+        base, finished, spark = self.state, self.queue.state.finished, self.root.spark
         is_due = F.col("is_processed") & (F.col("created_at") < before)
-        if not finished and copied_through == base.copied_through and rows.where(is_due).isEmpty():
-            return
         folders = {"table": F.col("table_name"), "month": month_text(F.col("created_at"))}
-        due = rows.where(is_due).withColumns(folders).hint("rebalance", *folders)
-        moved, live, last = in_parallel(
-            self.root.spark,
-            [
-                partial(self.root.add_parquet, "archive", due, partition_by=list(folders)),
-                partial(self._write, rows.where(~is_due)),
-                partial(self._last_stored_id, base),
-            ],
-        )
+        with Scratch(spark) as scratch:
+            # The shop may log more meanwhile, so its rows are read once.
+            fetched = scratch.table(self._uncopied(base))
+            rows = self._scan(base.parts).unionByName(fetched)
+            rows = _folded(self._flag_acknowledged(rows, finished))
+            if not finished and fetched.isEmpty() and rows.where(is_due).isEmpty():
+                return
+            due = rows.where(is_due).withColumns(folders).hint("rebalance", *folders)
+            moved, live, adopted, last = in_parallel(
+                spark,
+                [
+                    partial(self.root.add_parquet, "archive", due, partition_by=list(folders)),
+                    partial(self._write, rows.where(~is_due)),
+                    partial(self._adopt, base, fetched),
+                    partial(self._last_stored_id, base),
+                ],
+            )
         self._versions.publish(
-            base,
-            parts=[live],
-            archive=[*base.archive, moved],
-            copied_through=copied_through,
-            id_floor=last,
+            base, parts=[live], archive=[*base.archive, moved], adopted=[adopted], id_floor=last
         )
         self.queue.forget(finished)
 
@@ -178,19 +206,26 @@ class ChangeLog:
         return self._scan(state.parts).unionByName(uncopied) if state.parts else uncopied
 
     def _uncopied(self, state: LogState) -> DataFrame:
-        rows = self._upstream() if self._upstream else self._scan([])
-        if state.copied_through is None:
-            return rows
-        return rows.where(F.col("trigger_id") > state.copied_through)
-
-    def _due_for_copying(self, state: LogState) -> tuple[DataFrame, int | None]:
-        """The shop's new rows up to a fixed id, since it may log more while they are copied."""
-        rows = self._uncopied(state)
-        through = _greatest(state.copied_through, _last_id(rows))
-        return rows.where(F.col("trigger_id") <= through), through
-
-    def _pending_except(self, batches: list[str], *tables: str) -> DataFrame:
-        rows = unprocessed(self._live(self.state), *tables)
+        if not state.adopted:
+            return self._upstream()
+        stored = self._scan(state.parts + state.archive)
+        return self._upstream().join(stored, "trigger_id", "left_anti")
+
+    def _unprocessed(self, *tables: str) -> DataFrame:
+        """Those of the `_live` rows, found without reading the archive."""
+        state, rows = self.state, unprocessed(self._upstream(), *tables)
+        if state.adopted:
+            adopted = unprocessed(self._scan(state.adopted), *tables)
+            rows = rows.join(adopted, "trigger_id", "left_anti")
+        return rows.union(unprocessed(self._scan(state.parts), *tables)) if state.parts else rows
+
+    def _adopt(self, state: LogState, copied: DataFrame) -> str:
+        """Write the rows taken over, earlier or just now, that the shop still shows as pending."""
+        shown = unprocessed(self._upstream())
+        earlier = self._scan(state.adopted).join(shown, "trigger_id", "left_semi")
+        return self._write(earlier.unionByName(unprocessed(copied)))
+
+    def _without(self, rows: DataFrame, batches: list[str]) -> DataFrame:
         return rows.join(self.queue.read(batches), "trigger_id", "left_anti") if batches else rows
 
     def _flag_acknowledged(self, rows: DataFrame, batches: list[str]) -> DataFrame:

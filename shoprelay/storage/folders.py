@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -53,11 +54,17 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole. Raises `FileExistsError` if the name is taken."""
+        """Make a small file appear whole. Raises `FileExistsError` if the name is taken.
+
+        Of two writers at once exactly one succeeds on HDFS and on disks with hard links. On an
+        object store, whose rename replaces a file, there is only the check before it.
+        """
         draft, final = self._entry(unique_name(".draft")), self._entry(name)
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        if self._system.exists(final) or not self._system.rename(draft, final):
+        if self._link(draft, final):
+            self._system.delete(draft, False)
+        elif self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError((self / name).path)
 
     def add_parquet(self, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -75,6 +82,18 @@ class Folder:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*[(self / name).path for name in names])
 
+    def _link(self, *old_and_new: JavaObject) -> bool:
+        """Give a file a second name that is not taken, if the file system can do that."""
+        if self._system.getUri().getScheme() != "file":
+            return False
+        try:
+            os.link(*(self._system.makeQualified(path).toUri().getPath() for path in old_and_new))
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
+
     def _entry(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}") if name else self._path
 

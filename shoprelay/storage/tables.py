@@ -25,13 +25,15 @@ class TableState:
     """`parts` hold the rows, oldest first, and `rejects` the records that were turned down.
 
     `marks` name, per writer, the inputs of its last write. They are published together with the
-    rows, which is how a restarted writer knows what it must not apply again.
+    rows, which is how a restarted writer knows what it must not apply again. `receipts` tell it
+    what became of those inputs.
     """
 
     version: int = 0
     parts: list[str] = field(default_factory=list)
     rejects: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
+    receipts: list[dict] = field(default_factory=list)
 
 
 class Table:

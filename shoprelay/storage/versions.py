@@ -11,6 +11,8 @@ import json
 from dataclasses import asdict, replace
 from typing import Generic, TypeVar
 
+from pyspark.sql import DataFrame
+
 from shoprelay.storage.folders import Folder
 
 State = TypeVar("State")
@@ -38,6 +40,10 @@ class Versions(Generic[State]):
             state = self._last_seen = self._state_type(**stored)
         return state
 
+    def stream(self) -> DataFrame:
+        """Each state as a line of JSON when it is published. There must be a first one already."""
+        return self._folder.spark.readStream.text(self._folder.path)
+
     def publish(self, base: State, **changes: object) -> State:
         """Publish the successor of `base`."""
         state = replace(base, version=base.version + 1, **changes)

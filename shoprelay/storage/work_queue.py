@@ -13,6 +13,9 @@ from shoprelay.schemas import LOG, TABLES
 from shoprelay.storage.folders import Folder
 from shoprelay.storage.versions import Versions
 
+MAX_LOOSE_BATCHES = 64
+_MERGED = "acknowledged"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -54,6 +57,11 @@ class WorkQueue:
         """The batches that some object has yet to load."""
         return [Batch(**batch) for batch in self.state.open]
 
+    def names(self) -> list[str]:
+        """Of all batches, finished or not."""
+        state = self.state
+        return state.finished + [batch["name"] for batch in state.open]
+
     def read(self, names: Sequence[str]) -> DataFrame:
         """The log rows of the named batches."""
         return self.root.read_parquet(names, TABLES[LOG])
@@ -74,7 +82,7 @@ class WorkQueue:
             table = unquote(partition.removeprefix("table="))
             added.append(asdict(Batch(f"{folder}/{partition}", table, consumers[table])))
         if added:
-            self._versions.publish(base, open=base.open + added, last_mark=mark)
+            self._versions.publish(base, open=base.open + added, last_mark=mark or base.last_mark)
 
     def admit_finished(self, changes: DataFrame) -> DataFrame:
         """Acknowledge changes that need no loading, and return them as stored."""
@@ -100,8 +108,16 @@ class WorkQueue:
         if (still_open, failing) != (base.open, base.errors):
             self._versions.publish(base, open=still_open, finished=finished, errors=failing)
 
-    def forget(self, names: Iterable[str]) -> None:
-        """Stop listing finished batches whose changes cannot be offered again."""
+    def forget(self, names: Iterable[str], keep: DataFrame | None = None) -> None:
+        """Stop listing finished batches. Their changes that can still be offered are to `keep`."""
         base, dropped = self.state, set(names)
         if dropped:
-            self._versions.publish(base, finished=[n for n in base.finished if n not in dropped])
+            kept = [] if keep is None else [self.root.add_parquet(_MERGED, keep)]
+            others = [name for name in base.finished if name not in dropped]
+            self._versions.publish(base, finished=others + kept)
+
+    def merge_finished(self) -> None:
+        """Make one batch of the finished ones once they are many, as they soon are in a stream."""
+        loose = [name for name in self.state.finished if not name.startswith(_MERGED)]
+        if len(loose) > MAX_LOOSE_BATCHES:
+            self.forget(loose, keep=self.read(loose).hint("rebalance"))

@@ -20,7 +20,6 @@ from shoprelay.operators.sets import union_tagged
 from shoprelay.plans.refunds import PATCH_FIELDS
 from shoprelay.schemas import LOG, MEMBER, OBJECTS, ORDER, ORDER_ITEM, PRODUCT, CrmObject
 from shoprelay.sources.shop import Source
-from shoprelay.storage.work_queue import WorkQueue
 from shoprelay.streaming.pace import CATCH_UP, Pace, batch_mark
 from shoprelay.workspace import StateDir, Workspace
 
@@ -29,7 +28,8 @@ class StreamingSync(Sync):
     """Queues each micro-batch of the log and then loads whatever is queued.
 
     The stream's checkpoint only says which files are queued. An object that fails keeps its
-    batches and tries again with the next micro-batch, while the others stay current.
+    batches and tries again with the next micro-batch, while the others stay current. Changes that
+    a repair logs in the workspace start a micro-batch too, and join it.
     """
 
     def __init__(
@@ -41,15 +41,18 @@ class StreamingSync(Sync):
     ):
         self.folder = workspace.root / "streams" / name
         steady = replace(run, site=run.site.batch_independent())
-        super().__init__(name, workspace, steady, handlers, WorkQueue(self.folder / "queue"))
+        super().__init__(name, workspace, steady, handlers)
         self.last_report = SyncReport()
+        self._stored_before: list[str] = []
 
     def start(self, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Finish what an earlier run left queued, then follow the log from the checkpoint."""
+        log = self.workspace.log
+        log.register(self.name)
         if self.queue.batches():
             self._load_queued()
         changes = unprocessed(self.workspace.shop.stream(LOG, pace.files_per_batch))
-        writer = changes.writeStream.foreachBatch(self.process)
+        writer = changes.unionByName(log.updates()).writeStream.foreachBatch(self.process)
         return pace.start(writer, self.folder / "checkpoint")
 
     def follow(self, pace: Pace = CATCH_UP) -> None:
@@ -59,14 +62,18 @@ class StreamingSync(Sync):
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch. Handling it again changes nothing."""
-        self.queue.admit(changes, self.run.site.consumers, batch_mark(changes, batch_id))
+        log, consumers = self.workspace.log, self.run.site.consumers
+        self.queue.admit(changes, consumers, batch_mark(changes, batch_id))
+        stored = log.state.parts
+        if stored != self._stored_before:
+            self.queue.admit(log.unclaimed_stored(), consumers)
+            self._stored_before = stored
         self._load_queued()
 
     def _load_queued(self) -> None:
         self.workspace.shop.refresh()
         self.last_report = self.load()
         self.acknowledge(self.last_report)
-        self.queue.forget(self.queue.state.finished)
 
 
 def stream_sync_incremental(

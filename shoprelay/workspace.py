@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from shoprelay.sources.crm_export import exported_records
 from shoprelay.sources.shop import Source, open_shop
 from shoprelay.storage.change_log import ChangeLog
 from shoprelay.storage.folders import Folder, fresh_folder
+from shoprelay.storage.tables import Marks
+from shoprelay.storage.work_queue import Batch
 
 StateDir = str | os.PathLike | None
 
@@ -54,5 +57,52 @@ class Workspace:
             return exported_records(self.shop.crm_export, kind)
         return target.read()
 
+    def applied(self, kind: CrmObject) -> list[str]:
+        """The queued batches that the object's target holds, but has not acknowledged."""
+        queued = {batch.name for batch in self.log.queue.batches()}
+        marked = self._targets[kind.name].applied(self.log.state.reader)
+        return [name for name in marked if name in queued]
+
+    def unapplied(self, kind: CrmObject) -> list[Batch]:
+        """The queued batches that the object has yet to load."""
+        applied, queued = self.applied(kind), self.log.queue.batches()
+        return [b for b in queued if kind.name in b.waiting and b.name not in applied]
+
+    def due(self, kind: CrmObject, *tables: str) -> DataFrame:
+        """The changes of these tables that the next sync would load into the object."""
+        queued = self.log.queue.read([b.name for b in self.unapplied(kind) if b.table in tables])
+        return self.uncovered(kind, queued.unionByName(self.log.unclaimed(*tables)))
+
+    def cover(self, changes: DataFrame | None) -> Marks:
+        """Marks by which a target says that it was rebuilt with these changes, or with none."""
+        names = [] if changes is None else [self.log.queue.root.add_parquet("covered", changes)]
+        return {self._cover_mark: names}
+
+    def uncovered(self, kind: CrmObject, changes: DataFrame) -> DataFrame:
+        """The changes less those that a rebuild of the object covers."""
+        names = self._targets[kind.name].applied(self._cover_mark)
+        if not names:
+            return changes
+        return changes.join(self.log.queue.read(names), "trigger_id", "left_anti")
+
+    def acknowledge(
+        self, loaded: Mapping[str, Collection[str]], errors: Mapping[str, str] | None = None
+    ) -> None:
+        """Record which batches each object has loaded, or why it has not, and tell the shop."""
+        self.log.queue.settle(loaded, errors)
+        self.hand_back()
+
+    def hand_back(self) -> None:
+        """Set the flags of the acknowledged changes in the shop's log, if the shop takes them."""
+        if self.shop.takes_acknowledgements:
+            self.log.hand_back(self.shop.mark_processed)
+            self.shop.refresh()
+        else:
+            self.log.queue.merge_finished()
+
+    @property
+    def _cover_mark(self) -> str:
+        return f"rebuilt with {self.log.root.path.rpartition('/')[2]}"
+
     def _awaits_export(self, target: Target) -> bool:
         return self._from_export and target.state.version == 0

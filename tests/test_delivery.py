@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from shoprelay.config import Run
-from shoprelay.jobs.backfill import backfill_member_since
+from shoprelay.jobs.backfill import commit_member_since
 from shoprelay.jobs.exports import load_prices_audited
 from shoprelay.jobs.rebuild import rebuild_members
 from shoprelay.jobs.run_report import sync_run_report
@@ -74,7 +74,7 @@ def test_a_task_that_dies_midway_resends_the_same_chunks(spark, folder, outbox):
 
 @pytest.mark.parametrize(
     ("job", "fields"),
-    [(backfill_member_since, ["member_id", "member_since"]), (rebuild_members, MEMBER.columns)],
+    [(commit_member_since, ["member_id", "member_since"]), (rebuild_members, MEMBER.columns)],
 )
 def test_repairs_reach_the_receiver_with_just_their_fields(spark, shop, outbox, job, fields):
     source = shop.customer(1, 10).membership(5, 10, 411, _start_date="2019").write()

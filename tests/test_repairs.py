@@ -7,7 +7,7 @@ import pytest
 
 from shoprelay import schemas as S
 from shoprelay.jobs import cascade, replay
-from shoprelay.jobs.backfill import backfill_member_since
+from shoprelay.jobs.backfill import backfill_member_since, commit_member_since
 from shoprelay.jobs.loads import append_order_statuses
 from shoprelay.jobs.quarantine import quarantine_bad_meta
 from shoprelay.jobs.sync import sync_incremental
@@ -24,11 +24,14 @@ def members(shop):
     return shop.stored("member", 2, member_since="2024", status="Active").write()
 
 
-def test_a_dry_run_reports_and_writes_nothing(spark, members, state, caplog):
+def test_a_dry_run_reports_every_invalid_name_and_writes_nothing(spark, members, state, caplog):
+    invalid = [f"Ann{number:02}" for number in range(25)]
     with caplog.at_level(logging.INFO, "shoprelay"):
-        patch = backfill_member_since(spark, members, state, ["ann VAN DYK", "Ann"], commit=False)
+        patch = backfill_member_since(spark, members, state, ["ann VAN DYK", *invalid])
     assert rows(patch) == [(1, "2019")]
-    assert "['Ann']" in caplog.text and "1 records would be written" in caplog.text
+    total, report = caplog.records[0].args
+    assert (total, rows(spark.read.parquet(report))) == (25, [(name,) for name in invalid])
+    assert "1 records would be written" in caplog.text
     assert not Path(state).exists()
 
 
@@ -39,10 +42,10 @@ def test_no_names_mean_everyone_but_invalid_names_nobody(spark, members, names,
 
 def test_a_backfill_leaves_nothing_to_reconcile(spark, members, state):
     assert reconcile_member_since(spark, members, state).count() == 1
-    first = rows(backfill_member_since(spark, members, state))
+    first = rows(backfill_member_since(spark, members, state, commit=True))
     assert first == [(1, "2019", None, True), (2, "2020", "Active", True)]
     assert reconcile_member_since(spark, members, state).isEmpty()
-    assert rows(backfill_member_since(spark, members, state)) == first
+    assert rows(commit_member_since(spark, members, state)) == first
 
 
 def test_lost_items_come_back_through_a_manifest(spark, shop, state, tmp_path):
