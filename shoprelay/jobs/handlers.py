@@ -105,8 +105,8 @@ def load_products(work: Work) -> list[Load]:
     if site.stock_rule is StockRule.ALWAYS:
         return [Load(records.drop("sends_stock"), keys=scope.keys)]
     records = work.scratch.table(records)
-    new, updated = records.where("sends_stock"), records.where("NOT sends_stock")
-    return [Load(new.drop("sends_stock")), Load(updated.drop("sends_stock", "available_stock"))]
+    parts = records.where("sends_stock"), records.where("NOT sends_stock").drop("available_stock")
+    return [Load(part.drop("sends_stock"), keys=part.select(key)) for part in parts]
 
 
 def load_order_items(work: Work) -> list[Load]:
@@ -114,12 +114,12 @@ def load_order_items(work: Work) -> list[Load]:
     match work.run.site.refund_rule:
         case RefundRule.ADJUST:
             lines = work.scratch.table(order_lines(work.shop, scope=work.scope()))
-            return [Load(sales_records(lines, work.run)), _adjustments(lines, work)]
+            return [_item_load(sales_records(lines, work.run)), _adjustments(lines, work)]
         case RefundRule.RECOMPUTE:
             net = refunds.net_lines_around(work.shop, work.run.site, work.scope())
             net = work.scratch.table(net.where("changed OR is_stray"))
             return [
-                Load(refunds.net_records(net.where("changed"), work.run)),
+                _item_load(refunds.net_records(net.where("changed"), work.run)),
                 recomputed_refunds(net, wanted="changed AND NOT has_sale"),
             ]
         case RefundRule.NONE:
@@ -142,7 +142,13 @@ def load_refunds_only(work: Work) -> list[Load]:
 def recomputed_refunds(net: DataFrame, wanted: str) -> Load:
     """Patches for the wanted rows of `net_lines_around`, with the stray refunds as rejects."""
     patches = refunds.recomputed_patches(net.where(wanted))
-    return Load(patches, notes=["n_refunds"], rejects=refunds.as_rejects(net.where("is_stray")))
+    rejects = refunds.as_rejects(net.where("is_stray"))
+    return replace(_item_load(patches), notes=["n_refunds"], rejects=rejects)
+
+
+def _item_load(records: DataFrame) -> Load:
+    """A load of records that come from written lines, so that their keys are cheap to read."""
+    return Load(records, keys=records.select(refunds.KEY))
 
 
 def _adjustments(lines: DataFrame, work: Work) -> Load:

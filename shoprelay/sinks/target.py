@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoprelay.functions.formatting import record_json
-from shoprelay.operators.joins import Scope
+from shoprelay.operators.joins import EVERYTHING, Scope, fits_broadcast
 from shoprelay.operators.merge import Load, faulty_keys, merge, touched_keys, with_errors
 from shoprelay.schemas import DATE, LONG, TEXT, CrmObject, schema_of
 from shoprelay.session import in_parallel
@@ -155,7 +155,8 @@ class Target(KeyedTable):
                 name = self.root.add_parquet("results", delivery.results(replies, self.kind))
                 told = self.root.read_parquet([name], RESULTS).withColumnRenamed("external_id", key)
                 ids = told.where("record_id IS NOT NULL AND error IS NULL").select(key, "record_id")
-                accepted += [without(told.select(key, "error").dropna(), load), Load(ids)]
+                load = without(told.select(key, "error").dropna(), load)
+                accepted += [load, Load(ids, keys=ids.select(key))]
                 results.append(name)
             return Receipt(self, [self._write_merged(base, accepted)], rejects, results)
 
@@ -164,7 +165,10 @@ class Target(KeyedTable):
 
     def _write_merged(self, base: TableState, loads: Sequence[Load]) -> str:
         version = F.lit(base.version + 1)
-        stored = self._rows(base.parts, Scope(touched_keys(loads, self.kind.key)))
+        keys = touched_keys(loads, self.kind.key)
+        # Thinning out the target reads the keys twice, which must not mean building the records.
+        are_cheap = all(load.keys is not None for load in loads) or fits_broadcast(keys)
+        stored = self._rows(base.parts, Scope(keys) if are_cheap else EVERYTHING)
         rows = merge(stored, loads, self.kind.key)
         stamps = {"created_in": F.coalesce("created_in", version), "loaded_in": version}
         return self._write(rows.withColumns(stamps), base)
