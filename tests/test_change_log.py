@@ -2,6 +2,7 @@ import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoprelay import schemas as S
 from shoprelay.config import PRODUCTION, STAGING, Run
@@ -14,6 +15,7 @@ from shoprelay.jobs.log_upkeep import (
 from shoprelay.jobs.replay import requeue_members
 from shoprelay.jobs.sync import sync_members
 from shoprelay.operators.capture import VISIBLE_CUSTOMER_EDITS
+from shoprelay.operators.changes import numbered
 from shoprelay.sources.shop import open_shop
 from shoprelay.storage.change_log import ChangeLog
 from shoprelay.storage.versions import Versions
@@ -131,3 +133,9 @@ def test_only_visible_customer_edits_are_logged(spark, shop, tmp_path):
     visible = capture_snapshot_changes(spark, shop.write(), old.write(), rules=rules)
     assert rows(visible, "id") == [(0,), (1,)]
     assert capture_snapshot_changes(spark, shop.write(), old.write()).count() == len(edits)
+
+
+def test_new_changes_are_numbered_in_as_many_tasks_as_their_amount_needs(spark):
+    many = numbered(spark.range(3000, numPartitions=1), first_id=50, rows_per_task=100)
+    tasks, ids = zip(*many.select(F.spark_partition_id(), "trigger_id").collect())
+    assert (len(set(tasks)), len(set(ids)), min(ids)) == (31, 3000, 50)

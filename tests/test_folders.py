@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -37,3 +40,15 @@ def test_scratch_space_removes_its_own_tables_and_nothing_else(spark):
         file = Path(urlparse(scratch.table(spark.range(1)).inputFiles()[0]).path)
         assert file.exists()
     assert not file.exists() and kept.count() == 1
+
+
+def test_of_writers_that_race_for_a_name_exactly_one_wins(folder):
+    def attempt(name, writer):
+        with suppress(FileExistsError):
+            folder.create_text(name, writer)
+            return writer
+
+    with ThreadPoolExecutor(8) as pool:
+        for name in map(str, range(15)):
+            winners = list(filter(None, pool.map(partial(attempt, name), "abcdefgh")))
+            assert winners == [folder.read_text(name)]
