@@ -59,7 +59,8 @@ class Rules:
     The base rules ask for `min_words`, and for at most `max_repeat_percent` of the words to lie in
     runs of `repeat_width` words that occur twice. A histogram is compared only if it rests on
     `min_histogram_chars` or `min_histogram_words`. Chance alone moves a short text's histogram, so
-    the squared limit of each distance is raised by `noise` times the divergence expected from it.
+    each squared limit is raised by the divergence expected from it and by `noise` of its
+    standard deviations.
     """
 
     min_words: int = 20
@@ -68,7 +69,7 @@ class Rules:
     min_histogram_chars: int = 80
     min_histogram_words: int = 40
     max_char_distance: float = 0.17
-    max_word_distance: float = 0.22
+    max_word_distance: float = 0.2
     noise: float = 2.0
 
 
@@ -283,9 +284,12 @@ def _count_repeated_words(words: Words, width: int) -> np.ndarray:
 
 
 def _limits(base: float, n_bins: int, sizes: np.ndarray, noise: float) -> np.ndarray:
-    """The largest distance allowed to histograms of so many observations."""
-    by_chance = (n_bins - 1) / (8 * np.log(2) * np.maximum(sizes, 1))
-    return np.sqrt(base**2 + noise * by_chance)
+    """The largest distance allowed to histograms of so many observations.
+
+    By chance, 8 ln(2) n times the divergence of n observations follows a chi-squared distribution.
+    """
+    chi_squared = n_bins - 1 + noise * np.sqrt(2 * (n_bins - 1))
+    return np.sqrt(base**2 + chi_squared / (8 * np.log(2) * np.maximum(sizes, 1)))
 
 
 def _compare(
