@@ -175,9 +175,11 @@ def sync_refunds_idempotent(
     """Recompute every refunded line that has a pending change, from its sale and all its refunds.
 
     The patches don't depend on what the target held, so the job can be repeated at will. It leaves
-    the changes pending for the sync that loads the sales lines.
+    the changes pending for `sync_order_items`, the only sync that may share its state folder: any
+    other would add the same refunds again.
     """
     workspace, scratch, key = Workspace(spark, source, state_dir), Scratch(spark), ORDER_ITEM.key
+    workspace.log.register("sync_order_items")
     ids = scratch.table(workspace.log.pending(ITEMS).selectExpr(f"id AS {key}").distinct())
     changed = Scope(ids, scratch)
     net = refunds.net_lines_around(workspace.shop, run.site, changed, *refunds.REFUND_ATTRIBUTES)

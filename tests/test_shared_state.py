@@ -22,6 +22,7 @@ from shoprelay.jobs.sync import (
     sync_items_then_refunds,
     sync_members,
     sync_refunds,
+    sync_refunds_idempotent,
 )
 from shoprelay.previews.orders import order_line_lists, refund_patches
 from shoprelay.previews.tables import changed_posts
@@ -102,9 +103,10 @@ def test_a_sync_applies_only_refunds_that_came_after_a_rebuild(spark, refunded,
     assert Workspace(spark, source, state).log.pending().isEmpty()
 
 
-def test_a_batch_sync_may_not_follow_a_stream(spark, refunded, state):
-    streams.stream_sync_order_items(spark, refunded.write(), state)
-    with pytest.raises(ValueError, match="drained by stream_sync_order_items"):
+@pytest.mark.parametrize("job", [streams.stream_sync_order_items, sync_refunds_idempotent])
+def test_a_sync_may_not_add_refunds_that_another_job_recomputes(spark, refunded, state, job):
+    job(spark, refunded.write(), state)
+    with pytest.raises(ValueError, match="drained by .*sync_order_items"):
         sync_incremental(spark, refunded.write(), state)
     stored = Workspace(spark, refunded.write(), state).stored(S.ORDER_ITEM)
     assert rows(stored, "item_quantity", "refund_amount") == [(2, 10)]
