@@ -2,6 +2,10 @@
 
 Domains may nest, as in `prose/english`. Each level is decided among its siblings alone, so that the
 many words that mark a language do not drown the few that mark, say, abuse in any language.
+
+A domain's signature is the features that it uses far more than its siblings do. Only a share of its
+texts need show that signature, and the share is learnt too. Plain naive Bayes would take the lack
+of what only a minority has as overwhelming evidence against the domain.
 """
 
 from __future__ import annotations
@@ -19,16 +23,44 @@ _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 # Every text has this feature once. Like the vocabulary marker, it holds a space and is no token.
 _ALWAYS = "any text"
 _UNSEEN = 1e-9
+# A feature is in a signature if the documents that have it are spread this unevenly over the
+# siblings, and the domain uses it at this many times their rate.
+_MIN_G_STATISTIC, _MIN_RATE_RATIO = 12, 3
+
+
+@dataclass(frozen=True)
+class Signatures:
+    """Per node of the domain tree, the log rate ratios of its features and their total rate."""
+
+    weights: DataFrame  # Per hashed `feature`, a column for each node; at most `max_features` rows.
+    rates: Sequence[float]
+
+    def evidence(self, texts: DataFrame) -> DataFrame:
+        """As `evidence`, the log likelihood ratio that a text has each node's signature.
+
+        Rows that agree in the columns beside `text` must be copies, and are counted in `n_rows`.
+        """
+        n_rows = F.count_if(F.col("feature") == F.xxhash64(F.lit(_ALWAYS)))
+        ratios = [
+            F.sum(f"weight_{i}") / n_rows - F.col("n_tokens") * rate
+            for i, rate in enumerate(self.rates)
+        ]
+        return (
+            _features(texts)
+            .join(F.broadcast(self.weights), "feature")
+            .groupBy(*texts.drop("text").columns, "n_tokens")
+            .agg(n_rows.alias("n_rows"), F.array(*ratios).alias("evidence"))
+        )
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """For each node of the domain tree, the terms of its score among its siblings."""
+    """Per node of the domain tree: its signature, its examples, and the share that showed it."""
 
     domains: Sequence[str]
-    weights: DataFrame  # Per hashed `feature`, a column for each node; at most `max_features` rows.
-    priors: Sequence[float]
-    per_token: Sequence[float]
+    signatures: Signatures
+    n_examples: Sequence[float]
+    shares: Sequence[float]
 
     def posteriors(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Per `key` and `version` (a hash of the text): `n_rows`, `n_tokens` and `memberships`.
@@ -36,31 +68,18 @@ class DomainClassifier:
         Tokens are runs of letters and digits, or of other visible characters. The memberships are
         in the order of `domains` and sum to 1. A null or empty text gets the domains' priors.
         """
-        nodes = _nodes(self.domains)
-        texts = docs.select(
-            F.col(key).alias("key"),
-            F.xxhash64(text).alias("version"),
-            text_or_empty(text).alias("text"),
-        )
-        sums = (
-            _features(texts)
-            .join(F.broadcast(self.weights), "feature")
-            .groupBy("key", "version", "n_tokens")
-            .agg(
-                F.count_if(F.col("feature") == F.xxhash64(F.lit(_ALWAYS))).alias("n_rows"),
-                *[F.sum(f"weight_{i}").alias(f"sum_{i}") for i in range(len(nodes))],
-            )
-        )
-        scores = {
-            node: F.col(f"sum_{i}") / F.col("n_rows") + F.col("n_tokens") * slope + prior
-            for i, (node, prior, slope) in enumerate(zip(nodes, self.priors, self.per_token))
-        }
+        nodes, scores = _nodes(self.domains), {}
+        for i, (node, n_examples, share) in enumerate(zip(nodes, self.n_examples, self.shares)):
+            shown, hidden = F.col("evidence")[i] + math.log(share), F.lit(math.log(1 - share))
+            either = F.greatest(shown, hidden) + F.log1p(F.exp(-F.abs(shown - hidden)))
+            scores[node] = either + math.log(n_examples)
 
         def among_siblings(node: str) -> Column:
             return 1 / sum(F.exp(scores[other] - scores[node]) for other in _siblings(node, nodes))
 
         memberships = [math.prod(map(among_siblings, _nodes([name]))) for name in self.domains]
-        return sums.select(
+        texts = docs.select(F.col(key).alias("key"), *_versioned(text))
+        return self.signatures.evidence(texts).select(
             "key", "version", "n_rows", "n_tokens", F.array(*memberships).alias("memberships")
         )
 
@@ -69,61 +88,75 @@ def fit_domain_classifier(
     docs: DataFrame,
     labels: DataFrame,
     domains: Sequence[str],
-    max_examples: int = 8000,
+    max_examples: int = 5000,
     max_features: int = 50_000,
-    min_evidence: float = 12.0,
-    min_ratio: float = 3.0,
     key: str = "doc_id",
     text: str = "text",
 ) -> DomainClassifier:
     """Learn from at most `max_examples` rows of `labels` (`key`, `domain`), chosen by hash.
 
-    Each domain is scored against its largest sibling. A feature counts there only if the documents
-    that have it are spread unevenly over the two (a G statistic of `min_evidence`) and its rates in
-    them differ by `min_ratio`. Of those features, the `max_features` with most evidence are kept.
-
-    Labels that are null, not among `domains` or without a document are ignored, and repeated ones
-    count once. A domain without examples is never predicted; with none at all, siblings tie.
+    Labels that are null, not among `domains` or without a document are ignored, and copies of an
+    example count once. A domain without examples is never predicted; with none at all, siblings
+    tie. Of the features that pass as signatures, the `max_features` best attested are kept.
     """
-    nodes = _nodes(domains)
+    nodes, spark = _nodes(domains), docs.sparkSession
     if not domains or any(_parent(node) in domains for node in nodes):
         raise ValueError("give at least one domain, and none that contains another")
     chosen = labels.select(F.col(key).alias("key"), "domain").where(F.col("domain").isin(*domains))
     chosen = chosen.distinct().orderBy(F.xxhash64("key"), "domain").limit(max_examples)
-    texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-
-    uses = _features(texts.join(F.broadcast(chosen), "key")).groupBy("key", "domain", "feature")
-    tallies = []
-    for i, node in enumerate(nodes):
-        inside = F.concat("domain", F.lit("/")).startswith(f"{node}/")
+    texts = docs.select(F.col(key).alias("key"), *_versioned(text))
+
+    with Steps(spark) as steps:
+        examples = steps.table(texts.join(F.broadcast(chosen), "key").drop("key").distinct())
+        sizes = examples.agg(*[F.count_if(_is_in(node)) + _UNSEEN for node in nodes]).first()
+        signatures = _fit_signatures(examples, nodes, sizes, max_features, steps)
+        showing = [_is_in(node) & (F.col("evidence")[i] > 0) for i, node in enumerate(nodes)]
+        n_showing = signatures.evidence(examples).agg(*map(F.count_if, showing)).first()
+    shares = [(n + 0.5) / (size + 1) for n, size in zip(n_showing, sizes)]
+    return DomainClassifier(tuple(domains), signatures, tuple(sizes), shares)
+
+
+def _fit_signatures(
+    examples: DataFrame, nodes: list[str], sizes: Sequence[float], max_features: int, steps: Steps
+) -> Signatures:
+    tallies, numbers = [], range(len(nodes))
+    for i, inside in enumerate(map(_is_in, nodes)):
         tallies.append(F.count_if(inside).alias(f"docs_{i}"))
         tallies.append(F.sum(F.when(inside, F.col("count")).otherwise(0)).alias(f"uses_{i}"))
-    steps = Steps(docs.sparkSession)
-    counts = steps.table(uses.count().groupBy("feature").agg(*tallies))
-
-    numbers = range(len(nodes))
-    n_docs, n_uses = counts.agg(
-        F.array(*[F.zeroifnull(F.max(f"docs_{i}")) + _UNSEEN for i in numbers]),
-        F.array(*[F.zeroifnull(F.sum(f"uses_{i}")) + _UNSEEN for i in numbers]),
-    ).first()
-    columns, evidences = {}, [F.lit(0.0)]
+    uses = _features(examples).groupBy("version", "domain", "feature").count()
+    counts = steps.table(uses.groupBy("feature").agg(*tallies))
+    n_uses = counts.agg(*[F.zeroifnull(F.sum(f"uses_{i}")) + _UNSEEN for i in numbers]).first()
+
+    columns, supports = {}, []
     for i, node in enumerate(nodes):
-        base = max(map(nodes.index, _siblings(node, nodes)), key=n_docs.__getitem__)
-        rate, base_rate = (F.col(f"uses_{j}") / n_uses[j] + 0.5 / n_uses[base] for j in (i, base))
-        weight = F.log(rate / base_rate)
-        evidence = _g_statistic([F.col(f"docs_{j}") for j in (i, base)], [n_docs[i], n_docs[base]])
-        matters = (evidence >= min_evidence) & (F.abs(weight) >= math.log(min_ratio))
-        evidences.append(F.when(matters, evidence))
-        columns[f"weight_{i}"] = F.when(matters, weight)
-        columns[f"excess_{i}"] = F.when(matters, rate - base_rate)
-
-    ranked = counts.withColumn("evidence", F.greatest(*evidences)).where("evidence > 0")
-    ranked = ranked.orderBy(F.desc("evidence"), "feature").limit(max_features)
-    always = docs.sparkSession.range(1).select(F.xxhash64(F.lit(_ALWAYS)).alias("feature"))
+        # An only child is compared with itself, and so has no signature.
+        rest = [nodes.index(other) for other in _siblings(node, nodes) if other != node] or [i]
+        rate = F.col(f"uses_{i}") / n_uses[i]
+        elsewhere = (sum(F.col(f"uses_{j}") for j in rest) + 0.5) / sum(n_uses[j] for j in rest)
+        support = _g_statistic(
+            [F.col(f"docs_{i}"), sum(F.col(f"docs_{j}") for j in rest)],
+            [sizes[i], sum(sizes[j] for j in rest)],
+        )
+        belongs = (support >= _MIN_G_STATISTIC) & (rate >= _MIN_RATE_RATIO * elsewhere)
+        supports.append(F.when(belongs, support))
+        columns[f"weight_{i}"] = F.when(belongs, F.log(rate / elsewhere))
+        columns[f"excess_{i}"] = F.when(belongs, rate - elsewhere)
+
+    ranked = counts.withColumn("support", F.array_max(F.array(*supports))).where("support > 0")
+    ranked = ranked.orderBy(F.desc("support"), "feature").limit(max_features)
+    always = examples.sparkSession.range(1).select(F.xxhash64(F.lit(_ALWAYS)).alias("feature"))
     weights = ranked.withColumns(columns).select("feature", *columns)
-    weights = steps.table(weights.unionByName(always, allowMissingColumns=True).fillna(0))
-    per_token = weights.agg(*[-F.sum(f"excess_{i}") for i in numbers]).first()
-    return DomainClassifier(tuple(domains), weights, list(map(math.log, n_docs)), list(per_token))
+    weights = weights.unionByName(always, allowMissingColumns=True).fillna(0)
+    weights = Steps(examples.sparkSession).table(weights)
+    return Signatures(weights, tuple(weights.agg(*[F.sum(f"excess_{i}") for i in numbers]).first()))
+
+
+def _versioned(text: str) -> list[Column]:
+    return [F.xxhash64(text).alias("version"), text_or_empty(text).alias("text")]
+
+
+def _is_in(node: str) -> Column:
+    return F.concat("domain", F.lit("/")).startswith(f"{node}/")
 
 
 def _features(texts: DataFrame) -> DataFrame:

@@ -55,6 +55,17 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
     assert np.mean([domains[np.argmax(shares)] == domain for domain, shares in found]) > 0.95
 
 
+def test_a_text_need_not_have_what_only_a_minority_of_its_domain_has(spark):
+    # The rude and the spoilt texts are made up for the test.
+    rude = [prose(n, 300).replace(". ", " nitwit. ", 6) for n in range(60)]
+    spoilt = [prose(n, 300).replace(" ", " ### ") for n in range(60, 100)]
+    docs = documents(spark, rude + spoilt + [prose(n, 300) for n in range(100, 220)])
+    labels = spark.createDataFrame([(n, "rude" if n < 60 else "civil") for n in range(200)], LABELS)
+    found = fit_domain_classifier(docs, labels, ["rude", "civil"]).posteriors(docs)
+    chances = [shares[0] for _, shares in rows(found, "key", "memberships")]
+    assert min(chances[:60]) > 0.99 and max(chances[60:]) < 0.05
+
+
 def test_a_corpus_with_odd_rows_is_mixed(spark):
     english = [(n, prose(n, 120)) for n in range(90)]
     german = [(n, prose(n, 120, "de")) for n in range(100, 127)]
