@@ -7,6 +7,8 @@ harm. No rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from shoprelay.llm.line_dedup import dedup_lines
 from shoprelay.llm.mixing import fit_rates
 from shoprelay.llm.quality import fit_references, judge_quality
 from shoprelay.llm.queries import ENGLISH, JUNK, OTHER_LANGUAGES, TOXIC, domain_labels
+from shoprelay.session import build_session
 
 COLUMNS = list(TABLES["documents"])
 
@@ -85,3 +88,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = steps.table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("corpus", help="folder of the corpus's Parquet tables")
+    parser.add_argument("output", help="new folder for the token ids")
+    folders = parser.parse_args()
+    run(build_session(), folders.corpus).write.parquet(folders.output)

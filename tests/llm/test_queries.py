@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoprelay.llm import queries
+from shoprelay.llm.__main__ import parse
 from shoprelay.llm.frames import Steps, read_table
 from tests.helpers import SPECS, assert_same, rows
 from tests.llm.corpora import duck
@@ -61,3 +62,9 @@ def test_built_in_functions_do_all_the_work(spark, sample, monkeypatch, query):
     for frame in (*written, result):
         plan = frame._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "RDD", "Cartesian"))
+
+
+def test_the_command_line_names_a_job_that_renders_every_turn(spark, sample):
+    chosen = parse(["repaired_chats", sample, "unused"])
+    (n_turns,) = chosen.job(spark, chosen.corpus).agg(F.sum("n_turns")).first()
+    assert n_turns == read_table(spark, sample, "conversations").count()
