@@ -22,14 +22,20 @@ _STRUCTURE = {
     "display": ("blockquote figcaption figure pre", ""),
 }
 FURNITURE = {
-    "menu": ("nav", "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags"),
-    "header": ("header", "header masthead topbar"),
-    "footer": ("footer", "contentinfo copyright foot footer legal"),
-    "sidebar": ("aside", "aside complementary related share side sidebar social teaser widget"),
-    "notice": ("dialog", "alert banner consent cookie cookies gdpr modal notice popup"),
-    "advert": ("", "ad ads adsbygoogle advert advertisement promo sponsor sponsored"),
+    "menu": (
+        "nav",
+        "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toolbar topnav",
+    ),
+    "header": ("header", "header logo masthead topbar"),
+    "footer": ("footer", "colophon contentinfo copyright foot footer legal"),
+    "sidebar": (
+        "aside",
+        "aside complementary popular recommended related share side sidebar social trending widget",
+    ),
+    "notice": ("dialog", "alert banner consent cookie cookies dialog gdpr modal notice popup"),
+    "advert": ("", "ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored"),
     "form": ("form", "form login newsletter search signup subscribe"),
-    "comments": ("", "comment comments discussion replies reply respond responses"),
+    "comments": ("", "comment comments discussion disqus feedback replies reply respond responses"),
 }
 MARKS = {name: 1 << bit for bit, name in enumerate([*_STRUCTURE, *FURNITURE, "inline", "text"])}
 ANY_FURNITURE = sum(MARKS[name] for name in FURNITURE)

@@ -18,11 +18,11 @@ _BEFORE = ("header", "menu", "notice", "advert", "form", "sidebar")
 _WITHIN = ("advert", "sidebar", "form", "notice", "menu")
 _AFTER = ("comments", "sidebar", "advert", "form", "menu", "footer", "notice")
 
-# Start tags around an article, and around a page's columns; some of the latter mislead.
+# Start tags around an article, and around a page's columns; some of their classes mislead.
 _CONTAINERS = (
     "article",
     "article",
-    'article class="post"',
+    'article class="post tag-social"',
     "main",
     'div role="main"',
     'div id="content"',
@@ -111,7 +111,7 @@ class Layouts:
 
     def _furniture(self, kind: str, may_be_unnamed: bool = False) -> str:
         tag, words = FURNITURE[kind]
-        name = self._random.choice(words.split())
+        name = self._random.choice(words.split()) + self._random.choice(["", "", "-box", "-text"])
         named = f'{self._random.choice(["div", "section"])} class="{name}"'
         is_telling = kind in ("menu", "header")
         plainest = "div" if may_be_unnamed or is_telling else named

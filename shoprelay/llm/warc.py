@@ -109,7 +109,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_warc(archives: DataFrame, strict: bool = True) -> DataFrame:
-    """The `RECORDS` of the archives at each `path`, every archive in a task of its own.
+    """The `RECORDS` of the archives at each `path`, spread over as many tasks.
 
     Each record's length and digests are verified. A fault fails the read if it is `strict`, and is
     otherwise named in the record's `error`. The payload of a revisit is empty; it `refers_to` the
