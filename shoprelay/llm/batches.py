@@ -66,6 +66,13 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values, cut before each of the `starts`, without a copy."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts in order: runs of anything but ASCII white space."""

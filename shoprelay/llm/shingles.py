@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoprelay.llm.batches import Words, as_lists, slices, with_computed
+from shoprelay.llm.batches import Words, as_binaries, as_lists, slices, with_computed
 
 # The shingles of this much text are counted in one group.
 _TEXT_BYTES_PER_RANGE = 8 << 20
@@ -29,7 +29,8 @@ def shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     is that similar to no single document. Its fingerprint is null and its shingles are left out.
 
     Finding those documents is the only step that shuffles every shingle. They travel in packed
-    blocks, one per range of hash values, at about five bytes each.
+    blocks, one per slice of text and range of hash values: five bytes a shingle, and a row's
+    overhead a block, which weighs more as a larger corpus has more ranges.
     """
     texts = texts.withColumn("owner", F.coalesce("key", F.lit(0)))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -78,13 +79,16 @@ def _pack(batches: Iterator[pa.RecordBatch], width: int, n_ranges: int) -> Itera
 
         ranges = ((hashes >> 32) % n_ranges).astype(np.min_scalar_type(n_ranges))
         order = np.argsort(ranges, kind="stable")
-        blocks = np.split(order, np.flatnonzero(np.diff(ranges[order])) + 1)
+        ranges, owners, hashes = ranges[order].astype(np.int64), owners[order], hashes[order]
+        starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+        differences = np.diff(owners, prepend=0)
+        differences[starts] = owners[starts]
         yield pa.record_batch(
             {
-                "range": [int(ranges[block[0]]) for block in blocks],
-                "hashes": [hashes[block].astype("<u4").tobytes() for block in blocks],
-                "owners": [np.diff(owners[block], prepend=0).tobytes() for block in blocks],
-                "surplus": [share.tobytes() for share in np.array_split(surplus, len(blocks))],
+                "range": ranges[starts],
+                "hashes": as_binaries(hashes.astype("<u4"), starts),
+                "owners": as_binaries(differences, starts),
+                "surplus": as_binaries(surplus, starts * len(surplus) // len(hashes)),
             }
         )
 
