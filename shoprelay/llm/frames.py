@@ -56,8 +56,8 @@ def spare_name(rows: DataFrame, name: str = "_result") -> str:
 
 
 def text_or_empty(column: str) -> Column:
-    """The column as text, with null as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The column as text, with null as empty and any bytes that are not UTF-8 replaced."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
