@@ -24,7 +24,7 @@ _DIALECT = {
 
 # With CRLF, Spark's writer and reader also rewrite the line breaks inside cells. Such files are
 # therefore written as plain text, and kept small enough to be read whole.
-_CRLF_FILE_RECORDS = 50_000
+_CRLF_FILE_RECORDS, _CRLF_FILE_BYTES = 50_000, 128 << 20
 
 
 def write_csv(records: DataFrame, folder: str, line_ending: str = "LF") -> None:
@@ -34,10 +34,13 @@ def write_csv(records: DataFrame, folder: str, line_ending: str = "LF") -> None:
         blank = '""' if len(records.columns) == 1 else ""
         as_cells(records).write.options(**_DIALECT, emptyValue=blank).csv(folder)
         return
-    end, starts_file = LINE_ENDINGS[line_ending], position_in_partition() % _CRLF_FILE_RECORDS == 0
+    end, record = LINE_ENDINGS[line_ending], csv_record(records.schema)
+    (longest,) = records.agg(F.max(F.octet_length(record))).first()
+    per_file = max(min(_CRLF_FILE_RECORDS, _CRLF_FILE_BYTES // (longest or 1)), 1)
+    starts_file = position_in_partition() % per_file == 0
     header = F.when(starts_file, csv_header(records.columns) + end).otherwise("")
-    lines = records.select(F.concat(header, csv_record(records.schema)))
-    lines.write.options(lineSep=end, maxRecordsPerFile=_CRLF_FILE_RECORDS).text(folder)
+    lines = records.select(F.concat(header, record))
+    lines.write.options(lineSep=end, maxRecordsPerFile=per_file).text(folder)
 
 
 def read_csv(

@@ -63,3 +63,11 @@ def test_results_are_counted_by_record_and_not_by_line(spark, folder):
     ]
     frame = spark.createDataFrame(replies, ["object_name", "chunk_id", "accepted", "rejected"])
     assert rows(combine_results(frame, folder, "note")) == [("order", 2, 3, 1, 13)]
+
+
+def test_files_that_are_read_whole_stay_small_with_long_records(spark, folder, monkeypatch):
+    monkeypatch.setattr(csv_files, "_CRLF_FILE_BYTES", 5000)
+    notes = spark.range(20, numPartitions=1).selectExpr("repeat('é', 500) AS note")
+    csv_files.write_csv(notes, folder.path, "CRLF")
+    assert len(list(Path(folder.path).glob("part-*"))) == 4
+    assert csv_files.read_csv(spark, folder.path, ["note"], "CRLF").count() == 20
