@@ -7,6 +7,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Callable, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprelay.llm.batches import as_lists, offsets_of, with_computed
+from shoprelay.llm.batches import as_binaries, as_lists, offsets_of, with_computed
 from shoprelay.llm.byte_pairs import MergeTable
 from shoprelay.llm.frames import text_or_empty
 
@@ -164,13 +165,12 @@ class Codec:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (levels[:-1] > levels[1:]) & (levels[1:] > 0)
         is_cut[bounds] = True
-        for start, end in zip(bounds, bounds[1:]):
+        for start, end in pairwise(bounds):
             for special in self._specials.finditer(data, start, end):
                 is_cut[special.start() : special.end()] = False
                 is_cut[list(special.span())] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), cuts.searchsorted(bounds)
+        starts = np.flatnonzero(is_cut[:-1])
+        return as_binaries(np.frombuffer(data, np.uint8), starts), starts.searchsorted(bounds)
 
     def _words(self, text: str) -> list[str]:
         if text.isascii() or "Cn" not in map(unicodedata.category, text):
@@ -179,17 +179,16 @@ class Codec:
         return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
     def _learn(self, pieces: Sequence[bytes]) -> None:
-        split = {piece: [word.encode() for word in self._words(piece.decode())] for piece in pieces}
-        new = list({word for words in split.values() for word in words if word not in self._memo})
-        for word, ids in zip(new, self.table.encode(new)):
-            self._remember(word, array("i", ids).tobytes())
-        for piece, words in split.items():
+        memo, split = self._memo, [self._words(piece.decode()) for piece in pieces]
+        new = [word for word in map(str.encode, set(chain(*split))) if word not in memo]
+        tokens, owners = self.table.encode(new)
+        packed, cuts = tokens.astype(np.int32).tobytes(), 4 * offsets_of(np.bincount(owners))
+        learnt = dict(zip(new, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
+        memo |= learnt
+        for piece, words in zip(pieces, split):
             if len(words) > 1:
-                self._remember(piece, b"".join(self._memo[word] for word in words))
-
-    def _remember(self, piece: bytes, packed_ids: bytes) -> None:
-        self._memo[piece] = packed_ids
-        self._memo_bytes += len(piece) + len(packed_ids) + _ENTRY_BYTES
+                memo[piece] = learnt[piece] = b"".join([memo[word.encode()] for word in words])
+        self._memo_bytes += sum(map(len, [*learnt, *learnt.values()])) + _ENTRY_BYTES * len(learnt)
 
     def _forget(self) -> None:
         self._memo = {text: array("i", [token]).tobytes() for text, token in self._special.items()}

@@ -1,4 +1,4 @@
-"""Byte-pair encoding of words by speculation and verification.
+"""Byte-pair encoding of many words at once, by speculation and verification.
 
 A sequence of tokens is the encoding of its bytes exactly if each adjacent pair is the encoding of
 its own bytes (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So the greedy
@@ -8,69 +8,113 @@ longest match can be checked pair by pair, and only the words that fail need rea
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping, Sequence
-from itertools import chain
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
-_NEVER = np.iinfo(np.int64).max
+from shoprelay.llm.batches import offsets_of
+
+# Tokens, each with the number of its word.
+Tokens = tuple[np.ndarray, np.ndarray]
+
+_NONE = np.iinfo(np.int32).max
+# Words up to this many bytes are merged side by side, which takes time quadratic in their length.
+_SHORT_WORD = 48
+
+
+class _PairMap:
+    """A hash table from pairs of numbers to a number, which is read an array at a time."""
+
+    def __init__(self, entries: Mapping[tuple[int, int], int]):
+        keys = np.array([left << 32 | right for left, right in entries], np.int64)
+        self._bits = len(keys).bit_length() + 2
+        self._keys = np.full(2**self._bits + len(keys), -1)
+        self._values = np.full(len(self._keys), _NONE)
+        for slot, key, value in zip(self._home(keys).tolist(), keys, entries.values()):
+            while self._keys[slot] >= 0:
+                slot += 1
+            self._keys[slot], self._values[slot] = key, value
+
+    def get(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The value of each pair, or `_NONE`."""
+        keys = (left << 32 | right).ravel()
+        slots = self._home(keys)
+        found = self._keys[slots]
+        searching = np.flatnonzero((found != keys) & (found >= 0))
+        while len(searching):
+            slots[searching] += 1
+            found = self._keys[slots[searching]]
+            searching = searching[(found != keys[searching]) & (found >= 0)]
+        return self._values[slots].reshape(left.shape)
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * 0x2545F4914F6CDD1D >> 64 - self._bits) + 2 ** (self._bits - 1)
 
 
 class MergeTable:
     """A vocabulary that has every single byte, and its merges in order of rank."""
 
     def __init__(self, ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]):
-        self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
+        self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)])
         triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
-        self._merges = {(a, b): (rank, joined) for rank, (a, b, joined) in enumerate(triples)}
+        self._rank_of = {(left, right): rank for rank, (left, right, _) in enumerate(triples)}
+        self._ranks = _PairMap(self._rank_of)
 
         lefts, rights, joined = np.array(triples, np.int64).reshape(-1, 3).T
-        ranks = np.arange(len(joined))
+        ranks, self._joined = np.arange(len(joined)), joined
         # Per token: the rank of the merge that makes it and its two parts, or -1 for a byte.
         self._made, self._left, self._right = np.full((3, max(ids.values()) + 1), -1)
         self._made[joined], self._left[joined], self._right[joined] = ranks, lefts, rights
         parts_made = np.maximum(self._made[lefts], self._made[rights])
         if (self._made[joined] != ranks).any() or (parts_made >= ranks).any():
             raise ValueError("each token must come from one merge, after those of its parts")
-        order = np.argsort(lefts << 32 | rights)
-        self._pairs = np.append((lefts << 32 | rights)[order], _NEVER)
-        self._pair_ranks = np.append(order, _NEVER)
 
         # Merging may never arrive at a token, even from its own bytes. Such ones are not proposed.
-        sound = set(self._byte_ids)
-        for (a, b, token), holds in zip(triples, self.compatible(lefts, rights, ranks)):
-            if holds and a in sound and b in sound:
+        sound = set(self._byte_ids.tolist())
+        for (left, right, token), holds in zip(triples, self.compatible(lefts, rights, ranks)):
+            if holds and left in sound and right in sound:
                 sound.add(token)
-        self._prefixes = {text[:n]: -1 for text in ids for n in range(1, len(text) + 1)}
-        self._prefixes |= {text: token for text, token in ids.items() if token in sound}
-
-    def encode(self, words: Sequence[bytes]) -> list[list[int]]:
-        """The tokens of each word."""
-        encoded = [self.propose(word) for word in words]
-        tokens = np.fromiter(chain.from_iterable(encoded), np.int64)
-        owners = np.repeat(np.arange(len(words)), np.fromiter(map(len, encoded), np.int64))
+        # The first 256 nodes of the trie are the bytes.
+        prefixes = {text[:n] for text in ids for n in range(2, len(text) + 1)}
+        nodes = {text: n for n, text in enumerate([*(bytes([b]) for b in range(256)), *prefixes])}
+        self._edges = _PairMap({(nodes[text[:-1]], text[-1]): nodes[text] for text in prefixes})
+        self._token_at = np.array([ids[text] if ids.get(text) in sound else -1 for text in nodes])
+
+    def encode(self, words: Sequence[bytes]) -> Tokens:
+        """The tokens of all words, in order."""
+        tokens, owners = self.propose(words)
         seams = np.flatnonzero(owners[1:] == owners[:-1])
-        holds = self.compatible(tokens[seams], tokens[seams + 1])
-        for failed in np.unique(owners[seams[~holds]]).tolist():
-            encoded[failed] = self.merge(words[failed])
-        return encoded
-
-    def propose(self, word: bytes) -> list[int]:
-        """The longest token at the start, then the longest after that, and so on."""
-        tokens, start, lookup = [], 0, self._prefixes.get
-        while start < len(word):
-            for end in range(start + 1, len(word) + 1):
-                token = lookup(word[start:end])
-                if token is None:
-                    break
-                if token >= 0:
-                    longest, after = token, end
-            tokens.append(longest)
-            start = after
-        return tokens
+        has_failed = np.zeros(len(words), bool)
+        has_failed[owners[seams[~self.compatible(tokens[seams], tokens[seams + 1])]]] = True
+        failed, stands = np.flatnonzero(has_failed), ~has_failed[owners]
+        merged, numbers = self.merge([words[number] for number in failed.tolist()])
+        return _in_order([(tokens[stands], owners[stands]), (merged, failed[numbers])])
+
+    def propose(self, words: Sequence[bytes]) -> Tokens:
+        """Of each word, the longest token at its start, then the longest after that, and so on."""
+        data, bounds = _laid_out(words)
+        owners = np.repeat(np.arange(len(words)), np.diff(bounds))
+        word_ends = bounds[1:][owners]
+
+        # The trie is walked from every byte at once.
+        starts, nodes, length = np.arange(len(data)), data.astype(np.int64), 1
+        longest, after = self._byte_ids[data], starts + 1
+        while len(starts):
+            nodes = self._edges.get(nodes, data.take(starts + length, mode="clip"))
+            goes_on = np.flatnonzero((nodes != _NONE) & (starts + length < word_ends[starts]))
+            starts, nodes, length = starts[goes_on], nodes[goes_on], length + 1
+            tokens = self._token_at[nodes]
+            matched = starts[tokens >= 0]
+            longest[matched], after[matched] = tokens[tokens >= 0], matched + length
+
+        is_taken, starts = np.zeros(len(data), bool), bounds[:-1]
+        while len(starts):
+            is_taken[starts] = True
+            starts = after[starts][after[starts] < word_ends[starts]]
+        return longest[is_taken], owners[is_taken]
 
     def compatible(
-        self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int = _NEVER
+        self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int = _NONE
     ) -> np.ndarray:
         """For each pair of tokens, whether no merge of a rank below `limit` would cross its seam.
 
@@ -79,9 +123,7 @@ class MergeTable:
         """
         holds, pending = np.ones(len(left), bool), np.arange(len(left))
         while len(pending):
-            pairs = left << 32 | right
-            at = np.searchsorted(self._pairs, pairs)
-            crosses = (self._pairs[at] == pairs) & (self._pair_ranks[at] < limit)
+            crosses = self._ranks.get(left, right) < limit
             holds[pending[crosses]] = False
             goes_on = ~crosses & (np.maximum(self._made[left], self._made[right]) >= 0)
             pending, left, right = pending[goes_on], left[goes_on], right[goes_on]
@@ -91,21 +133,58 @@ class MergeTable:
             right = np.where(left_is_later, right, self._left[right])
         return holds
 
-    def merge(self, word: bytes) -> list[int]:
-        """The exact encoding: join the adjacent pair of lowest rank, until none can be joined."""
-        tokens: list[int | None] = [None, *(self._byte_ids[byte] for byte in word), None]
+    def merge(self, words: Sequence[bytes]) -> Tokens:
+        """The exact encodings: join the adjacent pair of lowest rank, until none can be joined."""
+        parts = list(self._merge_short(words))
+        for number, word in enumerate(words):
+            if len(word) > _SHORT_WORD:
+                tokens = self._merge_long(word)
+                parts.append((tokens, np.full(len(tokens), number)))
+        return _in_order(parts)
+
+    def _merge_short(self, words: Sequence[bytes]) -> Iterator[Tokens]:
+        """Words are rows of a matrix that loses a column a step. Each joins at its own length."""
+        data, bounds = _laid_out(words)
+        sizes, tokens, owners = np.diff(bounds), np.empty(0, np.int64), np.empty(0, np.int64)
+        for width in range(_SHORT_WORD, 0, -1):
+            joining, columns = np.flatnonzero(sizes == width), np.arange(width)
+            spelt = self._byte_ids[data[bounds[joining, None] + columns]]
+            tokens = np.vstack([tokens.reshape(-1, width), spelt])
+            owners = np.concatenate([owners, joining])
+            ranks = self._ranks.get(tokens[:, :-1], tokens[:, 1:])
+            lowest = ranks.min(axis=1, initial=_NONE)
+            is_done = lowest == _NONE
+            yield tokens[is_done].ravel(), np.repeat(owners[is_done], width)
+            tokens, owners = tokens[~is_done], owners[~is_done]
+            if len(tokens):
+                at = ranks[~is_done].argmin(axis=1)
+                tokens[np.arange(len(at)), at] = self._joined[lowest[~is_done]]
+                tokens = tokens[columns != at[:, None] + 1]
+
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        tokens = [None, *self._byte_ids[np.frombuffer(word, np.uint8)].tolist(), None]
         before, after = list(range(-1, len(word) + 1)), list(range(1, len(word) + 3))
-        lookup = self._merges.get
-        queue = [(m, at) for at, pair in enumerate(zip(tokens, tokens[1:])) if (m := lookup(pair))]
-        heapq.heapify(queue)
+        ranks = map(self._rank_of.get, zip(tokens, tokens[1:]))
+        queue = sorted((rank, at) for at, rank in enumerate(ranks) if rank is not None)
         while queue:
-            merge, at = heapq.heappop(queue)
-            if lookup((tokens[at], tokens[after[at]])) != merge:
+            rank, at = heapq.heappop(queue)
+            if self._rank_of.get((tokens[at], tokens[after[at]])) != rank:
                 continue
-            tokens[at], tokens[after[at]] = merge[1], None
+            tokens[at], tokens[after[at]] = int(self._joined[rank]), None
             after[at] = after[after[at]]
             before[after[at]] = at
             for place in (before[at], at):
-                if merge := lookup((tokens[place], tokens[after[place]])):
-                    heapq.heappush(queue, (merge, place))
-        return [token for token in tokens if token is not None]
+                if (rank := self._rank_of.get((tokens[place], tokens[after[place]]))) is not None:
+                    heapq.heappush(queue, (rank, place))
+        return np.array([token for token in tokens if token is not None])
+
+
+def _laid_out(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, words), np.int64)
+    return np.frombuffer(b"".join(words), np.uint8), offsets_of(sizes)
+
+
+def _in_order(parts: Sequence[Tokens]) -> Tokens:
+    tokens, owners = map(np.concatenate, zip(*parts))
+    order = np.argsort(owners, kind="stable")
+    return tokens[order], owners[order]

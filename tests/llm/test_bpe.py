@@ -28,6 +28,11 @@ def library_ids(text):
     return LIBRARY.encode(text or "", add_special_tokens=False).ids
 
 
+def by_word(encoded):
+    tokens, owners = encoded
+    return [part.tolist() for part in np.split(tokens, np.flatnonzero(np.diff(owners)) + 1)]
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=4)).map("".join), min_size=1))
 def test_any_texts_encode_as_in_the_library_and_come_back(texts):
@@ -47,19 +52,23 @@ def test_a_pair_is_compatible_exactly_if_merging_reproduces_it(seed):
             texts.append(left + right)
             merges.append((left, right))
     table = MergeTable(ids, merges)
-    sound = [text for text in texts if table.merge(text) == [ids[text]]]
-    assert sound == [text for text in texts if table.propose(text) == [ids[text]]]
-    pairs = list(product(sound, repeat=2))
-    holds = table.compatible(*np.array([(ids[a], ids[b]) for a, b in pairs]).T)
-    assert holds.tolist() == [table.merge(a + b) == [ids[a], ids[b]] for a, b in pairs]
+    sound = [text for text, found in zip(texts, by_word(table.merge(texts))) if len(found) == 1]
+    assert sound == [text for text in texts if by_word(table.propose([text])) == [[ids[text]]]]
+    pairs = [[ids[a], ids[b]] for a, b in product(sound, repeat=2)]
+    merged = by_word(table.merge([a + b for a, b in product(sound, repeat=2)]))
+    holds = table.compatible(*np.array(pairs).T)
+    assert holds.tolist() == [found == pair for found, pair in zip(merged, pairs)]
 
 
 def test_only_words_with_a_wrong_proposal_are_merged(monkeypatch):
-    table, words = CODEC.table, [f" {word}".encode() for word in prose(1, 500).split()]
-    wrong = [word for word in words if table.propose(word) != table.merge(word)]
-    merged = []
-    monkeypatch.setattr(table, "merge", merged.append)
-    table.encode(words)
+    texts = prose(1, 500).replace(".", "").split()
+    texts += ["".join(texts)[:length] for length in range(1, 120)]
+    table, words = CODEC.table, [text.encode() for text in texts]
+    proposals = zip(words, by_word(table.propose(words)))
+    wrong = [word for word, proposed in proposals if proposed != library_ids(word.decode())]
+    merged, merge = [], table.merge
+    monkeypatch.setattr(table, "merge", lambda failed: merged.extend(failed) or merge(failed))
+    assert by_word(table.encode(words)) == list(map(library_ids, texts))
     assert merged == wrong and 0 < len(wrong) < len(words)
 
 
