@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from shoprelay.llm.frames import Steps, let, with_joined
 from shoprelay.operators.joins import lookup
 
-_BLANKS = " \t\r\x0b\x0c"
 _GAP = ""  # No word is empty.
 
 
@@ -27,10 +26,10 @@ def dedup_lines(
     """Every row, with repeated lines cut from its text and counted.
 
     Lines end at line feeds and are ordered by `key`, then by position. They are compared as
-    sequences of words, which spaces and tabs separate. A line goes if an earlier one, kept or not,
-    has the same words (`n_exact_lines`), or if both have `min_words` or more and differ by at most
-    `max_edits` inserted, deleted or replaced words (`n_near_lines`). Other lines stay as they
-    are. A line of n words has about (2n) ** max_edits variants, so keep that bound small.
+    sequences of words, which spaces, tabs and carriage returns separate. A line goes if an earlier
+    one, kept or not, has the same words (`n_exact_lines`), or if both have `min_words` or more and
+    differ by at most `max_edits` inserted, deleted or replaced words (`n_near_lines`). Other lines
+    stay as they are. A line of n words has about (2n) ** max_edits variants, so keep that small.
 
     Blank lines always stay. A null text stays null, and a text that loses all lines is empty.
     A null key comes first. Rows with one key are ordered by a hash of their text; if that is equal
@@ -43,7 +42,7 @@ def dedup_lines(
     texts = docs.select(identity.alias("doc"), F.col(text).alias("text"))
 
     with Steps(docs.sparkSession) as steps:
-        lines = steps.table(_fingerprinted_lines(texts, max_edits, min_words))
+        lines = steps.table(_fingerprinted_lines(texts, max_edits, min_words)).where("NOT is_blank")
         firsts = steps.table(
             lines.groupBy("hash_a", "hash_b").agg(
                 F.min("place").alias("first"),
@@ -83,47 +82,55 @@ def _without(text: str, numbers: Column) -> Column:
 
 
 def _tidied(line: Column) -> Column:
-    """The line's words, joined by single spaces."""
-    line = F.btrim(line, F.lit(_BLANKS))
-    is_loose = line.contains("  ") | line.contains("\t")
-    return F.when(is_loose, F.regexp_replace(line, "[ \t]+", " ")).otherwise(line)
+    """The line's words, joined by single spaces. Most lines already are."""
+    has_margin = line.startswith(" ") | line.endswith(" ")
+    is_loose = has_margin | line.contains("  ") | line.contains("\t") | line.contains("\r")
+    return F.when(is_loose, F.trim(F.regexp_replace(line, "[ \t\r]+", " "))).otherwise(line)
 
 
 def _fingerprinted_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """The `place`, 128-bit hash and `anchors` of every line that is not blank."""
+    """The `place`, 128-bit hash and `anchors` of every line, and whether it `is_blank`."""
+    n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     lines = (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.btrim("line", F.lit(_BLANKS)) != "")
         .select(F.struct("doc", "number").alias("place"), _tidied(F.col("line")).alias("line"))
-        .withColumn("words", F.split("line", " "))
+        .withColumn("n_words", n_spaces + 1)
     )
-    anchors = _anchors(F.col("words"), max_edits, min_words)
+    anchors = _anchors(F.col("line"), F.col("n_words"), max_edits, min_words)
     return lines.select(
         "place",
         F.xxhash64("line").alias("hash_a"),
         F.xxhash64(F.lit(1), "line").alias("hash_b"),
-        F.when(F.size("words") >= min_words, anchors).alias("anchors"),
+        F.when(F.col("n_words") >= min_words, anchors).alias("anchors"),
+        (F.col("line") == "").alias("is_blank"),
     )
 
 
-def _anchors(words: Column, max_edits: int, min_words: int) -> Column:
+def _anchors(line: Column, n_words: Column, max_edits: int, min_words: int) -> Column:
     """Hashed stretches of a line, one of which it shares with any line within the edit bound.
 
     Of max_edits + 1 separate stretches of the shorter line, one is free of edits: the head, the
     tail, or an inner one, which may have moved. Their width is rounded down to a power of two, so
     that a line has to allow for at most two widths.
     """
-    anchors = []
-    for shorter in (F.size(words), F.greatest(F.size(words) - max_edits, F.lit(min_words))):
-        share = (shorter / (max_edits + 1)).cast("long")
-        width = F.pow(F.lit(2), F.length(F.bin(share)) - 1).cast("int")
-        starts = [(0, F.lit(1)), (max_edits, -width)] + [
-            (stretch, F.greatest(stretch * width + 1 + shift, F.lit(1)))
-            for stretch in range(1, max_edits)
+
+    def width_for(length: Column) -> Column:
+        share = (length / (max_edits + 1)).cast("long")
+        return F.pow(F.lit(2), F.length(F.bin(share)) - 1).cast("int")
+
+    def words(text: Column, count: Column) -> Column:
+        return F.call_function("substring_index", text, F.lit(" "), count)
+
+    def hashed(width: Column) -> Column:
+        stretches = [(0, words(line, width)), (max_edits, words(line, -width))] + [
+            (n, words(words(line, (n + 1) * width + shift), -width))
+            for n in range(1, max_edits)
             for shift in range(-max_edits, max_edits + 1)
         ]
-        anchors += [F.xxhash64(F.lit(n), F.slice(words, start, width)) for n, start in starts]
-    return F.array_distinct(F.array(*anchors))
+        return F.array(*[F.xxhash64(F.lit(n), stretch) for n, stretch in stretches])
+
+    own, least = width_for(n_words), width_for(F.greatest(n_words - max_edits, F.lit(min_words)))
+    return F.array_union(hashed(own), F.when(least < own, hashed(least)).otherwise(F.array()))
 
 
 def _suspects(texts: DataFrame, firsts: DataFrame, steps: Steps) -> DataFrame:
