@@ -79,6 +79,7 @@ def with_joined(
     """
     name = spare_name(rows)
     match = F.col(name)
-    packed = results.select(F.struct("*").alias(name))
+    # The results grow with the rows, and their lists are far larger in memory than in their files.
+    packed = results.select(F.struct("*").alias(name)).hint("merge")
     joined = rows.join(packed, [match[key].eqNullSafe(value) for key, value in on.items()], "left")
     return joined.withColumns(dict(columns(match))).drop(name)
