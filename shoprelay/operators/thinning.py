@@ -62,7 +62,7 @@ def thin(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> DataFram
         ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
         return reduce(lambda some, more: some.bitwiseOR(more), ones)
 
-    wanted = keys[0].cast(rows.select(key).schema[0].dataType)
+    wanted = keys[0].cast(rows.select(key).dtypes[0][1])
     words = keys.groupBy(word(wanted).alias("_word")).agg(F.bit_or(bits(wanted)).alias("_bits"))
     passes = (word(key) == F.col("_word")) & (bits(key).bitwiseAND(F.col("_bits")) == bits(key))
     return rows.join(F.broadcast(words), passes, "left_semi")
