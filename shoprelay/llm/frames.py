@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoprelay.storage.folders import Scratch
@@ -55,6 +55,17 @@ def spare_name(rows: DataFrame, name: str = "_result") -> str:
     return name
 
 
+def sample_by_hash(rows: DataFrame, size: int, seed: int = 0) -> list[Row]:
+    """At most `size` distinct rows: those with the smallest hashes, in that order.
+
+    The bound is found on the hashes alone, so that no task sends in rows that are then not taken.
+    """
+    rank = F.xxhash64(F.lit(seed), *rows.columns)
+    smallest = rows.select(rank.alias("rank")).orderBy("rank").limit(size)
+    (bound,) = smallest.agg(F.max("rank")).first()
+    return rows.where(rank <= bound).distinct().orderBy(rank).take(size)
+
+
 def text_or_empty(column: str) -> Column:
     """The column as text, with null as empty and any bytes that are not UTF-8 replaced."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

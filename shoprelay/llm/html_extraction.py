@@ -18,7 +18,7 @@ from shoprelay.llm.batches import offsets_of, with_computed
 from shoprelay.llm.boosting import BoostedTrees
 from shoprelay.llm.dom import ANY_FURNITURE, KNOWN, MARKS, Forest
 from shoprelay.llm.dom_features import node_features
-from shoprelay.llm.frames import text_or_empty
+from shoprelay.llm.frames import sample_by_hash, text_or_empty
 from shoprelay.llm.layouts import Layouts
 
 # Few enough pages for their features to stay in the processor's cache while the trees read them.
@@ -40,8 +40,7 @@ def fit_extractor(
     """
     small = pages.select(text_or_empty(html).alias("html"))
     small = small.where(F.octet_length("html").between(1, max_page_bytes))
-    sample = [row.html for row in small.orderBy(F.xxhash64("html")).take(max_pages)]
-    return train(sample, n_layouts)
+    return train([row.html for row in sample_by_hash(small, max_pages)], n_layouts)
 
 
 def train(pages: Sequence[str], n_layouts: int) -> BoostedTrees:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoprelay.llm.batches import as_lists, offsets_of, slices, with_computed
-from shoprelay.llm.frames import Steps
+from shoprelay.llm.frames import Steps, sample_by_hash
 from shoprelay.llm.stable_hashing import HashTables, tune
 from shoprelay.operators.joins import lookup
 
@@ -130,8 +130,7 @@ def build_index(
 
     samples, neighbours = np.ones((1, dimension)), np.ones((1, 1, dimension))
     if n_rows > 1:
-        chosen = usable.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).take(n_samples)
-        samples = np.array([row.vector for row in chosen])
+        samples = np.array([row.vector for row in sample_by_hash(usable, n_samples, seed)])
         neighbours = _true_neighbours(usable, samples, k + 1)[:, 1:]
     tables = tune(samples, neighbours, recall, n_tables, max_probes, seed)
 
