@@ -17,7 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprelay.llm.frames import Steps, text_or_empty
+from shoprelay.llm.frames import Steps, lasting, text_or_empty
+
+MAX_EXAMPLES = 5000
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 # Every text has this feature once. Like the vocabulary marker, it holds a space and is no token.
@@ -88,7 +90,7 @@ def fit_domain_classifier(
     docs: DataFrame,
     labels: DataFrame,
     domains: Sequence[str],
-    max_examples: int = 5000,
+    max_examples: int = MAX_EXAMPLES,
     max_features: int = 50_000,
     key: str = "doc_id",
     text: str = "text",
@@ -147,7 +149,7 @@ def _fit_signatures(
     always = examples.sparkSession.range(1).select(F.xxhash64(F.lit(_ALWAYS)).alias("feature"))
     weights = ranked.withColumns(columns).select("feature", *columns)
     weights = weights.unionByName(always, allowMissingColumns=True).fillna(0)
-    weights = Steps(examples.sparkSession).table(weights)
+    weights = lasting(weights)
     return Signatures(weights, tuple(weights.agg(*[F.sum(f"excess_{i}") for i in numbers]).first()))
 
 

@@ -48,6 +48,11 @@ class Steps(Scratch):
             settings.set(_RELEASE_SHUFFLES, before)
 
 
+def lasting(rows: DataFrame) -> DataFrame:
+    """The rows, written where they outlast the `Steps` that they were computed from."""
+    return Steps(rows.sparkSession).table(rows)
+
+
 def spare_name(rows: DataFrame, name: str = "_result") -> str:
     """A column name that the table does not have."""
     while name in map(str.lower, rows.columns):
@@ -71,6 +76,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def characters(text: Column) -> Column:
+    """The text's code points."""
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once even where it is used inside a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

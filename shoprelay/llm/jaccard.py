@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoprelay.llm.frames import Steps, spare_name, text_or_empty, with_joined
+from shoprelay.llm.frames import Steps, lasting, spare_name, text_or_empty, with_joined
 from shoprelay.llm.shingles import shingle_sets
 from shoprelay.operators.graph import connected_components
 from shoprelay.operators.joins import lookup
@@ -67,7 +67,7 @@ def drop_near_copies(
     firsts = groups.where("key <=> first.key AND version = first.version")
     on, n_rows = _identity(key, text), spare_name(docs, "n_rows")
     counts = firsts.groupBy(*on).agg(F.least(F.count("*"), F.max("component_size")).alias("n"))
-    counts = Steps(docs.sparkSession).table(counts)
+    counts = lasting(counts)
     kept = with_joined(docs, counts, on, lambda match: {n_rows: match.n}).where(F.col(n_rows) > 0)
     if not counts.where("n > 1").isEmpty():
         twins = Window.partitionBy(*on.values()).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
@@ -104,7 +104,7 @@ def _groups(
         linked = lookup(linkable.drop("first"), names, "fingerprint")
         alone = rows.where("fingerprint IS NULL").withColumn("component_size", F.lit(1))
         columns = ["key", "version", "n_shingles", "first", "component_size"]
-        return Steps(docs.sparkSession).table(linked.select(columns).union(alone.select(columns)))
+        return lasting(linked.select(columns).union(alone.select(columns)))
 
 
 def _distinct_sets(rows: DataFrame, percent: int, n_orders: int) -> DataFrame:

@@ -11,17 +11,27 @@ Only built-in Spark functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoprelay.llm.frames import Steps, let, with_joined
+from shoprelay.llm.frames import Steps, characters, lasting, let, with_joined
 from shoprelay.operators.joins import lookup
 
+# Turns a line into the units that are edited, joined by single spaces.
+Spacing = Callable[[Column], Column]
+
 _GAP = ""  # No word is empty.
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 1, min_words: int = 8, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_words: int = 8,
+    by_character: bool = False,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Every row, with repeated lines cut from its text and counted.
 
@@ -30,6 +40,7 @@ def dedup_lines(
     one, kept or not, has the same words (`n_exact_lines`), or if both have `min_words` or more and
     differ by at most `max_edits` inserted, deleted or replaced words (`n_near_lines`). Other lines
     stay as they are. A line of n words has about (2n) ** max_edits variants, so keep that small.
+    With `by_character`, each character and each break between words counts as a word instead.
 
     Blank lines always stay. A null text stays null, and a text that loses all lines is empty.
     A null key comes first. Rows with one key are ordered by a hash of their text; if that is equal
@@ -40,9 +51,11 @@ def dedup_lines(
         raise ValueError("max_edits must be at least 0 and less than min_words")
     identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("version"))
     texts = docs.select(identity.alias("doc"), F.col(text).alias("text"))
+    spaced = _spelt_out if by_character else _tidied
 
     with Steps(docs.sparkSession) as steps:
-        lines = steps.table(_fingerprinted_lines(texts, max_edits, min_words)).where("NOT is_blank")
+        lines = steps.table(_fingerprinted_lines(texts, spaced, max_edits, min_words))
+        lines = lines.where("NOT is_blank")
         firsts = steps.table(
             lines.groupBy("hash_a", "hash_b").agg(
                 F.min("place").alias("first"),
@@ -54,12 +67,12 @@ def dedup_lines(
         exact = lookup(lines, repeated, "hash_a", "hash_b", how="inner").where("place != first")
         cuts = exact.select("place.*", F.lit(False).alias("is_near"))
         if max_edits:
-            near = _near_repeats(_suspects(texts, firsts, steps), max_edits, steps)
+            near = _near_repeats(_suspects(texts, spaced, firsts, steps), max_edits, steps)
             cuts = cuts.union(near.select("place.*", F.lit(True)))
         cuts = cuts.groupBy("doc").agg(
             F.collect_set("number").alias("numbers"), F.count_if("is_near").alias("n_near")
         )
-        cuts = Steps(docs.sparkSession).table(cuts)
+        cuts = lasting(cuts)
 
     def results(cut: Column) -> dict[str, Column]:
         return {
@@ -88,12 +101,19 @@ def _tidied(line: Column) -> Column:
     return F.when(is_loose, F.trim(F.regexp_replace(line, "[ \t\r]+", " "))).otherwise(line)
 
 
-def _fingerprinted_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+def _spelt_out(line: Column) -> Column:
+    """The line's characters, joined by single spaces, with a tab for each break between words."""
+    return F.array_join(characters(F.replace(_tidied(line), F.lit(" "), F.lit("\t"))), " ")
+
+
+def _fingerprinted_lines(
+    texts: DataFrame, spaced: Spacing, max_edits: int, min_words: int
+) -> DataFrame:
     """The `place`, 128-bit hash and `anchors` of every line, and whether it `is_blank`."""
     n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     lines = (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select(F.struct("doc", "number").alias("place"), _tidied(F.col("line")).alias("line"))
+        .select(F.struct("doc", "number").alias("place"), spaced(F.col("line")).alias("line"))
         .withColumn("n_words", n_spaces + 1)
     )
     anchors = _anchors(F.col("line"), F.col("n_words"), max_edits, min_words)
@@ -133,7 +153,7 @@ def _anchors(line: Column, n_words: Column, max_edits: int, min_words: int) -> C
     return F.array_union(hashed(own), F.when(least < own, hashed(least)).otherwise(F.array()))
 
 
-def _suspects(texts: DataFrame, firsts: DataFrame, steps: Steps) -> DataFrame:
+def _suspects(texts: DataFrame, spaced: Spacing, firsts: DataFrame, steps: Steps) -> DataFrame:
     """The `words` of the distinct lines that share an anchor, and a `line` id that rises in order.
 
     The variants of any other line could meet no partner, so they need not be made.
@@ -142,7 +162,7 @@ def _suspects(texts: DataFrame, firsts: DataFrame, steps: Steps) -> DataFrame:
     shared = anchored.groupBy("anchor").count().where("count > 1").select("anchor")
     places = lookup(anchored, shared, "anchor", how="left_semi").select("place.*")
     wanted = places.groupBy("doc").agg(F.collect_set("number").alias("numbers"))
-    found = texts.join(wanted, "doc").withColumn("lines", F.split("text", "\n"))
+    found = lookup(texts, wanted, "doc", how="inner").withColumn("lines", F.split("text", "\n"))
 
     def picked(number: Column) -> Column:
         place = F.struct("doc", number.alias("number"))
@@ -151,7 +171,7 @@ def _suspects(texts: DataFrame, firsts: DataFrame, steps: Steps) -> DataFrame:
     lines = steps.table(found.select(F.inline(F.transform("numbers", picked))))
     in_order = lines.repartitionByRange("place").distinct().sortWithinPartitions("place")
     numbered = steps.table(in_order.withColumn("line", F.monotonically_increasing_id()))
-    return numbered.select("line", "place", F.split(_tidied(F.col("raw")), " ").alias("words"))
+    return numbered.select("line", "place", F.split(spaced(F.col("raw")), " ").alias("words"))
 
 
 def _edited_once(drafts: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprelay.llm.domains import fit_domain_classifier
+from shoprelay.llm.domains import MAX_EXAMPLES, fit_domain_classifier
 from shoprelay.llm.frames import Steps, spare_name, with_joined
 
 _STEPS_PER_TABLE = 8
@@ -47,16 +47,17 @@ def fit_mixture(
     weights: Mapping[str, float],
     budget: float | None = None,
     max_rate: float = 4.0,
+    max_examples: int = MAX_EXAMPLES,
     key: str = "doc_id",
     text: str = "text",
 ) -> Mixture:
-    """Classify all documents by the examples in `labels` (`key`, `domain`), and fit their rates.
+    """Classify all documents by up to `max_examples` `labels` (`key`, `domain`); fit their rates.
 
     Rows with equal key and text all count, and share one rate and draw; a null key is a key like
     any other. A null or empty text has no tokens and gets rate 0. No rows give no rates.
     """
-    classifier = fit_domain_classifier(docs, labels, list(weights), key=key, text=text)
-    return fit_rates(classifier.posteriors(docs, key, text), weights, budget, max_rate)
+    model = fit_domain_classifier(docs, labels, list(weights), max_examples, key=key, text=text)
+    return fit_rates(model.posteriors(docs, key, text), weights, budget, max_rate)
 
 
 def fit_rates(

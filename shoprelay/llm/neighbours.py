@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoprelay.llm.batches import as_lists, offsets_of, slices, with_computed
-from shoprelay.llm.frames import Steps, sample_by_hash
+from shoprelay.llm.frames import Steps, lasting, sample_by_hash
 from shoprelay.llm.stable_hashing import HashTables, tune
 from shoprelay.operators.joins import lookup
 
@@ -138,8 +138,7 @@ def build_index(
         return [_nested(tables.buckets(_matrix(vectors)))]
 
     entries = with_computed(usable, [F.col("vector")], file, _BUCKETS)
-    written = Steps(rows.sparkSession).table(entries)
-    return Index(written, tables, n_rows // block_size + 1, block_size)
+    return Index(lasting(entries), tables, n_rows // block_size + 1, block_size)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:

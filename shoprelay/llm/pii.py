@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoprelay.llm.entities import GIVEN_NAMES, kind_of, mention_pattern, trait
-from shoprelay.llm.frames import Steps, with_joined
-from shoprelay.llm.surrogates import characters, draw
+from shoprelay.llm.frames import Steps, characters, lasting, with_joined
+from shoprelay.llm.surrogates import draw
 from shoprelay.operators.joins import lookup
 
 _MAX_ATTEMPTS = 40
@@ -58,7 +58,7 @@ def replace_pii(
             .groupBy("doc")
             .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).surrogate.alias("all"))
         )
-        by_document = Steps(docs.sparkSession).table(by_document)
+        by_document = lasting(by_document)
 
     def results(match: Column) -> dict[str, Column]:
         gaps, spellings = F.split(text, pattern), match["all"]["text"]

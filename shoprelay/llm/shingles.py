@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoprelay.llm.batches import Words, as_binaries, as_lists, slices, with_computed
+from shoprelay.operators.joins import lookup
 
 # The shingles of this much text are counted in one group.
 _TEXT_BYTES_PER_RANGE = 8 << 20
@@ -40,7 +41,7 @@ def shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         "range long, hashes binary, owners binary, surplus binary",
     )
     sharers = blocks.groupBy("range").applyInArrow(_owners_of_shared, "owner long")
-    counted = texts.join(sharers.groupBy("owner").count(), "owner", "left")
+    counted = lookup(texts, sharers.groupBy("owner").count(), "owner")
     inputs = [F.col("text"), F.zeroifnull("count")]
     sets = with_computed(counted, inputs, partial(_sets, width=width, percent=percent), _SETS)
     return sets.drop("text", "owner", "count")

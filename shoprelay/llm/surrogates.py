@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoprelay.llm.entities import HAN_SURNAMES, trait
-from shoprelay.llm.frames import let
+from shoprelay.llm.frames import characters, let
 
 # A character is replaced from the alphabet of the first class that it is in, or else stays.
 _ALPHABETS = {
@@ -26,11 +26,6 @@ _ALPHABETS = {
 _STRICT_ATTEMPTS = 6
 
 
-def characters(text: Column) -> Column:
-    """The text's code points."""
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
-
-
 def keyed_hash(secret: bytes, message: Column) -> Column:
     """The message's HMAC-SHA256, in hexadecimal."""
     block = (secret if len(secret) <= 64 else hashlib.sha256(secret).digest()).ljust(64, b"\0")

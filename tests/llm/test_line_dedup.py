@@ -76,6 +76,12 @@ def test_a_template_with_thousands_of_fillings_keeps_its_first(spark):
     assert rows(cut.where("text != ''"), "doc_id") == [(5,)]
 
 
+def test_edits_can_be_counted_in_characters(spark):
+    texts = ["全部权利保留请勿转载😀", "全部权利保留请勿转载", "all rights", "allrights", "all lights", "no rights"]
+    cut = dedup_lines(documents(spark, texts), by_character=True)
+    assert rows(cut.where("n_near_lines = 1"), "doc_id") == [(1,), (3,), (4,)]
+
+
 def test_odd_rows(spark):
     long = prose(1, 60_000)
     docs = [(None, "x"), (1, "x\n\ny"), (1, "x\n\ny"), (2, None), (3, ""), (4, "y\ny")]
