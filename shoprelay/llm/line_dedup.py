@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoprelay.llm.frames import Steps, characters, lasting, let, with_joined
 from shoprelay.operators.joins import lookup
+from shoprelay.operators.thinning import thin
 
 # Turns a line into the units that are edited, joined by single spaces.
 Spacing = Callable[[Column], Column]
@@ -84,6 +85,13 @@ def dedup_lines(
     return with_joined(docs, cuts, {"doc": identity}, results)
 
 
+def _matched(rows: DataFrame, few: DataFrame, on: str, steps: Steps) -> DataFrame:
+    """An inner join that most rows drop out of, as far as possible before they are shuffled."""
+    few = steps.table(few)
+    likely = thin(rows, F.col(on), few.select(on), few.count())
+    return likely.join(few.hint("merge"), on)
+
+
 def _without(text: str, numbers: Column) -> Column:
     """The text less the lines with these numbers."""
 
@@ -160,9 +168,9 @@ def _suspects(texts: DataFrame, spaced: Spacing, firsts: DataFrame, steps: Steps
     """
     anchored = firsts.select(F.col("first").alias("place"), F.explode("anchors").alias("anchor"))
     shared = anchored.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = lookup(anchored, shared, "anchor", how="left_semi").select("place.*")
+    places = _matched(anchored, shared, "anchor", steps).select("place.*")
     wanted = places.groupBy("doc").agg(F.collect_set("number").alias("numbers"))
-    found = lookup(texts, wanted, "doc", how="inner").withColumn("lines", F.split("text", "\n"))
+    found = _matched(texts, wanted, "doc", steps).withColumn("lines", F.split("text", "\n"))
 
     def picked(number: Column) -> Column:
         place = F.struct("doc", number.alias("number"))
@@ -250,7 +258,7 @@ def _near_repeats(lines: DataFrame, max_edits: int, steps: Steps) -> DataFrame:
         .where(F.col("earliest")[max_edits] < F.col("latest"))
     )
     pairs = (
-        lookup(variants, shared, "variant", how="inner")
+        _matched(variants, shared, "variant", steps)
         .select("line", F.get("earliest", max_edits - F.col("edits")).alias("earlier"))
         .where("earlier < line")
         .distinct()
