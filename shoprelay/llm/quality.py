@@ -155,7 +155,8 @@ def judge_quality(
     Words are runs of anything but ASCII white space. The counts are `n_words`, `word_chars`,
     `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier line) and `n_repeat_words`.
     `char_distance` and `word_distance` are those to `reference_lang`: the document's own language,
-    or the one with the nearest common words if its label is null or its words do not fit it.
+    or the one with the nearest common words if its label is null, or if the label does not fit and
+    the text uses those words at half their usual rate or more.
 
     A distance is null, and no reason to reject, if the text is too short for it or its language
     has no reference. A null text counts as empty and fails the base rules. Each row is judged
@@ -304,14 +305,18 @@ def _compare(
     rows, n_chars = np.arange(len(chars)), chars.sum(axis=1)
     if not known:
         return [[None] * len(rows)] * 3 + [[True] * len(rows)]
-    distances, fits = np.zeros((len(known), len(rows))), np.zeros((len(known), len(rows)), bool)
+    distances = np.zeros((len(known), len(rows)))
+    fits, speaks = np.zeros((2, *distances.shape), bool)
     for i, counts in enumerate(_word_histograms(words, [reference.words for reference in known])):
         distances[i] = jensen_shannon(counts, np.array(known[i].word_shares))
         limits = _limits(rules.max_word_distance, counts.shape[1], words.counts, rules.noise)
         fits[i] = distances[i] <= limits
+        speaks[i] = _normalised(counts)[:, :-1].sum(axis=1) >= sum(known[i].word_shares[:-1]) / 2
 
     own = pc.index_in(langs, names).fill_null(-1).to_numpy()
-    chosen = np.where((own >= 0) & fits[own, rows], own, distances.argmin(axis=0))
+    nearest = distances.argmin(axis=0)
+    # Lacking the common words of its own language does not make a text one of another.
+    chosen = np.where((own >= 0) & (fits[own, rows] | ~speaks[nearest, rows]), own, nearest)
     char_shares = np.array([reference.char_shares for reference in known])[chosen]
     char_distances = jensen_shannon(chars, char_shares)
     # The characters of one word tend to be of one class, so a word counts as one observation.
