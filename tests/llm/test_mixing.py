@@ -5,6 +5,7 @@ from shoprelay.llm.domains import fit_domain_classifier
 from shoprelay.llm.frames import read_table
 from shoprelay.llm.mixing import fit_mixture, fit_rates
 from shoprelay.llm.queries import MIX_WEIGHTS, domain_labels
+from shoprelay.storage import folders
 from tests.helpers import rows
 from tests.llm.corpora import documents, prose, with_clutter
 
@@ -45,6 +46,13 @@ def test_unreachable_targets_get_the_least_squares_optimum(soft):
     assert rows(mixture.rates.selectExpr("min(rate)", "max(rate)")) == [(0, 2)]
 
 
+def test_of_all_the_steps_only_the_rates_stay_on_storage(soft, folder, monkeypatch):
+    monkeypatch.setattr(folders, "fresh_folder", lambda _, kind: folder / folders.unique_name(kind))
+    mixture = fit_rates(soft[0], {"a": 1, "b": 1, "c": 1}, tolerance=0, max_steps=10)
+    assert sum(len((folder / name).names()) for name in folder.names()) == 1
+    assert mixture.rates.count() == 600
+
+
 def test_held_out_documents_are_classified_well(spark, data_dir):
     folder, domains = str(data_dir / "sf0.1"), list(MIX_WEIGHTS)
     docs, labels = read_table(spark, folder, "documents"), domain_labels(spark, folder)

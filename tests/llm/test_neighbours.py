@@ -65,6 +65,14 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert rows(found) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 1e9 - 1)]
 
 
+def test_an_id_with_many_vectors_takes_only_one_place(spark):
+    crowd = [(1, [1.0, n / 64]) for n in range(1, 40)]
+    others = [(n, [float(n), 0.0]) for n in range(2, 6)]
+    table = spark.createDataFrame([(0, [1.0, 0.0]), *crowd, *others], VECTORS)
+    found = build_index(table).search(table.where("vec_id = 0"), k=3)
+    assert rows(found) == [(0, 1, 1, 1 / 64), (0, 2, 2, 1.0), (0, 3, 3, 2.0)]
+
+
 def test_an_outlying_query_is_compared_with_everything(spark):
     table = spark.createDataFrame([(n, [n + 1.0, 0.0]) for n in range(300)], VECTORS)
     far = spark.createDataFrame([(999, [1e6, 0.0])], VECTORS)
