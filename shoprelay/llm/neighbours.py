@@ -193,22 +193,25 @@ def _nearest_in_partition(
 
 
 def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """For each visit, the `k` nearest of the cell's rows in its buckets; null means all buckets."""
+    """For each visit, the `k` nearest of the cell's ids in its buckets; null means all buckets."""
     results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if visits.num_rows and entries.num_rows:
         entries = entries.sort_by("bucket")
         filed_in, ids = entries["bucket"].to_numpy(), entries["id"].to_numpy()
         vectors, asked = (_matrix(side["vector"].combine_chunks()) for side in (entries, visits))
         probed = visits["buckets"].to_pylist()
+        enough = k + len(ids) - len(np.unique(ids))  # So many rows hold `k` different ids.
         for query_id, query, buckets in zip(visits["id"].to_numpy(), asked, probed):
             rows = np.arange(len(ids)) if buckets is None else _members(filed_in, buckets)
             rows = rows[ids[rows] != query_id]
             gaps = vectors[rows] - query
             scores = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-            if len(rows) > k:
-                is_close = scores <= np.partition(scores, k - 1)[k - 1]
+            if len(rows) > enough:
+                is_close = scores <= np.partition(scores, enough - 1)[enough - 1]
                 rows, scores = rows[is_close], scores[is_close]
-            best = np.lexsort((ids[rows], scores))[:k]
+            order = np.lexsort((ids[rows], scores))
+            _, firsts = np.unique(ids[rows[order]], return_index=True)
+            best = order[np.sort(firsts)[:k]]
             results.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*results))), ["query_id", "vec_id", "score"])
 
