@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoprelay.llm.domains import MAX_EXAMPLES, fit_domain_classifier
-from shoprelay.llm.frames import Steps, spare_name, with_joined
+from shoprelay.llm.frames import Steps, lasting, spare_name, with_joined
 
 _STEPS_PER_TABLE = 8
 
@@ -78,15 +78,33 @@ def fit_rates(
     """
     if min(weights.values()) < 0 or max_rate <= 0:
         raise ValueError("weights must not be negative, and max_rate must be positive")
-    steps = Steps(posteriors.sparkSession)
-    state = steps.table(posteriors)
-    shares = [F.col("memberships")[i] for i in range(len(weights))]
-    sizes = _token_totals(state, shares)
-    led = _token_totals(state, [(p == F.array_max("memberships")).cast("int") for p in shares])
-    wanted = [weight if tokens else 0.0 for weight, tokens in zip(weights.values(), led)]
-    targets = _targets(wanted, sizes, budget, max_rate)
-
-    start = min(sum(targets) / max(sum(sizes), 1), max_rate)
+    shares = _shares(len(weights))
+    with Steps(posteriors.sparkSession) as steps:
+        state = steps.table(posteriors)
+        sizes = _token_totals(state, shares)
+        led = _token_totals(state, [(p == F.array_max("memberships")).cast("int") for p in shares])
+        wanted = [weight if tokens else 0.0 for weight, tokens in zip(weights.values(), led)]
+        targets = _targets(wanted, sizes, budget, max_rate)
+        state, totals = _descend(state, sizes, targets, max_rate, tolerance, max_steps, steps)
+
+        rate = F.when(F.col("n_tokens") > 0, F.round("rate", 6)).otherwise(0.0)
+        chance = F.pmod(F.xxhash64(F.lit(seed), "key", "version"), F.lit(1 << 40)) / (1 << 40)
+        copies = F.floor(rate + chance).cast("int")
+        rates = lasting(state.withColumns({"rate": rate, "copies": copies}))
+    return Mixture(rates, *(dict(zip(weights, tokens)) for tokens in (sizes, targets, totals)))
+
+
+def _descend(
+    state: DataFrame,
+    sizes: Sequence[float],
+    targets: Sequence[float],
+    max_rate: float,
+    tolerance: float,
+    max_steps: int,
+    steps: Steps,
+) -> tuple[DataFrame, list[float]]:
+    """The documents with their fitted `rate`, and the tokens that these give each domain."""
+    shares, start = _shares(len(sizes)), min(sum(targets) / max(sum(sizes), 1), max_rate)
     state = state.withColumns({"rate": F.lit(float(start)), "previous": F.lit(float(start))})
     totals = before = [start * size for size in sizes]
     for step in range(max_steps):
@@ -104,12 +122,11 @@ def fit_rates(
         before, totals = totals, _token_totals(state, [F.col("rate") * p for p in shares])
         if max(abs(a - b) for a, b in zip(totals, before)) <= tolerance * sum(targets):
             break
+    return state.drop("previous"), totals
 
-    rate = F.when(F.col("n_tokens") > 0, F.round("rate", 6)).otherwise(0.0)
-    chance = F.pmod(F.xxhash64(F.lit(seed), "key", "version"), F.lit(1 << 40)) / (1 << 40)
-    rates = state.drop("previous").withColumn("rate", rate)
-    rates = rates.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
-    return Mixture(rates, *(dict(zip(weights, tokens)) for tokens in (sizes, targets, totals)))
+
+def _shares(n_domains: int) -> list[Column]:
+    return [F.col("memberships")[i] for i in range(n_domains)]
 
 
 def _token_totals(state: DataFrame, factors: Sequence[Column]) -> list[float]:
