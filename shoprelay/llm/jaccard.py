@@ -5,7 +5,7 @@ must do so under every order before it is verified (Rong et al., "Efficient and
 of String Similarity Join", 2013). The first order, rarest first, proposes the pairs; the others
 are seeded hash orders.
 
-The result is the connected groups, so two sets that are already connected need no comparison.
+Where only the connected groups are wanted, two sets that are already connected need no comparison.
 The sets that share a prefix shingle, a bucket, are first compared with one leader, which connects
 a group of near copies in linear work. Only what is still apart after that is compared in full.
 """
@@ -26,6 +26,58 @@ from shoprelay.operators.joins import lookup
 _TILE_SIZE = 256
 
 
+@dataclass(frozen=True)
+class Links:
+    """The result of the join. Rows with equal sets form a class, so copies are never paired.
+
+    `members` has each row's key, `n_shingles`, `class_id` and `n_links` to other rows.
+    `pairs` has each two linked classes once: `class_a`, `class_b`, `n_common` and `similarity`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_links(
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    n_orders: int = 3,
+    key: str = "doc_id",
+    text: str = "text",
+) -> Links:
+    """Every link between different sets, with the sets, links and odd rows of `jaccard_groups`.
+
+    A class is named by its smallest key, and `class_a` is the smaller name, with null last. A key
+    that has several texts can name several classes. A row without shingles is a class of its own.
+
+    A family of n different near copies has up to n (n - 1) / 2 links, which are found in tiles.
+    `jaccard_groups` connects such a family in linear work, so prefer it if groups are enough.
+    """
+    with Steps(docs.sparkSession) as steps:
+        rows, join = _prepare(docs, width, percent, n_orders, key, text, steps)
+        classes = join.sets.select("node", F.struct("first", "copies", "fingerprint"))
+        links = lookup(join.links(), classes.toDF("node", "a"), "node", how="inner")
+        links = steps.table(lookup(links, classes.toDF("partner", "b"), "partner", how="inner"))
+        pairs = links.select(
+            F.least("a.first", "b.first")["key"].alias("class_a"),
+            F.greatest("a.first", "b.first")["key"].alias("class_b"),
+            "n_common",
+            "similarity",
+        )
+
+        ends = links.selectExpr("stack(2, a.fingerprint, b.copies, b.fingerprint, a.copies)")
+        reached = ends.toDF("fingerprint", "n").groupBy("fingerprint").agg(F.sum("n").alias("n"))
+        names = join.sets.join(reached, "fingerprint", "left").select(
+            "fingerprint",
+            F.struct("first.key", F.expr("copies - 1 + zeroifnull(n) AS n_links")).alias("class"),
+        )
+        members = _with_class(rows, names, F.struct("key", F.lit(0).cast("long").alias("n_links")))
+        class_id = F.col("class.key").alias("class_id")
+        members = members.select(F.col("key").alias(key), "n_shingles", class_id, "class.n_links")
+        return Links(lasting(members), lasting(pairs))
+
+
 def jaccard_groups(
     docs: DataFrame,
     width: int = 5,
@@ -81,30 +133,40 @@ def _identity(key: str, text: str) -> dict[str, Column]:
     return {"key": F.col(key).cast("long"), "version": F.xxhash64(text)}
 
 
-def _groups(
-    docs: DataFrame, width: int, percent: int, n_orders: int, key: str, text: str
-) -> DataFrame:
-    """Each row's identity and `n_shingles`, with the `first` identity and size of its component."""
+def _prepare(
+    docs: DataFrame, width: int, percent: int, n_orders: int, key: str, text: str, steps: Steps
+) -> tuple[DataFrame, _Join]:
+    """Each row's identity and set, and the join over the distinct sets that may have a partner."""
     if width < 1 or n_orders < 1 or not 0 < percent <= 100:
         raise ValueError("width and n_orders must be positive, and percent from 1 to 100")
     identity = [column.alias(name) for name, column in _identity(key, text).items()]
     texts = docs.select(*identity, text_or_empty(text).alias("text"))
+    rows = steps.table(shingle_sets(texts, width, percent))
+    rows = rows.withColumn("first", F.struct(F.isnull("key").alias("last"), "key", "version"))
+    sets = steps.table(_distinct_sets(rows.where("fingerprint IS NOT NULL"), percent, n_orders))
+    return rows, _Join(sets, percent, n_orders, steps)
+
+
+def _with_class(rows: DataFrame, names: DataFrame, when_alone: Column) -> DataFrame:
+    """Each row with the `class` that `names` gives its fingerprint, if it has one."""
+    linked = lookup(rows.where("fingerprint IS NOT NULL"), names, "fingerprint")
+    return linked.unionByName(rows.where("fingerprint IS NULL").withColumn("class", when_alone))
+
+
+def _groups(
+    docs: DataFrame, width: int, percent: int, n_orders: int, key: str, text: str
+) -> DataFrame:
+    """Each row's identity and `n_shingles`, with the `first` identity and size of its component."""
     with Steps(docs.sparkSession) as steps:
-        rows = steps.table(shingle_sets(texts, width, percent))
-        rows = rows.withColumn("first", F.struct(F.isnull("key").alias("last"), "key", "version"))
-        linkable = rows.where("fingerprint IS NOT NULL")
-        sets = steps.table(_distinct_sets(linkable, percent, n_orders))
-        roots = _Join(sets, percent, n_orders, steps).components()
-
-        members = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        totals = members.groupBy("root").agg(
-            F.min("first").alias("first"), F.sum("copies").alias("component_size")
-        )
-        names = lookup(members.select("fingerprint", "root"), totals, "root")
-        linked = lookup(linkable.drop("first"), names, "fingerprint")
-        alone = rows.where("fingerprint IS NULL").withColumn("component_size", F.lit(1))
-        columns = ["key", "version", "n_shingles", "first", "component_size"]
-        return lasting(linked.select(columns).union(alone.select(columns)))
+        rows, join = _prepare(docs, width, percent, n_orders, key, text, steps)
+        members = join.sets.join(join.components(), "node", "left")
+        members = members.withColumn("root", F.coalesce("root", "node"))
+        summary = F.struct(F.min("first").alias("first"), F.sum("copies").alias("component_size"))
+        totals = members.groupBy("root").agg(summary.alias("class"))
+        names = lookup(members.select("fingerprint", "root"), totals, "root").drop("root")
+        alone = F.struct("first", F.lit(1).cast("long").alias("component_size"))
+        named = _with_class(rows, names, alone)
+        return lasting(named.select("key", "version", "n_shingles", "class.*"))
 
 
 def _distinct_sets(rows: DataFrame, percent: int, n_orders: int) -> DataFrame:
@@ -138,6 +200,11 @@ class _Join:
     n_orders: int
     steps: Steps
 
+    def links(self) -> DataFrame:
+        """Each linked `node` and `partner` once, with `n_common` and their `similarity`."""
+        postings = self._with_outsiders(self.steps.table(self._postings()))
+        return self._verified(self._outsider_pairs(postings))
+
     def components(self) -> DataFrame:
         """Each linked `node` with the `root` of its component; roots themselves have no row."""
         postings, roots, work_before = self.steps.table(self._postings()), None, float("inf")
@@ -175,22 +242,25 @@ class _Join:
         return postings.groupBy("shingle").agg(best.alias("other"))
 
     def _still_apart(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
+        """The postings in their new groups, less the buckets that are now one group."""
+        regrouped = postings.join(roots, "node", "left").select(
+            "shingle", "node", "size", "rest", F.coalesce("root", "node").alias("group")
+        )
+        return self._with_outsiders(self.steps.table(regrouped))
+
+    def _with_outsiders(self, postings: DataFrame) -> DataFrame:
         """The postings of the buckets that hold several groups.
 
         Each also has its bucket's `n_sets`, largest group (`main`) and `n_outsiders` to that group.
         """
-        regrouped = postings.join(roots, "node", "left").select(
-            "shingle", "node", "size", "rest", F.coalesce("root", "node").alias("group")
-        )
-        regrouped = self.steps.table(regrouped)
-        groups = regrouped.groupBy("shingle", "group").count()
+        groups = postings.groupBy("shingle", "group").count()
         buckets = groups.groupBy("shingle").agg(
             F.sum("count").alias("n_sets"),
             F.max(F.struct("count", "group"))["group"].alias("main"),
             (F.sum("count") - F.max("count")).alias("n_outsiders"),
         )
         mixed = buckets.where("n_outsiders > 0")
-        return self.steps.table(lookup(regrouped, mixed, "shingle", how="inner"))
+        return self.steps.table(lookup(postings, mixed, "shingle", how="inner"))
 
     @staticmethod
     def _outsider_pairs(postings: DataFrame) -> DataFrame:
@@ -203,10 +273,17 @@ class _Join:
             F.struct("node", "size", "rest", "group").alias("other"),
         )
         pairs = tiled.join(outsiders, ["shingle", "tile"])
-        return pairs.where("group = main OR group < other.group")
+        # Among groups of one size the main one is the greatest, so two single sets face the same
+        # way in all their buckets, and are verified once.
+        return pairs.where("group = main OR group > other.group")
 
     def _connect(self, proposed: DataFrame, roots: DataFrame | None) -> DataFrame:
-        """The components so far, joined by those proposed pairs that pass all filters and link."""
+        """The components so far, joined by those proposed pairs that link."""
+        links = self._verified(proposed).select("node", "partner")
+        return connected_components(links if roots is None else links.union(roots), self.steps)
+
+    def _verified(self, proposed: DataFrame) -> DataFrame:
+        """The proposed pairs that pass the filters of all orders, and then the exact comparison."""
         # Where a pair's first common shingle is, no more than the shorter rest can be common.
         at_most = F.least("rest", "other.rest")
         pairs = (
@@ -225,9 +302,13 @@ class _Join:
             prefixes = (F.col(f"{side}.prefixes")[order] for side in "ab")
             passes_all_orders &= F.arrays_overlap(*prefixes)
         common = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
-        is_similar = self._is_enough(common, F.col("a.size") + F.col("b.size"))
-        links = pairs.where(passes_all_orders & is_similar).select("node", "partner")
-        return connected_components(links if roots is None else links.union(roots), self.steps)
+        both_sizes = F.col("a.size") + F.col("b.size")
+        return pairs.where(passes_all_orders & self._is_enough(common, both_sizes)).select(
+            "node",
+            "partner",
+            common.alias("n_common"),
+            (common / (both_sizes - common)).alias("similarity"),
+        )
 
     def _is_enough(self, common: Column, both_sizes: Column) -> Column:
         return (100 + self.percent) * common >= self.percent * both_sizes

@@ -1,22 +1,37 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from shoprelay.llm import jaccard, shingles
-from shoprelay.llm.jaccard import drop_near_copies, jaccard_groups
+from shoprelay.llm.jaccard import drop_near_copies, jaccard_groups, jaccard_links
 from tests.helpers import rows
 from tests.llm.corpora import documents, prose, with_clutter
 
 
-def grouped_plainly(texts, width, percent):
-    def shingle_set(text):
-        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        starts = range(max(len(words) - width, 0) + 1) if words else ()
-        return {tuple(words[start : start + width]) for start in starts}
+def shingle_set(text, width):
+    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    starts = range(max(len(words) - width, 0) + 1) if words else ()
+    return {tuple(words[start : start + width]) for start in starts}
+
+
+def linked_plainly(texts, width, percent):
+    sets = [shingle_set(text, width) for text in texts]
+    classes = [sets.index(found) if found else n for n, found in enumerate(sets)]
+    links = [
+        (i, j, len(a & b), len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if a and 100 * len(a & b) >= percent * len(a | b)
+    ]
+    n_links = Counter(end for link in links for end in link[:2])
+    members = [(n, len(sets[n]), name, n_links[n]) for n, name in enumerate(classes)]
+    return members, [link for link in links if all(classes[end] == end for end in link[:2])]
+
 
-    sets, groups = [shingle_set(text) for text in texts], [{n} for n in range(len(texts))]
+def grouped_plainly(texts, width, percent):
+    sets, groups = [shingle_set(text, width) for text in texts], [{n} for n in range(len(texts))]
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and 100 * len(a & b) >= percent * len(a | b):
             joined = groups[i] | groups[j]
@@ -48,6 +63,22 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, pe
     assert found == grouped_plainly(texts, width, percent)
 
 
+def test_links_equal_those_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE_SIZE", 4)
+    texts = [*drifting_copies(7), None, "", "", "a b c d e f g h", "a b c d e f g"]
+    found = jaccard_links(with_clutter(documents(spark, texts), "class", "n_links"))
+    assert (rows(found.members), rows(found.pairs)) == linked_plainly(texts, 5, 75)
+
+
+def test_copies_count_as_links_without_being_paired(spark):
+    text = prose(1, 104)
+    docs = [(None, f"{text} again"), (5, text), (5, text), *((n, text) for n in range(6, 2004))]
+    found = jaccard_links(documents(spark, docs))
+    assert rows(found.pairs) == [(5, None, 100, 100 / 101)]
+    classes = found.members.groupBy("class_id", "n_links").count()
+    assert rows(classes) == [(5, 2000, 2000), (None, 2000, 1)]
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long, words = prose(1, 80_000), "a b c d e f g h".split()
     texts = [None, "", " \n", "one two", "ONE\ttwo", "one two three", "É", "é", "x\xa0y", "x y"]
@@ -78,3 +109,5 @@ def test_one_row_of_each_group_stays_whatever_the_keys(spark):
 
 def test_no_rows(spark):
     assert jaccard_groups(documents(spark, [])).isEmpty()
+    links = jaccard_links(documents(spark, []))
+    assert links.members.isEmpty() and links.pairs.isEmpty()
