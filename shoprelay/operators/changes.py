@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from shoprelay.codes import INSERT
 from shoprelay.config import Route
-
-# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-_ROWS_PER_PARTITION = 2**33
+from shoprelay.operators.sequence import position_in_partition
 
 
 def unprocessed(log: DataFrame, *tables: str) -> DataFrame:
@@ -72,11 +70,6 @@ def as_changes(keys: DataFrame, table: str, operation: str) -> DataFrame:
     return keys.toDF("id").withColumns({"table_name": F.lit(table), "operation": F.lit(operation)})
 
 
-def position_in_partition() -> Column:
-    """0 for the first row of a partition, 1 for the second, and so on."""
-    return F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-
-
 def numbered(changes: DataFrame, first_id: int, rows_per_task: int = 2_000_000) -> DataFrame:
     """Give the changes unique trigger ids from `first_id` on, without a global order.
 

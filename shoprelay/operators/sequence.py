@@ -2,13 +2,38 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoprelay.storage.folders import Scratch
 
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+_ROWS_PER_PARTITION = 2**33
+
+
+def position_in_partition() -> Column:
+    """0 for the first row of a partition, 1 for the second, and so on."""
+    return F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+
+
+def ranked(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add `rank`, which counts all rows from 0 in the given order, however they are partitioned.
+
+    Each task numbers one range of the order, and only the sizes of the ranges are gathered. The
+    rows are read twice, so they should be cheap to read.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_block": F.spark_partition_id(), "_place": position_in_partition()}
+    blocks = scratch.table(in_order.withColumns(places))
+    sizes = dict(blocks.groupBy("_block").count().collect())
+    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<long>")[F.col("_block")]
+    return blocks.withColumn("rank", start + F.col("_place")).drop(*places)
+
 
 def in_sequence(
     rows: DataFrame, group: str, order: Sequence[str], carry: Sequence[str], scratch: Scratch

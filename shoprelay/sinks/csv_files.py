@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoprelay.functions.csv_text import LINE_ENDINGS, csv_header, csv_record
 from shoprelay.functions.formatting import as_cells
-from shoprelay.operators.changes import position_in_partition
+from shoprelay.operators.sequence import position_in_partition
 from shoprelay.schemas import TEXT, schema_of
 from shoprelay.sources.csv_texts import csv_rows
 
