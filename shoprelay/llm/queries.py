@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoprelay.llm import ranked_bpe
 from shoprelay.llm.bpe import default_tokenizer, round_trip
 from shoprelay.llm.chat import format_chats
 from shoprelay.llm.frames import Steps, read_table
@@ -152,3 +153,14 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: 5-word shingles, at a similarity of 0.75 or more."""
     return jaccard_groups(read_table(spark, folder, "documents"))
+
+
+def ranked_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `bpe_round_trip`, by the ranks for many languages and with the ids packed as bytes."""
+    docs = read_table(spark, folder, "documents")
+    return ranked_bpe.round_trip(docs, ranked_bpe.default_rank_file()).selectExpr(
+        "doc_id",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their text is made up."""
 
+import hashlib
 import random
 from pathlib import Path
 
@@ -41,6 +42,10 @@ def with_clutter(frame, *names):
     return frame.selectExpr("*", *[f"'mine' AS `{name}`" for name in names])
 
 
+def sha256(value):
+    return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
+
+
 def duck(folder, statement):
     """The result of a statement over a corpus folder, as an Arrow table."""
     with duckdb.connect() as connection:
