@@ -129,7 +129,7 @@ def _insert_changed_orders(
     workspace: Workspace, job: str, run: Run, journal: Table, records: Callable[[Scope], DataFrame]
 ) -> DataFrame:
     """Complete any load that was left unfinished, then load the remaining changes."""
-    queue, load = workspace.log.queue, InsertLoad(workspace.root / "inserts", ORDER, journal.schema)
+    queue, load = workspace.log.queue, InsertLoad(workspace.inserts, ORDER, journal.schema)
     workspace.log.claim({POSTS: [ORDER.name]}, job)
     completed = [load.outcomes().limit(0)]
     while waiting := [batch.name for batch in queue.batches()]:

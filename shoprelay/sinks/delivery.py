@@ -7,35 +7,34 @@ from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from shoprelay.functions.csv_text import LINE_ENDINGS, csv_header, csv_record
-from shoprelay.schemas import FLAG, LONG, TEXT, CrmObject, schema_of
-from shoprelay.sinks.receivers import REPLIES, Descriptor, Receiver, Sender
-from shoprelay.sources.csv_texts import csv_rows, result_rows
-from shoprelay.storage.folders import Folder, Scratch, empty_frame, unique_name
+from shoprelay.functions.csv_text import csv_header, csv_record
+from shoprelay.functions.fingerprints import checksum
+from shoprelay.schemas import LONG, TEXT, CrmObject, schema_of
+from shoprelay.sinks.chunk_plan import ChunkPlan, Contents, LoadRefused
+from shoprelay.sinks.receivers import Descriptor, Receiver
+from shoprelay.sources.csv_texts import csv_rows
+from shoprelay.storage.folders import Folder, Scratch, empty_frame
 
-DESCRIPTOR_FIELDS = [item.name for item in fields(Descriptor)]
+__all__ = ["DESCRIPTOR_FIELDS", "Delivery", "LoadRefused", "received_records", "received_rows"]
 
-RESULTS = schema_of(external_id=LONG, record_id=TEXT, created=FLAG, error=TEXT)
+DESCRIPTOR_FIELDS = [item.name for item in fields(Descriptor)]
 
-_REPLIES = from_arrow_schema(REPLIES)
 _RECEIVED = schema_of(
     chunk_id=TEXT, **dict.fromkeys(DESCRIPTOR_FIELDS, TEXT), received_at=LONG, content=TEXT
 )
 
 
-class LoadRefused(RuntimeError):
-    """The receiver refused a chunk, so the load is incomplete and must be sent again."""
-
-
 @dataclass(frozen=True)
 class Delivery:
     """How loads reach a receiver, which is called on the executors, once per chunk.
 
-    `field_names` maps, per object, our column names to the receiver's. `max_connections` bounds
-    how many chunks of a load are under way at once. A chunk arrives at least once: a receiver
-    should upsert, or else ignore chunk ids that it has seen.
+    `field_names` maps, per object, our column names to the receiver's. `max_connections` is how
+    many chunks of a load may be under way at once. No chunk is sent before all that are `wave_size`
+    or more ahead of it were accepted, so with a size of 1 nothing follows a refused chunk.
+
+    A chunk arrives at least once: a receiver should upsert, or else answer the id of a chunk that
+    it has taken with its earlier reply.
     """
 
     receiver: Receiver
@@ -43,76 +42,46 @@ class Delivery:
     line_ending: str = "LF"
     field_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     max_connections: int | None = None
+    wave_size: int = 256
+
+    def __post_init__(self) -> None:
+        if min(self.chunk_size, self.wave_size) < 1:
+            raise ValueError("chunk_size and wave_size must be positive")
 
     def send(
         self, records: DataFrame, kind: CrmObject, folder: Folder, operation: str = "upsert"
     ) -> DataFrame:
-        """Send all records, keep the reply to each chunk below `folder`, and return the replies.
-
-        Raises `LoadRefused` if any chunk is refused.
-        """
-        name = self.attempt(records, kind, folder, operation, unique_name("load"))
-        replies = read_replies(folder, [name])
-        check_none_refused(replies)
-        return replies
-
-    def attempt(
-        self, records: DataFrame, kind: CrmObject, folder: Folder, operation: str, load_id: str
-    ) -> str:
-        """Send each task's records until a chunk is refused; return the subfolder of replies."""
-        records = records.withColumnsRenamed(dict(self.field_names.get(kind.name, {})))
-        key_field = self._key_field(kind) if operation == "upsert" else None
-        sender = Sender(
-            self.receiver,
-            Descriptor(kind.name, key_field, operation, line_ending=self.line_ending),
-            load_id,
-            csv_header(records.columns),
-            LINE_ENDINGS[self.line_ending],
-            self.chunk_size,
-        )
-        key = F.col(f"`{self._key_field(kind)}`").try_cast(LONG).alias("key")
+        """`plan` and `complete` a load, and return the reply to each of its chunks."""
+        plan = self.plan(records, kind, folder, operation)
+        self.complete(plan)
+        return plan.replies()
+
+    def plan(
+        self,
+        records: DataFrame,
+        kind: CrmObject,
+        folder: Folder,
+        operation: str = "upsert",
+        earlier: ChunkPlan | None = None,
+    ) -> ChunkPlan:
+        """Write the records' chunks below `folder`, unless the `earlier` plan has just these."""
+        names = dict(self.field_names.get(kind.name, {}))
+        records, key = records.withColumnsRenamed(names), names.get(kind.key, kind.key)
+        key_field = key if operation == "upsert" else None
+        descriptor = Descriptor(kind.name, key_field, operation, line_ending=self.line_ending)
         with Scratch(records.sparkSession) as scratch:
-            # Written records come back in the same order, so a retried task cuts the same chunks.
-            lines = scratch.table(records.select(key, csv_record(records.schema).alias("line")))
-            if self.max_connections:
-                lines = lines.coalesce(self.max_connections)
-            return folder.add_parquet("replies", lines.mapInArrow(sender, _REPLIES))
-
-    def results(self, replies: DataFrame, kind: CrmObject) -> DataFrame:
-        """The receiver's `RESULTS` for each key of the chunks that it took.
-
-        A record that it did not reject is accepted, even if it says nothing about it.
-        """
-        taken, cells = replies.where("refusal IS NULL"), F.col("cells")
-        told = result_rows(taken).select(
-            cells[self._key_field(kind)].try_cast(LONG).alias("external_id"),
-            F.nullif(cells["record_id"], F.lit("")).alias("record_id"),
-            cells["created"].try_cast(FLAG).alias("created"),
-            F.expr("IF(accepted, NULL, coalesce(cells.error, 'rejected'))").alias("error"),
-        )
-        sent = taken.selectExpr("explode(keys) AS external_id", "true AS was_sent")
-        return (
-            told.unionByName(sent, allowMissingColumns=True)
-            .groupBy("external_id")
-            .agg(*[F.max(name).alias(name) for name in (*RESULTS.names[1:], "was_sent")])
-            .where("was_sent")
-            .select(RESULTS.names)
-        )
-
-    def _key_field(self, kind: CrmObject) -> str:
-        return self.field_names.get(kind.name, {}).get(kind.key, kind.key)
-
-
-def read_replies(folder: Folder, names: Sequence[str]) -> DataFrame:
-    """The replies in the named subfolders, a row per chunk."""
-    return folder.read_parquet(names, _REPLIES)
-
-
-def check_none_refused(replies: DataFrame) -> None:
-    """Raise `LoadRefused` if any of the replies is a refusal."""
-    refused = replies.select("object_name", "chunk_id", "refusal").dropna().first()
-    if refused:
-        raise LoadRefused(f"{refused.object_name} chunk {refused.chunk_id}: {refused.refusal}")
+            lines = records.select(F.col(f"`{key}`").try_cast(LONG), csv_record(records.schema))
+            lines = scratch.table(lines.toDF("key", "line"))
+            totals = lines.agg(F.count("*"), checksum(["line"])).first()
+            header = csv_header(records.columns)
+            contents = Contents(descriptor, header, key, self.chunk_size, *totals)
+            if earlier and earlier.contents == contents:
+                return earlier
+            return ChunkPlan.write(folder, lines, contents)
+
+    def complete(self, plan: ChunkPlan) -> None:
+        """Send what the receiver has not accepted. Raises `LoadRefused` if it refuses a chunk."""
+        plan.send(self.receiver, self.wave_size, self.max_connections)
 
 
 def received_rows(folder: Folder) -> DataFrame:

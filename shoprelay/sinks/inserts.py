@@ -10,26 +10,29 @@ from pyspark.sql.types import StructType
 
 from shoprelay.operators.merge import with_errors
 from shoprelay.schemas import CrmObject
-from shoprelay.sinks.delivery import RESULTS, Delivery, check_none_refused, read_replies
+from shoprelay.sinks.chunk_plan import RESULTS, ChunkPlan
+from shoprelay.sinks.delivery import Delivery
 from shoprelay.storage.folders import Folder
 from shoprelay.storage.versions import Versions
 
 
 @dataclass(frozen=True)
 class InsertState:
-    """The latest load's `records`, their `inputs`, and the `results` of each attempt to send."""
+    """The latest load's `records`, their `inputs`, their `plan` and the receiver's `results`."""
 
     version: int = 0
     inputs: list[str] = field(default_factory=list)
     records: str | None = None
-    results: list[str] = field(default_factory=list)
+    plan: str | None = None
+    results: str | None = None
 
 
 class InsertLoad:
     """A load that is written down before it is sent, and can be completed by a later run.
 
-    An attempt sends only the records without a result. If it is killed before its results are
-    stored, the next one repeats its chunk ids, by which the receiver can tell.
+    Its chunks are fixed before the first one is sent, and later runs keep them whatever their
+    parallelism or settings. They send only the chunks without a stored acceptance. After a kill
+    that can be one wave which the receiver already has, under the ids by which it can tell.
     """
 
     def __init__(self, root: Folder, kind: CrmObject, schema: StructType):
@@ -44,28 +47,32 @@ class InsertLoad:
 
     def begin(self, records: DataFrame, inputs: Sequence[str]) -> None:
         """Start over with new records, which must have distinct keys."""
-        name = self.root.add_parquet("load", records)
-        self._versions.publish(self.state, inputs=list(inputs), records=name, results=[])
+        name = self.root.add_parquet("records", records)
+        base = InsertState(self.state.version)
+        self._versions.publish(base, inputs=list(inputs), records=name)
 
     def send(self, delivery: Delivery) -> None:
         """Send what the receiver has not taken. Raises `LoadRefused` if it refuses some of that."""
-        base = self.state
-        unsent = self._records(base).join(self._results(base), self.kind.key, "left_anti")
-        load_id = f"{base.records}-{len(base.results)}"
-        name = delivery.attempt(unsent, self.kind, self.root, "insert", load_id)
-        replies = read_replies(self.root, [name])
-        results = self.root.add_parquet("results", delivery.results(replies, self.kind))
-        self._versions.publish(base, results=[*base.results, results])
-        check_none_refused(replies)
+        state = self.state
+        if state.plan is None:
+            plan = delivery.plan(self._records(state), self.kind, self.root, "insert")
+            state = self._versions.publish(state, plan=plan.folder.name)
+        if state.results is None:
+            plan = ChunkPlan.open(self.root / state.plan)
+            delivery.complete(plan)
+            self._versions.publish(state, results=self.root.add_parquet("results", plan.results()))
 
     def outcomes(self) -> DataFrame:
-        """The records with the receiver's `record_id`, `created` and `error`, if it gave any."""
-        state = self.state
-        return with_errors(self._records(state), self._results(state), self.kind.key)
+        """The records, and once all are sent any `record_id`, `created` and `error` they got."""
+        state, key = self.state, self.kind.key
+        results = self.root.read_parquet([state.results] if state.results else [], RESULTS)
+        return with_errors(self._records(state), results.withColumnRenamed("external_id", key), key)
 
     def _records(self, state: InsertState) -> DataFrame:
         return self.root.read_parquet([state.records] if state.records else [], self._schema)
 
-    def _results(self, state: InsertState) -> DataFrame:
-        results = self.root.read_parquet(state.results, RESULTS)
-        return results.withColumnRenamed("external_id", self.kind.key)
+
+def latest_plan(root: Folder) -> ChunkPlan | None:
+    """The chunks of the latest `InsertLoad` in the folder, if it has any."""
+    name = Versions(root, InsertState).latest().plan
+    return ChunkPlan.open(root / name) if name else None

@@ -8,11 +8,10 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,6 +20,7 @@ REPLIES = pa.schema(
     {
         "object_name": pa.string(),
         "chunk_id": pa.string(),
+        "chunk_number": pa.int64(),
         "n_records": pa.int64(),
         "keys": pa.list_(pa.int64()),
         "refusal": pa.string(),
@@ -43,11 +43,15 @@ class Descriptor:
 
 @dataclass(frozen=True)
 class Chunk:
-    """A CSV text with its own header. A task that is retried sends it again under the same id."""
+    """A CSV text with its own header, and its `number` within its load.
+
+    It may be sent again, but an id never stands for other content.
+    """
 
     chunk_id: str
     descriptor: Descriptor
     content: str
+    number: int = 1
 
 
 @dataclass(frozen=True)
@@ -92,24 +96,19 @@ class FolderReceiver:
 
 @dataclass(frozen=True)
 class Sender:
-    """Cuts a partition of keys and CSV records into chunks and sends them until one is refused."""
+    """Sends a task's planned chunks in order, until one is refused."""
 
     receiver: Receiver
     descriptor: Descriptor
     load_id: str
-    header: str
-    line_end: str
-    chunk_size: int
 
     def __call__(self, partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in partition for row in zip(*batch.to_pydict().values()))
-        for number, chunk in enumerate(batched(rows, self.chunk_size)):
-            keys, records = zip(*chunk)
-            chunk_id = f"{self.load_id}-{TaskContext.get().partitionId()}-{number}"
-            content = self.line_end.join([self.header, *records, ""])
-            reply = self.receiver(Chunk(chunk_id, self.descriptor, content))
-            row = {"object_name": self.descriptor.object_name, "chunk_id": chunk_id, **vars(reply)}
-            row |= {"n_records": len(records), "keys": keys}
+        for planned in (row for batch in partition for row in batch.to_pylist()):
+            number = planned["chunk_number"]
+            chunk = Chunk(f"{self.load_id}-{number}", self.descriptor, planned["content"], number)
+            reply = self.receiver(chunk)
+            row = {"object_name": self.descriptor.object_name, "chunk_id": chunk.chunk_id}
+            row |= {"n_records": len(planned["keys"]), **planned, **vars(reply)}
             yield pa.RecordBatch.from_pylist([row], REPLIES)
             if reply.refusal is not None:
                 return

@@ -16,7 +16,9 @@ from shoprelay.operators.joins import EVERYTHING, Scope, fits_broadcast
 from shoprelay.operators.merge import Load, faulty_keys, merge, touched_keys, with_errors
 from shoprelay.schemas import DATE, LONG, TEXT, CrmObject, schema_of
 from shoprelay.session import in_parallel
-from shoprelay.sinks.delivery import RESULTS, Delivery
+from shoprelay.sinks.chunk_plan import RESULTS
+from shoprelay.sinks.delivery import Delivery
+from shoprelay.sinks.outbox import Outbox
 from shoprelay.storage.folders import Folder, Scratch
 from shoprelay.storage.tables import KeyedTable, Marks, TableState
 
@@ -33,6 +35,7 @@ class Target(KeyedTable):
     def __init__(self, root: Folder, kind: CrmObject):
         super().__init__(root, StructType([*kind.fields, *_BOOKKEEPING]), [kind.key])
         self.kind = kind
+        self.outbox = Outbox(root / "outbox", kind)
 
     def start_from(self, exported: DataFrame) -> None:
         """Take over the records that the CRM already holds."""
@@ -143,7 +146,7 @@ class Target(KeyedTable):
             return replace(load, records=judged.where("error IS NULL").drop("error"))
 
         with Scratch(self.root.spark) as scratch:
-            for load in loads:
+            for position, load in enumerate(loads):
                 # Built once, so that every step sees the same rows even if the shop moves on.
                 records = scratch.table(load.records.withColumn(key, F.col(key).try_cast(LONG)))
                 load = replace(load, records=records, keys=records.select(key))
@@ -151,8 +154,8 @@ class Target(KeyedTable):
                 if not delivery:
                     accepted.append(load)
                     continue
-                replies = delivery.send(load.sent, self.kind, self.root)
-                name = self.root.add_parquet("results", delivery.results(replies, self.kind))
+                plan = self.outbox.deliver(delivery, load.sent, base.version, position)
+                name = self.root.add_parquet("results", plan.results())
                 told = self.root.read_parquet([name], RESULTS).withColumnRenamed("external_id", key)
                 ids = told.where("record_id IS NOT NULL AND error IS NULL").select(key, "record_id")
                 load = without(told.select(key, "error").dropna(), load)

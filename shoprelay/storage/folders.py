@@ -25,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry of it, exists."""
         return self._system.exists(self._entry(name))

@@ -38,6 +38,7 @@ class Workspace:
         self.shop = open_shop(spark, source)
         self.root = Folder(spark, os.fspath(state_dir)) if state_dir else fresh_folder(spark, "run")
         self.log = ChangeLog(self.root / "log", upstream=lambda: self.shop.log)
+        self.inserts = self.root / "inserts"
         self._targets = {
             name: Target(self.root / "targets" / name, kind) for name, kind in OBJECTS.items()
         }
@@ -102,7 +103,7 @@ class Workspace:
 
     @property
     def _cover_mark(self) -> str:
-        return f"rebuilt with {self.log.root.path.rpartition('/')[2]}"
+        return f"rebuilt with {self.log.root.name}"
 
     def _awaits_export(self, target: Target) -> bool:
         return self._from_export and target.state.version == 0

@@ -1,6 +1,8 @@
 """Reading results and comparing them with the SQL that states them."""
 
+import json
 import re
+import tempfile
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -85,3 +87,31 @@ def computed_ahead(request, compute):
         yield {case: pool.submit(compute, *case) for case in dict.fromkeys(cases)}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def measured(spark, folder):
+    """Counts the `rows_read`, `rows_shuffled` and `bytes_shuffled` of all tasks within the block.
+
+    They come from an event log, which is written below the folder for just that time.
+    """
+    jvm, context, work = spark._jvm, spark._jsc.sc(), Counter()
+    logs = Path(tempfile.mkdtemp(dir=folder))
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "measured", jvm.scala.Option.empty(), jvm.java.net.URI(logs.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for line in (line for log in logs.rglob("events_*") for line in log.read_text().splitlines()):
+        if task := json.loads(line).get("Task Metrics"):
+            work["rows_read"] += task["Input Metrics"]["Records Read"]
+            work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
