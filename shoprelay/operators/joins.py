@@ -46,6 +46,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that the rows are computed from is within the session's broadcast threshold."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+    return total <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 class Scope:
     """The keys that a plan is limited to: one column of distinct ids, or None for all rows."""
 
@@ -91,8 +98,12 @@ class Scope:
         return self.derive(keys) if self.is_worth_following(keys, into) else EVERYTHING
 
     def is_worth_following(self, via: DataFrame, into: DataFrame) -> bool:
-        """Whether `into` is large, and this scope is less than a tenth of the id column `via`."""
-        return self._can_thin(into) and 10 * estimated_bytes(self.keys) < estimated_bytes(via)
+        """Whether `into` is large, and this scope `is_few_of` the id column `via`."""
+        return self._can_thin(into) and self.is_few_of(via)
+
+    def is_few_of(self, ids: DataFrame) -> bool:
+        """Whether this scope is less than a tenth of an id column."""
+        return self.keys is not None and 10 * estimated_bytes(self.keys) < estimated_bytes(ids)
 
     def _can_thin(self, rows: DataFrame) -> bool:
         return self.keys is not None and not fits_broadcast(rows)
@@ -106,4 +117,17 @@ class Scope:
         return fits_broadcast(self.keys)
 
 
+class ByKey(Scope):
+    """A scope for lookups. It narrows every table and follows every reference, however small."""
+
+    def derive(self, keys: DataFrame) -> Scope:
+        return ByKey(self.scratch.table(keys.dropna().distinct()), self.scratch)
+
+    def is_worth_following(self, via: DataFrame, into: DataFrame) -> bool:
+        return True
+
+    def _can_thin(self, rows: DataFrame) -> bool:
+        return True
+
+
 EVERYTHING = Scope()

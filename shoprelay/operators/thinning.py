@@ -9,8 +9,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RANGES = 16
-# Ids are counted in blocks of half a percent of their value: at most 16,384 blocks in all.
+MAX_RANGES = 48
+# Up to this many ids are fetched, so that the ranges can be exact.
+_FEW_IDS = 1024
+# More are counted in blocks of half a percent of their value: at most 16,384 blocks in all.
 _BLOCKS_PER_DOUBLING = 128
 
 # A Bloom filter has at most this many 64-bit words, which are about 80 MB once broadcast.
@@ -29,11 +31,15 @@ class IdRanges:
     @classmethod
     def of(cls, ids: DataFrame) -> IdRanges:
         """The ranges of a one-column frame, which leave out its widest gaps."""
-        key = F.col("id")
-        block = F.signum(key) * F.floor(F.log2(F.abs(key.cast("double"))) * _BLOCKS_PER_DOUBLING)
-        blocks = ids.toDF("id").dropna().groupBy(block.alias("block"))
-        blocks = sorted(blocks.agg(F.min(key), F.max(key), F.count("*")).drop("block").collect())
-        by_gap = sorted(range(1, len(blocks)), key=lambda i: blocks[i - 1][1] - blocks[i][0])
+        ids, key = ids.toDF("id").dropna(), F.col("id")
+        blocks = sorted((row.id, row.id, 1) for row in ids.take(_FEW_IDS + 1))
+        if len(blocks) > _FEW_IDS:
+            magnitude = F.floor(F.log2(F.abs(key.cast("double"))) * _BLOCKS_PER_DOUBLING)
+            by_block = ids.groupBy((F.signum(key) * magnitude).alias("block"))
+            counted = by_block.agg(F.min(key), F.max(key), F.count("*")).drop("block")
+            blocks = sorted(counted.collect())
+        gaps = {i: blocks[i][0] - blocks[i - 1][1] for i in range(1, len(blocks))}
+        by_gap = sorted((i for i, gap in gaps.items() if gap > 1), key=gaps.get, reverse=True)
         cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(blocks)})
         bounds = [(blocks[start][0], blocks[end - 1][1]) for start, end in pairwise(cuts)]
         return cls(bounds, sum(count for _, _, count in blocks))

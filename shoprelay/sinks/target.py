@@ -83,7 +83,7 @@ class Target(KeyedTable):
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """At least the records with these keys. For few keys, the target is never shuffled."""
-        return self._rows(self.state.parts, Scope(keys))
+        return self.read(Scope(keys))
 
     def with_outcomes(self, since: int = 0) -> DataFrame:
         """All records, and whether the loads after a version inserted, updated or kept each."""
@@ -174,7 +174,7 @@ class Target(KeyedTable):
         stored = self._rows(base.parts, Scope(keys) if are_cheap else EVERYTHING)
         rows = merge(stored, loads, self.kind.key)
         stamps = {"created_in": F.coalesce("created_in", version), "loaded_in": version}
-        return self._write(rows.withColumns(stamps), base)
+        return self._write(rows.withColumns(stamps), base, sized_by=keys)
 
     def _keep_known_rejects(self, base: TableState, loads: Sequence[Load]) -> list[str]:
         known = [load.rejects for load in loads if load.rejects is not None]

@@ -71,11 +71,18 @@ class Folder:
         elif self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError((self / name).path)
 
-    def add_parquet(self, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def add_parquet(
+        self,
+        kind: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        rows_per_page: int = 20_000,
+    ) -> str:
         """Write the rows to a new subfolder and return its name."""
         name = unique_name(kind)
         # By default 10,000 rows may be buffered unchecked, too many for a run of very long texts.
         writer = rows.write.option("parquet.page.size.row.check.max", 100)
+        writer = writer.option("parquet.page.row.count.limit", rows_per_page)
         writer.partitionBy(*partition_by).parquet((self / name).path)
         return name
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoprelay.operators.joins import EVERYTHING, Scope
+from shoprelay.operators.joins import EVERYTHING, Scope, reads_little
 from shoprelay.operators.sets import conform
 from shoprelay.schemas import LONG
 from shoprelay.storage.folders import Folder
@@ -18,6 +18,8 @@ from shoprelay.storage.versions import Versions
 Marks = Mapping[str, list[str]]
 
 MAX_PARTS = 16
+# A page is the least that a scan for some keys reads.
+ROWS_PER_KEYED_PAGE = 1024
 
 
 @dataclass(frozen=True)
@@ -79,8 +81,10 @@ class Table:
         return self.root.read_parquet(parts, self._stored_schema)
 
     def _write(self, rows: DataFrame, base: TableState) -> str:
-        stamped = conform(rows, self._stored_schema, written_in=base.version + 1)
-        return self.root.add_parquet("rows", stamped)
+        return self.root.add_parquet("rows", self._stamped(rows, base))
+
+    def _stamped(self, rows: DataFrame, base: TableState) -> DataFrame:
+        return conform(rows, self._stored_schema, written_in=base.version + 1)
 
 
 class KeyedTable(Table):
@@ -88,7 +92,7 @@ class KeyedTable(Table):
 
     A write costs as much as its own rows, however large the table is. Reading lays the later
     parts over the first; they are merged once there are more than `max_parts`. The rows of a
-    single write must have distinct keys that are not null.
+    single write must have distinct keys that are not null. Every part is written in key order.
     """
 
     def __init__(
@@ -98,6 +102,10 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.max_parts = max_parts
 
+    def read(self, scope: Scope = EVERYTHING) -> DataFrame:
+        """At least the rows of the latest version whose first key is in scope."""
+        return self._rows(self.state.parts, scope)
+
     def compact(self) -> TableState:
         """Merge the later parts, and the first one too once they reach a quarter of its size."""
         base = self.state
@@ -105,10 +113,14 @@ class KeyedTable(Table):
             return base
         first, *later = base.parts
         if 4 * sum((self.root / part).size() for part in later) < (self.root / first).size():
-            parts = [first, self.root.add_parquet("rows", self._merged(self._scan(later)))]
+            kept, merged = [first], self._merged(self._scan(later))
         else:
-            parts = [self.root.add_parquet("rows", self._rows(base.parts))]
-        return self._versions.publish(base, parts=parts)
+            kept, merged = [], self._rows(base.parts)
+        part = add_in_key_order(self.root, "rows", merged, self.keys)
+        return self._versions.publish(base, parts=[*kept, part])
+
+    def _write(self, rows: DataFrame, base: TableState, sized_by: DataFrame | None = None) -> str:
+        return add_in_key_order(self.root, "rows", self._stamped(rows, base), self.keys, sized_by)
 
     def _starting_point(self) -> TableState:
         state = self.state
@@ -154,6 +166,20 @@ class SummaryTable(KeyedTable):
         return rows.groupBy(*self.keys).agg(*self._aggregates)
 
 
+def add_in_key_order(
+    root: Folder, kind: str, rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> str:
+    """Write a new subfolder in which a scan for some keys skips nearly all files and pages.
+
+    Each file gets its own range of the keys. If the rows, or the frame that they are `sized_by`,
+    come from little data, that is not worth a shuffle and each file is only sorted.
+    """
+    if not reads_little(rows if sized_by is None else sized_by):
+        rows = rows.repartitionByRange(*keys)
+    in_order = rows.sortWithinPartitions(*keys)
+    return root.add_parquet(kind, in_order, rows_per_page=ROWS_PER_KEYED_PAGE)
+
+
 def publish(root: Folder, rows: DataFrame) -> DataFrame:
     """Write the rows as the new content of the table at `root`, and return them as written."""
     return Table(root, rows.schema).replace(rows)

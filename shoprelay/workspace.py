@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoprelay.operators.joins import EVERYTHING, Scope
 from shoprelay.schemas import OBJECTS, CrmObject
 from shoprelay.sinks.target import Target
 from shoprelay.sources.crm_export import exported_records
@@ -51,12 +52,12 @@ class Workspace:
             target.start_from(exported_records(self.shop.crm_export, kind))
         return target
 
-    def stored(self, kind: CrmObject) -> DataFrame:
-        """What the CRM is known to hold, at least the exported fields, without writing anything."""
+    def stored(self, kind: CrmObject, scope: Scope = EVERYTHING) -> DataFrame:
+        """What the CRM is known to hold: at least the exported fields of the records in scope."""
         target = self._targets[kind.name]
         if self._awaits_export(target):
-            return exported_records(self.shop.crm_export, kind)
-        return target.read()
+            return exported_records(scope.prefilter(self.shop.crm_export, "external_id"), kind)
+        return target.read(scope)
 
     def applied(self, kind: CrmObject) -> list[str]:
         """The queued batches that the object's target holds, but has not acknowledged."""
