@@ -44,6 +44,8 @@ _FLAGS = {
     "member_ids": ("--member-ids", {"nargs": "+", "type": int}),
     "manifest": ("--manifest", {"help": "path of a CSV manifest"}),
     "previous": ("--previous", {"help": "folder of the earlier snapshot"}),
+    "destination": ("--destination", {"help": "new folder for the shop's tables"}),
+    "ids_per_block": ("--ids-per-block", {"type": int}),
     "table": ("--table", {"choices": TABLES}),
     "keep_days": ("--keep-days", {"type": int}),
     "chunk_size": ("--chunk-size", {"type": int}),

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoprelay.operators.thinning import IdRanges, thin
+from shoprelay.operators.thinning import IdBlocks, IdRanges, thin
 from shoprelay.storage.folders import Scratch
 
 
@@ -82,6 +82,22 @@ class Scope:
             return rows.join(F.broadcast(self.keys.toDF(column)), column, "left_semi")
         return thin(rows, F.col(column), self.keys, self._ranges.n_ids)
 
+    def prune(self, table: DataFrame) -> DataFrame:
+        """Of a table that is partitioned by `IdBlocks`, the blocks that hold a key in scope.
+
+        Unlike ranges, this serves any number of scattered keys: Spark computes their blocks first,
+        and then leaves the files of all others unopened.
+        """
+        layout = IdBlocks.of(table)
+        if self.keys is None or layout is None:
+            return table
+        blocks = self.derive(self.keys.toDF("id").select(layout.holding("id")))
+        if not blocks._is_small:
+            return table
+        # Spark prunes partitions dynamically only by a side that has a filter.
+        wanted = blocks.keys.where(blocks._ranges.cover(layout.column))
+        return table.join(F.broadcast(wanted), layout.column, "left_semi")
+
     def derive(self, keys: DataFrame) -> Scope:
         """The scope of exactly the given ids, which were computed from this scope.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -50,6 +51,27 @@ class IdRanges:
         return F.expr(" OR ".join(tests) or "false")
 
 
+@dataclass(frozen=True)
+class IdBlocks:
+    """A partitioning by runs of `width` ids. The partition column's name tells the width."""
+
+    width: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> IdBlocks | None:
+        """The blocks in which a table is stored, if any."""
+        found = filter(None, (re.fullmatch(r"id_block_(\d+)", name) for name in table.columns))
+        return next((cls(int(match[1])) for match in found), None)
+
+    @property
+    def column(self) -> str:
+        return f"id_block_{self.width}"
+
+    def holding(self, column: str) -> Column:
+        """The block of an id."""
+        return F.expr(f"`{column}` DIV {self.width}").alias(self.column)
+
+
 def thin(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> DataFrame:
     """At least the rows whose key is among the one-column `keys`, without shuffling the rows.
 

@@ -30,7 +30,7 @@ CONTACT_ATTRIBUTES = {
 
 def member_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFrame:
     """One record for each customer in scope, guests included."""
-    customers = scope.limit(shop.customers, "customer_id")
+    customers = scope.limit(shop.around(scope).customers, "customer_id")
     users = scope.follow(customers.select("user_id"), into=shop.post_meta)
     accounts = contact_details(shop, users).join(standing(shop, run.site, users), "user_id", "full")
     return (
@@ -50,7 +50,7 @@ def member_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFrame
 
 def contact_details(shop: Shop, users: Scope = EVERYTHING) -> DataFrame:
     """Per user, the phone and address. Shipping stands in for missing billing, not for empty."""
-    meta = users.prefilter(shop.user_meta, "owner_id")
+    meta = users.prefilter(shop.around(users).user_meta, "owner_id")
     return pivot_latest(meta, "user_id", CONTACT_ATTRIBUTES).select(
         "user_id",
         F.col("billing_phone").alias("primary_phone"),
@@ -93,7 +93,7 @@ def membership_dates(shop: Shop, posts: Scope = EVERYTHING) -> DataFrame:
     key, value = F.col("meta_key"), F.col("meta_value")
     is_start, is_end = key == "_start_date", key == "_end_date"
     return (
-        posts.prefilter(shop.post_meta, "owner_id")
+        posts.prefilter(shop.around(posts).post_meta, "owner_id")
         .where(is_start | is_end)
         .groupBy(F.col("owner_id").alias("id"))
         .agg(
@@ -126,7 +126,7 @@ def with_member_since(customers: DataFrame, shop: Shop) -> DataFrame:
 
 def members_of_posts(shop: Shop, posts: Scope) -> DataFrame:
     """The `customer_id` of everyone who holds a membership among the posts in scope."""
-    held = posts.limit(shop.posts.where(is_membership()), "id")
+    held = posts.limit(shop.around(posts).posts.where(is_membership()), "id")
     holders = held.selectExpr("post_author AS user_id")
     customers = posts.follow(holders, into=shop.customers).prefilter(shop.customers, "user_id")
     return restrict(customers, holders, "user_id").select("customer_id")

@@ -47,21 +47,22 @@ def with_attributes(
 ) -> DataFrame:
     """Add the named `ITEM_ATTRIBUTES`, or all of them. Only their meta keys are read."""
     attributes = {name: ITEM_ATTRIBUTES[name] for name in names or ITEM_ATTRIBUTES}
-    meta = scope.prefilter(shop.item_meta, "owner_id")
+    meta = scope.prefilter(shop.around(scope).item_meta, "owner_id")
     stored = pivot_latest(meta, "order_item_id", attributes)
     return fill_absent(items.join(stored, "order_item_id", "left"), attributes)
 
 
 def with_post(items: DataFrame, shop: Shop, scope: Scope = EVERYTHING) -> DataFrame:
     """The items whose order or refund post exists, with its type, status and date."""
-    posts = shop.posts.selectExpr("id AS order_id", "post_type", "post_status", "post_date")
-    orders = scope.follow(items.select("order_id"), into=posts)
+    columns = ("id AS order_id", "post_type", "post_status", "post_date")
+    orders = scope.follow(items.select("order_id"), into=shop.posts.selectExpr(*columns))
+    posts = shop.around(orders).posts.selectExpr(*columns)
     return items.join(orders.prefilter(posts, "order_id"), "order_id")
 
 
 def order_lines(shop: Shop, *attributes: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The sales and refund lines in scope, with their post and attributes."""
-    items = scope.limit(line_items(shop), "order_item_id")
+    items = scope.limit(line_items(shop.around(scope)), "order_item_id")
     return with_attributes(with_post(items, shop, scope), shop, *attributes, scope=scope)
 
 
@@ -72,7 +73,7 @@ def sales_records(lines: DataFrame, run: Run) -> DataFrame:
 
 def plain_item_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFrame:
     """A record for every line in scope, for sites that know no status, refunds or variations."""
-    items = scope.limit(line_items(shop), "order_item_id")
+    items = scope.limit(line_items(shop.around(scope)), "order_item_id")
     lines = with_attributes(items, shop, "quantity", "subtotal", "total", "product_id", scope=scope)
     return as_item_records(
         lines, run, item_quantity=F.col("quantity"), original_product_id=F.col("product_id")

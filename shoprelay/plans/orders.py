@@ -28,10 +28,10 @@ _READERS = {"user_id": read_id, "order_total": read_amount}
 
 def order_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFrame:
     """One record for each order in scope that has a listed status. Missing data gives nulls."""
-    orders = with_payment(scope.limit(synced_orders(shop, run.site), "id"), shop, scope=scope)
-    users = EVERYTHING
+    near, users = shop.around(scope), EVERYTHING
+    orders = with_payment(scope.limit(synced_orders(near, run.site), "id"), shop, scope=scope)
     if scope.is_worth_following(shop.posts.select("id"), into=shop.customers):
-        buyers = shop.post_meta.where(F.col("meta_key") == PAYMENT_KEYS["user_id"])
+        buyers = near.post_meta.where(F.col("meta_key") == PAYMENT_KEYS["user_id"])
         named = scope.prefilter(buyers, "owner_id").select(read_id(F.col("meta_value")).alias("id"))
         users = scope.derive(named)
     placed = F.col("post_date")
@@ -72,6 +72,6 @@ def with_payment(
 ) -> DataFrame:
     """Add the given `PAYMENT_KEYS` columns, or all. Of repeated values the greatest text counts."""
     keys = {name: PAYMENT_KEYS[name] for name in columns or PAYMENT_KEYS}
-    texts = pivot_greatest(scope.prefilter(shop.post_meta, "owner_id"), "id", keys)
+    texts = pivot_greatest(scope.prefilter(shop.around(scope).post_meta, "owner_id"), "id", keys)
     typed = {name: read(F.col(name)) for name, read in _READERS.items() if name in keys}
     return orders.join(texts.withColumns(typed), "id", "left")

@@ -21,7 +21,7 @@ def product_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFram
 
     Teacher and tags are those of the parent, if there is one; facets are always the post's own.
     """
-    posts = scope.limit(product_posts(shop), "id")
+    posts = scope.limit(product_posts(shop.around(scope)), "id")
     products = with_facets(with_price(posts, shop, scope), shop, run.site, scope)
     owners = scope.follow(posts.select(owner_of("id").alias("id")), into=shop.links)
 
@@ -58,19 +58,19 @@ def product_posts(shop: Shop) -> DataFrame:
 
 def with_price(posts: DataFrame, shop: Shop, scope: Scope = EVERYTHING) -> DataFrame:
     """Add `max_price` and `stock_quantity`."""
-    prices = scope.prefilter(shop.prices.withColumnRenamed("product_id", "id"), "id")
+    prices = scope.prefilter(shop.around(scope).prices.withColumnRenamed("product_id", "id"), "id")
     return posts.join(prices, "id", "left")
 
 
 def with_facets(posts: DataFrame, shop: Shop, site: Site, scope: Scope = EVERYTHING) -> DataFrame:
     """Add a column for each of the site's facets."""
-    facets = facet_labels(scope.prefilter(shop.links, "object_id"), site.facets)
+    facets = facet_labels(scope.prefilter(shop.around(scope).links, "object_id"), site.facets)
     return posts.join(facets.withColumnRenamed("object_id", "id"), "id", "left")
 
 
 def teacher_and_tag_links(shop: Shop, site: Site, posts: Scope = EVERYTHING) -> DataFrame:
     """Each link from a post to a teacher or tag, with that term."""
-    links = posts.prefilter(shop.links, "object_id")
+    links = posts.prefilter(shop.around(posts).links, "object_id")
     return linked_terms(links, shop.taxonomy, shop.terms, site.teacher_parent)
 
 

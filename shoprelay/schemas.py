@@ -108,6 +108,18 @@ TABLES = {
 
 META_TABLES = (USER_META, POST_META, ITEM_META)
 
+# The id by which a sync looks up the rows of each growing table.
+LOOKUP_KEYS = {
+    CUSTOMERS: "customer_id",
+    USER_META: "user_id",
+    POSTS: "id",
+    POST_META: "post_id",
+    ITEMS: "order_item_id",
+    ITEM_META: "order_item_id",
+    PRICES: "product_id",
+    LINKS: "object_id",
+}
+
 
 @dataclass(frozen=True)
 class CrmObject:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from shoprelay import schemas
+from shoprelay.operators.joins import Scope
 from shoprelay.operators.sets import conform, union_tagged
 from shoprelay.storage.folders import Folder
 
@@ -26,13 +27,15 @@ class Shop(ABC):
 
     @abstractmethod
     def _read(self, name: str) -> DataFrame:
-        """The table with its declared columns and types."""
+        """The table with at least its declared columns."""
 
     def table(self, name: str) -> DataFrame:
         """A table by name. It is looked up once, so all steps of a run see the same files."""
-        if name not in self._tables:
-            self._tables.setdefault(name, self._read(name))
-        return self._tables[name]
+        return _declared(self._stored(name), name)
+
+    def around(self, scope: Scope) -> Shop:
+        """A shop whose tables have at least the rows whose `LOOKUP_KEYS` id is in scope."""
+        return self if scope.keys is None else _PrunedShop(self, scope)
 
     def refresh(self) -> None:
         """Look the tables up again, to see their current rows."""
@@ -62,6 +65,11 @@ class Shop(ABC):
         """The rows of all key/value tables, told apart by `meta_table`."""
         return union_tagged("meta_table", {name: self.meta(name) for name in schemas.META_TABLES})
 
+    def _stored(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables.setdefault(name, self._read(name))
+        return self._tables[name]
+
     log = property(lambda self: self.table(schemas.LOG))
     customers = property(lambda self: self.table(schemas.CUSTOMERS))
     posts = property(lambda self: self.table(schemas.POSTS))
@@ -79,7 +87,8 @@ class Shop(ABC):
 class ParquetShop(Shop):
     """A folder with a file or subfolder called `<table>.parquet` for each table.
 
-    Subfolders may be partitioned; by `table_name`, `post_type` and `meta_key` it pays most.
+    Subfolders may be partitioned. For a sync it pays most by `IdBlocks` of the `LOOKUP_KEYS`, and
+    for whole scans by `table_name`, `post_type` and `meta_key`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -88,7 +97,7 @@ class ParquetShop(Shop):
 
     def _read(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(schemas.TABLES[name])
-        return _declared(reader.parquet((self.folder / f"{name}.parquet").path), name)
+        return reader.parquet((self.folder / f"{name}.parquet").path)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         table = self.folder / f"{name}.parquet"
@@ -110,7 +119,7 @@ class CatalogShop(Shop):
 
     def _read(self, name: str) -> DataFrame:
         self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
-        return _declared(self.spark.table(f"{self.namespace}.{name}"), name)
+        return self.spark.table(f"{self.namespace}.{name}")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         reader = _stream_reader(self.spark, files_per_batch)
@@ -124,15 +133,23 @@ class _AmendedShop(Shop):
         self._replaced = tables
 
     def _read(self, name: str) -> DataFrame:
-        if name in self._replaced:
-            return _declared(self._replaced[name], name)
-        return self._original.table(name)
+        return self._replaced[name] if name in self._replaced else self._original._stored(name)
 
     def refresh(self) -> None:
         super().refresh()
         self._original.refresh()
 
 
+class _PrunedShop(Shop):
+    def __init__(self, original: Shop, scope: Scope):
+        super().__init__(original.spark)
+        self._original = original
+        self._scope = scope
+
+    def _read(self, name: str) -> DataFrame:
+        return self._scope.prune(self._original._stored(name))
+
+
 Source = Shop | str | os.PathLike
 
 
