@@ -50,7 +50,7 @@ class Shop(ABC):
         return self
 
     def mark_processed(self, changes: DataFrame) -> None:
-        """Set the flag of these rows in the shop's own log."""
+        """Set the flag of the rows with these `trigger_id`s in the shop's own log."""
         raise NotImplementedError(f"{type(self).__name__} is read-only")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

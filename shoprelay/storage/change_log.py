@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoprelay.functions.formatting import month_text
+from shoprelay.operators.bitmaps import flag_members, ids_in, without
 from shoprelay.operators.changes import numbered, unprocessed
-from shoprelay.operators.joins import flag_matches, restrict
+from shoprelay.operators.joins import restrict
 from shoprelay.operators.sets import conform, union_tagged
 from shoprelay.schemas import LOG, TABLES
 from shoprelay.session import in_parallel
@@ -47,7 +48,8 @@ class ChangeLog:
     """A log that follows the shop's `upstream` log, which it only needs to read.
 
     Acknowledgements are stored beside the rows, so a sync never rewrites the shop's largest
-    table. `archive` folds them into the rows, which keeps both small.
+    table, and are held against it as bitmaps, so it never shuffles the acknowledged rows.
+    `archive` folds them into the rows, which keeps both small.
     """
 
     def __init__(self, root: Folder, upstream: Callable[[], DataFrame] | None = None):
@@ -113,7 +115,9 @@ class ChangeLog:
     def claim(self, consumers: Mapping[str, list[str]], reader: str) -> None:
         """Put the pending changes that no earlier run has read into the queue."""
         self.register(reader)
-        self.queue.admit(self.unclaimed(*consumers), consumers)
+        with Scratch(self.root.spark) as scratch:
+            unclaimed = self._without(self._unprocessed(*consumers), self.queue.names(), scratch)
+            self.queue.admit(unclaimed, consumers)
 
     def acknowledge_keys(self, ids: Mapping[str, DataFrame]) -> DataFrame:
         """Acknowledge, and return, every pending change of the `id`s given for each table."""
@@ -124,7 +128,7 @@ class ChangeLog:
         """Have the shop flag the acknowledged rows, so that they need no longer be listed here."""
         finished = self.queue.state.finished
         if finished:
-            acknowledged = self.queue.read(finished)
+            acknowledged = ids_in(self.queue.ids(finished), "trigger_id")
             mark_processed(acknowledged)
             # Rows that are stored here don't see the shop's flags; for them it takes `archive`.
             parts = self.state.parts
@@ -209,14 +213,14 @@ class ChangeLog:
         if not state.adopted:
             return self._upstream()
         stored = self._scan(state.parts + state.archive)
-        return self._upstream().join(stored, "trigger_id", "left_anti")
+        return without(self._upstream(), "trigger_id", bitmap_of(stored, "trigger_id"))
 
     def _unprocessed(self, *tables: str) -> DataFrame:
         """Those of the `_live` rows, found without reading the archive."""
         state, rows = self.state, unprocessed(self._upstream(), *tables)
         if state.adopted:
             adopted = unprocessed(self._scan(state.adopted), *tables)
-            rows = rows.join(adopted, "trigger_id", "left_anti")
+            rows = without(rows, "trigger_id", bitmap_of(adopted, "trigger_id"))
         return rows.union(unprocessed(self._scan(state.parts), *tables)) if state.parts else rows
 
     def _adopt(self, state: LogState, copied: DataFrame) -> str:
@@ -225,11 +229,13 @@ class ChangeLog:
         earlier = self._scan(state.adopted).join(shown, "trigger_id", "left_semi")
         return self._write(earlier.unionByName(unprocessed(copied)))
 
-    def _without(self, rows: DataFrame, batches: list[str]) -> DataFrame:
-        return rows.join(self.queue.read(batches), "trigger_id", "left_anti") if batches else rows
+    def _without(
+        self, rows: DataFrame, batches: list[str], scratch: Scratch | None = None
+    ) -> DataFrame:
+        return without(rows, "trigger_id", self.queue.ids(batches), scratch) if batches else rows
 
     def _flag_acknowledged(self, rows: DataFrame, batches: list[str]) -> DataFrame:
-        return flag_matches(rows, self.queue.read(batches), "trigger_id", "acknowledged")
+        return flag_members(rows, "trigger_id", self.queue.ids(batches), "acknowledged")
 
     def _scan(self, parts: list[str]) -> DataFrame:
         return self.root.read_parquet(parts, TABLES[LOG])

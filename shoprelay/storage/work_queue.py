@@ -9,12 +9,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoprelay.operators.bitmaps import BITMAP, bitmap_of, packed
+from shoprelay.operators.joins import fits_broadcast
 from shoprelay.schemas import LOG, TABLES
 from shoprelay.storage.folders import Folder
 from shoprelay.storage.versions import Versions
 
 MAX_LOOSE_BATCHES = 64
-_MERGED = "acknowledged"
+MAX_BITMAPS = 16
+_BITMAP = "bitmap"
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,8 @@ class WorkQueue:
     A batch is written once and never changes, so a run acknowledges exactly what it read, and
     acknowledging moves no data. Progress is kept per object: one that fails keeps its batches,
     while the others neither wait for it nor repeat their work.
+
+    Of a finished batch only the trigger ids matter, so in time it gives way to a bitmap of them.
     """
 
     def __init__(self, root: Folder):
@@ -66,6 +71,16 @@ class WorkQueue:
         """The log rows of the named batches."""
         return self.root.read_parquet(names, TABLES[LOG])
 
+    def ids(self, names: Sequence[str]) -> DataFrame:
+        """A bitmap of the trigger ids in the named batches and bitmaps."""
+        bitmaps, loose = _by_form(names)
+        stored = self.root.read_parquet(bitmaps, BITMAP)
+        return stored.union(bitmap_of(self.read(loose), "trigger_id")) if loose else stored
+
+    def add_bitmap(self, changes: DataFrame) -> str:
+        """Store the changes' trigger ids, and return the name by which `ids` finds them."""
+        return self.root.add_parquet(_BITMAP, bitmap_of(changes, "trigger_id"))
+
     def admit(
         self, changes: DataFrame, consumers: Mapping[str, list[str]], mark: str | None = None
     ) -> None:
@@ -108,16 +123,25 @@ class WorkQueue:
         if (still_open, failing) != (base.open, base.errors):
             self._versions.publish(base, open=still_open, finished=finished, errors=failing)
 
-    def forget(self, names: Iterable[str], keep: DataFrame | None = None) -> None:
+    def forget(self, names: Collection[str], keep: DataFrame | None = None) -> None:
         """Stop listing finished batches. Their changes that can still be offered are to `keep`."""
-        base, dropped = self.state, set(names)
-        if dropped:
-            kept = [] if keep is None else [self.root.add_parquet(_MERGED, keep)]
-            others = [name for name in base.finished if name not in dropped]
-            self._versions.publish(base, finished=others + kept)
+        if names:
+            self._replace(names, [] if keep is None else [self.add_bitmap(keep)])
 
     def merge_finished(self) -> None:
-        """Make one batch of the finished ones once they are many, as they soon are in a stream."""
-        loose = [name for name in self.state.finished if not name.startswith(_MERGED)]
-        if len(loose) > MAX_LOOSE_BATCHES:
-            self.forget(loose, keep=self.read(loose).hint("rebalance"))
+        """Make a bitmap of the finished batches once they are large or, as in a stream, many."""
+        bitmaps, loose = _by_form(self.state.finished)
+        if len(loose) > MAX_LOOSE_BATCHES or (loose and not fits_broadcast(self.read(loose))):
+            names = loose + bitmaps if len(bitmaps) >= MAX_BITMAPS else loose
+            self._replace(names, [self.root.add_parquet(_BITMAP, packed(self.ids(names)))])
+
+    def _replace(self, finished: Iterable[str], by: list[str]) -> None:
+        base, dropped = self.state, set(finished)
+        others = [name for name in base.finished if name not in dropped]
+        self._versions.publish(base, finished=others + by)
+
+
+def _by_form(names: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Those that are bitmaps, and those that are batches of log rows."""
+    bitmaps = [name for name in names if name.startswith(_BITMAP)]
+    return bitmaps, [name for name in names if not name.startswith(_BITMAP)]

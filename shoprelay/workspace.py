@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoprelay.operators.bitmaps import without
 from shoprelay.operators.joins import EVERYTHING, Scope
 from shoprelay.schemas import OBJECTS, CrmObject
 from shoprelay.sinks.target import Target
@@ -77,15 +78,13 @@ class Workspace:
 
     def cover(self, changes: DataFrame | None) -> Marks:
         """Marks by which a target says that it was rebuilt with these changes, or with none."""
-        names = [] if changes is None else [self.log.queue.root.add_parquet("covered", changes)]
+        names = [] if changes is None else [self.log.queue.add_bitmap(changes)]
         return {self._cover_mark: names}
 
     def uncovered(self, kind: CrmObject, changes: DataFrame) -> DataFrame:
         """The changes less those that a rebuild of the object covers."""
         names = self._targets[kind.name].applied(self._cover_mark)
-        if not names:
-            return changes
-        return changes.join(self.log.queue.read(names), "trigger_id", "left_anti")
+        return without(changes, "trigger_id", self.log.queue.ids(names)) if names else changes
 
     def acknowledge(
         self, loaded: Mapping[str, Collection[str]], errors: Mapping[str, str] | None = None
