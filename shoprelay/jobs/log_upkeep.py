@@ -4,21 +4,32 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprelay.config import DEFAULT_RUN, Run
 from shoprelay.functions.formatting import month_text
-from shoprelay.operators.capture import EVERY_EDIT, Capture, compare_snapshots
+from shoprelay.operators.capture import (
+    EVERY_EDIT,
+    Capture,
+    compare_fingerprints,
+    compare_snapshots,
+    fingerprints,
+)
 from shoprelay.operators.changes import compact, with_handlers
 from shoprelay.operators.joins import flag_matches
 from shoprelay.operators.sets import union_all, union_tagged
 from shoprelay.plans.orders import synced_orders
 from shoprelay.schemas import CUSTOMERS, POSTS
+from shoprelay.session import in_parallel
 from shoprelay.sources.shop import Source, open_shop
+from shoprelay.storage.folders import Scratch
 from shoprelay.workspace import StateDir, Workspace
 
+_CAPTURED = ("table_name", "row_key", "id", "operation", "created_at", "is_processed")
+
 
 def capture_snapshot_changes(
     spark: SparkSession,
@@ -30,12 +41,40 @@ def capture_snapshot_changes(
 ) -> DataFrame:
     """Log the rows that were inserted or updated since the `previous` snapshot of the shop."""
     workspace, old = Workspace(spark, source, state_dir), open_shop(spark, previous)
-    changes = union_all(
-        compare_snapshots(old.table(rule.table), workspace.shop.table(rule.table), rule)
-        for rule in rules
-    )
-    logged = workspace.log.enqueue(changes, run.date)
-    return logged.select("table_name", "row_key", "id", "operation", "created_at", "is_processed")
+    with Scratch(spark) as scratch:
+        changes = union_all(
+            compare_snapshots(old.table(r.table), workspace.shop.table(r.table), r, scratch)
+            for r in rules
+        )
+        return workspace.log.enqueue(changes, run.date).select(*_CAPTURED)
+
+
+def capture_since_last_run(
+    spark: SparkSession,
+    source: Source,
+    state_dir: StateDir = None,
+    run: Run = DEFAULT_RUN,
+    rules: Sequence[Capture] = EVERY_EDIT,
+) -> DataFrame:
+    """Log the rows that were inserted or updated since this job last ran; at first, all rows.
+
+    It keeps a fingerprint of every row, so it needs no earlier snapshot and can watch a live shop.
+    """
+    if any(rule.lenient for rule in rules) or len({rule.table for rule in rules}) < len(rules):
+        raise ValueError("fingerprints serve one rule per table, and none that is lenient")
+    workspace = Workspace(spark, source, state_dir)
+    log, baselines = workspace.log, {}
+
+    def changes(rule: Capture) -> DataFrame:
+        current = fingerprints(workspace.shop.table(rule.table), rule)
+        # They are compared as written, so that the baseline is exactly what was logged up to.
+        name = baselines[rule.table] = log.root.add_parquet("fingerprints", current)
+        earlier = log.state.baselines.get(rule.table)
+        old = log.root.read_parquet([earlier] if earlier else [], current.schema)
+        return compare_fingerprints(old, log.root.read_parquet([name], current.schema), rule)
+
+    found = in_parallel(spark, [partial(changes, rule) for rule in rules])
+    return log.enqueue(union_all(found), run.date, baselines).select(*_CAPTURED)
 
 
 def route_changes(

@@ -1,4 +1,8 @@
-"""Finding inserts and updates by comparing two snapshots, for shops without database triggers."""
+"""Finding inserts and updates by comparing two snapshots, for shops without database triggers.
+
+Rows are compared by their fingerprints, so a shuffle moves a few numbers per row however long its
+texts are, and the earlier snapshot itself need not be kept.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from shoprelay.codes import INSERT, UPDATE
+from shoprelay.functions.fingerprints import fingerprint
 from shoprelay.functions.text import lenient
+from shoprelay.operators.joins import Scope
 from shoprelay.schemas import CUSTOMERS, ITEM_META, ITEMS, POSTS, TAXONOMY
+from shoprelay.storage.folders import Scratch
 
 
 @dataclass(frozen=True)
@@ -50,29 +57,67 @@ VISIBLE_CUSTOMER_EDITS = Capture(
 )
 
 
-def compare_snapshots(old: DataFrame, new: DataFrame, rule: Capture) -> DataFrame:
+def fingerprints(rows: DataFrame, rule: Capture) -> DataFrame:
+    """Each row's `row_key`, the `id` to log it under, and the `fingerprint` of what is watched."""
+    return rows.select(*_keys(rule), fingerprint(_watched(rows, rule)).alias("fingerprint"))
+
+
+def compare_fingerprints(old: DataFrame, new: DataFrame, rule: Capture) -> DataFrame:
     """The (table_name, row_key, id, operation) changes from `old` to `new`. Deletes log nothing."""
-    watched = rule.watched or [name for name in new.columns if name != rule.row_key]
-    before = old.select(rule.row_key, F.struct(*watched).alias("_old"))
-    edited = reduce(or_, [_differs(new.schema[name], rule.lenient) for name in watched])
-    operation = F.when(F.col("_old").isNull(), INSERT).when(edited, UPDATE)
-    return (
-        new.join(before, rule.row_key, "left")
-        .select(
-            F.lit(rule.table).alias("table_name"),
-            F.col(rule.row_key).alias("row_key"),
-            F.col(rule.logged_key or rule.row_key).alias("id"),
-            operation.alias("operation"),
-        )
-        .where(F.col("operation").isin(*rule.operations))
+    before, now = F.col("before"), F.col("fingerprint")
+    paired = new.join(old.select("row_key", now.alias("before")), "row_key", "left")
+    return _changes(paired, rule, F.when(before.isNull(), INSERT).when(before != now, UPDATE))
+
+
+def compare_snapshots(old: DataFrame, new: DataFrame, rule: Capture, scratch: Scratch) -> DataFrame:
+    """`compare_fingerprints` for two snapshots of a table.
+
+    No fingerprint can say whether values are leniently equal. So for a lenient rule, the rows that
+    differ at all are fetched again, and only their values are compared.
+    """
+    changes = compare_fingerprints(fingerprints(old, rule), fingerprints(new, rule), rule)
+    if not rule.lenient:
+        return changes
+    changes, is_update = scratch.table(changes), F.col("operation") == UPDATE
+    edited = Scope(scratch=scratch).derive(changes.where(is_update).select("row_key"))
+    watched = _watched(new, rule)
+    before, now = (
+        edited.limit(rows, rule.row_key).select(*_keys(rule), F.struct(*watched).alias(name))
+        for name, rows in (("before", old), ("now", new))
+    )
+    differs = reduce(or_, [_differs_leniently(new.schema[name]) for name in watched])
+    updates = _changes(now.join(before.drop("id"), "row_key"), rule, F.when(differs, UPDATE))
+    return changes.where(~is_update).union(updates)
+
+
+def edited_rows(old: DataFrame, new: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns of each row that one snapshot has more often than the other.
+
+    This needs no key, and sees deletes too. An updated row appears in both its forms.
+    """
+    before, now = (
+        rows.select(*kept, fingerprint(rows.columns).alias("_print"), F.lit(sign).alias("_sign"))
+        for sign, rows in ((-1, old), (1, new))
     )
+    balance = before.union(now).groupBy(*kept, "_print").agg(F.sum("_sign").alias("_sign"))
+    return balance.where("_sign != 0").select(*kept)
+
+
+def _keys(rule: Capture) -> list[Column]:
+    logged = F.col(rule.logged_key or rule.row_key)
+    return [F.col(rule.row_key).alias("row_key"), logged.alias("id")]
+
+
+def _watched(rows: DataFrame, rule: Capture) -> list[str]:
+    return list(rule.watched or (name for name in rows.columns if name != rule.row_key))
+
+
+def _changes(paired: DataFrame, rule: Capture, operation: Column) -> DataFrame:
+    table = F.lit(rule.table).alias("table_name")
+    changes = paired.select(table, "row_key", "id", operation.alias("operation"))
+    return changes.where(F.col("operation").isin(*rule.operations))
 
 
-def _differs(field: StructField, leniently: bool) -> Column:
-    old, new = F.col("_old")[field.name], F.col(field.name)
-    if not leniently:
-        return ~old.eqNullSafe(new)
-    if isinstance(field.dataType, StringType):
-        # Comparing bytes first spares almost all rows the slower collation.
-        return (old != new) & (lenient(old) != lenient(new))
-    return old != new
+def _differs_leniently(field: StructField) -> Column:
+    old, new = F.col("before")[field.name], F.col("now")[field.name]
+    return lenient(old) != lenient(new) if isinstance(field.dataType, StringType) else old != new

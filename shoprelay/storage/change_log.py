@@ -33,7 +33,8 @@ class LogState:
 
     Any other row of the shop is read upstream, whatever its id and however late it appears.
     `adopted` lists the rows that were taken over while the shop showed them as pending. `id_floor`
-    keeps the ids of archived rows from being given out again.
+    keeps the ids of archived rows from being given out again. `baselines` name, per table, the
+    fingerprints of the rows up to which its changes were captured.
     """
 
     version: int = 0
@@ -42,6 +43,7 @@ class LogState:
     adopted: list[str] = field(default_factory=list)
     id_floor: int | None = None
     reader: str | None = None
+    baselines: dict[str, str] = field(default_factory=dict)
 
 
 class ChangeLog:
@@ -147,10 +149,13 @@ class ChangeLog:
         adopted = self._adopt(base, self._scan([copy]))
         self._versions.publish(base, parts=[*base.parts, copy], adopted=[adopted])
 
-    def enqueue(self, changes: DataFrame, date: datetime.date) -> DataFrame:
+    def enqueue(
+        self, changes: DataFrame, date: datetime.date, baselines: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Log (table_name, id, operation) changes as pending, all or none, under new trigger ids.
 
         Only these rows are written. They are returned, with any further columns of `changes`.
+        New `baselines` are published in the same step, so no edit is logged twice or never.
         """
         base, spark = self.state, self.root.spark
         with Scratch(spark) as scratch:
@@ -166,7 +171,8 @@ class ChangeLog:
                 {"created_at": F.lit(date), "is_processed": F.lit(False)}
             )
             part = self.root.add_parquet("rows", rows)
-        self._versions.publish(base, parts=[*base.parts, part])
+        baselines = {**base.baselines, **(baselines or {})}
+        self._versions.publish(base, parts=[*base.parts, part], baselines=baselines)
         return self.root.read_parquet([part], rows.schema)
 
     def has_enqueued(self, changes: DataFrame) -> bool:
