@@ -42,6 +42,7 @@ _FLAGS = {
     "names": ("--member", {"action": "append", "help": "limit the job to this full name"}),
     "commit": ("--commit", {"action": "store_true", "default": False, "help": "really write"}),
     "member_ids": ("--member-ids", {"nargs": "+", "type": int}),
+    "item_ids": ("--item-ids", {"nargs": "+", "type": int}),
     "manifest": ("--manifest", {"help": "path of a CSV manifest"}),
     "previous": ("--previous", {"help": "folder of the earlier snapshot"}),
     "destination": ("--destination", {"help": "new folder for the shop's tables"}),

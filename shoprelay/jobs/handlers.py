@@ -9,9 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from shoprelay import schemas
-from shoprelay.config import RefundRule, Run, StockRule
+from shoprelay.config import RefundRule, Run, Site, StockRule
 from shoprelay.operators.changes import routed_keys
-from shoprelay.operators.joins import Scope, fits_broadcast
+from shoprelay.operators.joins import ByKey, Scope, fits_broadcast
 from shoprelay.operators.merge import Load
 from shoprelay.operators.sets import union_all
 from shoprelay.plans import refunds
@@ -20,6 +20,7 @@ from shoprelay.plans.order_items import order_lines, plain_item_records, sales_r
 from shoprelay.plans.orders import order_records
 from shoprelay.plans.products import inherit_within, product_records
 from shoprelay.plans.teachers import teacher_records
+from shoprelay.refunds.index import RefundIndex
 from shoprelay.sources.shop import Shop
 from shoprelay.storage.folders import Scratch
 
@@ -34,6 +35,7 @@ class Work:
     changes: Mapping[str, DataFrame]
     stored_for: Callable[[DataFrame], DataFrame]
     scratch: Scratch
+    refund_index: RefundIndex | None = None
 
     @cached_property
     def keys(self) -> dict[str, DataFrame]:
@@ -116,7 +118,7 @@ def load_order_items(work: Work) -> list[Load]:
             lines = work.scratch.table(order_lines(work.shop, scope=work.scope()))
             return [_item_load(sales_records(lines, work.run)), _adjustments(lines, work)]
         case RefundRule.RECOMPUTE:
-            net = refunds.net_lines_around(work.shop, work.run.site, work.scope())
+            net = recomputed_lines(work.shop, work.run.site, work.scope(), work.refund_index)
             net = work.scratch.table(net.where("changed OR is_stray"))
             return [
                 _item_load(refunds.net_records(net.where("changed"), work.run)),
@@ -139,6 +141,21 @@ def load_refunds_only(work: Work) -> list[Load]:
     return [_adjustments(work.scratch.table(lines), work)]
 
 
+def recomputed_lines(
+    shop: Shop, site: Site, changed: Scope, index: RefundIndex | None, *attributes: str
+) -> DataFrame:
+    """`net_lines_around` the changed lines, fetched by key through the index where that pays.
+
+    The first batch that is small beside the shop builds the index, with the scan of all pointers
+    that it would need anyway. From then on every batch keeps it current and uses it.
+    """
+    if not index or not (index.exists or changed.is_few_of(shop.items.select(refunds.KEY))):
+        return refunds.net_lines_around(shop, site, changed, *attributes)
+    changed = ByKey(scratch=changed.scratch).derive(changed.keys)
+    index.catch_up(shop, changed)
+    return refunds.net_lines_around(shop, site, changed, *attributes, refunds_of=index.candidates)
+
+
 def recomputed_refunds(net: DataFrame, wanted: str) -> Load:
     """Patches for the wanted rows of `net_lines_around`, with the stray refunds as rejects."""
     patches = refunds.recomputed_patches(net.where(wanted))

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoprelay.config import DEFAULT_RUN, STAGING_RUN, Run
-from shoprelay.jobs.handlers import load_refunds_only, load_sales_only, recomputed_refunds
+from shoprelay.jobs.handlers import (
+    load_refunds_only,
+    load_sales_only,
+    recomputed_lines,
+    recomputed_refunds,
+)
 from shoprelay.jobs.runner import Sync
 from shoprelay.operators.joins import Scope, flag_matches
 from shoprelay.operators.sets import union_tagged
@@ -181,8 +186,8 @@ def sync_refunds_idempotent(
     workspace, scratch, key = Workspace(spark, source, state_dir), Scratch(spark), ORDER_ITEM.key
     workspace.log.register("sync_order_items")
     ids = scratch.table(workspace.log.pending(ITEMS).selectExpr(f"id AS {key}").distinct())
-    changed = Scope(ids, scratch)
-    net = refunds.net_lines_around(workspace.shop, run.site, changed, *refunds.REFUND_ATTRIBUTES)
+    changed, index = Scope(ids, scratch), workspace.refund_index
+    net = recomputed_lines(workspace.shop, run.site, changed, index, *refunds.REFUND_ATTRIBUTES)
     refunded = flag_matches(net.where("n_refunds > 0 OR is_stray"), ids, key, "id_changed")
     load = recomputed_refunds(scratch.table(refunded), wanted="changed OR id_changed")
     workspace.target(ORDER_ITEM).upsert(load, delivery=run.delivery)

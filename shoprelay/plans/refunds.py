@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from shoprelay.plans.order_items import ITEM_ATTRIBUTES, as_item_records, order_
 from shoprelay.schemas import TOTAL
 from shoprelay.sources.shop import Shop
 
-KEY = "order_item_id"
+KEY, LINE = "order_item_id", "refund_line_id"
 PATCH_FIELDS = ("order_item_status", "item_quantity", "refund_amount")
 REFUND_ATTRIBUTES = ("quantity", "total", "refunded_item_id", "is_refund")
 IS_STRAY = "is_refund AND refunded_item_id IS NULL"
@@ -96,22 +98,37 @@ def net_order_lines(lines: DataFrame, site: Site, **more: Column) -> DataFrame:
     return net.withColumn("post_status", F.get(listed, F.col("post_status").cast("int") - 1))
 
 
-def net_lines_around(shop: Shop, site: Site, changed: Scope, *attributes: str) -> DataFrame:
+def refund_pointers(meta: DataFrame) -> DataFrame:
+    """Each stored pointer of a `refund_line_id`: its `meta_id`, and the id it names if readable."""
+    pointer = ITEM_ATTRIBUTES["refunded_item_id"]
+    return meta.where(F.col("meta_key") == pointer.key).select(
+        F.col("owner_id").alias(LINE), pointer.read(F.col("meta_value")).alias(KEY), "meta_id"
+    )
+
+
+def net_lines_around(
+    shop: Shop,
+    site: Site,
+    changed: Scope,
+    *attributes: str,
+    refunds_of: Callable[[Scope], DataFrame] | None = None,
+) -> DataFrame:
     """`net_lines` of at least the changed lines and those that they refund, with all refunds.
 
     A row is `changed` if its sale or one of its refunds is. It `is_stray` if its id is that of a
-    changed refund line with an unreadable pointer.
+    changed refund line with an unreadable pointer. `refunds_of` gives at least the refund lines
+    of some sales; without it, all of the shop's pointers are scanned for them.
     """
     ids, related = changed.keys.toDF(KEY), EVERYTHING
     if changed.is_worth_following(shop.items.select(KEY), into=shop.item_meta):
         # Pointers that a later row overrode only add lines, so they need not be pivoted away.
-        pointer = ITEM_ATTRIBUTES["refunded_item_id"]
-        pointers = shop.item_meta.where(F.col("meta_key") == pointer.key).select(
-            F.col("owner_id").alias("line_id"), pointer.read(F.col("meta_value")).alias(KEY)
-        )
-        affected = changed.derive(ids.union(changed.limit(pointers, "line_id").select(KEY)))
-        their_refunds = affected.limit(pointers, KEY).select("line_id")
-        related = changed.derive(affected.keys.union(their_refunds))
+        own = changed.limit(refund_pointers(shop.around(changed).item_meta), LINE)
+        affected = changed.derive(ids.union(own.select(KEY)))
+        if refunds_of:
+            their_refunds = refunds_of(affected)
+        else:
+            their_refunds = affected.limit(refund_pointers(shop.item_meta), KEY)
+        related = changed.derive(affected.keys.union(their_refunds.select(LINE)))
     return net_order_lines(
         flag_matches(order_lines(shop, *attributes, scope=related), ids, KEY, "changed"),
         site,

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Collection, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoprelay.operators.bitmaps import without
 from shoprelay.operators.joins import EVERYTHING, Scope
+from shoprelay.refunds.index import RefundIndex
 from shoprelay.schemas import OBJECTS, CrmObject
 from shoprelay.sinks.target import Target
 from shoprelay.sources.crm_export import exported_records
@@ -46,6 +48,10 @@ class Workspace:
         }
         self._from_export = from_export
 
+    @cached_property
+    def refund_index(self) -> RefundIndex:
+        return RefundIndex(self.root / "refund_index")
+
     def target(self, kind: CrmObject) -> Target:
         """The target of an object, ready to be loaded."""
         target = self._targets[kind.name]
