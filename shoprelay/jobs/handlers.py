@@ -19,8 +19,10 @@ from shoprelay.plans.members import member_records, members_of_posts
 from shoprelay.plans.order_items import order_lines, plain_item_records, sales_records
 from shoprelay.plans.orders import order_records
 from shoprelay.plans.products import inherit_within, product_records
+from shoprelay.plans.records import as_sent
 from shoprelay.plans.teachers import teacher_records
 from shoprelay.refunds.index import RefundIndex
+from shoprelay.refunds.ledger import RefundLedger
 from shoprelay.sources.shop import Shop
 from shoprelay.storage.folders import Scratch
 
@@ -35,6 +37,7 @@ class Work:
     changes: Mapping[str, DataFrame]
     stored_for: Callable[[DataFrame], DataFrame]
     scratch: Scratch
+    refund_ledger: RefundLedger
     refund_index: RefundIndex | None = None
 
     @cached_property
@@ -61,8 +64,8 @@ Handler = Callable[[Work], list[Load]]
 
 def build_loads(handler: Handler, work: Work) -> list[Load]:
     """The handler's loads, without the fields that the site's CRM does not take."""
-    unsent = work.run.site.unsent_fields.get(work.kind.name, ())
-    return [replace(load, records=load.records.drop(*unsent)) for load in handler(work)]
+    loads = handler(work)
+    return [replace(load, records=as_sent(load.records, work.kind, work.run)) for load in loads]
 
 
 def load_members(work: Work) -> list[Load]:
@@ -116,7 +119,9 @@ def load_order_items(work: Work) -> list[Load]:
     match work.run.site.refund_rule:
         case RefundRule.ADJUST:
             lines = work.scratch.table(order_lines(work.shop, scope=work.scope()))
-            return [_item_load(sales_records(lines, work.run)), _adjustments(lines, work)]
+            sales = sales_records(lines, work.run)
+            load = replace(_item_load(sales), records=work.refund_ledger.net(sales))
+            return [load, _adjustments(lines, work)]
         case RefundRule.RECOMPUTE:
             net = recomputed_lines(work.shop, work.run.site, work.scope(), work.refund_index)
             net = work.scratch.table(net.where("changed OR is_stray"))
@@ -170,8 +175,9 @@ def _item_load(records: DataFrame) -> Load:
 
 def _adjustments(lines: DataFrame, work: Work) -> Load:
     refunded = lines.select("refunded_item_id").dropna()
+    uncounted = work.refund_ledger.uncounted(lines)
     return Load(
-        refunds.adjusting_patches(lines, work.stored_for(refunded)),
+        refunds.adjusting_patches(uncounted, work.stored_for(refunded)),
         notes=["refund_line_id", "found_in"],
         keys=refunded,
         rejects=refunds.as_rejects(lines.where(refunds.IS_STRAY)),

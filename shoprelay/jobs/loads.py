@@ -15,7 +15,8 @@ from shoprelay.operators.joins import EVERYTHING, Scope, lookup
 from shoprelay.operators.merge import Load
 from shoprelay.operators.sets import union_all
 from shoprelay.plans.members import gives_plan, member_of_user
-from shoprelay.plans.orders import order_records, synced_orders
+from shoprelay.plans.orders import synced_orders
+from shoprelay.plans.records import full_records
 from shoprelay.schemas import AMOUNT, MEMBER, ORDER, ORDER_ITEM, POSTS, PRODUCT
 from shoprelay.sinks.audit import write_audit
 from shoprelay.sinks.inserts import InsertLoad
@@ -116,10 +117,9 @@ def insert_orders(
     `record_id`, `created` and `error`.
     """
     workspace = Workspace(spark, source, state_dir)
-    unsent = run.site.unsent_fields.get(ORDER.name, ())
 
     def records(changed: Scope) -> DataFrame:
-        return order_records(workspace.shop, run, changed).drop(*unsent)
+        return full_records(ORDER, workspace.shop, run, changed)
 
     journal = Table(workspace.root / "inserted_orders", records(EVERYTHING).schema)
     return _insert_changed_orders(workspace, "insert_orders", run, journal, records)

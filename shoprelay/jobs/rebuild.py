@@ -1,8 +1,8 @@
 """Building whole objects from the shop tables, whatever the log says: a first load or a repair.
 
-A rebuilt target notes the changes that were pending when it began. The next sync acknowledges them
-without loading them, so it subtracts no refund a second time. Rebuild from a snapshot or while the
-shop is quiet: a refund that arrives in a live database meanwhile may be read by both.
+A rebuilt target notes the changes that were pending when it began, and the next sync acknowledges
+them without loading them. The item target also keeps a ledger of the refund lines that it counted,
+so a refund that arrives in a live shop meanwhile counts once, whichever of the two reads it first.
 """
 
 from __future__ import annotations
@@ -13,24 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoprelay.config import DEFAULT_RUN, Run
 from shoprelay.operators.sets import union_tagged
-from shoprelay.plans.members import member_records
-from shoprelay.plans.orders import order_records
-from shoprelay.plans.products import product_records
-from shoprelay.plans.refunds import net_item_records
-from shoprelay.plans.teachers import teacher_records
+from shoprelay.plans.order_items import order_lines
+from shoprelay.plans.records import as_sent, full_records
+from shoprelay.plans.refunds import net_order_lines, net_records
 from shoprelay.schemas import MEMBER, OBJECTS, ORDER, ORDER_ITEM, PRODUCT, TEACHER, CrmObject
 from shoprelay.session import in_parallel
 from shoprelay.sources.shop import Source
+from shoprelay.storage.folders import Scratch
 from shoprelay.workspace import StateDir, Workspace
 
-_PLANS = {
-    MEMBER.name: member_records,
-    ORDER.name: order_records,
-    ORDER_ITEM.name: net_item_records,
-    PRODUCT.name: product_records,
-    TEACHER.name: teacher_records,
-}
-
 
 def first_load(
     spark: SparkSession, source: Source, state_dir: StateDir = None, run: Run = DEFAULT_RUN
@@ -85,8 +76,16 @@ def _rebuild(
 
 def _replace(workspace: Workspace, run: Run, kind: CrmObject) -> DataFrame:
     tables = {route.table for route in run.site.routes_to(kind.name)}
-    marks = workspace.cover(workspace.log.pending(*tables) if tables else None)
-    unsent = run.site.unsent_fields.get(kind.name, ())
-    records = _PLANS[kind.name](workspace.shop, run).drop(*unsent)
-    receipt = workspace.target(kind).rebuild(records, run.delivery, marks)
-    return receipt.written().select(*kind.columns)
+    covered = workspace.cover(workspace.log.pending(*tables) if tables else None)
+    target, ledger = workspace.target(kind), workspace.refund_ledger
+    if kind is not ORDER_ITEM:
+        records = full_records(kind, workspace.shop, run)
+        return target.rebuild(records, run.delivery, lambda _: covered).written()[kind.columns]
+    with Scratch(workspace.spark) as scratch:
+        # The shop is read once, so that the ledger has just the refunds that the records count.
+        lines = scratch.table(order_lines(workspace.shop).drop("post_type", "post_date"))
+        records = as_sent(net_records(net_order_lines(lines, run.site), run), kind, run)
+        receipt = target.rebuild(
+            records, run.delivery, lambda written: {**covered, **ledger.enter(lines, written)}
+        )
+    return receipt.written()[kind.columns]

@@ -122,7 +122,8 @@ class Sync:
         if fresh == unapplied:
             marks |= workspace.cover(None)
         shop = self._shop_for(kind, changes)
-        work = Work(kind, shop, self.run, changes, target.read_for, scratch, workspace.refund_index)
+        refunds = workspace.refund_ledger, workspace.refund_index
+        work = Work(kind, shop, self.run, changes, target.read_for, scratch, *refunds)
         loads = build_loads(self.handlers[kind.name], work)
         return target.upsert(*loads, delivery=self.run.delivery, marks=marks, keep_sent=keep_sent)
 

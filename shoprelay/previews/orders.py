@@ -118,4 +118,5 @@ def refund_patches(spark: SparkSession, source: Source, state_dir: StateDir = No
 
 def _changed_lines(workspace: Workspace) -> DataFrame:
     changed = Scope(changed_ids(workspace.due(ORDER_ITEM, ITEMS)))
-    return order_items.order_lines(workspace.shop, *refunds.REFUND_ATTRIBUTES, scope=changed)
+    lines = order_items.order_lines(workspace.shop, *refunds.REFUND_ATTRIBUTES, scope=changed)
+    return workspace.refund_ledger.uncounted(lines)

@@ -33,7 +33,8 @@ def pending_overwrites(
         tables = {route.table for route in run.site.routes_to(kind.name)}
         due = scratch.table(workspace.due(kind, *tables))
         changes = {table: due.where(due.table_name == table) for table in sorted(tables)}
-        work = Work(kind, workspace.shop, run, changes, lambda _: stored, scratch)
+        ledger = workspace.refund_ledger
+        work = Work(kind, workspace.shop, run, changes, lambda _: stored, scratch, ledger)
         synced = merge(stored, build_loads(HANDLERS[kind.name], work), kind.key)
         changed = differences(stored, synced, kind.key, kind.columns[1:])
         return scratch.table(changed.where("old_value IS NOT NULL"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
@@ -70,11 +70,18 @@ class Target(KeyedTable):
         return self._publish(base, receipt, marks or {})
 
     def rebuild(
-        self, records: DataFrame, delivery: Delivery | None = None, marks: Marks | None = None
+        self,
+        records: DataFrame,
+        delivery: Delivery | None = None,
+        marks_for: Callable[[DataFrame], Marks] | None = None,
     ) -> Receipt:
-        """Like `upsert`, but the records replace all stored ones."""
+        """Like `upsert`, but the records replace all stored ones.
+
+        `marks_for` gets those that were written, and gives the marks to publish with them.
+        """
         base = replace(self.state, parts=[])
-        return self._publish(base, self._load(base, [Load(records)], delivery, False), marks or {})
+        receipt = self._load(base, [Load(records)], delivery, False)
+        return self._publish(base, receipt, marks_for(receipt.written()) if marks_for else {})
 
     def receipts_for(self, inputs: Collection[str]) -> list[Receipt]:
         """Of the loads that applied any of these marked inputs, be it before a restart."""

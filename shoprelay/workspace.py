@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoprelay.operators.bitmaps import without
 from shoprelay.operators.joins import EVERYTHING, Scope
 from shoprelay.refunds.index import RefundIndex
-from shoprelay.schemas import OBJECTS, CrmObject
+from shoprelay.refunds.ledger import RefundLedger
+from shoprelay.schemas import OBJECTS, ORDER_ITEM, CrmObject
 from shoprelay.sinks.target import Target
 from shoprelay.sources.crm_export import exported_records
 from shoprelay.sources.shop import Source, open_shop
@@ -47,6 +48,7 @@ class Workspace:
             name: Target(self.root / "targets" / name, kind) for name, kind in OBJECTS.items()
         }
         self._from_export = from_export
+        self.refund_ledger = RefundLedger(self._targets[ORDER_ITEM.name])
 
     @cached_property
     def refund_index(self) -> RefundIndex:
