@@ -68,3 +68,22 @@ def descendants(parent_child: DataFrame, scratch: Scratch) -> DataFrame:
         known = paths.unionByName(extended).groupBy("ancestor", "descendant")
         paths, reach = scratch.table(known.agg(F.min("steps").alias("steps"))), 2 * reach
     return paths
+
+
+def fewest_steps(starts: DataFrame, successors: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `id` that can be reached from distinct (`id`, `depth`) starts, with its lowest `depth`.
+
+    `successors` gives each id at most one next id; loops are allowed. Each pass leaps twice as far
+    as the one before it, until a leap neither reaches a new id nor lowers a depth.
+    """
+    reached, leaps, length = scratch.table(starts), successors.toDF("id", "next"), 1
+    progress = [F.count("*"), F.sum("depth")]
+    before, now = None, reached.agg(*progress).first()
+    while now != before and not leaps.isEmpty():
+        ahead = reached.join(leaps, "id").select("next", F.col("depth") + length)
+        nearest = reached.union(ahead).groupBy("id").agg(F.min("depth").alias("depth"))
+        doubled = lookup(leaps, leaps.toDF("next", "after_next"), "next", how="inner")
+        reached = scratch.table(nearest)
+        leaps, length = scratch.table(doubled.selectExpr("id", "after_next AS next")), 2 * length
+        before, now = now, reached.agg(*progress).first()
+    return reached
