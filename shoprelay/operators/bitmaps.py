@@ -18,7 +18,7 @@ BITMAP = schema_of(word=LONG, bits=LONG)
 
 def bitmap_of(rows: DataFrame, column: str) -> DataFrame:
     """The set of a column's ids. Those that lie together are folded before the shuffle."""
-    return packed(rows.select(_word(column).alias("word"), _bit(column).alias("bits")))
+    return packed(_single_bits(rows, column))
 
 
 def packed(bitmap: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def without(
     if fits_broadcast(bitmap):
         return rows.join(F.broadcast(bitmap), _holds(column), "left_anti")
     scratch = scratch or Scratch(rows.sparkSession)
-    both = bitmap_of(rows, column).unionByName(bitmap.toDF("word", "seen"), True).fillna(0)
+    both = _single_bits(rows, column).unionByName(bitmap.toDF("word", "seen"), True).fillna(0)
     left = both.groupBy("word").agg(F.expr("bit_or(bits) & ~bit_or(seen) AS bits"))
     remaining = scratch.table(ids_in(left.where("bits != 0"), column))
     return Scope(remaining, scratch).limit(rows, column)
@@ -55,6 +55,10 @@ def flag_members(rows: DataFrame, column: str, bitmap: DataFrame, flag: str) ->
     return joined.withColumn(flag, F.isnotnull("word")).drop(*BITMAP.names)
 
 
+def _single_bits(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select(_word(column).alias("word"), _bit(column).alias("bits"))
+
+
 def _word(column: str) -> Column:
     return F.shiftright(column, 6)
 

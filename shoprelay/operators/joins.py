@@ -46,11 +46,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from is within the session's broadcast threshold."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from. Unlike an estimate, no join inflates it."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
-    return total <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
 
 
 class Scope:

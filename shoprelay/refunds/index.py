@@ -77,7 +77,7 @@ class RefundIndex:
         meta, newest = shop.item_meta, self._newest_meta_id
         if newest is not None:
             own = changed.limit(shop.around(changed).item_meta, "owner_id")
-            meta = meta.where(F.col("meta_id") > newest).union(own)
+            meta = meta.where(F.col("meta_id") > newest).unionByName(own)
         self._add(meta, {})
 
     @property

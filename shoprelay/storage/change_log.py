@@ -32,7 +32,7 @@ class LogState:
     """`parts` and `archive` hold the rows that were logged here or taken over from the shop.
 
     Any other row of the shop is read upstream, whatever its id and however late it appears.
-    `adopted` lists the rows that were taken over while the shop showed them as pending. `id_floor`
+    `adopted` is a bitmap of the rows taken over while the shop showed them as pending. `id_floor`
     keeps the ids of archived rows from being given out again. `baselines` name, per table, the
     fingerprints of the rows up to which its changes were captured.
     """
@@ -223,17 +223,15 @@ class ChangeLog:
 
     def _unprocessed(self, *tables: str) -> DataFrame:
         """Those of the `_live` rows, found without reading the archive."""
-        state, rows = self.state, unprocessed(self._upstream(), *tables)
-        if state.adopted:
-            adopted = unprocessed(self._scan(state.adopted), *tables)
-            rows = without(rows, "trigger_id", bitmap_of(adopted, "trigger_id"))
+        state = self.state
+        rows = self._without(unprocessed(self._upstream(), *tables), state.adopted)
         return rows.union(unprocessed(self._scan(state.parts), *tables)) if state.parts else rows
 
     def _adopt(self, state: LogState, copied: DataFrame) -> str:
-        """Write the rows taken over, earlier or just now, that the shop still shows as pending."""
-        shown = unprocessed(self._upstream())
-        earlier = self._scan(state.adopted).join(shown, "trigger_id", "left_semi")
-        return self._write(earlier.unionByName(unprocessed(copied)))
+        """Note the rows taken over, earlier or just now, that the shop still shows as pending."""
+        shown, adopted = unprocessed(self._upstream()), self.queue.ids(state.adopted)
+        earlier = flag_members(shown, "trigger_id", adopted, "is_adopted").where("is_adopted")
+        return self.queue.add_bitmap(earlier.select(COLUMNS).unionByName(unprocessed(copied)))
 
     def _without(
         self, rows: DataFrame, batches: list[str], scratch: Scratch | None = None

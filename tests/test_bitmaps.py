@@ -7,6 +7,7 @@ import pytest
 
 from shoprelay import schemas as S
 from shoprelay.operators.bitmaps import bitmap_of, flag_members, ids_in, without
+from shoprelay.operators.sets import union_all
 from shoprelay.storage import work_queue
 from shoprelay.workspace import Workspace
 from tests.helpers import NO_BROADCAST, measured, rows, settings
@@ -30,7 +31,7 @@ def test_a_bitmap_holds_exactly_its_ids(spark, session):
     others = [-(2**63) + 1, -63, 2, 62, 128, 128, 2**63 - 2]
     members = spark.createDataFrame([(key,) for key in ids * 2], "id long")
     everyone = spark.createDataFrame([(key,) for key in ids + others], "id long")
-    bitmap = bitmap_of(members.where("id < 1"), "id").union(bitmap_of(members.where("id > 0"), "id"))
+    bitmap = union_all(bitmap_of(members.where(half), "id") for half in ("id < 1", "id > 0"))
     with settings(spark, session):
         assert rows(ids_in(bitmap, "id")) == [(key,) for key in ids]
         assert rows(without(everyone, "id", bitmap)) == [(key,) for key in others]

@@ -73,7 +73,7 @@ def test_a_shop_without_a_stream_is_followed_by_meta_ids_and_changes(spark, shop
 
 
 def refunded_shop(spark, folder, size):
-    """`size` orders, each with a sale of 3 and two refunds of 1. Ten lines far apart are changed."""
+    """`size` orders, each with a sale of 3 and two refunds of 1."""
     lines = spark.range(3 * size).selectExpr("id AS order_item_id", "id DIV 3 AS order_id")
     pointer = "IF(order_item_id % 3 = 0, NULL, STRING(3 * order_id))"
     tables = {
