@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from shoprelay.llm.turn_grammar import END, Grammar, chained, cheapest_path
 from shoprelay.operators.joins import lookup
 from shoprelay.operators.sequence import in_sequence
 
+# A role and the texts of its merged turns.
+Message = tuple[str, list[str]]
+
 _COSTS = pa.schema({"costs": pa.binary()})
 _PATH = pa.schema({"path": pa.list_(pa.int32())})
 _RENDERED = pa.schema(
@@ -34,6 +38,9 @@ _RENDERED = pa.schema(
         "n_relabelled": pa.int64(),
         "n_inserted": pa.int64(),
         "cost": pa.int64(),
+        "n_padded_before": pa.int64(),
+        "n_padded_after": pa.int64(),
+        "continues_message": pa.bool_(),
     }
 )
 
@@ -60,10 +67,13 @@ def format_chats(
 ) -> DataFrame:
     """From (`conv_id`, `turn`, `role`, `text`) rows, each conversation repaired and rendered.
 
-    There is a row per `conv_id` and `part`, which counts blocks of `block_size` turns from 0; the
-    parts' `text`s in order are the whole conversation. A row also has the `roles` of the messages
-    that it opens, the `trained_spans` of characters that the trained role says, and its repairs
-    with their `cost`. No turn is dropped.
+    There is a row per `conv_id` and `part`, which counts the `n_parts` blocks of `block_size` turns
+    from 0. It has its `text`, the `roles` of its messages, the `trained_spans` of characters that
+    the trained role says, and its repairs with their `cost`. No turn is dropped.
+
+    The repair is that of the whole conversation, and every part is also a legal one by itself. For
+    that a part may get `n_padded_before` and `n_padded_after` empty messages, which are no repairs.
+    It `continues_message` if its first turn is merged with the last one of the part before.
 
     Turns are ordered by `turn`, nulls last, then by the grammar's order of roles and a hash of the
     text. Roles are matched without regard to case or outer spaces; a null or unknown one is
@@ -81,7 +91,7 @@ def format_chats(
     longest = long.agg(F.max("count")).first()[0]
     short = lookup(turns, long, "conv", how="left_anti") if longest else turns
     whole = {"part": F.lit(0), "is_last": F.lit(True), "first": F.lit(0), "last": F.lit(end)}
-    blocks = short.groupBy("conv").agg(in_order).withColumns(whole)
+    blocks = short.groupBy("conv").agg(in_order).withColumns(whole | {"n_parts": F.lit(1)})
     if longest:
         many = lookup(turns, long, "conv", how="left_semi").distinct()
         cut = steps.table(
@@ -92,12 +102,14 @@ def format_chats(
         inputs = [F.col("turns.state"), F.col("is_last")]
         summaries = with_computed(cut, inputs, partial(_summarise, grammar=grammar), _COSTS)
         bounds = _boundary_states(summaries, -(-longest // block_size), block_size, end, steps)
+        sizes = cut.where("is_last").selectExpr("conv", "part + 1 AS n_parts")
+        bounds = lookup(bounds, sizes, "conv", how="inner")
         blocks = blocks.unionByName(cut.join(bounds, ["conv", "part"]))
 
     inputs = [F.col(name) for name in ("turns.state", "turns.text", "is_last", "first", "last")]
     render = partial(_render_all, grammar=grammar, template=template)
-    return with_computed(blocks, inputs, render, _RENDERED).select(
-        "conv.conv_id", F.col("part").cast("long"), *_RENDERED.names
+    return with_computed(blocks, inputs, render, _RENDERED).selectExpr(
+        "conv.conv_id", "BIGINT(part)", "BIGINT(n_parts)", *_RENDERED.names
     )
 
 
@@ -174,30 +186,45 @@ def _render(
 ) -> dict:
     matrices = _matrices(given, is_last, grammar)
     path = cheapest_path(matrices, first, last)
-    rendered, roles, spans, n_merged = "", [], [], 0
-    for before, after, text in zip(path, path[1:], [*texts, ""]):
-        role, (_, inserted) = grammar.states[after], grammar.moves[before, after]
+    moves = [grammar.moves[step][1] for step in pairwise(path)]
+    continues = moves[0] is None
+    messages: list[Message] = [(grammar.states[first], [])] if continues else []
+    for inserted, after, text in zip(moves, path[1:], [*texts, ""]):
         if inserted is None:
-            n_merged += 1
-            rendered += template.joiner if text else ""
+            messages[-1][1].append(text)
         else:
-            opened = inserted if role == END else [*inserted, role]
-            roles += opened
-            rendered += template.closing if before else ""
-            rendered += template.closing.join(template.opening.format(role=r) for r in opened)
-            rendered += template.closing if role == END and opened else ""
-        for marker in template.markers:
-            text = text.replace(marker, f"{marker[0]} {marker[1:]}")
-        if text and role == template.trained_role:
-            spans.append((len(rendered), len(rendered) + len(text)))
-        rendered += text
+            messages += [*((role, []) for role in inserted), (grammar.states[after], [text])]
+    messages = [message for message in messages if message[0] != END]
+
+    opening, closing = (grammar.states.index(messages[at][0]) for at in (0, -1))
+    before, after = (
+        [(role, []) for role in grammar.moves[step][1]]
+        for step in ((0, opening), (closing, len(grammar.states) - 1))
+    )
+    n_merged = moves.count(None)
     return {
-        "text": rendered,
-        "roles": roles,
-        "trained_spans": spans,
+        **_written([*before, *messages, *after], template),
         "n_turns": len(texts),
         "n_merged": n_merged,
         "n_relabelled": sum(a != b for a, b in zip(given, path[1:])),
-        "n_inserted": len(roles) + n_merged - len(texts),
+        "n_inserted": len(messages) - continues + n_merged - len(texts),
         "cost": int(matrices[range(len(matrices)), path[:-1], path[1:]].sum()),
+        "n_padded_before": len(before),
+        "n_padded_after": len(after),
+        "continues_message": continues,
     }
+
+
+def _written(messages: Sequence[Message], template: Template) -> dict:
+    rendered, spans = "", []
+    for role, texts in messages:
+        rendered += template.opening.format(role=role)
+        for number, text in enumerate(texts):
+            for marker in template.markers:
+                text = text.replace(marker, f"{marker[0]} {marker[1:]}")
+            rendered += template.joiner if number and text else ""
+            if text and role == template.trained_role:
+                spans.append((len(rendered), len(rendered) + len(text)))
+            rendered += text
+        rendered += template.closing
+    return {"text": rendered, "roles": [role for role, _ in messages], "trained_spans": spans}

@@ -44,16 +44,26 @@ def least_cost(roles, state=START, inserted=0):
     return min(costs)
 
 
+def assert_legal(roles):
+    assert all(after in ALTERNATING[before] for before, after in pairwise([START, *roles, END]))
+
+
 def assert_legal_and_cheapest(formatted, role_lists):
     parts = defaultdict(list)
     for part in formatted.orderBy("part").collect():
         parts[part.conv_id].append(part)
+        assert re.fullmatch(r"(\[\w+:(t\d+(\+t\d+)*)?\])+", part.text)
+        assert re.findall(r"(\w+):", part.text) == part.roles
+        assert_legal(part.roles)
     for conv, given in enumerate(role_lists):
-        text = "".join(part.text for part in parts[conv])
-        roles = [role for part in parts[conv] for role in part.roles]
-        assert re.fullmatch(r"(\[\w+:[t\d+]*\])+", text) and re.findall(r"(\w+):", text) == roles
+        text, roles = "".join(part.text for part in parts[conv]), []
+        for part in parts[conv]:
+            start, end = part.n_padded_before + part.continues_message, -part.n_padded_after or None
+            roles += part.roles[start:end]
+        assert_legal(roles)
+        assert len(roles) == sum(p.n_turns + p.n_inserted - p.n_merged for p in parts[conv])
         assert re.findall(r"t\d+", text) == [f"t{turn}" for turn in range(len(given))]
-        assert all(after in ALTERNATING[before] for before, after in pairwise([START, *roles, END]))
+        assert {part.n_parts for part in parts[conv]} == {len(parts[conv])}
         assert sum(part.cost for part in parts[conv]) == least_cost(tuple(given))
 
 
