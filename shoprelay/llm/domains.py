@@ -18,8 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoprelay.llm.frames import Steps, lasting, text_or_empty
+from shoprelay.operators.joins import lookup
 
 MAX_EXAMPLES = 5000
+# A model of up to this many numbers is broadcast. A larger one is joined by a shuffle.
+_MAX_BROADCAST_WEIGHTS = 4_000_000
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 # Every text has this feature once. Like the vocabulary marker, it holds a space and is no token.
@@ -34,7 +37,8 @@ _MIN_G_STATISTIC, _MIN_RATE_RATIO = 12, 3
 class Signatures:
     """Per node of the domain tree, the log rate ratios of its features and their total rate."""
 
-    weights: DataFrame  # Per hashed `feature`, a column for each node; at most `max_features` rows.
+    weights: DataFrame  # Per hashed `feature`, a column for each node.
+    n_features: int
     rates: Sequence[float]
 
     def evidence(self, texts: DataFrame) -> DataFrame:
@@ -47,9 +51,10 @@ class Signatures:
             F.sum(f"weight_{i}") / n_rows - F.col("n_tokens") * rate
             for i, rate in enumerate(self.rates)
         ]
+        is_small = self.n_features * (len(self.rates) + 1) <= _MAX_BROADCAST_WEIGHTS
+        weights = self.weights.hint("broadcast" if is_small else "merge")
         return (
-            _features(texts)
-            .join(F.broadcast(self.weights), "feature")
+            lookup(_features(texts), weights, "feature", how="inner")
             .groupBy(*texts.drop("text").columns, "n_tokens")
             .agg(n_rows.alias("n_rows"), F.array(*ratios).alias("evidence"))
         )
@@ -91,7 +96,6 @@ def fit_domain_classifier(
     labels: DataFrame,
     domains: Sequence[str],
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = 50_000,
     key: str = "doc_id",
     text: str = "text",
 ) -> DomainClassifier:
@@ -99,7 +103,7 @@ def fit_domain_classifier(
 
     Labels that are null, not among `domains` or without a document are ignored, and copies of an
     example count once. A domain without examples is never predicted; with none at all, siblings
-    tie. Of the features that pass as signatures, the `max_features` best attested are kept.
+    tie. Every feature that passes as part of a signature is kept.
     """
     nodes, spark = _nodes(domains), docs.sparkSession
     if not domains or any(_parent(node) in domains for node in nodes):
@@ -111,7 +115,7 @@ def fit_domain_classifier(
     with Steps(spark) as steps:
         examples = steps.table(texts.join(F.broadcast(chosen), "key").drop("key").distinct())
         sizes = examples.agg(*[F.count_if(_is_in(node)) + _UNSEEN for node in nodes]).first()
-        signatures = _fit_signatures(examples, nodes, sizes, max_features, steps)
+        signatures = _fit_signatures(examples, nodes, sizes, steps)
         showing = [_is_in(node) & (F.col("evidence")[i] > 0) for i, node in enumerate(nodes)]
         n_showing = signatures.evidence(examples).agg(*map(F.count_if, showing)).first()
     shares = [(n + 0.5) / (size + 1) for n, size in zip(n_showing, sizes)]
@@ -119,7 +123,7 @@ def fit_domain_classifier(
 
 
 def _fit_signatures(
-    examples: DataFrame, nodes: list[str], sizes: Sequence[float], max_features: int, steps: Steps
+    examples: DataFrame, nodes: list[str], sizes: Sequence[float], steps: Steps
 ) -> Signatures:
     tallies, numbers = [], range(len(nodes))
     for i, inside in enumerate(map(_is_in, nodes)):
@@ -129,7 +133,7 @@ def _fit_signatures(
     counts = steps.table(uses.groupBy("feature").agg(*tallies))
     n_uses = counts.agg(*[F.zeroifnull(F.sum(f"uses_{i}")) + _UNSEEN for i in numbers]).first()
 
-    columns, supports = {}, []
+    columns = {}
     for i, node in enumerate(nodes):
         # An only child is compared with itself, and so has no signature.
         rest = [nodes.index(other) for other in _siblings(node, nodes) if other != node] or [i]
@@ -140,17 +144,15 @@ def _fit_signatures(
             [sizes[i], sum(sizes[j] for j in rest)],
         )
         belongs = (support >= _MIN_G_STATISTIC) & (rate >= _MIN_RATE_RATIO * elsewhere)
-        supports.append(F.when(belongs, support))
         columns[f"weight_{i}"] = F.when(belongs, F.log(rate / elsewhere))
         columns[f"excess_{i}"] = F.when(belongs, rate - elsewhere)
 
-    ranked = counts.withColumn("support", F.array_max(F.array(*supports))).where("support > 0")
-    ranked = ranked.orderBy(F.desc("support"), "feature").limit(max_features)
     always = examples.sparkSession.range(1).select(F.xxhash64(F.lit(_ALWAYS)).alias("feature"))
-    weights = ranked.withColumns(columns).select("feature", *columns)
-    weights = weights.unionByName(always, allowMissingColumns=True).fillna(0)
-    weights = lasting(weights)
-    return Signatures(weights, tuple(weights.agg(*[F.sum(f"excess_{i}") for i in numbers]).first()))
+    weights = counts.withColumns(columns).select("feature", *columns)
+    weights = weights.dropna("all", subset=list(columns))
+    weights = lasting(weights.unionByName(always, allowMissingColumns=True).fillna(0))
+    n_features, *rates = weights.agg(F.count("*"), *[F.sum(f"excess_{i}") for i in numbers]).first()
+    return Signatures(weights, n_features, rates)
 
 
 def _versioned(text: str) -> list[Column]:

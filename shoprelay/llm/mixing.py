@@ -23,6 +23,10 @@ from shoprelay.llm.frames import Steps, lasting, spare_name, with_joined
 _STEPS_PER_TABLE = 8
 
 
+class NotConverged(RuntimeError):
+    """The rates had not settled when the steps ran out."""
+
+
 @dataclass(frozen=True)
 class Mixture:
     """The fitted `rate` and drawn `copies` of each document, and the tokens of each domain."""
@@ -54,7 +58,8 @@ def fit_mixture(
     """Classify all documents by up to `max_examples` `labels` (`key`, `domain`); fit their rates.
 
     Rows with equal key and text all count, and share one rate and draw; a null key is a key like
-    any other. A null or empty text has no tokens and gets rate 0. No rows give no rates.
+    any other. A null or empty text has no tokens and gets rate 0, and a long one counts whole.
+    Other columns are ignored, whatever their names. No rows give no rates.
     """
     model = fit_domain_classifier(docs, labels, list(weights), max_examples, key=key, text=text)
     return fit_rates(model.posteriors(docs, key, text), weights, budget, max_rate)
@@ -66,15 +71,16 @@ def fit_rates(
     budget: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
-    max_steps: int = 200,
+    max_steps: int = 1000,
     seed: int = 0,
 ) -> Mixture:
     """Rates at which each domain gets its weight's share of `budget` tokens, or as near as can be.
 
     A domain that is no document's likeliest is absent, and the others share its weight. Without a
     budget, the mix is as large as the wanted domains together, or as `max_rate` allows. The steps
-    end when they move no domain by more than `tolerance` of the budget. A document's `copies` are
-    its rate, rounded up or down by a seeded hash so that they are right on average.
+    end when they move no domain by more than `tolerance` of the budget, and raise `NotConverged` if
+    `max_steps` don't get there. A document's `copies` are its rate, rounded up or down by a seeded
+    hash so that they are right on average.
     """
     if min(weights.values()) < 0 or max_rate <= 0:
         raise ValueError("weights must not be negative, and max_rate must be positive")
@@ -121,8 +127,8 @@ def _descend(
             state = steps.table(state)
         before, totals = totals, _token_totals(state, [F.col("rate") * p for p in shares])
         if max(abs(a - b) for a, b in zip(totals, before)) <= tolerance * sum(targets):
-            break
-    return state.drop("previous"), totals
+            return state.drop("previous"), totals
+    raise NotConverged(f"after {max_steps} steps, the domains' tokens still moved to {totals}")
 
 
 def _shares(n_domains: int) -> list[Column]:

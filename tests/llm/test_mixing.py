@@ -1,9 +1,12 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from shoprelay.llm.domains import fit_domain_classifier
 from shoprelay.llm.frames import read_table
-from shoprelay.llm.mixing import fit_mixture, fit_rates
+from shoprelay.llm.mixing import NotConverged, fit_mixture, fit_rates
 from shoprelay.llm.queries import MIX_WEIGHTS, domain_labels
 from shoprelay.storage import folders
 from tests.helpers import rows
@@ -37,18 +40,20 @@ def test_unreachable_targets_get_the_least_squares_optimum(soft):
     frame, contributions = soft
     mixture = fit_rates(frame, {"a": 0, "b": 0, "c": 1}, budget=40_000, max_rate=2)
     sizes, targets = contributions.sum(axis=1), np.array([0, 0, 40_000])
-    best = np.zeros(contributions.shape[1])
-    for _ in range(5000):
-        misses = (contributions @ best - targets) / sizes
-        slope = misses @ contributions / contributions.sum(axis=0)
-        best = np.clip(best - slope, 0, 2)
+    # Coordinate descent, which solves for one document's rate at a time.
+    best, misses = np.zeros(contributions.shape[1]), -targets / sizes
+    for doc, own in [*enumerate(contributions.T)] * 200:
+        rate = np.clip(best[doc] - own @ misses / (own @ (own / sizes)), 0, 2)
+        best[doc], misses = rate, misses + (rate - best[doc]) * own / sizes
     assert list(mixture.expected.values()) == pytest.approx(contributions @ best, rel=0.03)
     assert rows(mixture.rates.selectExpr("min(rate)", "max(rate)")) == [(0, 2)]
 
 
 def test_of_all_the_steps_only_the_rates_stay_on_storage(soft, folder, monkeypatch):
     monkeypatch.setattr(folders, "fresh_folder", lambda _, kind: folder / folders.unique_name(kind))
-    mixture = fit_rates(soft[0], {"a": 1, "b": 1, "c": 1}, tolerance=0, max_steps=10)
+    with pytest.raises(NotConverged):
+        fit_rates(soft[0], {"a": 1, "b": 1, "c": 1}, tolerance=0, max_steps=10)
+    mixture = fit_rates(soft[0], {"a": 1, "b": 1, "c": 1})
     assert sum(len((folder / name).names()) for name in folder.names()) == 1
     assert mixture.rates.count() == 600
 
@@ -63,6 +68,49 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
     assert np.mean([domains[np.argmax(shares)] == domain for domain, shares in found]) > 0.95
 
 
+def plain_posteriors(examples, texts):
+    """For two domains, given as lists of example texts whose tokens are separated by spaces."""
+
+    def features(text):
+        tokens = text.split()
+        marker = f"vocabulary {max(len(set(tokens)).bit_length(), 1)}"
+        return Counter([*tokens, *[marker] * math.ceil(len(tokens) / 8), "any text"])
+
+    def scores(own, other):
+        bags = [list(map(features, side)) for side in (own, other)]
+        uses, signature = [sum(side, Counter()) for side in bags], {}
+        for feature in uses[0]:
+            counts = [sum(feature in bag for bag in side) for side in bags]
+            share = sum(counts) / (len(own) + len(other))
+            g = 2 * sum(n * math.log(n / share / len(side)) for n, side in zip(counts, bags) if n)
+            rates = uses[0][feature] / uses[0].total(), (uses[1][feature] + 0.5) / uses[1].total()
+            if g >= 12 and rates[0] >= 3 * rates[1]:
+                signature[feature] = rates
+
+        def evidence(text):
+            bag, n = features(text), len(text.split())
+            return sum(bag[f] * math.log(a / b) - n * (a - b) for f, (a, b) in signature.items())
+
+        shown = (sum(evidence(text) > 0 for text in own) + 0.5) / (len(own) + 1)
+        return [len(own) * (shown * math.exp(evidence(text)) + 1 - shown) for text in texts]
+
+    odds = np.array([scores(*examples), scores(*examples[::-1])]).T
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_posteriors_equal_those_computed_plainly(spark, monkeypatch, is_broadcast):
+    if not is_broadcast:
+        monkeypatch.setattr("shoprelay.llm.domains._MAX_BROADCAST_WEIGHTS", 0)
+    examples = [[prose(n, 30, lang).replace(".", "") for n in range(40)] for lang in ("en", "de")]
+    texts = [*examples[0], *examples[1], "the der", "of und die", "neither", ""]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(n, "en" if n < 40 else "de") for n in range(80)], LABELS)
+    found = fit_domain_classifier(docs, labels, ["en", "de"]).posteriors(docs)
+    shares = np.array([memberships for _, memberships in rows(found, "key", "memberships")])
+    assert shares == pytest.approx(plain_posteriors(examples, texts), rel=1e-6)
+
+
 def test_a_text_need_not_have_what_only_a_minority_of_its_domain_has(spark):
     # The rude and the spoilt texts are made up for the test.
     rude = [prose(n, 300).replace(". ", " nitwit. ", 6) for n in range(60)]
