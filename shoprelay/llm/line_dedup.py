@@ -29,7 +29,7 @@ _GAP = ""  # No word is empty.
 def dedup_lines(
     docs: DataFrame,
     max_edits: int = 1,
-    min_words: int = 8,
+    max_percent: int = 33,
     by_character: bool = False,
     key: str = "doc_id",
     text: str = "text",
@@ -38,9 +38,12 @@ def dedup_lines(
 
     Lines end at line feeds and are ordered by `key`, then by position. They are compared as
     sequences of words, which spaces, tabs and carriage returns separate. A line goes if an earlier
-    one, kept or not, has the same words (`n_exact_lines`), or if both have `min_words` or more and
-    differ by at most `max_edits` inserted, deleted or replaced words (`n_near_lines`). Other lines
-    stay as they are. A line of n words has about (2n) ** max_edits variants, so keep that small.
+    one, kept or not, has the same words (`n_exact_lines`), or if the two differ by at most
+    `max_edits` inserted, deleted or replaced words that hold at most `max_percent` of either's
+    characters (`n_near_lines`). That one rule serves every length: "Page 2" repeats "Page 1", and
+    "No" does not repeat "Yes". Other lines stay as they are.
+
+    A line of n words has about (2n) ** max_edits variants, so keep that small.
     With `by_character`, each character and each break between words counts as a word instead.
 
     Blank lines always stay. A null text stays null, and a text that loses all lines is empty.
@@ -48,14 +51,14 @@ def dedup_lines(
     too, they count as one document and get the same result. Other columns pass through, unless
     they are named like the two counts. No rows give no rows.
     """
-    if not 0 <= max_edits < min_words:
-        raise ValueError("max_edits must be at least 0 and less than min_words")
+    if min(max_edits, max_percent) < 0:
+        raise ValueError("max_edits and max_percent must not be negative")
     identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("version"))
     texts = docs.select(identity.alias("doc"), F.col(text).alias("text"))
     spaced = _spelt_out if by_character else _tidied
 
     with Steps(docs.sparkSession) as steps:
-        lines = steps.table(_fingerprinted_lines(texts, spaced, max_edits, min_words))
+        lines = steps.table(_fingerprinted_lines(texts, spaced, max_edits))
         lines = lines.where("NOT is_blank")
         firsts = steps.table(
             lines.groupBy("hash_a", "hash_b").agg(
@@ -68,7 +71,9 @@ def dedup_lines(
         exact = lookup(lines, repeated, "hash_a", "hash_b", how="inner").where("place != first")
         cuts = exact.select("place.*", F.lit(False).alias("is_near"))
         if max_edits:
-            near = _near_repeats(_suspects(texts, spaced, firsts, steps), max_edits, steps)
+            suspects = _suspects(texts, spaced, firsts, steps)
+            room = F.expr(f"length(concat_ws('', words)) * {max_percent}L DIV 100")
+            near = _near_repeats(suspects.withColumn("room", room), max_edits, steps)
             cuts = cuts.union(near.select("place.*", F.lit(True)))
         cuts = cuts.groupBy("doc").agg(
             F.collect_set("number").alias("numbers"), F.count_if("is_near").alias("n_near")
@@ -114,9 +119,7 @@ def _spelt_out(line: Column) -> Column:
     return F.array_join(characters(F.replace(_tidied(line), F.lit(" "), F.lit("\t"))), " ")
 
 
-def _fingerprinted_lines(
-    texts: DataFrame, spaced: Spacing, max_edits: int, min_words: int
-) -> DataFrame:
+def _fingerprinted_lines(texts: DataFrame, spaced: Spacing, max_edits: int) -> DataFrame:
     """The `place`, 128-bit hash and `anchors` of every line, and whether it `is_blank`."""
     n_spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     lines = (
@@ -124,17 +127,16 @@ def _fingerprinted_lines(
         .select(F.struct("doc", "number").alias("place"), spaced(F.col("line")).alias("line"))
         .withColumn("n_words", n_spaces + 1)
     )
-    anchors = _anchors(F.col("line"), F.col("n_words"), max_edits, min_words)
     return lines.select(
         "place",
         F.xxhash64("line").alias("hash_a"),
         F.xxhash64(F.lit(1), "line").alias("hash_b"),
-        F.when(F.col("n_words") >= min_words, anchors).alias("anchors"),
+        _anchors(F.col("line"), F.col("n_words"), max_edits).alias("anchors"),
         (F.col("line") == "").alias("is_blank"),
     )
 
 
-def _anchors(line: Column, n_words: Column, max_edits: int, min_words: int) -> Column:
+def _anchors(line: Column, n_words: Column, max_edits: int) -> Column:
     """Hashed stretches of a line, one of which it shares with any line within the edit bound.
 
     Of max_edits + 1 separate stretches of the shorter line, one is free of edits: the head, the
@@ -144,7 +146,7 @@ def _anchors(line: Column, n_words: Column, max_edits: int, min_words: int) -> C
 
     def width_for(length: Column) -> Column:
         share = (length / (max_edits + 1)).cast("long")
-        return F.pow(F.lit(2), F.length(F.bin(share)) - 1).cast("int")
+        return F.least(share, F.pow(F.lit(2), F.length(F.bin(share)) - 1)).cast("int")
 
     def words(text: Column, count: Column) -> Column:
         return F.call_function("substring_index", text, F.lit(" "), count)
@@ -157,7 +159,7 @@ def _anchors(line: Column, n_words: Column, max_edits: int, min_words: int) -> C
         ]
         return F.array(*[F.xxhash64(F.lit(n), stretch) for n, stretch in stretches])
 
-    own, least = width_for(n_words), width_for(F.greatest(n_words - max_edits, F.lit(min_words)))
+    own, least = width_for(n_words), width_for(F.greatest(n_words - max_edits, F.lit(0)))
     return F.array_union(hashed(own), F.when(least < own, hashed(least)).otherwise(F.array()))
 
 
@@ -182,10 +184,15 @@ def _suspects(texts: DataFrame, spaced: Spacing, firsts: DataFrame, steps: Steps
     return numbered.select("line", "place", F.split(spaced(F.col("raw")), " ").alias("words"))
 
 
+def _is_editable() -> Column:
+    """Whether a `word` is no gap, and fits the `room` of characters that may still be edited."""
+    return F.length("word").between(1, F.col("room"))
+
+
 def _edited_once(drafts: DataFrame) -> DataFrame:
     """Each draft with one more word deleted, leaving a gap or not."""
     spots = drafts.select("*", F.posexplode("words").alias("at", "word"))
-    spots = spots.where(F.col("word") != _GAP).withColumn("gone", F.explode(F.lit([0, 1])))
+    spots = spots.where(_is_editable()).withColumn("gone", F.explode(F.lit([0, 1])))
     words = F.concat(
         F.slice("words", 1, F.col("at")),
         F.array_repeat(F.lit(_GAP), 1 - F.col("gone")),
@@ -194,6 +201,7 @@ def _edited_once(drafts: DataFrame) -> DataFrame:
     return spots.select(
         "line",
         words.alias("words"),
+        (F.col("room") - F.length("word")).alias("room"),
         (F.col("vanished") + F.col("gone")).alias("vanished"),
         (F.col("edits") + 1).alias("edits"),
     ).distinct()
@@ -205,7 +213,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     A variant's hash is the XOR of the hashes of its (word, position) pairs. A running XOR thus
     gives the last deletion at every position, in linear time and without building the variants.
     """
-    latest = lines.select("line", "words", F.lit(0).alias("vanished"), F.lit(0).alias("edits"))
+    latest = lines.selectExpr("line", "words", "room", "0 AS vanished", "0 AS edits")
     drafts = latest
     for _ in range(max_edits - 1):
         latest = _edited_once(latest)
@@ -214,12 +222,12 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     spots = (
         drafts.withColumn("draft", F.xxhash64("words"))
         .repartition("line", "draft")
-        .select("line", "draft", "vanished", "edits", F.posexplode("words").alias("at", "word"))
+        .selectExpr("* EXCEPT (words)", "posexplode(words) AS (at, word)")
         .withColumns(
             {
                 "stays": F.xxhash64("word", "at"),
                 "moves": F.xxhash64("word", F.col("at") - 1),
-                "is_word": F.col("word") != _GAP,
+                "is_word": _is_editable(),
             }
         )
         .drop("word")

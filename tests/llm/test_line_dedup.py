@@ -7,6 +7,7 @@ from tests.helpers import NO_BROADCAST, rows, settings
 from tests.llm.corpora import documents, prose, with_clutter
 
 RESULTS = ("doc_id", "text", "n_exact_lines", "n_near_lines")
+WORDS = ["a", "b", "c", "dddd", "éé"]
 
 
 def distance(a, b):
@@ -18,16 +19,31 @@ def distance(a, b):
     return costs[-1]
 
 
-def deduplicated_plainly(texts, max_edits, min_words):
+def is_near(a, b, edits, room_a, room_b):
+    """Try every way of spending the edits, and each line's room of characters."""
+    if min(edits - abs(len(a) - len(b)), room_a, room_b) < 0:
+        return False
+    if a == b or (a and b and a[0] == b[0] and is_near(a[1:], b[1:], edits, room_a, room_b)):
+        return True
+    return any(
+        is_near(a[i:], b[j:], edits - 1, room_a - len("".join(a[:i])), room_b - len("".join(b[:j])))
+        for i, j in ((1, 0), (0, 1), (1, 1))
+    )
+
+
+def deduplicated_plainly(texts, max_edits, max_percent):
+    def room(words):
+        return len("".join(words)) * max_percent // 100
+
     seen, results = [], []
     for key, text in enumerate(texts):
         kept, n_exact, n_near = [], 0, 0
         for line in text.split("\n"):
             words = line.split()
-            long_ones = (other for other in seen if min(len(words), len(other)) >= min_words)
-            if words and words in seen:
+            earlier = [other for other in seen if other and words]
+            if words in earlier:
                 n_exact += 1
-            elif any(distance(words, other) <= max_edits for other in long_ones):
+            elif any(is_near(words, old, max_edits, room(words), room(old)) for old in earlier):
                 n_near += 1
             else:
                 kept.append(line)
@@ -40,14 +56,14 @@ def edited(draw, words, n_edits):
     words = list(words)
     for _ in range(n_edits):
         at = draw.randint(0, len(words))
-        words[at : at + draw.randint(0, 1)] = draw.choices("abcdé", k=draw.randint(0, 1))
+        words[at : at + draw.randint(0, 1)] = draw.choices(WORDS, k=draw.randint(0, 1))
     return words
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2])
-def test_lines_go_as_by_comparing_all_pairs(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "max_percent"), [(0, 33), (1, 33), (2, 33), (2, 100)])
+def test_lines_go_as_by_comparing_all_pairs(spark, max_edits, max_percent):
     draw = random.Random(max_edits)
-    originals = [draw.choices("abcdé", k=draw.randrange(20)) for _ in range(90)]
+    originals = [draw.choices(WORDS, k=draw.randrange(20)) for _ in range(90)]
 
     def line():
         words = edited(draw, draw.choice(originals), draw.randrange(4))
@@ -55,8 +71,8 @@ def test_lines_go_as_by_comparing_all_pairs(spark, max_edits):
 
     texts = ["\n".join(line() for _ in range(draw.randint(1, 8))) for _ in range(70)]
     with settings(spark, NO_BROADCAST):
-        found = rows(dedup_lines(documents(spark, texts), max_edits, min_words=4), *RESULTS)
-    assert found == deduplicated_plainly(texts, max_edits, 4)
+        found = rows(dedup_lines(documents(spark, texts), max_edits, max_percent), *RESULTS)
+    assert found == deduplicated_plainly(texts, max_edits, max_percent)
     assert sum(row[3] for row in found) >= 40 * max_edits
 
 
@@ -76,6 +92,12 @@ def test_a_template_with_thousands_of_fillings_keeps_its_first(spark):
     assert rows(cut.where("text != ''"), "doc_id") == [(5,)]
 
 
+def test_short_lines_follow_the_same_rule_as_long_ones(spark):
+    notice = "Copyright {} Example Corp. All rights reserved."
+    texts = [f"{notice.format(2023)}\nPage 1\nYes", f"{notice.format(2024)}\nPage 2\nNo"]
+    assert rows(dedup_lines(documents(spark, texts)), *RESULTS)[1] == (1, "No", 0, 2)
+
+
 def test_edits_can_be_counted_in_characters(spark):
     texts = ["全部权利保留请勿转载😀", "全部权利保留请勿转载", "all rights", "allrights", "all lights", "no rights"]
     cut = dedup_lines(documents(spark, texts), by_character=True)
