@@ -12,7 +12,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -68,7 +68,8 @@ def write_warc(
 
     The payload is the html in UTF-8, empty if null. Of pages with equal payloads of at least
     `min_revisit_bytes`, the one with the largest id is a response and the others revisit it. Rows
-    that tie for that id are all responses, and a null id is the smallest. A null url is written as
+    that tie for that id are all responses, and a null id is the smallest. A repeated row gets a
+    record id of its own, and a payload of any length is written whole. A null url is written as
     `about:blank`, and white space in a url is percent-encoded. Other columns are ignored, and no
     rows give no archive.
 
@@ -133,12 +134,21 @@ def _record_id(page: dict, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
-def _page_member(page: dict, date: str, level: int) -> bytes:
+def _page_members(pages: Iterable[dict], date: str, level: int) -> Iterator[bytes]:
+    # The join has put the rows that repeat a page next to each other.
+    for _, alike in groupby(pages, lambda page: (page["page_id"], page["payload"])):
+        targets = set()
+        for page in alike:
+            yield _page_member(page, _target(page["url"]) in targets, date, level)
+            targets.add(_target(page["url"]))
+
+
+def _page_member(page: dict, is_repeat: bool, date: str, level: int) -> bytes:
     payload, response = page["payload"], page["response"]
     digest = sha1_label(hashlib.sha1(payload).digest())
     headers = {
         "WARC-Type": "revisit" if response else "response",
-        "WARC-Record-ID": _record_id(page, digest),
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>" if is_repeat else _record_id(page, digest),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": digest,
@@ -165,7 +175,7 @@ def _write_archives(
 ) -> Iterator[pa.RecordBatch]:
     system, folder = _locate(uri)
     pages = (page for batch in batches for part in slices(batch) for page in part.to_pylist())
-    members = (_page_member(page, date, level) for page in pages)
+    members = _page_members(pages, date, level)
     for first in members:
         name = f"{uuid.uuid4().hex}.warc.gz"
         system.create_dir(folder)

@@ -83,6 +83,7 @@ def test_odd_pages_come_back_with_each_payload_stored_once(spark, tmp_path):
         (7, "u/7", "response", b"same"),
         (None, "u/0", "revisit", b""),
     ]
+    assert records.select("record_id").distinct().count() == len(pages)
     by_page = {record.page_id: record for record in records.drop("payload").collect()}
     assert by_page[1].refers_to == by_page[3].record_id
     digest = base64.b32encode(hashlib.sha1(b"twin").digest()).decode()
