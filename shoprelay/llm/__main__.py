@@ -6,6 +6,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from shoprelay.llm import queries
 from shoprelay.session import build_session
 
@@ -23,6 +25,12 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def run(chosen: argparse.Namespace, spark: SparkSession) -> None:
+    """Write the chosen job's result. Surrogates from the public trial key are refused."""
+    if chosen.job is queries.pii_surrogates and not spark.conf.get(queries.SECRET_SETTING, ""):
+        raise SystemExit(f"set {queries.SECRET_SETTING} to a key of your own")
+    chosen.job(spark, chosen.corpus).write.parquet(chosen.output)
+
+
 if __name__ == "__main__":
-    chosen = parse()
-    chosen.job(build_session(), chosen.corpus).write.parquet(chosen.output)
+    run(parse(), build_session())

@@ -2,36 +2,24 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender, leaving out those that are also ordinary words.
-GIVEN_NAMES = {
-    ("latin", "female"): """Alice Amanda Anna Barbara Camille Carmen Charlotte Claudia Elizabeth
-        Emily Emma Gabriela Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía
-        Margaret Maria María Marie Mary Monika Nathalie Olivia Patricia Sabine Sarah Sophie
-        Susan""".split(),
-    ("latin", "male"): """Alejandro Andrew Antonio Carlos Charles Christopher Daniel David François
-        George Hans Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael
-        Miguel Pablo Paul Peter Philippe Pierre Richard Robert Stefan Steven Thomas William
-        Wolfgang""".split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία".split(),
-    ("greek", "male"): "Γεώργιος Γιώργος Δημήτρης Ιωάννης Κώστας Νίκος".split(),
-    ("arabic", "female"): "خديجة زينب عائشة فاطمة ليلى مريم".split(),
-    ("arabic", "male"): "إبراهيم أحمد خالد محمد مصطفى يوسف".split(),
-}
-TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+from shoprelay.llm.names import NAME_WORD
 
+_NO_LETTER_BEFORE = "(?<![A-Za-z0-9])"
 _NO_LETTER_AFTER, _NO_DIGIT_AFTER = r"(?![A-Za-z0-9])", r"(?!\.?\d)"
 _MAILBOX, _HOST = r"[\p{Lu}\p{Ll}\p{M}\d._%+-]", r"[\p{Lu}\p{Ll}\d-]++"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", "[0-9A-Fa-f]{1,4}"
-_SECRET_LABEL = r"""(?i:api[_-]?key|passw(?:or)?d|secret(?:_key)?|token)["']? ?[:=] ?["']?"""
+_SECRET_LABEL = r"""(?i:api[_-]?key|passw(?:or)?d|secret(?:_key)?|token)["']? *+[:=] *+["']?"""
+# A value is all that is quoted, or else runs to the next space, less any closing punctuation. It
+# must have a digit or a symbol, or it could be a word of the sentence.
+_SECRET_VALUE = (
+    r"""(?<=["'])(?=[^"'\r\n]*?[\d!#$%&*@^~])[^"'\r\n]{6,}+(?=["'])"""
+    r"""|(?=[^\s"']*?(?:[\d#$%&*@^~]|!\S))[^\s"']{5,}[^\s"'.,;:)\]}]"""
+)
 _HAN_TITLE = "(?:先生|女士|小姐)"
 HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙朱胡郭何林罗郑梁"
 
@@ -53,9 +41,8 @@ class Kind:
 KINDS = {
     "email": Kind(rf"(?<!{_MAILBOX}){_MAILBOX}++@{_HOST}(?:\.{_HOST}){{1,8}}", tail=r"\.[^.]+"),
     "secret": Kind(
-        rf"{_SECRET_LABEL}(?=[A-Za-z_+/-]*+\d)[\w+/-]{{8,}}+"
-        rf"|AKIA[A-Z0-9]{{16}}{_NO_LETTER_AFTER}|(?:gh[opsru]_|sk-|xox[abp]-)[\w-]{{20,}}+",
-        head=f"{_SECRET_LABEL}|akia|gh._|sk-|xox.-",
+        rf"AKIA[A-Z0-9]{{16}}{_NO_LETTER_AFTER}|(?:gh[opsru]_|sk-|xox[abp]-)[\w-]{{20,}}+",
+        head="akia|gh._|sk-|xox.-",
     ),
     "iban": Kind(
         rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_NO_LETTER_AFTER}", " ", "...."
@@ -81,34 +68,36 @@ KINDS = {
 }
 # One word of a person's name. Its tail is an ending by which a surname shows gender.
 NAME = Kind(
-    r"(?:(?:\p{Lu}['’])?\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}[\p{L}\p{M}]++)?|\p{IsArabic}{2,}+)",
+    NAME_WORD,
     tail="ова|ева|ина|ская|ов|ев|ин|ский|ος|ου|ης|ová|ova|eva|ov|ev|ska|ski|dóttir|son",
 )
 
 
-def mention_pattern(text: Column, given_names: Iterable[str]) -> Column:
-    """The pattern of all mentions in a text: the `KINDS`, and each word of the names in it.
+def labelled_secrets(text: Column) -> Column:
+    """The whole values that a text gives as a password, token or key."""
+    pattern = f"(?=[APSTapst]){_NO_LETTER_BEFORE}{_SECRET_LABEL}({_SECRET_VALUE})"
+    return F.regexp_extract_all(text, F.lit(pattern), 1)
+
 
-    A name is a capitalised word after a title or after listed given names, together with those.
-    Its words are then also recognised where they stand alone in the same text.
+def mention_pattern(secrets: Column, names: Column) -> Column:
+    """The pattern of what may be a mention, for a text with these secrets and names.
+
+    That is any copy of those secrets, anything of the `KINDS`, and if there are names at all, every
+    capitalised word. Which of those words are names is left to a join, so it takes linear time.
     """
-    given = f"(?:(?:{'|'.join(map(re.escape, given_names)) or '(?!)'}) )"
-    title = rf"(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? "
-    full_name = (
-        rf"(?=[\p{{Lu}}\p{{Lo}}])(?<!\p{{L}})(?:{given}{{1,2}}(?:\p{{Lu}}\. )?|(?<={title}))"
-        f"(?!{title}){NAME.pattern}"
-    )
-    words = F.split(F.array_join(F.regexp_extract_all(text, F.lit(full_name), 0), " "), r" (.\. )?")
-    names = F.nullif(F.array_join(F.array_distinct(words), "|"), F.lit(""))
-    fixed = f"(?<![A-Za-z0-9])(?:{'|'.join(kind.pattern for kind in KINDS.values())})"
-    named = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), names, F.lit(r")(?![\p{L}\p{M}])"))
-    return F.concat_ws("|", F.lit(fixed), named)
+    longest_first = F.array_join(F.sort_array(F.array_distinct(secrets), asc=False), "\n")
+    copies = F.translate(F.regexp_replace(longest_first, r"\p{Punct}", r"\\$0"), "\n", "|")
+    fixed = F.lit("|".join(kind.pattern for kind in KINDS.values()))
+    either = F.concat_ws("|", F.nullif(copies, F.lit("")), fixed)
+    words = F.when(F.size(names) > 0, f"|{NAME_WORD}")
+    return F.concat_ws("", F.lit(f"{_NO_LETTER_BEFORE}(?:"), either, F.lit(")"), words)
 
 
 def kind_of(mention: Column) -> Column:
-    """The name of a mention's kind."""
-    fits = [F.when(mention.rlike(f"^(?:{kind.pattern})$"), name) for name, kind in KINDS.items()]
-    return F.coalesce(*fits, F.lit("name"))
+    """The name of a mention's kind. One of no known form was found by its label, as a secret."""
+    kinds = KINDS | {"name": NAME}
+    fits = [F.when(mention.rlike(f"^(?:{kind.pattern})$"), name) for name, kind in kinds.items()]
+    return F.coalesce(*fits, F.lit("secret"))
 
 
 def trait(kind: Column, name: str) -> Column:

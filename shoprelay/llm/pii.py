@@ -8,14 +8,13 @@ the case, valid check digits and the gender of a name.
 from __future__ import annotations
 
 import hmac
-from collections.abc import Hashable, Mapping, Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprelay.llm.entities import GIVEN_NAMES, kind_of, mention_pattern, trait
-from shoprelay.llm.frames import Steps, characters, lasting, with_joined
+from shoprelay.llm.entities import kind_of, labelled_secrets, mention_pattern, trait
+from shoprelay.llm.frames import Steps, characters, lasting, let, with_joined
+from shoprelay.llm.names import GIVEN_NAMES, NameLists, full_names, likely_gender, name_words
 from shoprelay.llm.surrogates import draw
 from shoprelay.operators.joins import lookup
 
@@ -26,61 +25,87 @@ _ENTITY = ["kind", "value"]
 def replace_pii(
     docs: DataFrame,
     secret: bytes,
-    given_names: Mapping[Hashable, Sequence[str]] = GIVEN_NAMES,
+    given_names: NameLists = GIVEN_NAMES,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Every row with surrogates in its whole text, and their kinds and spellings as `surrogates`.
 
     It finds emails, phone, card and account numbers, national ids, IP addresses, secrets, and names
-    that follow a title or begin with one of `given_names`. A listed given name becomes another of
-    its own list, so each list should hold one script and gender. Any other surrogate is drawn again
-    until it equals neither another surrogate nor an entity of the corpus. Only if a format has no
-    free value left does a surrogate grow longer. The secret shows in query plans and event logs.
+    that follow a title or begin with one of `given_names`, which are listed by script and gender. A
+    listed given name becomes another of its own list. Any other surrogate is drawn again until it
+    equals neither another surrogate nor an entity of the corpus. Only if a format has no free value
+    left does a surrogate grow longer. An unlisted given name has the gender that most of its
+    mentions show, or else that of its ending. The secret shows in query plans and event logs.
 
     A text without entities, null or empty included, stays as it is, with no surrogates. The key
     only spreads the work, so it may be null or repeat; equal texts get equal results. Other columns
     pass through, except one named `surrogates`. No rows give no rows.
     """
-    pattern = mention_pattern(F.col(text), chain.from_iterable(given_names.values()))
     identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("version"))
-    found = F.posexplode_outer(F.regexp_extract_all(text, pattern, 0)).alias("at", "mention")
+    secrets, names = labelled_secrets(F.col(text)), full_names(F.col(text), given_names)
 
-    # The tables that hold the original values are removed; the one that stays has only surrogates.
+    # The tables that hold the original values are removed; the one that stays has none of them.
     with Steps(docs.sparkSession) as steps:
-        mentions = docs.select(identity.alias("doc"), found).where("mention IS NOT NULL")
-        mentions = steps.table(mentions.distinct())
-        spellings = steps.table(_with_entities(mentions.select("mention").distinct()))
-        assigned = _assign(spellings.select(_ENTITY).distinct(), secret, given_names, steps)
+        found = docs.select(identity, text, secrets, names).toDF("doc", "text", "secrets", "names")
+        matches = F.regexp_extract_all("text", mention_pattern(found.secrets, found.names), 0)
+        found = steps.table(found.select("doc", "names", matches.alias("mentions")))
+        words = name_words(found.select("doc", F.explode("names").alias("name")), given_names)
+        words = steps.table(words.withColumn("value", _lowered(F.col("word"))).distinct())
+        places = steps.table(_places(found, words))
+
+        mentions = places.where("is_entity")
+        spellings = steps.table(mentions.select("mention", "separators", *_ENTITY).distinct())
+        entities = spellings.select(_ENTITY).distinct().join(_genders(words), _ENTITY, "left")
+        assigned = _assign(entities, secret, given_names, steps)
         spelt = _spelt_alike(lookup(spellings, assigned, *_ENTITY, how="inner"))
-        by_document = (
-            lookup(mentions, spelt, "mention", how="inner")
-            .groupBy("doc")
-            .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).surrogate.alias("all"))
-        )
-        by_document = lasting(by_document)
+        replaced = lookup(mentions, spelt, "mention", how="inner").select("doc", "at", "surrogate")
+        itself = F.expr("struct(NULL AS kind, mention AS text)")
+        kept = places.where("NOT is_entity").select("doc", "at", itself)
+        in_order = F.sort_array(F.collect_list(F.struct("at", "surrogate"))).surrogate
+        by_document = lasting(replaced.union(kept).groupBy("doc").agg(in_order.alias("all")))
 
     def results(match: Column) -> dict[str, Column]:
-        gaps, spellings = F.split(text, pattern), match["all"]["text"]
-        woven = F.array_join(F.zip_with(gaps, spellings, lambda a, b: F.concat_ws("", a, b)), "")
+        gaps = F.split(text, let(secrets, lambda values: mention_pattern(values, names)))
+        woven = F.zip_with(gaps, match["all"]["text"], lambda a, b: F.concat_ws("", a, b))
+        surrogates = F.filter(match["all"], lambda place: place.kind.isNotNull())
         return {
-            text: F.when(match.isNull(), F.col(text)).otherwise(woven),
-            "surrogates": F.coalesce(match["all"], F.array()),
+            text: F.when(match.isNull(), F.col(text)).otherwise(F.array_join(woven, "")),
+            "surrogates": F.coalesce(surrogates, F.array()),
         }
 
     return with_joined(docs, by_document, {"doc": identity}, results)
 
 
-def _with_entities(mentions: DataFrame) -> DataFrame:
-    """Each `mention` with its `kind` and its `value`: in lower case and without separators."""
-    typed = mentions.withColumn("kind", kind_of(F.col("mention")))
-    typed = typed.withColumn("separators", trait(F.col("kind"), "separators"))
-    bare = characters(F.expr("translate(mention, separators, '')"))
-    lowered = F.transform(bare, lambda char: F.left(F.lower(char), F.lit(1)))
-    return typed.withColumn("value", F.array_join(lowered, ""))
+def _places(found: DataFrame, words: DataFrame) -> DataFrame:
+    """Each `mention` with its `kind` and its `value`: in lower case and without separators.
+
+    A capitalised word `is_entity` only if a name in its document has it.
+    """
+    mentions = found.select("doc", F.posexplode("mentions").alias("at", "mention")).distinct()
+    typed = (
+        mentions.withColumn("kind", kind_of(F.col("mention")))
+        .withColumn("separators", trait(F.col("kind"), "separators"))
+        .withColumn("value", _lowered(F.expr("translate(mention, separators, '')")))
+    )
+    named = words.select("doc", "value", F.lit(True).alias("is_named")).distinct()
+    is_entity = F.expr("kind != 'name' OR is_named IS NOT NULL")
+    return lookup(typed, named, "doc", "value").withColumn("is_entity", is_entity)
+
+
+def _lowered(text: Column) -> Column:
+    """In lower case, and as long as before."""
+    return F.array_join(F.transform(characters(text), lambda c: F.left(F.lower(c), F.lit(1))), "")
 
 
-def _rotation(given_names: Mapping[Hashable, Sequence[str]], secret: bytes) -> dict[str, str]:
+def _genders(words: DataFrame) -> DataFrame:
+    """The `gender` of each entity that is a given name anywhere."""
+    gender = F.coalesce(F.mode("gender", deterministic=True), likely_gender(F.col("value")))
+    given = words.where("is_given").groupBy("value").agg(gender.alias("gender"))
+    return given.withColumn("kind", F.lit("name"))
+
+
+def _rotation(given_names: NameLists, secret: bytes) -> dict[str, str]:
     """Each given name with the next of its list, in an order that depends on the secret."""
     successors: dict[str, str] = {}
     for names in given_names.values():
@@ -92,9 +117,7 @@ def _rotation(given_names: Mapping[Hashable, Sequence[str]], secret: bytes) -> d
     return successors
 
 
-def _assign(
-    entities: DataFrame, secret: bytes, given_names: Mapping[Hashable, Sequence[str]], steps: Steps
-) -> DataFrame:
+def _assign(entities: DataFrame, secret: bytes, given_names: NameLists, steps: Steps) -> DataFrame:
     """Each entity with its own `surrogate`. Of those that draw the same, the smallest keeps it."""
     successors = _rotation(given_names, secret)
     names, others = (F.lit(list(side)) for side in (successors, successors.values()))
@@ -102,7 +125,7 @@ def _assign(
     assigned = entities.sparkSession.range(1).select(
         F.lit("name").alias("kind"), F.explode(pairs).alias("value", "surrogate")
     )
-    originals = entities.withColumnRenamed("value", "surrogate")
+    originals = entities.selectExpr("kind", "value AS surrogate")
     waiting = entities.join(assigned, _ENTITY, "left_anti")
     for attempt in range(_MAX_ATTEMPTS):
         drawn = steps.table(draw(waiting, secret, attempt))
@@ -112,7 +135,7 @@ def _assign(
         free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
         winners = steps.table(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
         assigned = assigned.unionByName(winners)
-        waiting = drawn.select(_ENTITY).join(winners, _ENTITY, "left_anti")
+        waiting = drawn.drop("surrogate").join(winners, _ENTITY, "left_anti")
     raise RuntimeError(f"some entities found no free surrogate in {_MAX_ATTEMPTS} attempts")
 
 
@@ -128,5 +151,11 @@ def _spelt_alike(spellings: DataFrame) -> DataFrame:
 
     overflow = F.substr("surrogate", F.length("value") + 1)
     text = F.concat(F.array_join(F.transform(characters(F.col("mention")), spell), ""), overflow)
+    is_name, words = F.col("kind") == "name", F.translate("surrogate", "-", " ")
+    text = (
+        F.when(is_name & (F.col("mention") == F.upper("mention")), F.upper("surrogate"))
+        .when(is_name & words.contains(" "), F.translate(F.initcap(words), " ", "-"))
+        .otherwise(text)
+    )
     lettered = spellings.withColumn("letters", characters(F.col("surrogate")))
     return lettered.select("mention", F.struct("kind", text.alias("text")).alias("surrogate"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoprelay.llm.entities import HAN_SURNAMES, trait
 from shoprelay.llm.frames import characters, let
+from shoprelay.llm.names import SPARE_NAMES
 
 # A character is replaced from the alphabet of the first class that it is in, or else stays.
 _ALPHABETS = {
@@ -35,8 +36,9 @@ def keyed_hash(secret: bytes, message: Column) -> Column:
 
 
 def draw(entities: DataFrame, secret: bytes, attempt: int) -> DataFrame:
-    """Each (`kind`, `value`) with a `surrogate`, which differs from attempt to attempt.
+    """Each (`kind`, `value`, `gender`) with a `surrogate`, which differs from attempt to attempt.
 
+    A gender marks a given name, which becomes a real one; once those run out, a double one.
     Only the body between the kind's head and tail seeds the draw, so a phone number keeps its
     surrogate without the country code, and a surname in its other gender.
     """
@@ -45,6 +47,7 @@ def draw(entities: DataFrame, secret: bytes, attempt: int) -> DataFrame:
     split = entities.withColumn("parts", parts).selectExpr(
         "kind",
         "value",
+        "gender",
         "regexp_extract(value, parts, 1) AS head",
         "regexp_extract(value, parts, 2) AS body",
         "regexp_extract(value, parts, 3) AS tail",
@@ -52,6 +55,7 @@ def draw(entities: DataFrame, secret: bytes, attempt: int) -> DataFrame:
     seeded = split.withColumns(
         {
             "seed": keyed_hash(secret, F.concat_ws(" ", kind, F.lit(attempt), "body")),
+            "real_names": _real_names(value),
             "is_hex": kind.isin("secret", "ipv6") & F.col("body").rlike("^[0-9a-f:-]+$"),
         }
     )
@@ -60,11 +64,26 @@ def draw(entities: DataFrame, secret: bytes, attempt: int) -> DataFrame:
     drawn = F.concat("head", F.array_join(F.transform(body, _same_class), ""), "tail")
     surrogate = (
         F.when(kind == "ipv4", _address(value, keeps_widths=not extra))
+        .when(F.isnotnull("real_names"), _joined_names(max(attempt - 1, 1)))
         .when(kind == "card", _with_luhn_digit(F.col("drawn")))
         .when(kind == "iban", _with_iban_digits(F.col("drawn")))
         .otherwise(F.col("drawn"))
     )
-    return seeded.withColumn("drawn", drawn).select("kind", "value", surrogate.alias("surrogate"))
+    return seeded.withColumn("drawn", drawn).select(*entities.columns, surrogate.alias("surrogate"))
+
+
+def _real_names(value: Column) -> Column:
+    """The spare names of the value's script and gender, if there are any."""
+    lists = []
+    for (script, gender), names in SPARE_NAMES.items():
+        fits = (F.col("gender") == gender) & value.rlike(rf"^\p{{Is{script}}}")
+        lists.append(F.when(fits, F.split(F.lit(" ".join(names).lower()), " ")))
+    return F.coalesce(*lists)
+
+
+def _joined_names(count: int) -> Column:
+    places = (_below(F.size("real_names"), F.lit(number)) for number in range(count))
+    return F.concat_ws("-", *[F.get("real_names", place) for place in places])
 
 
 def _below(bound: Column, position: Column) -> Column:
