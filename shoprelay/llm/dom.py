@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -13,6 +14,8 @@ from typing import NamedTuple
 _STRUCTURE = {
     "article": ("article", "articlebody"),
     "main": ("main", "main"),
+    "page": ("body", ""),
+    "section": ("section", ""),
     "prose": ("", "article blog body content entry post story text"),
     "title": ("h1", "headline title"),
     "heading": ("h1 h2 h3 h4 h5 h6", ""),
@@ -37,10 +40,15 @@ FURNITURE = {
     "form": ("form", "form login newsletter search signup subscribe"),
     "comments": ("", "comment comments discussion disqus feedback replies reply respond responses"),
 }
-MARKS = {name: 1 << bit for bit, name in enumerate([*_STRUCTURE, *FURNITURE, "inline", "text"])}
+# A node with a class is `classed`. It is `outright` furniture if its tag or a whole name says so.
+# Otherwise a word for furniture may be the `first_word` or a `later_word` of a class, or `in_id`.
+_FORMS = ("inline", "text", "classed", "outright", "first_word", "later_word", "in_id")
+MARKS = {name: 1 << bit for bit, name in enumerate([*_STRUCTURE, *FURNITURE, *_FORMS])}
 ANY_FURNITURE = sum(MARKS[name] for name in FURNITURE)
 # Training pages say in this attribute what a node truly is. The model never sees these two marks.
 KNOWN_ATTRIBUTE, KNOWN = "data-known", {"content": 1 << len(MARKS), "furniture": 2 << len(MARKS)}
+# Every word of a name also sets one of these by its hash, so a crawl's own names can be learnt.
+TOKEN_MARKS = [4 << len(MARKS) + bit for bit in range(16)]
 
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -86,6 +94,7 @@ def _marks_by(column: int) -> dict[str, int]:
 
 
 _TAG_MARKS, _WORD_MARKS = _marks_by(0), _marks_by(1)
+_TAG_MARKS |= {tag: _TAG_MARKS[tag] | MARKS["outright"] for tag, _ in FURNITURE.values() if tag}
 
 
 @dataclass
@@ -218,10 +227,25 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("'\"")
         if name in _NAMING_ATTRIBUTES:
-            for word in [value, *_NAME_WORD.findall(value)]:
-                marks |= _WORD_MARKS.get(word.lower(), 0)
+            for listed in value.split():
+                marks |= _read_name(listed, name)
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
             is_hidden = True
         elif name == KNOWN_ATTRIBUTE:
             marks |= KNOWN.get(value, 0)
     return marks, is_hidden
+
+
+def _read_name(name: str, attribute: str) -> int:
+    """The marks of one class, id or role."""
+    marks, is_outright = _WORD_MARKS.get(name.lower(), 0), True
+    for place, word in enumerate(map(str.lower, _NAME_WORD.findall(name))):
+        own = _WORD_MARKS.get(word, 0)
+        marks |= own | TOKEN_MARKS[zlib.crc32(word.encode()) % len(TOKEN_MARKS)]
+        if own & ANY_FURNITURE:
+            position = "later_word" if place else "first_word"
+            marks |= MARKS["in_id" if attribute == "id" else position]
+        else:
+            is_outright = False
+    marks |= MARKS["outright"] if is_outright and marks & ANY_FURNITURE else 0
+    return marks | (MARKS["classed"] if attribute == "class" else 0)

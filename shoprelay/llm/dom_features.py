@@ -5,14 +5,15 @@ from __future__ import annotations
 import numpy as np
 
 from shoprelay.llm.batches import offsets_of
-from shoprelay.llm.dom import ANY_FURNITURE, MARKS, Forest
+from shoprelay.llm.dom import ANY_FURNITURE, MARKS, TOKEN_MARKS, Forest
 
 
 def node_features(forest: Forest) -> np.ndarray:
     """A row per feature and a column per node.
 
-    The features are the node's marks and those above and below it, its depth, the amount and
-    density of text, links and punctuation in its subtree, and how it compares with its siblings.
+    The features are the marks and hashed attribute tokens on and above the node, its depth, the
+    amount and density of text, links and punctuation in its subtree, and how it compares with its
+    siblings. The nearest box around it that has a class or a mark of furniture is described too.
     """
     parent, end, marks = np.array(forest.parent), np.array(forest.end), np.array(forest.marks)
     nodes = np.arange(len(parent))
@@ -50,16 +51,26 @@ def node_features(forest: Forest) -> np.ndarray:
     n_children, in_paragraphs = among_children(1), among_children(prose * has("paragraph"))
 
     # A class like `with-sidebar` on an element that holds the article does not make it furniture.
-    is_landmark = (has("article") | has("main")) & (inherited & MARKS["comments"] == 0)
-    is_furniture = (marks & ANY_FURNITURE > 0) & (below(is_landmark) == 0)
+    holds_story = has("page") | ((below(has("title")) > 0) & (share > 0.3) & ~has("header"))
+    is_landmark = (has("article") | has("main")) & (above(has("comments") & has("outright")) == 0)
+    is_furniture = (marks & ANY_FURNITURE > 0) & (below(is_landmark) == 0) & ~holds_story
+    is_furniture &= has("outright") | has("first_word") | has("later_word")
     in_furniture = above(is_furniture)
     own_free = own_prose * (in_furniture == 0)
     free, in_landmark = below(own_free), above(is_landmark)
     landmark_prose = below(own_free * (in_landmark > 0))
     in_article, in_prose = (inherited & MARKS[name] > 0 for name in ("article", "prose"))
     article_prose, named_prose = below(own_free * in_article), below(own_free * in_prose)
+    is_story = is_landmark & (in_furniture == 0) & (holds_story | (share > 0.5))
+    box = np.where(has("classed") | (marks & ANY_FURNITURE > 0), nodes, parent)
+    while (box != box[box]).any():
+        box = box[box]
+    kinds = parent << 32 ^ (marks & sum([*MARKS.values(), *TOKEN_MARKS])) % (2**31 - 1)
+    _, kinds, n_of_kind = np.unique(kinds, return_inverse=True, return_counts=True)
+    is_record = (n_of_kind[kinds] > 1) & (n_children > 1)
 
     features = [
+        *[inherited & mark > 0 for mark in TOKEN_MARKS],
         *[flags & mark > 0 for flags in (marks, inherited) for mark in MARKS.values()],
         *[flags & ANY_FURNITURE > 0 for flags in (marks, inherited)],
         in_furniture,
@@ -85,8 +96,16 @@ def node_features(forest: Forest) -> np.ndarray:
         ratio(nodes - parent - 1, end[parent] - parent - 1),
         *[values[up] for values in (share, link_density) for up in (parent, parent[parent])],
         *[ratio(in_paragraphs, free[root])[up] for up in (parent, parent[parent])],
+        n_of_kind[kinds],
+        above(is_record),
+        # The box.
+        *[has(mark)[box] for mark in ("section", "outright", "first_word", "later_word", "prose")],
+        *[values[box] for values in (share, link_density, below(is_record), below(has("title")))],
+        is_landmark[box],
+        ratio(before(own_free)[box] + free[box], free[root]),
         # The page.
         ratio(before(own_chars), chars[root]),
+        below(is_story)[root] - above(is_story) - below(is_story) + is_story,
         before(has("title")),
         below(has("title")),
         *[ratio(part, part[root]) for part in (free, landmark_prose, article_prose, named_prose)],

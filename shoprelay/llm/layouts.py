@@ -2,6 +2,7 @@
 
 A sample of a crawl may show only a few templates, and says what is content only where they use
 semantic tags. These pages add other templates, with such tags, with class names or with neither.
+Their names are known ones, strange ones and misleading ones, so that none is trusted blindly.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from html import escape
 from random import Random
+from string import ascii_lowercase
 
 from shoprelay.llm.dom import FURNITURE, KNOWN_ATTRIBUTE
 
@@ -17,21 +19,43 @@ _FILLER = "Lorem ipsum dolor sit amet, sed do eiusmod tempor ut labore et dolore
 _BEFORE = ("header", "menu", "notice", "advert", "form", "sidebar")
 _WITHIN = ("advert", "sidebar", "form", "notice", "menu")
 _AFTER = ("comments", "sidebar", "advert", "form", "menu", "footer", "notice")
+_FURNITURE_WORDS = [word for _, words in FURNITURE.values() for word in words.split()]
 
-# Start tags around an article, and around a page's columns; some of their classes mislead.
+# Start tags around an article, and around a page's columns.
 _CONTAINERS = (
     "article",
     "article",
-    'article class="post tag-social"',
+    'article class="post {misleading}"',
+    'div class="{misleading} entry"',
     "main",
     'div role="main"',
     'div id="content"',
     'section class="story"',
     'td class="text"',
+    'div class="{strange}"',
     "div",
+)
+_WRAPPERS = (
     "div",
+    'div class="{strange}"',
+    "section",
+    "form",
+    "main",
+    'div id="content"',
+    'div class="{misleading}"',
+)
+_BODIES = ("body", "body", 'body class="{strange}"', 'body class="{strange} {misleading}"')
+# Start tags around a part of an article.
+_PARTS = (
+    "section",
+    "div",
+    'section id="{misleading}"',
+    'section id="{misleading}"',
+    'div id="{misleading}"',
+    'section class="{strange}"',
+    'div class="{strange}"',
+    'div class="body"',
 )
-_WRAPPERS = ("div", "div", "section", "main", 'div id="content"', 'div class="with-sidebar"')
 
 
 class Layouts:
@@ -43,20 +67,29 @@ class Layouts:
 
     def page(self) -> str:
         """A page with furniture around an article, or now and then with only one of the two."""
-        container = self._random.choice(_CONTAINERS)
-        html = "" if self._chance(0.05) else _element(container, self._article(), "content")
-        if html and self._chance(0.08):
-            return _element("body", self._article(), "content")
-        is_named = bool(html) and container != "div"
-        amount = self._random.uniform(0.1, 0.45)
-        for wrapper in [*self._random.sample(_WRAPPERS, self._random.randint(0, 2)), "body"]:
+        container, article = self._random.choice(_CONTAINERS), self._article()
+        if self._chance(0.08):
+            return _element(self._start(_BODIES), article, "content")
+        html = "" if self._chance(0.05) else _element(self._start([container]), article, "content")
+        is_named = bool(html) and container not in _CONTAINERS[-2:]
+        amount = self._random.uniform(0.05, 0.4)
+        for starts in [*[_WRAPPERS] * self._random.randint(0, 2), _BODIES]:
             before, after = (
                 "".join(self._furniture(kind, is_named) for kind in kinds if self._chance(amount))
                 for kinds in (_BEFORE, _AFTER)
             )
-            html = _element(wrapper, before + html + after)
+            html = _element(self._start(starts), before + html + after)
         return html
 
+    def _start(self, starts: Sequence[str]) -> str:
+        """One of the start tags, with names made up for it."""
+        words = [self._strange(), self._random.choice(_FURNITURE_WORDS)]
+        misleading = "-".join(self._random.sample(words, 2))
+        return self._random.choice(starts).format(strange=self._strange(), misleading=misleading)
+
+    def _strange(self) -> str:
+        return "".join(self._random.choices(ascii_lowercase, k=6))
+
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
@@ -77,12 +110,12 @@ class Layouts:
         return _element("ul", self._some(6, lambda: _element("li", self._link(most_words))))
 
     def _article(self) -> str:
-        title = _element("h1", self._text(1, 14))
+        title = _element("h1", self._link(14) if self._chance(0.25) else self._text(1, 14))
         title = self._random.choices([title, _element("header", title), ""], [7, 1, 2])[0]
         longest = self._random.choice([10, 60, 150, 400])
         body = self._some(self._random.choice([1, 4, 8, 14]), lambda: self._block(longest))
         if self._chance(0.25):
-            body = _element(self._random.choice(["div", "section", 'div class="body"']), body)
+            body = _element(self._start(_PARTS), body)
         tail = (self._furniture(kind) for kind in ("footer", "comments") if self._chance(0.12))
         return title + _element("p", self._text(3, longest)) + body + "".join(tail)
 
@@ -95,7 +128,8 @@ class Layouts:
             _element("p", text): 12,
             _element("p", short): 2,
             _element("p", f"{text} {self._link(6)}{short}"): 3,
-            _element("h2", short): 2,
+            _element(self._start(["h2", "h2", 'h2 id="{misleading}"']), short): 2,
+            _element("ul", self._some(4, lambda: _element("li", self._link(8)))): 1,
             _element("div", text): 1,
             f"{text}<br>": 1,
             _element("ul", self._some(4, lambda: _element("li", self._text(1, 20)))): 1.5,
@@ -103,7 +137,7 @@ class Layouts:
             _element("pre", f'{short} <span class="comment">{short}</span>'): 0.5,
             _element("figure", _element("figcaption", short)): 0.5,
             _element("table", self._some(3, cells)): 0.7,
-            _element("section", _element("h3", short) + _element("p", text)): 1,
+            _element(self._start(_PARTS), _element("h3", short) + _element("p", text)): 2,
             _element("p", text + _element('span class="ad"', short, "furniture")): 0.3,
             self._furniture(self._random.choice(_WITHIN)): 2,
         }
@@ -111,10 +145,14 @@ class Layouts:
 
     def _furniture(self, kind: str, may_be_unnamed: bool = False) -> str:
         tag, words = FURNITURE[kind]
-        name = self._random.choice(words.split()) + self._random.choice(["", "", "-box", "-text"])
-        named = f'{self._random.choice(["div", "section"])} class="{name}"'
+        word, other = self._random.choice(words.split()), self._strange()
+        compound = self._random.choice([f"{word}-{other}", f"{other}-{word}", f"{word}-text"])
+        name = self._random.choice([word, compound])
+        naming = f'id="{word}"' if self._chance(0.2) else f'class="{name}"'
+        named = f"{self._random.choice(['div', 'section'])} {naming}"
         is_telling = kind in ("menu", "header")
-        plainest = "div" if may_be_unnamed or is_telling else named
+        unnamed = self._start(["div", 'div class="{strange}"', f'div id="{other}-{word}"'])
+        plainest = unnamed if may_be_unnamed or is_telling else named
         start = self._random.choice([tag or named, named, plainest])
         if kind in ("notice", "advert") and start == named and self._chance(0.25):
             return _element(f'p class="{name}"', self._text(2, 60), "furniture")

@@ -15,6 +15,7 @@ from shoprelay.llm.html_extraction import decode, extract_main_text, fit_extract
 from shoprelay.llm.layouts import Layouts
 from tests.helpers import rows
 from tests.llm.corpora import prose, with_clutter
+from tests.llm.templates import HELD_OUT, filled
 
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 35), prose(3, 45)
 STORY = f"<h1>A title</h1><p>{FIRST}</p><h2>Part two</h2><p>{SECOND}</p><p>Yes.</p>"
@@ -34,6 +35,19 @@ TEMPLATES = {
         <form><p>{OTHER}</p><input></form><div class="share-tools">Share this</div></article>""",
     "misleading": f'<body class="has-sidebar"><form><nav>{MENU}</nav><main>{STORY}</main></form>',
     "alone": STORY,
+    "body state": f'<body class="single comments-open"><nav>{MENU}</nav><article>{STORY}</article>',
+    "article state": f'<nav>{MENU}</nav><article class="post has-comments">{STORY}</article>',
+    **{
+        anchor: f"""<nav>{MENU}</nav>
+        <article>{STORY.replace("<h2>", f'<section id="{anchor}"><h2>')}</section></article>"""
+        for anchor in ("side-effects", "legal-background")
+    },
+    "linked title": f"""<nav>{MENU}</nav>
+        <article>{STORY.replace("A title", "<a href='/'>A title</a>")}</article>""",
+    "linked list": f"""<nav>{MENU}</nav><article><h1>A title</h1><p>{FIRST}</p>
+        <ul><li><a href="/">Part</a><li><a href="/">two</a></ul><p>{SECOND}<p>Yes.</article>""",
+    "foreign": f"""<main><article>{STORY}</article>
+        <div class="kommentare"><h3>Kommentare</h3><p>{OTHER}</p></div></main>""",
 }
 
 
@@ -73,6 +87,11 @@ def test_held_out_layouts_are_mostly_exact(model):
     assert n_exact >= 0.9 * len(pages)
 
 
+def test_hand_written_templates_are_mostly_exact(model):
+    pages, articles = zip(*map(filled, HELD_OUT))
+    assert np.mean(np.array(main_texts(pages, model)) == articles) >= 0.85
+
+
 def test_decoding_finds_the_best_choice_without_contradictions():
     draw = random.Random(0)
     for _ in range(100):
