@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns of `documents` and no others, so extra columns of any name do no
-harm. No rows give no rows.
+harm. Every stage reads a text of any length whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -24,19 +24,24 @@ from shoprelay.session import build_session
 
 COLUMNS = list(TABLES["documents"])
 
-# Each domain's share of the tokens of the finished corpus.
+# Each domain's share of the words and signs of the finished corpus. Its share of the token ids is
+# somewhat different, since the tokenizer spends more of them on a word of another language.
 WEIGHTS = {ENGLISH: 0.6, OTHER_LANGUAGES: 0.4, JUNK: 0.0, TOXIC: 0.0}
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality rules accept, which null and empty texts never are."""
+    """The documents that the quality rules accept, which null and empty texts never are.
+
+    Repeated rows get the same verdict.
+    """
     return judge_quality(docs, fit_references(docs)).where("kept").select(COLUMNS)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents less the lines that an earlier one has; those left without a word go.
 
-    A text that had no word to begin with, null included, passes unchanged.
+    A text that had no word to begin with, null included, passes unchanged. Rows with equal id and
+    text count as one document, and all pass with the same result.
     """
     cut = dedup_lines(docs.select(COLUMNS))
     is_untouched = F.col("n_exact_lines") + F.col("n_near_lines") == 0
@@ -45,7 +50,10 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; a text without words is its own group."""
+    """The document with the smallest id of each group; a text without words is its own group.
+
+    Of repeated rows with words, one stays.
+    """
     return drop_near_copies(docs.select(COLUMNS))
 
 
@@ -53,7 +61,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The largest sample whose tokens follow `WEIGHTS` without repeating a document.
 
     The domains are learnt from the labelled originals, since earlier stages remove most examples
-    of the unwanted ones. A text without tokens is not sampled.
+    of the unwanted ones. A text without tokens is not sampled, and repeated rows share one draw.
     """
     originals = read_table(spark, sf_dir, "documents")
     classifier = fit_domain_classifier(originals, domain_labels(spark, sf_dir), list(WEIGHTS))
@@ -62,7 +70,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text; null counts as empty."""
+    """Each row's token ids, and whether they decode to its text; null counts as empty."""
     return round_trip(docs.select(COLUMNS), default_tokenizer()).select(
         "doc_id",
         "lang",
