@@ -19,11 +19,15 @@ def write_corpus(spark, folder, docs, labels):
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
-    """A corpus in which each stage has something to remove. The rude texts are made up."""
+    """A corpus in which each stage has something to remove, and two texts are very long.
+
+    The rude texts are made up for the test.
+    """
     texts = {n: prose(n, 150, "en" if n < 60 else "de") for n in range(100)}
     texts |= {n: prose(n, 150).replace(". ", " nitwit dolt. ") for n in range(100, 120)}
     texts |= {0: f"{BANNER} guest\n{texts[0]}", 1: f"{BANNER} friend\n{texts[1]}"}
     texts |= {200: texts[2].upper(), 201: None, 202: "", 203: texts[3]}
+    texts |= {6: prose(6, 40_000), 60: prose(60, 26_600, "de")}
     texts[204] = texts[4].replace(". ", ".\n")
     docs = [(n, text, "de" if 60 <= n < 100 else "en", None, None) for n, text in texts.items()]
     labels = [(n, 1, int(n >= 100)) for n in range(120) if n % 3]
@@ -42,6 +46,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, planted):
     assert kept["line_dedup"][1][1::3] == (prose(1, 150), len(prose(1, 150)))
     assert kept["jaccard_join"].keys() == set(range(120))
     assert kept["domain_mixing"].keys() <= set(range(100))
+    assert [kept["domain_mixing"][key].text for key in (6, 60)] == [texts[6], texts[60]]
     assert docs.count() == len(kept["domain_mixing"]) >= 97
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
