@@ -1,38 +1,39 @@
 """Approximate nearest neighbours by multiprobe p-stable hashing, reranked by exact distance.
 
-Every vector is filed in one bucket per table, and the buckets are dealt into ranges. A query goes
-only to the ranges that hold a bucket it probes. A range with many vectors or many queries, as a
-dense cluster gives, is cut into a grid of cells, so no task holds more than a block of either.
+Every vector is stored once, in a shard of bounded size, together with its bucket in each table. A
+directory says which shards hold each bucket. A query goes to those that hold a bucket it probes,
+where the candidates of all tables are merged and each is scored once. A dense cluster spans many
+shards, and a shard that many queries visit is copied, so no task holds more than a block of either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoprelay.llm.batches import as_lists, offsets_of, slices, with_computed
-from shoprelay.llm.frames import Steps, lasting, sample_by_hash
+from shoprelay.llm.batches import as_lists, offsets_of, scrambled, slices, with_computed
+from shoprelay.llm.frames import Steps, sample_by_hash
 from shoprelay.llm.stable_hashing import HashTables, tune
 from shoprelay.operators.joins import lookup
+from shoprelay.operators.sequence import ranked
 
 _BUCKETS = pa.schema({"buckets": pa.list_(pa.int64())})
-_PROBES = pa.schema({"probes": pa.list_(pa.list_(pa.int64()))})
-_RANGE, _CELL = ["table", "range"], ["table", "range", "row", "column"]
+_SHARD, _CELL = ["length", "shard"], ["length", "shard", "copy"]
 
 
 @dataclass(frozen=True)
 class Index:
-    """The written (`id`, `vector`, `buckets`) of every usable row, and the tables behind them."""
+    """Every usable row with its `buckets` and `shard`, and the hash tables by vector length."""
 
     entries: DataFrame
-    tables: HashTables
-    n_ranges: int
+    directory: DataFrame
+    tables: Mapping[int, HashTables]
     block_size: int
 
     def search(
@@ -40,68 +41,45 @@ class Index:
     ) -> DataFrame:
         """Each query's `k` nearest rows found: `query_id`, `rank`, `vec_id` and `score`.
 
-        The score is the exact Euclidean distance, and ties go to the smaller id. A row with the
-        query's own id is no candidate. A query whose probes find fewer than `k` rows is compared
-        with all rows. Queries are screened like indexed rows. Where either side repeats an id, the
-        nearest of its vectors counts.
+        The score is the exact Euclidean distance, and ties go to the smaller id. The candidates are
+        the rows of the query's length, except those with its own id. A query whose probes find
+        fewer than `k` is compared with all. Queries are screened like indexed rows. Where either
+        side repeats an id, the nearest of its vectors counts.
         """
-        steps, tables = Steps(queries.sparkSession), self.tables
-        queries = _usable(queries, key, vector).where(F.size("vector") == len(tables.directions))
-
-        def probe(vectors: pa.ListArray) -> list[pa.Array]:
-            return [_nested(tables.probes(_matrix(vectors)))]
-
-        visits = (
-            with_computed(queries, [F.col("vector")], probe, _PROBES)
-            .transform(steps.table)
-            .select("id", "vector", F.posexplode("probes").alias("table", "buckets"))
-            .withColumn("range", F.explode(F.array_distinct(F.transform("buckets", self._range))))
-            .withColumn("buckets", F.filter("buckets", lambda b: self._range(b) == F.col("range")))
-        )
-        found = steps.table(self._nearest(visits, k, steps))
+        steps = Steps(queries.sparkSession)
+        queries = _usable(queries, key, vector).distinct()
+        queries = _with_buckets(queries, self.tables, HashTables.probes)
+        queries = steps.table(queries.withColumn("version", F.xxhash64("vector")))
+        probed = queries.select("id", "version", F.explode("buckets").alias("bucket"))
+        hits = probed.join(self.directory, "bucket").groupBy("id", "version", "shard")
+        visits = hits.agg(F.collect_list("bucket").alias("buckets"))
+        visits = steps.table(lookup(visits, queries.drop("buckets"), "id", "version", how="inner"))
+        found = steps.table(self._nearest(visits, k))
 
         is_full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
         starved = queries.join(is_full, "id", "left_anti")
         if starved.isEmpty():
             return found
-        everywhere = starved.select(
-            "*",
-            F.lit(0).alias("table"),
-            F.lit(None).cast("array<long>").alias("buckets"),
-            F.explode(F.sequence(F.lit(0), F.lit(self.n_ranges - 1).cast("long"))).alias("range"),
-        )
+        shards = steps.table(self.entries.select(_SHARD).distinct())
+        anywhere = starved.withColumn("buckets", F.lit(None).cast("array<long>"))
         served = found.join(starved, found.query_id == starved.id, "left_anti")
-        return served.unionByName(self._nearest(everywhere, k, steps))
-
-    def _range(self, bucket: Column) -> Column:
-        return F.pmod(F.xxhash64(bucket), F.lit(self.n_ranges))
-
-    def _nearest(self, visits: DataFrame, k: int, steps: Steps) -> DataFrame:
-        """Find the nearest in each cell, and merge those of all tables and cells."""
-        in_each_table = F.posexplode("buckets").alias("table", "bucket")
-        filed = self.entries.select("id", "vector", in_each_table)
-        filed = filed.withColumn("range", self._range(F.col("bucket")))
-        n_blocks = F.ceil(F.count("*") / self.block_size)
-        heights = filed.groupBy(_RANGE).agg(n_blocks.alias("row"))
-        widths = visits.groupBy(_RANGE).agg(n_blocks.alias("column"))
-        grids = steps.table(heights.join(widths, _RANGE))
-
-        def in_cells(rows: DataFrame, one: str, every: str) -> DataFrame:
-            return (
-                lookup(rows, grids, *_RANGE, how="inner")
-                .withColumn(one, F.pmod(F.xxhash64("id", "vector"), F.col(one)))
-                .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
-            )
-
-        cells = in_cells(visits, "column", "row").groupBy(_CELL)
-        cells = cells.cogroup(in_cells(filed, "row", "column").groupBy(_CELL))
+        return served.unionByName(self._nearest(steps.table(anywhere.join(shards, "length")), k))
+
+    def _nearest(self, visits: DataFrame, k: int) -> DataFrame:
+        """Find the nearest in each visited shard, and merge those of all shards."""
+        copies = visits.groupBy(_SHARD).agg(F.ceil(F.count("*") / self.block_size).alias("n"))
+        asked = lookup(visits, copies, *_SHARD, how="inner")
+        asked = asked.withColumn("copy", F.expr("pmod(xxhash64(id, version), n)"))
+        held = lookup(self.entries, copies, *_SHARD, how="inner")
+        held = held.withColumn("copy", F.expr("explode(sequence(0, n - 1))"))
+        cells = asked.drop("n").groupBy(_CELL).cogroup(held.drop("n").groupBy(_CELL))
         candidates = cells.applyInArrow(
-            lambda asked, held: _rerank(asked, held, k), "query_id long, vec_id long, score double"
+            lambda some, shard: _rerank(some, shard, k), "query_id long, vec_id long, score double"
         )
         merged = candidates.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = merged.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        best = merged.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return best.where(F.col("rank") <= k)
 
 
 def build_index(
@@ -111,34 +89,59 @@ def build_index(
     n_tables: int = 8,
     max_probes: int = 48,
     n_samples: int = 200,
-    block_size: int = 8192,
+    block_size: int = 1024,
     seed: int = 0,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> Index:
     """Index every usable row, with tables tuned to find `recall` of the `k` nearest.
 
-    The tuning uses at most `n_samples` rows, chosen by hash, and their true neighbours among all
-    rows. A row takes no part if its key is null, or its vector is null, zero, holds a null or
-    non-finite component, or is not of the most common length. Rows that repeat exactly count once.
-    Other columns are ignored, and an index of no rows finds nothing.
-    """
-    usable = _usable(rows, key, vector).distinct()
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("vector") == dimension)
-
-    samples, neighbours = np.ones((1, dimension)), np.ones((1, 1, dimension))
-    if n_rows > 1:
-        samples = np.array([row.vector for row in sample_by_hash(usable, n_samples, seed)])
-        neighbours = _true_neighbours(usable, samples, k + 1)[:, 1:]
-    tables = tune(samples, neighbours, recall, n_tables, max_probes, seed)
-
-    def file(vectors: pa.ListArray) -> list[pa.Array]:
-        return [_nested(tables.buckets(_matrix(vectors)))]
+    Each length of vector gets its own tables. They are tuned on `n_samples` of its rows, chosen by
+    hash, and their true neighbours among all. A length with no more rows than that has one bucket.
 
-    entries = with_computed(usable, [F.col("vector")], file, _BUCKETS)
-    return Index(lasting(entries), tables, n_rows // block_size + 1, block_size)
+    A row takes no part if its key is null, or its vector is null, zero, or holds a null or
+    non-finite component. Rows that repeat exactly count once. Other columns are ignored, and an
+    index of no rows finds nothing.
+    """
+    spark, tables = rows.sparkSession, {}
+    with Steps(spark) as steps:
+        usable = steps.table(_usable(rows, key, vector).distinct())
+        counts = usable.groupBy("length").count()
+        for length, _ in counts.where(F.col("count") > n_samples).collect():
+            alike = usable.where(F.col("length") == length).drop("length")
+            samples = np.array([row.vector for row in sample_by_hash(alike, n_samples, seed)])
+            neighbours = _true_neighbours(alike, samples, k + 1)[:, 1:]
+            tables[length] = tune(samples, neighbours, recall, n_tables, max_probes, seed)
+
+        # Vectors that share a bucket of the first table are near, and so share many a query.
+        filed = _with_buckets(usable, tables, HashTables.buckets)
+        filed, kept = steps.table(filed.withColumn("home", F.col("buckets")[0])), Steps(spark)
+        entries = ranked(filed, ["length", "home", "id"], kept)
+    entries = entries.selectExpr("* EXCEPT (home, rank)", f"rank DIV {block_size} AS shard")
+    directory = entries.select(F.explode("buckets").alias("bucket"), "shard").distinct()
+    return Index(entries, kept.table(directory), tables, block_size)
+
+
+def _with_buckets(
+    rows: DataFrame,
+    tables: Mapping[int, HashTables],
+    hashed: Callable[[HashTables, np.ndarray], np.ndarray],
+) -> DataFrame:
+    """Add the `hashed` buckets of all tables as one list, told apart by length and table."""
+
+    def compute(vectors: pa.ListArray) -> list[pa.Array]:
+        lengths, lists = vectors.value_lengths().to_numpy(), []
+        for length in np.unique(lengths).tolist():
+            alike = _matrix(vectors.filter(lengths == length))
+            buckets = np.zeros((len(alike), 1, 1), np.int64)
+            if length in tables:
+                buckets = np.atleast_3d(hashed(tables[length], alike))
+            origins = scrambled(np.arange(buckets.shape[1], dtype=np.uint64) + (length << 32))
+            apart = buckets + origins.view(np.int64)[:, None]
+            lists.append(_nested(apart.reshape(len(alike), -1)))
+        return [pa.concat_arrays(lists).take(lengths.argsort(kind="stable").argsort())]
+
+    return with_computed(rows, [F.col("vector")], compute, _BUCKETS)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -146,7 +149,8 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")
     )
     is_finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
-    return typed.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda x: x != 0))
+    usable = typed.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda x: x != 0))
+    return usable.withColumn("length", F.size("vector"))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -193,19 +197,20 @@ def _nearest_in_partition(
 
 
 def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """For each visit, the `k` nearest of the cell's ids in its buckets; null means all buckets."""
+    """For each visit, the `k` nearest of the shard's ids in its buckets; null means all."""
     results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if visits.num_rows and entries.num_rows:
-        entries = entries.sort_by("bucket")
-        filed_in, ids = entries["bucket"].to_numpy(), entries["id"].to_numpy()
+        filed, ids = _matrix(entries["buckets"].combine_chunks()), entries["id"].to_numpy()
+        by_bucket = filed.argsort(axis=None)
+        filed_in, filed_rows = filed.ravel()[by_bucket], by_bucket // filed.shape[1]
         vectors, asked = (_matrix(side["vector"].combine_chunks()) for side in (entries, visits))
         probed = visits["buckets"].to_pylist()
         enough = k + len(ids) - len(np.unique(ids))  # So many rows hold `k` different ids.
         for query_id, query, buckets in zip(visits["id"].to_numpy(), asked, probed):
-            rows = np.arange(len(ids)) if buckets is None else _members(filed_in, buckets)
-            rows = rows[ids[rows] != query_id]
-            gaps = vectors[rows] - query
-            scores = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+            is_candidate = np.full(len(ids), buckets is None)
+            is_candidate[filed_rows[_members(filed_in, buckets or [])]] = True
+            rows = np.flatnonzero(is_candidate & (ids != query_id))
+            scores = _distances(vectors[rows], query)
             if len(rows) > enough:
                 is_close = scores <= np.partition(scores, enough - 1)[enough - 1]
                 rows, scores = rows[is_close], scores[is_close]
@@ -216,6 +221,11 @@ def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     return pa.table(list(map(np.concatenate, zip(*results))), ["query_id", "vec_id", "score"])
 
 
+def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    gaps = vectors - query
+    return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+
+
 def _members(filed_in: np.ndarray, buckets: list[int]) -> np.ndarray:
     """The positions in the ascending `filed_in` that hold any of the buckets."""
     starts = filed_in.searchsorted(buckets)

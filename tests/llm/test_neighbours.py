@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from shoprelay.llm import neighbours
 from shoprelay.llm.neighbours import build_index
 from shoprelay.llm.stable_hashing import HashTables
 from tests.helpers import rows
@@ -52,7 +53,8 @@ def test_recall_against_brute_force(spark, make):
     assert n_hits >= 0.95 * 10 * len(found)
 
     if make is clustered:
-        visited = index.tables.buckets(vectors)[..., None] == index.tables.probes(vectors[:1])
+        (tables,) = index.tables.values()
+        visited = tables.buckets(vectors)[..., None] == tables.probes(vectors[:1])
         assert visited.any(axis=(1, 2)).mean() < 0.1
 
 
@@ -65,6 +67,30 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert rows(found) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 1e9 - 1)]
 
 
+def test_a_pair_that_collides_in_many_tables_is_scored_once(spark, monkeypatch):
+    vectors, n_scored = structureless(np.random.default_rng(0)), spark.sparkContext.accumulator(0)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    index, distances = build_index(table, block_size=400), neighbours._distances
+
+    def counting(candidates, query):
+        n_scored.add(len(candidates))
+        return distances(candidates, query)
+
+    monkeypatch.setattr(neighbours, "_distances", counting)
+    assert index.search(table.where("vec_id = 0")).count() == 10
+    (tables,) = index.tables.values()
+    collides = (tables.buckets(vectors[1:])[..., None] == tables.probes(vectors[:1])).any(axis=2)
+    assert n_scored.value == collides.any(axis=1).sum() < collides.sum() / 1.5
+
+
+def test_each_length_of_vector_is_searched_among_its_own(spark):
+    lengths = {2: range(300), 3: range(1000, 1250), 5: range(2000, 2003)}
+    vectors = [(n, [n + 1.0] + [1.0] * (size - 1)) for size, keys in lengths.items() for n in keys]
+    table = spark.createDataFrame(vectors[::2] + vectors[1::2], VECTORS)
+    found = build_index(table).search(table.where("vec_id % 1000 = 0"), k=2)
+    assert rows(found) == [(key, n, key + n, n) for key in (0, 1000, 2000) for n in (1, 2)]
+
+
 def test_an_id_with_many_vectors_takes_only_one_place(spark):
     crowd = [(1, [1.0, n / 64]) for n in range(1, 40)]
     others = [(n, [float(n), 0.0]) for n in range(2, 6)]
