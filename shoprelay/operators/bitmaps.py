@@ -16,20 +16,21 @@ from shoprelay.storage.folders import Scratch
 BITMAP = schema_of(word=LONG, bits=LONG)
 
 
-def bitmap_of(rows: DataFrame, column: str) -> DataFrame:
-    """The set of a column's ids. Those that lie together are folded before the shuffle."""
-    return packed(_single_bits(rows, column))
+def bitmap_of(rows: DataFrame, column: str, *by: str) -> DataFrame:
+    """The set of a column's ids, or one per group. Neighbours are folded before the shuffle."""
+    return packed(_single_bits(rows, column, *by), *by)
 
 
-def packed(bitmap: DataFrame) -> DataFrame:
-    """The same set with one row per word."""
-    return bitmap.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+def packed(bitmap: DataFrame, *by: str) -> DataFrame:
+    """The union of all rows, or of those of each group, with one row per word."""
+    return bitmap.groupBy(*by, "word").agg(F.bit_or("bits").alias("bits"))
 
 
 def ids_in(bitmap: DataFrame, column: str) -> DataFrame:
-    """A column with an id for each bit that is set."""
+    """In place of the words, a column with an id for each bit that is set."""
     places = bitmap.withColumn("place", F.expr("explode(sequence(0, 63))"))
-    return places.where("bit_get(bits, place) = 1").selectExpr(f"word * 64 + place AS `{column}`")
+    members = places.where("bit_get(bits, place) = 1")
+    return members.selectExpr("* EXCEPT (word, bits, place)", f"word * 64 + place AS `{column}`")
 
 
 def without(
@@ -55,8 +56,8 @@ def flag_members(rows: DataFrame, column: str, bitmap: DataFrame, flag: str) ->
     return joined.withColumn(flag, F.isnotnull("word")).drop(*BITMAP.names)
 
 
-def _single_bits(rows: DataFrame, column: str) -> DataFrame:
-    return rows.select(_word(column).alias("word"), _bit(column).alias("bits"))
+def _single_bits(rows: DataFrame, column: str, *kept: str) -> DataFrame:
+    return rows.select(*kept, _word(column).alias("word"), _bit(column).alias("bits"))
 
 
 def _word(column: str) -> Column:
