@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by multiprobe p-stable hashing, reranked by exact distance.
 
 Every vector is stored once, in a shard of bounded size, together with its bucket in each table. A
-directory says which shards hold each bucket. A query goes to those that hold a bucket it probes,
+directory has a bitmap of the shards of each bucket. A query goes to those of the buckets it probes,
 where the candidates of all tables are merged and each is scored once. A dense cluster spans many
 shards, and a shard that many queries visit is copied, so no task holds more than a block of either.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shoprelay.llm.batches import as_lists, offsets_of, scrambled, slices, with_computed
 from shoprelay.llm.frames import Steps, sample_by_hash
 from shoprelay.llm.stable_hashing import HashTables, tune
+from shoprelay.operators.bitmaps import bitmap_of, ids_in, packed
 from shoprelay.operators.joins import lookup
 from shoprelay.operators.sequence import ranked
 
@@ -51,10 +52,9 @@ class Index:
         queries = _with_buckets(queries, self.tables, HashTables.probes)
         queries = steps.table(queries.withColumn("version", F.xxhash64("vector")))
         probed = queries.select("id", "version", F.explode("buckets").alias("bucket"))
-        hits = probed.join(self.directory, "bucket").groupBy("id", "version", "shard")
-        visits = hits.agg(F.collect_list("bucket").alias("buckets"))
-        visits = steps.table(lookup(visits, queries.drop("buckets"), "id", "version", how="inner"))
-        found = steps.table(self._nearest(visits, k))
+        reached = ids_in(packed(probed.join(self.directory, "bucket"), "id", "version"), "shard")
+        visits = lookup(steps.table(reached), queries, "id", "version", how="inner")
+        found = steps.table(self._nearest(visits, k, steps))
 
         is_full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
         starved = queries.join(is_full, "id", "left_anti")
@@ -63,11 +63,12 @@ class Index:
         shards = steps.table(self.entries.select(_SHARD).distinct())
         anywhere = starved.withColumn("buckets", F.lit(None).cast("array<long>"))
         served = found.join(starved, found.query_id == starved.id, "left_anti")
-        return served.unionByName(self._nearest(steps.table(anywhere.join(shards, "length")), k))
+        return served.unionByName(self._nearest(anywhere.join(shards, "length"), k, steps))
 
-    def _nearest(self, visits: DataFrame, k: int) -> DataFrame:
+    def _nearest(self, visits: DataFrame, k: int, steps: Steps) -> DataFrame:
         """Find the nearest in each visited shard, and merge those of all shards."""
         copies = visits.groupBy(_SHARD).agg(F.ceil(F.count("*") / self.block_size).alias("n"))
+        copies = steps.table(copies)
         asked = lookup(visits, copies, *_SHARD, how="inner")
         asked = asked.withColumn("copy", F.expr("pmod(xxhash64(id, version), n)"))
         held = lookup(self.entries, copies, *_SHARD, how="inner")
@@ -89,7 +90,7 @@ def build_index(
     n_tables: int = 8,
     max_probes: int = 48,
     n_samples: int = 200,
-    block_size: int = 1024,
+    block_size: int = 8192,
     seed: int = 0,
     key: str = "vec_id",
     vector: str = "embedding",
@@ -118,7 +119,7 @@ def build_index(
         filed, kept = steps.table(filed.withColumn("home", F.col("buckets")[0])), Steps(spark)
         entries = ranked(filed, ["length", "home", "id"], kept)
     entries = entries.selectExpr("* EXCEPT (home, rank)", f"rank DIV {block_size} AS shard")
-    directory = entries.select(F.explode("buckets").alias("bucket"), "shard").distinct()
+    directory = bitmap_of(entries.withColumn("bucket", F.explode("buckets")), "shard", "bucket")
     return Index(entries, kept.table(directory), tables, block_size)
 
 
