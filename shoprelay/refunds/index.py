@@ -7,6 +7,8 @@ keeps the links in the order of the sales, where a few ids cost a few pages.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,7 +57,10 @@ class RefundIndex:
         return found.join(latest, [KEY, LINE], "left_semi")
 
     def follow(self, shop: Shop, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Take in the item attributes as a stream, from where the last one stopped."""
+        """Take in the item attributes as a stream, from where the last one stopped.
+
+        A checkpoint serves one folder, so a snapshot in a new folder is read from its start.
+        """
 
         def add_once(meta: DataFrame, batch_id: int) -> None:
             mark = [batch_mark(meta, batch_id)]
@@ -63,7 +68,9 @@ class RefundIndex:
                 self._add(meta, {_STREAM: mark})
 
         meta = as_meta(shop.stream(ITEM_META, pace.files_per_batch))
-        return pace.start(meta.writeStream.foreachBatch(add_once), self._root / "checkpoint")
+        origin = shop.folder.uri() if isinstance(shop, ParquetShop) else ""
+        checkpoint = self._root / f"checkpoint-{zlib.crc32(origin.encode())}"
+        return pace.start(meta.writeStream.foreachBatch(add_once), checkpoint)
 
     def catch_up(self, shop: Shop, changed: Scope) -> None:
         """Take in what is new in any kind of shop, reading little else.

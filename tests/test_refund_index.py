@@ -1,5 +1,6 @@
 """The lookup from sales to their refund lines, and the syncs that recompute refunds through it."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -52,6 +53,13 @@ def test_a_later_pointer_moves_or_removes_a_line(spark, shop, state):
     assert spark.read.parquet(*added).count() == 1 + 3
 
 
+def test_the_index_goes_on_with_a_snapshot_in_another_folder(spark, shop, state, tmp_path):
+    stream_refund_lookup(spark, shop.refund(11, 10, -1, -1).write(), state, item_ids=[])
+    later = shutil.copytree(shop.refund(12, 10, -1, -1).write(), tmp_path / "later")
+    found = stream_refund_lookup(spark, later, state, item_ids=spark.range(10, 11))
+    assert rows(found, "refund_line_id") == [(11,), (12,)]
+
+
 @pytest.mark.parametrize("job", [sync_refunds_idempotent, stream_sync_order_items])
 def test_a_sync_recomputes_the_same_through_the_index(spark, awkward, state, job):
     workspace = Workspace(spark, awkward, state)
