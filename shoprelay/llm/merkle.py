@@ -114,13 +114,13 @@ class Manifest:
         stops = last_stops.withColumn("depth", F.expr("explode(sequence(0, length(route) - 1))"))
         stops = steps.table(stops.selectExpr("left(route, depth + 1) AS route", "depth").distinct())
 
-        above_root = self.folder.spark.range(1).select(
+        above_root = self.folder.spark.range(1, numPartitions=1).select(
             F.lit("").alias("parent"),
             F.array(root).alias("children"),
             F.lit(None).cast(_PATH).alias("path"),
             F.lit(None).cast("string").alias("subroot"),
         )
-        opened = [above_root]
+        opened = [steps.table(above_root)]
         for depth in range(self.depth):
             reached = self._step_down(stops.where(F.col("depth") == depth), opened[-1])
             records = nodes.where(F.col("depth") == depth).drop("depth")
@@ -198,7 +198,7 @@ def write_manifest(
 
 
 def _fold(leaves: DataFrame, lowest: int, steps: Steps) -> tuple[str | None, DataFrame]:
-    """The root and all inner nodes, each made of the nodes whose routes differ in the last digit."""
+    """The root and all inner nodes, each made of those whose routes differ in the last digit."""
 
     def leaves_at(depth: int) -> DataFrame:
         return leaves.where(F.col("depth") == depth).selectExpr("route", "leaf AS digest")
