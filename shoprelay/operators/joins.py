@@ -41,9 +41,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The most bytes that the rows' session would broadcast."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's broadcast threshold."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_threshold(rows)
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoprelay.codes import REFUNDED
-from shoprelay.operators.joins import Scope, lookup, restrict
+from shoprelay.operators.joins import Scope, lookup
 from shoprelay.plans.refunds import KEY
 from shoprelay.schemas import AMOUNT, LONG, TOTAL, schema_of
 from shoprelay.storage.tables import Marks, Table, add_in_key_order
@@ -29,7 +29,7 @@ class RefundLedger:
     def enter(self, lines: DataFrame, written: DataFrame) -> Marks:
         """Note the refunds among the lines whose sale is `written`. The marks publish them."""
         refunds = lines.select(_ENTRIES.names).dropna(subset=_SALE)
-        counted = restrict(refunds, written.select(KEY).toDF(_SALE), _SALE)
+        counted = lookup(refunds, written.select(KEY).toDF(_SALE), _SALE, how="left_semi")
         return {_MARK: [add_in_key_order(self._target.root, "refunds", counted, [_SALE, KEY])]}
 
     def uncounted(self, lines: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoprelay.operators.joins import EVERYTHING, Scope, estimated_bytes, input_bytes
+from shoprelay.operators.joins import (
+    EVERYTHING,
+    Scope,
+    broadcast_threshold,
+    estimated_bytes,
+    input_bytes,
+)
 from shoprelay.operators.sets import conform
 from shoprelay.schemas import LONG
 from shoprelay.storage.folders import Folder
@@ -20,7 +26,7 @@ Marks = Mapping[str, list[str]]
 MAX_PARTS = 16
 # A page is the least that a scan for some keys reads.
 ROWS_PER_KEYED_PAGE = 1024
-_SMALL_WRITE_BYTES = 1 << 20
+_TINY_WRITE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -172,12 +178,13 @@ def add_in_key_order(
 ) -> str:
     """Write a new subfolder in which a scan for some keys skips nearly all files and pages.
 
-    Each file gets its own range of the keys. If the rows, or the frame that they are `sized_by`,
-    are very small, that is not worth a shuffle and each file is only sorted.
+    Each file gets its own range of the keys, and rows that come from little data make one file. If
+    the rows, or the frame that they are `sized_by`, are tiny, each task only sorts what it has.
     """
     gauge = rows if sized_by is None else sized_by
-    if input_bytes(gauge) > _SMALL_WRITE_BYTES and estimated_bytes(gauge) > _SMALL_WRITE_BYTES:
-        rows = rows.repartitionByRange(*keys)
+    if input_bytes(gauge) > _TINY_WRITE_BYTES and estimated_bytes(gauge) > _TINY_WRITE_BYTES:
+        is_little = input_bytes(rows) <= broadcast_threshold(rows)
+        rows = rows.coalesce(1) if is_little else rows.repartitionByRange(*keys)
     in_order = rows.sortWithinPartitions(*keys)
     return root.add_parquet(kind, in_order, rows_per_page=ROWS_PER_KEYED_PAGE)
 
