@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoprelay.llm.frames import Steps, lasting, spare_name, text_or_empty, with_joined
 from shoprelay.llm.shingles import shingle_sets
 from shoprelay.operators.graph import connected_components
-from shoprelay.operators.joins import lookup
+from shoprelay.operators.joins import lookup, restrict
 
 # In the full comparison, a bucket is cut into tiles of about this many sets.
 _TILE_SIZE = 256
@@ -110,10 +110,16 @@ def drop_near_copies(
     n_orders: int = 3,
     key: str = "doc_id",
     text: str = "text",
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """One whole row of each component of `jaccard_groups`: that with the smallest key.
 
     If several rows of a component have that key, their hashes decide.
+
+    Once repeated lines have been cut out, what is left of a copy no longer looks like one. Given
+    the `originals`, the texts before the cut, a row also goes if its original is in one component
+    with that of a smaller key in `docs`. A key with several originals goes only if that holds for
+    them all. A null key, or one without an original, is judged by its present text alone.
     """
     groups = _groups(docs, width, percent, n_orders, key, text)
     firsts = groups.where("key <=> first.key AND version = first.version")
@@ -126,9 +132,20 @@ def drop_near_copies(
         single, repeated = kept.where(F.col(n_rows) == 1), kept.where(F.col(n_rows) > 1)
         ranked = repeated.withColumn(n_rows, F.row_number().over(twins))
         kept = single.union(ranked.where(F.col(n_rows) == 1))
+    if originals is not None:
+        families = _groups(originals, width, percent, n_orders, key, text)
+        later = lasting(_later_members(families, docs.select(on["key"].alias("key"))))
+        kept = kept.join(later.hint("merge"), kept[key] == later["key"], "left_anti")
     return kept.drop(n_rows)
 
 
+def _later_members(groups: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of the `keys` that, among them, come first in none of their groups."""
+    members = restrict(groups.select("key", "first"), keys, "key")
+    heads = members.groupBy("first").agg(F.min("key").alias("key")).select("key")
+    return members.select("key").distinct().join(heads, "key", "left_anti")
+
+
 def _identity(key: str, text: str) -> dict[str, Column]:
     return {"key": F.col(key).cast("long"), "version": F.xxhash64(text)}
 
@@ -141,7 +158,7 @@ def _prepare(
         raise ValueError("width and n_orders must be positive, and percent from 1 to 100")
     identity = [column.alias(name) for name, column in _identity(key, text).items()]
     texts = docs.select(*identity, text_or_empty(text).alias("text"))
-    rows = steps.table(shingle_sets(texts, width, percent))
+    rows = steps.table(shingle_sets(texts, width, percent, steps))
     rows = rows.withColumn("first", F.struct(F.isnull("key").alias("last"), "key", "version"))
     sets = steps.table(_distinct_sets(rows.where("fingerprint IS NOT NULL"), percent, n_orders))
     return rows, _Join(sets, percent, n_orders, steps)
@@ -282,8 +299,8 @@ class _Join:
         links = self._verified(proposed).select("node", "partner")
         return connected_components(links if roots is None else links.union(roots), self.steps)
 
-    def _verified(self, proposed: DataFrame) -> DataFrame:
-        """The proposed pairs that pass the filters of all orders, and then the exact comparison."""
+    def _candidates(self, proposed: DataFrame) -> DataFrame:
+        """The proposed pairs that pass the filters of all orders, for which no set is read."""
         # Where a pair's first common shingle is, no more than the shorter rest can be common.
         at_most = F.least("rest", "other.rest")
         pairs = (
@@ -292,18 +309,26 @@ class _Join:
             .select("node", F.col("other.node").alias("partner"))
             .distinct()
         )
-        content = F.struct("size", "prefixes", "shingles")
-        pairs = lookup(pairs, self.sets.select("node", content.alias("a")), "node", how="inner")
-        partners = self.sets.select(F.col("node").alias("partner"), content.alias("b"))
-        pairs = lookup(pairs, partners, "partner", how="inner")
-
+        if self.n_orders == 1:
+            return pairs
         passes_all_orders = F.lit(True)
         for order in range(self.n_orders - 1):
             prefixes = (F.col(f"{side}.prefixes")[order] for side in "ab")
             passes_all_orders &= F.arrays_overlap(*prefixes)
+        return self._with_both(pairs, "prefixes").where(passes_all_orders).select("node", "partner")
+
+    def _with_both(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        """The pairs with those columns of the `node` as `a`, and of the `partner` as `b`."""
+        content = self.sets.select("node", F.struct(*columns))
+        pairs = lookup(pairs, content.toDF("node", "a"), "node", how="inner")
+        return lookup(pairs, content.toDF("partner", "b"), "partner", how="inner")
+
+    def _verified(self, proposed: DataFrame) -> DataFrame:
+        """The candidates among the proposed pairs that pass the exact comparison."""
+        pairs = self._with_both(self._candidates(proposed), "size", "shingles")
         common = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
         both_sizes = F.col("a.size") + F.col("b.size")
-        return pairs.where(passes_all_orders & self._is_enough(common, both_sizes)).select(
+        return pairs.where(self._is_enough(common, both_sizes)).select(
             "node",
             "partner",
             common.alias("n_common"),

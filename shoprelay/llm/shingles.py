@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -12,39 +11,30 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoprelay.llm.batches import Words, as_binaries, as_lists, slices, with_computed
+from shoprelay.llm.batches import Words, as_lists, with_computed
+from shoprelay.llm.frames import Steps
+from shoprelay.llm.sharing import count_shared
 from shoprelay.operators.joins import lookup
 
-# The shingles of this much text are counted in one group.
-_TEXT_BYTES_PER_RANGE = 8 << 20
-
 _SETS = pa.schema(
     {"n_shingles": pa.int64(), "fingerprint": pa.binary(), "shingles": pa.list_(pa.int64())}
 )
 
 
-def shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def shingle_sets(texts: DataFrame, width: int, percent: int, steps: Steps) -> DataFrame:
     """In place of each `key`'s `text`: `n_shingles`, the hashed `shingles` and their `fingerprint`.
 
     A document that shares less than `percent` of its shingles with the whole rest of the corpus
     is that similar to no single document. Its fingerprint is null and its shingles are left out.
-
-    Finding those documents is the only step that shuffles every shingle. They travel in packed
-    blocks, one per slice of text and range of hash values: five bytes a shingle, and a row's
-    overhead a block, which weighs more as a larger corpus has more ranges.
+    Finding those documents is the only step that shuffles every shingle.
     """
     texts = texts.withColumn("owner", F.coalesce("key", F.lit(0)))
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_ranges = text_bytes // _TEXT_BYTES_PER_RANGE + 1
-    blocks = texts.select("owner", "text").mapInArrow(
-        partial(_pack, width=width, n_ranges=n_ranges),
-        "range long, hashes binary, owners binary, surplus binary",
-    )
-    sharers = blocks.groupBy("range").applyInArrow(_owners_of_shared, "owner long")
-    counted = lookup(texts, sharers.groupBy("owner").count(), "owner")
-    inputs = [F.col("text"), F.zeroifnull("count")]
+    counts = steps.table(count_shared(texts, partial(_hashed, width=width)))
+    # The counts grow with the corpus, and are far larger in memory than in their files.
+    counted = lookup(texts, counts.hint("merge"), "owner")
+    inputs = [F.col("text"), F.zeroifnull("n_shared")]
     sets = with_computed(counted, inputs, partial(_sets, width=width, percent=percent), _SETS)
-    return sets.drop("text", "owner", "count")
+    return sets.drop("text", "owner", "n_shared")
 
 
 def _hashed(texts: pa.StringArray, width: int) -> list[np.ndarray]:
@@ -59,51 +49,6 @@ def _hashed(texts: pa.StringArray, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _pack(batches: Iterator[pa.RecordBatch], width: int, n_ranges: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of shortened `hashes` and their `owners`, the latter as differences, which compress.
-
-    Two occurrences show that a shingle is shared. The owners of any more in the same slice are
-    `surplus`, which is spread over all blocks, so that a common shingle burdens no single range.
-    Shortened hashes that collide only make a document seem to share more than it does.
-    """
-    for part in (part for batch in batches for part in slices(batch)):
-        sets = _hashed(part["text"], width)
-        hashes = np.concatenate(sets)
-        if not len(hashes):
-            continue
-        owners = np.repeat(part["owner"].to_numpy(), list(map(len, sets)))
-        order = np.argsort(hashes)
-        ascending = hashes[order]
-        is_surplus = np.zeros(len(hashes), bool)
-        is_surplus[order[2:]] = ascending[2:] == ascending[:-2]
-        surplus, owners, hashes = owners[is_surplus], owners[~is_surplus], hashes[~is_surplus]
-
-        ranges = ((hashes >> 32) % n_ranges).astype(np.min_scalar_type(n_ranges))
-        order = np.argsort(ranges, kind="stable")
-        ranges, owners, hashes = ranges[order].astype(np.int64), owners[order], hashes[order]
-        starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-        differences = np.diff(owners, prepend=0)
-        differences[starts] = owners[starts]
-        yield pa.record_batch(
-            {
-                "range": ranges[starts],
-                "hashes": as_binaries(hashes.astype("<u4"), starts),
-                "owners": as_binaries(differences, starts),
-                "surplus": as_binaries(surplus, starts * len(surplus) // len(hashes)),
-            }
-        )
-
-
-def _owners_of_shared(blocks: pa.Table) -> pa.Table:
-    """The owner of each occurrence of a shingle that occurs more than once."""
-    hashes = np.frombuffer(b"".join(blocks["hashes"].to_pylist()), "<u4")
-    steps = blocks["owners"].to_pylist()
-    owners = np.concatenate([np.frombuffer(block, np.int64).cumsum() for block in steps])
-    _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    surplus = np.frombuffer(b"".join(blocks["surplus"].to_pylist()), np.int64)
-    return pa.table({"owner": np.concatenate([owners[counts[which] > 1], surplus])})
-
-
 def _sets(texts: pa.StringArray, n_shared: pa.Int64Array, width: int, percent: int) -> tuple:
     sets = _hashed(texts, width)
     sizes = np.array(list(map(len, sets)))

@@ -5,7 +5,8 @@ from itertools import combinations
 
 import pytest
 
-from shoprelay.llm import jaccard, shingles
+from shoprelay.llm import jaccard, sharing
+from shoprelay.llm.frames import Steps
 from shoprelay.llm.jaccard import drop_near_copies, jaccard_groups, jaccard_links
 from tests.helpers import rows
 from tests.llm.corpora import documents, prose, with_clutter
@@ -56,7 +57,8 @@ def drifting_copies(seed):
 
 @pytest.mark.parametrize(("width", "percent", "n_orders"), [(5, 75, 3), (2, 85, 1)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, percent, n_orders):
-    monkeypatch.setattr(shingles, "_TEXT_BYTES_PER_RANGE", 5000)
+    monkeypatch.setattr(sharing, "_TEXT_BYTES_PER_GROUP", 5000)
+    monkeypatch.setattr(sharing, "_MAX_FAN", width**2)
     monkeypatch.setattr(jaccard, "_TILE_SIZE", n_orders)
     texts = drifting_copies(width)
     found = rows(jaccard_groups(documents(spark, texts), width, percent, n_orders))
@@ -107,6 +109,28 @@ def test_one_row_of_each_group_stays_whatever_the_keys(spark):
     ]
 
 
+def test_further_orders_spare_most_pairs_the_comparison(spark):
+    draw = random.Random(1)
+    docs = documents(spark, [" ".join(map(str, draw.sample(range(40), 4))) for _ in range(200)])
+
+    def n_compared(n_orders):
+        _, join = jaccard._prepare(docs, 1, 75, n_orders, "doc_id", "text", Steps(spark))
+        proposed = join._outsider_pairs(join._with_outsiders(join._postings()))
+        return join._candidates(proposed).count()
+
+    assert 0 < 3 * n_compared(3) < n_compared(1)
+
+
+def test_what_is_left_of_a_copy_goes_by_its_original(spark):
+    a, b, c = (prose(seed, 80) for seed in "abc")
+    originals = [(1, a), (2, f"{a} edited"), (3, b), (4, b), (5, b), (6, a), (6, c), (None, a)]
+    left = [(1, a), (2, "edited"), (4, "four"), (5, "five"), (6, c), (7, "new"), (8, "NEW")]
+    docs = with_clutter(documents(spark, [*left, (None, "nameless")]), "key", "first")
+    kept = drop_near_copies(docs, originals=documents(spark, originals))
+    assert kept.columns == docs.columns
+    assert rows(kept.select("doc_id")) == [(1,), (4,), (6,), (7,), (None,)]
+
+
 def test_no_rows(spark):
     assert jaccard_groups(documents(spark, [])).isEmpty()
     links = jaccard_links(documents(spark, []))
