@@ -69,11 +69,20 @@ class DomainClassifier:
     n_examples: Sequence[float]
     shares: Sequence[float]
 
-    def posteriors(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def posteriors(
+        self,
+        docs: DataFrame,
+        key: str = "doc_id",
+        text: str = "text",
+        n_tokens: Column | None = None,
+    ) -> DataFrame:
         """Per `key` and `version` (a hash of the text): `n_rows`, `n_tokens` and `memberships`.
 
         Tokens are runs of letters and digits, or of other visible characters. The memberships are
         in the order of `domains` and sum to 1. A null or empty text gets the domains' priors.
+
+        To mix by other tokens, such as a tokenizer's, give their number as `n_tokens`. It must be
+        equal for equal texts, counts as 0 where null, and has no effect on the memberships.
         """
         nodes, scores = _nodes(self.domains), {}
         for i, (node, n_examples, share) in enumerate(zip(nodes, self.n_examples, self.shares)):
@@ -85,9 +94,13 @@ class DomainClassifier:
             return 1 / sum(F.exp(scores[other] - scores[node]) for other in _siblings(node, nodes))
 
         memberships = [math.prod(map(among_siblings, _nodes([name]))) for name in self.domains]
-        texts = docs.select(F.col(key).alias("key"), *_versioned(text))
+        given = F.lit(None) if n_tokens is None else F.zeroifnull(n_tokens)
+        texts = docs.select(
+            F.col(key).alias("key"), *_versioned(text), given.cast("long").alias("n_given")
+        )
+        size = F.coalesce("n_given", "n_tokens").alias("n_tokens")
         return self.signatures.evidence(texts).select(
-            "key", "version", "n_rows", "n_tokens", F.array(*memberships).alias("memberships")
+            "key", "version", "n_rows", size, F.array(*memberships).alias("memberships")
         )
 
 
