@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprelay.llm.bpe import default_tokenizer, round_trip
+from shoprelay.llm.bpe import default_tokenizer, encode, round_trip
 from shoprelay.llm.domains import fit_domain_classifier
 from shoprelay.llm.frames import TABLES, Steps, read_table, text_or_empty
 from shoprelay.llm.jaccard import drop_near_copies
@@ -24,8 +24,7 @@ from shoprelay.session import build_session
 
 COLUMNS = list(TABLES["documents"])
 
-# Each domain's share of the words and signs of the finished corpus. Its share of the token ids is
-# somewhat different, since the tokenizer spends more of them on a word of another language.
+# Each domain's share of the token ids of the finished corpus.
 WEIGHTS = {ENGLISH: 0.6, OTHER_LANGUAGES: 0.4, JUNK: 0.0, TOXIC: 0.0}
 
 
@@ -52,13 +51,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group; a text without words is its own group.
 
-    Of repeated rows with words, one stays.
+    Documents are grouped by their texts as they are, and as they were before lines were cut out,
+    which leaves of a near copy only its edited lines. Of repeated rows with words, one stays.
     """
-    return drop_near_copies(docs.select(COLUMNS))
+    return drop_near_copies(docs.select(COLUMNS), originals=read_table(spark, sf_dir, "documents"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The largest sample whose tokens follow `WEIGHTS` without repeating a document.
+    """The largest sample whose token ids follow `WEIGHTS` without repeating a document.
 
     The domains are learnt from the labelled originals, since earlier stages remove most examples
     of the unwanted ones. A text without tokens is not sampled, and repeated rows share one draw.
@@ -66,7 +66,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     originals = read_table(spark, sf_dir, "documents")
     classifier = fit_domain_classifier(originals, domain_labels(spark, sf_dir), list(WEIGHTS))
     docs = docs.select(COLUMNS)
-    return fit_rates(classifier.posteriors(docs), WEIGHTS, max_rate=1.0).apply(docs)
+    encoded = encode(docs, default_tokenizer())
+    posteriors = classifier.posteriors(encoded, n_tokens=F.size("token_ids"))
+    return fit_rates(posteriors, WEIGHTS, max_rate=1.0).apply(docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
