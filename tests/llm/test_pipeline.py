@@ -21,14 +21,15 @@ def write_corpus(spark, folder, docs, labels):
 def planted(spark, tmp_path_factory):
     """A corpus in which each stage has something to remove, and two texts are very long.
 
-    The rude texts are made up for the test.
+    The clean texts' token ids follow the weights. The rude texts are made up for the test.
     """
     texts = {n: prose(n, 150, "en" if n < 60 else "de") for n in range(100)}
     texts |= {n: prose(n, 150).replace(". ", " nitwit dolt. ") for n in range(100, 120)}
     texts |= {0: f"{BANNER} guest\n{texts[0]}", 1: f"{BANNER} friend\n{texts[1]}"}
     texts |= {200: texts[2].upper(), 201: None, 202: "", 203: texts[3]}
-    texts |= {6: prose(6, 40_000), 60: prose(60, 26_600, "de")}
+    texts |= {6: prose(6, 40_000), 60: prose(60, 25_600, "de")}
     texts[204] = texts[4].replace(". ", ".\n")
+    texts[205] = f"{texts[7]}\n{prose(205, 24)}"
     docs = [(n, text, "de" if 60 <= n < 100 else "en", None, None) for n, text in texts.items()]
     labels = [(n, 1, int(n >= 100)) for n in range(120) if n % 3]
     return texts, write_corpus(spark, tmp_path_factory.mktemp("planted"), [*docs, docs[5]], labels)
@@ -42,7 +43,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, planted):
         assert docs.columns == corpus_pipeline.COLUMNS
         kept[name] = {row.doc_id: row for row in docs.collect()}
     assert kept["quality_rules"].keys() == texts.keys() - {200, 201, 202}
-    assert kept["line_dedup"].keys() == {*range(120), 204}
+    assert kept["line_dedup"].keys() == {*range(120), 204, 205}
+    assert kept["line_dedup"][205].text == prose(205, 24)
     assert kept["line_dedup"][1][1::3] == (prose(1, 150), len(prose(1, 150)))
     assert kept["jaccard_join"].keys() == set(range(120))
     assert kept["domain_mixing"].keys() <= set(range(100))
@@ -56,6 +58,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, planted):
     }
 
 
+def test_the_mix_follows_the_weights_in_token_ids(spark, tmp_path):
+    # A word of the made-up second language takes about twice as many ids as an English one.
+    accents = str.maketrans("abcfgh", "äßçøğħ")
+    docs = [(n, prose(n, 40), "en", None, None) for n in range(2000)]
+    docs += [(n, prose(n, 40, "de").translate(accents), "de", None, None) for n in range(-2000, 0)]
+    folder = write_corpus(spark, tmp_path, docs, [(n, 1, 0) for n in range(-200, 200)])
+    mixed = corpus_pipeline.mix_domains(spark, spark.createDataFrame(docs, DOCUMENTS), folder)
+    encoded = corpus_pipeline.encode_documents(spark, mixed, folder)
+    n_ids = dict(encoded.groupBy("lang").sum("n_tokens").collect())
+    assert n_ids["en"] / sum(n_ids.values()) == pytest.approx(0.6, abs=0.02)
+
+
 @pytest.mark.parametrize(("position", "n_kept"), [(0, 0), (1, 3), (2, 3), (3, 0), (4, 3)])
 def test_a_stage_takes_rows_of_nulls(spark, planted, position, n_kept):
     docs = spark.createDataFrame([[None] * 5, [1, *[None] * 4], [2, "", "", "", 0]], DOCUMENTS)
