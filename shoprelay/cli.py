@@ -44,6 +44,7 @@ _FLAGS = {
     "member_ids": ("--member-ids", {"nargs": "+", "type": int}),
     "item_ids": ("--item-ids", {"nargs": "+", "type": int}),
     "manifest": ("--manifest", {"help": "path of a CSV manifest"}),
+    "journal": ("--journal", {"help": "URI of the folder that a Journaled receiver writes to"}),
     "previous": ("--previous", {"help": "folder of the earlier snapshot"}),
     "destination": ("--destination", {"help": "new folder for the shop's tables"}),
     "ids_per_block": ("--ids-per-block", {"type": int}),

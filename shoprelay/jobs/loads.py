@@ -19,10 +19,11 @@ from shoprelay.plans.orders import synced_orders
 from shoprelay.plans.records import full_records
 from shoprelay.schemas import AMOUNT, MEMBER, ORDER, ORDER_ITEM, POSTS, PRODUCT
 from shoprelay.sinks.audit import write_audit
-from shoprelay.sinks.inserts import InsertLoad
+from shoprelay.sinks.inserts import InsertLoad, latest_plan
+from shoprelay.sinks.journal import DOUBTS, settle_doubts
 from shoprelay.sources.crm_export import exported_rows
 from shoprelay.sources.shop import Source
-from shoprelay.storage.folders import Scratch
+from shoprelay.storage.folders import Scratch, empty_frame
 from shoprelay.storage.tables import Table
 from shoprelay.workspace import StateDir, Workspace
 
@@ -125,6 +126,21 @@ def insert_orders(
     return _insert_changed_orders(workspace, "insert_orders", run, journal, records)
 
 
+def settle_inserts(
+    spark: SparkSession, source: Source, state_dir: StateDir, journal: str
+) -> DataFrame:
+    """Decide by the CRM's export whether the unanswered requests of `insert_orders` arrived.
+
+    The export must have been taken after the load halted, and should hold only the records created
+    since it began: any order in it counts as delivered. Returns the orders that were in doubt.
+    """
+    workspace = Workspace(spark, source, state_dir)
+    if (plan := latest_plan(workspace.inserts)) is None:
+        return empty_frame(spark, DOUBTS)
+    held = exported_rows(workspace.shop.crm_export, ORDER).select(ORDER.key)
+    return settle_doubts(plan, journal, held)
+
+
 def _insert_changed_orders(
     workspace: Workspace, job: str, run: Run, journal: Table, records: Callable[[Scope], DataFrame]
 ) -> DataFrame:
