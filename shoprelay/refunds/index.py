@@ -21,6 +21,8 @@ from shoprelay.storage.folders import Folder, Scratch
 from shoprelay.storage.tables import Marks, SummaryTable
 from shoprelay.streaming.pace import CATCH_UP, Pace, batch_mark
 
+INDEXED = "indexed_item_id"
+
 _LINKS = schema_of(order_item_id=LONG, refund_line_id=LONG)
 _POINTERS = schema_of(refund_line_id=LONG, order_item_id=LONG, meta_id=LONG)
 _STREAM, _NEWEST_ROW = "stream", "newest meta id"
@@ -87,6 +89,26 @@ class RefundIndex:
             meta = meta.where(F.col("meta_id") > newest).unionByName(own)
         self._add(meta, {})
 
+    def drift(self, shop: Shop) -> DataFrame:
+        """Each line whose `order_item_id` in the shop is not its `indexed_item_id`.
+
+        Either is null where there is no link. A row also names the `problem`, and has the highest
+        `meta_id` of both sides. This scans all pointers, and shuffles three numbers for each line.
+        """
+        indexed = self._by_line.read().select(LINE, KEY, "meta_id").toDF(LINE, INDEXED, "seen")
+        both = _latest(refund_pointers(shop.item_meta)).join(indexed, LINE, "full")
+        return both.where(f"NOT {KEY} <=> {INDEXED}").selectExpr(
+            LINE,
+            KEY,
+            INDEXED,
+            f"IF({INDEXED} IS NULL, 'missing', IF({KEY} IS NULL, 'stale', 'moved')) AS problem",
+            "greatest(meta_id, seen) AS meta_id",
+        )
+
+    def mend(self, drift: DataFrame) -> None:
+        """Correct the lines of a written `drift`, as if their newest pointers had been edited."""
+        self._append(drift, {})
+
     @property
     def _newest_meta_id(self) -> int | None:
         return next(map(int, self._by_line.applied(_NEWEST_ROW)), None)
@@ -99,7 +121,13 @@ class RefundIndex:
         newest = max(newest, self._newest_meta_id) if self.exists else newest
         with Scratch(meta.sparkSession) as scratch:
             pointers = scratch.table(refund_pointers(meta))
-            self._by_sale.append(pointers.select(KEY, LINE).dropna().distinct())
-            latest = [F.max_by(KEY, "meta_id").alias(KEY), F.max("meta_id").alias("meta_id")]
-            marks = {**marks, _NEWEST_ROW: [str(newest)]}
-            self._by_line.append(pointers.groupBy(LINE).agg(*latest), marks)
+            self._append(pointers, {**marks, _NEWEST_ROW: [str(newest)]})
+
+    def _append(self, pointers: DataFrame, marks: Marks) -> None:
+        self._by_sale.append(pointers.select(KEY, LINE).dropna().distinct())
+        self._by_line.append(_latest(pointers), marks)
+
+
+def _latest(pointers: DataFrame) -> DataFrame:
+    latest = [F.max_by(KEY, "meta_id").alias(KEY), F.max("meta_id").alias("meta_id")]
+    return pointers.groupBy(LINE).agg(*latest)
