@@ -67,6 +67,13 @@ def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Data
     return _apply(docs, text_or_empty(text), tokenizer_file, pa.schema([*_IDS, *_DECODED]), both)
 
 
+def spellings(definition: dict) -> dict[str, bytes]:
+    """The bytes that each name in a tokenizer's vocabulary stands for."""
+    _check_supported(definition)
+    letters, names = _bytes_by_letter(), definition["model"]["vocab"]
+    return {name: name.translate(letters).encode("latin-1") for name in names}
+
+
 def _apply(
     rows: DataFrame,
     column: Column,
@@ -122,8 +129,7 @@ class Codec:
     """A tokenizer at work on Arrow arrays. Each distinct piece of text is encoded once."""
 
     def __init__(self, definition: dict):
-        letters, model = _bytes_by_letter(), definition["model"]
-        spelt = {name: name.translate(letters).encode("latin-1") for name in model["vocab"]}
+        spelt, model = spellings(definition), definition["model"]
         ids = {spelt[name]: token for name, token in model["vocab"].items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.table = MergeTable(ids, [(spelt[left], spelt[right]) for left, right in pairs])

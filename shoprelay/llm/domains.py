@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprelay.llm.frames import Steps, lasting, text_or_empty
+from shoprelay.llm.frames import Steps, lasting, text_or_empty, with_joined
 from shoprelay.operators.joins import lookup
 
 MAX_EXAMPLES = 5000
@@ -94,14 +94,17 @@ class DomainClassifier:
             return 1 / sum(F.exp(scores[other] - scores[node]) for other in _siblings(node, nodes))
 
         memberships = [math.prod(map(among_siblings, _nodes([name]))) for name in self.domains]
-        given = F.lit(None) if n_tokens is None else F.zeroifnull(n_tokens)
-        texts = docs.select(
-            F.col(key).alias("key"), *_versioned(text), given.cast("long").alias("n_given")
-        )
-        size = F.coalesce("n_given", "n_tokens").alias("n_tokens")
-        return self.signatures.evidence(texts).select(
-            "key", "version", "n_rows", size, F.array(*memberships).alias("memberships")
+        columns = [F.col(key).alias("key"), *_versioned(text)]
+        found = self.signatures.evidence(docs.select(columns)).select(
+            "key", "version", "n_rows", "n_tokens", F.array(*memberships).alias("memberships")
         )
+        if n_tokens is None:
+            return found
+        # Carried beside the features, the count could be computed anew for every one of them.
+        on = {name: F.col(name) for name in ("key", "version")}
+        given = docs.select(*columns, F.zeroifnull(n_tokens).cast("long").alias("n"))
+        given = lasting(given.select(*on, "n")).distinct()
+        return with_joined(found, given, on, lambda match: {"n_tokens": match.n})
 
 
 def fit_domain_classifier(
