@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprelay.llm.bpe import default_tokenizer, encode, round_trip
+from shoprelay.llm.bpe import default_tokenizer, round_trip
 from shoprelay.llm.domains import fit_domain_classifier
 from shoprelay.llm.frames import TABLES, Steps, read_table, text_or_empty
 from shoprelay.llm.jaccard import drop_near_copies
@@ -20,6 +20,7 @@ from shoprelay.llm.line_dedup import dedup_lines
 from shoprelay.llm.mixing import fit_rates
 from shoprelay.llm.quality import fit_references, judge_quality
 from shoprelay.llm.queries import ENGLISH, JUNK, OTHER_LANGUAGES, TOXIC, domain_labels
+from shoprelay.llm.token_counts import estimated_ids
 from shoprelay.session import build_session
 
 COLUMNS = list(TABLES["documents"])
@@ -61,13 +62,13 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The largest sample whose token ids follow `WEIGHTS` without repeating a document.
 
     The domains are learnt from the labelled originals, since earlier stages remove most examples
-    of the unwanted ones. A text without tokens is not sampled, and repeated rows share one draw.
+    of the unwanted ones. Each text's ids are estimated from the vocabulary, so the stage stays in
+    the JVM. A text without tokens is not sampled, and repeated rows share one draw.
     """
     originals = read_table(spark, sf_dir, "documents")
     classifier = fit_domain_classifier(originals, domain_labels(spark, sf_dir), list(WEIGHTS))
     docs = docs.select(COLUMNS)
-    encoded = encode(docs, default_tokenizer())
-    posteriors = classifier.posteriors(encoded, n_tokens=F.size("token_ids"))
+    posteriors = classifier.posteriors(docs, n_tokens=estimated_ids(default_tokenizer()))
     return fit_rates(posteriors, WEIGHTS, max_rate=1.0).apply(docs)
 
 
