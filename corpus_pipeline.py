@@ -18,7 +18,7 @@ from shoprelay.llm.frames import TABLES, Steps, read_table, text_or_empty
 from shoprelay.llm.jaccard import drop_near_copies
 from shoprelay.llm.line_dedup import dedup_lines
 from shoprelay.llm.mixing import fit_rates
-from shoprelay.llm.quality import fit_references, judge_quality
+from shoprelay.llm.quality import Rules, fit_references, judge_quality
 from shoprelay.llm.queries import ENGLISH, JUNK, OTHER_LANGUAGES, TOXIC, domain_labels
 from shoprelay.llm.token_counts import estimated_ids
 from shoprelay.session import build_session
@@ -38,14 +38,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents less the lines that an earlier one has; those left without a word go.
+    """The documents less the lines that an earlier one has.
 
-    A text that had no word to begin with, null included, passes unchanged. Rows with equal id and
-    text count as one document, and all pass with the same result.
+    One that the cuts leave with fewer words than the quality rules ask for goes. A text that loses
+    no line, null included, passes unchanged. Rows with equal id and text count as one document, and
+    all pass with the same result.
     """
     cut = dedup_lines(docs.select(COLUMNS))
     is_untouched = F.col("n_exact_lines") + F.col("n_near_lines") == 0
-    left = cut.where(is_untouched | F.col("text").rlike(r"\S"))
+    is_long_enough = F.col("text").rlike(rf"^(?:\s*+\S++){{{Rules.min_words}}}")
+    left = cut.where(is_untouched | is_long_enough)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
