@@ -5,7 +5,7 @@ import corpus_pipeline
 from shoprelay.llm.bpe import default_tokenizer
 from shoprelay.llm.frames import Steps
 from tests.helpers import by_key
-from tests.llm.corpora import DOCUMENTS, prose, with_clutter
+from tests.llm.corpora import DOCUMENTS, documents, prose, with_clutter
 
 LABELS = "doc_id long, quality int, toxic int"
 BANNER = "Welcome to the pages of this made up site, dear"
@@ -58,6 +58,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, planted):
     }
 
 
+def test_a_document_that_is_cut_below_the_quality_minimum_goes(spark):
+    texts = [BANNER, f"{BANNER}\n {prose(1, 19)} ", f"{BANNER}\n {prose(2, 20)}", prose(3, 5)]
+    cut = corpus_pipeline.cut_repeated_lines(spark, documents(spark, texts), "unused")
+    assert by_key(cut, "doc_id", "text") == {0: BANNER, 2: f" {prose(2, 20)}", 3: texts[3]}
+
+
 def test_the_mix_follows_the_weights_in_token_ids(spark, tmp_path):
     # A word of the made-up second language takes about twice as many ids as an English one.
     accents = str.maketrans("abcfgh", "äßçøğħ")
