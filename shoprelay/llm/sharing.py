@@ -5,6 +5,10 @@ several times as much, and through a butterfly of shuffles. A group's address ha
 shuffle, and each shuffle sets one digit to that of the hash. So a group gets its blocks from a
 bounded number of others, blocks stay large in a corpus of any size, and a hash that occurs
 everywhere is cut down to two occurrences before every shuffle.
+
+A document's hashes end up in many groups, the more the larger the corpus, and each group knows only
+its part of the count. The parts, at most one for each shared hash, go back in blocks through a
+second butterfly, addressed by owner and added up at every level. Only the sums become rows.
 """
 
 from __future__ import annotations
@@ -21,14 +25,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoprelay.llm.batches import as_binaries, slices
+from shoprelay.llm.batches import as_binaries, scrambled, slices
 
 # The hashes of about this much text meet in one group.
 _TEXT_BYTES_PER_GROUP = 8 << 20
 # A slice or group is cut into at most this many blocks. Two shuffles then serve 128 TB of text.
 _MAX_FAN = 4096
+# A group has far fewer counts than hashes, so it takes fewer blocks to keep those large.
+_MAX_FAN_BACK = 64
 
 _BLOCKS = "address long, hashes binary, owners binary, surplus binary"
+_TALLIES = "address long, owners binary, counts binary"
 
 type Hasher = Callable[[pa.StringArray], list[np.ndarray]]
 
@@ -40,10 +47,10 @@ def count_shared(texts: DataFrame, hasher: Hasher) -> DataFrame:
     shuffle, and any that then collide make an owner seem to share more than it does, never less.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    butterfly = _Butterfly.with_groups(text_bytes // _TEXT_BYTES_PER_GROUP + 1)
-    *_, arrived = butterfly.blocks_by_level(texts, hasher)
-    counts = arrived.groupBy("address").applyInArrow(_count, "owner long, n long")
-    return counts.groupBy("owner").agg(F.sum("n").alias("n_shared"))
+    n_groups = text_bytes // _TEXT_BYTES_PER_GROUP + 1
+    *_, arrived = _Butterfly.with_groups(n_groups).blocks_by_level(texts, hasher)
+    *_, returned = _Butterfly.with_groups(n_groups, _MAX_FAN_BACK).tallies_by_level(arrived)
+    return returned.groupBy("address").applyInArrow(_totals, "owner long, n_shared long")
 
 
 @dataclass(frozen=True)
@@ -56,12 +63,8 @@ class _Occurrences:
 
     @classmethod
     def unpack(cls, blocks: pa.Table, hash_type: str) -> _Occurrences:
-        steps = blocks["owners"].to_pylist()
-        return cls(
-            np.frombuffer(b"".join(blocks["hashes"].to_pylist()), hash_type),
-            np.concatenate([np.frombuffer(block, np.int64).cumsum() for block in steps]),
-            np.frombuffer(b"".join(blocks["surplus"].to_pylist()), np.int64),
-        )
+        hashes = _numbers(blocks["hashes"], hash_type)
+        return cls(hashes, _from_differences(blocks["owners"]), _numbers(blocks["surplus"]))
 
     def ordered(self) -> _Occurrences:
         """By owner, so that a repeated task sends the same blocks however its own arrived."""
@@ -78,6 +81,28 @@ class _Occurrences:
         return _Occurrences(self.hashes[is_needed], self.owners[is_needed], surplus)
 
 
+@dataclass(frozen=True)
+class _Tally:
+    """Distinct `owners`, ascending, with the `counts` of their shared hashes known so far."""
+
+    owners: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of_hashes(cls, blocks: pa.Table) -> _Tally:
+        found = _Occurrences.unpack(blocks, "<u4")
+        _, which, counts = np.unique(found.hashes, return_inverse=True, return_counts=True)
+        sharers = np.concatenate([found.owners[counts[which] > 1], found.surplus])
+        return cls(*np.unique(sharers, return_counts=True))
+
+    @classmethod
+    def of_tallies(cls, blocks: pa.Table) -> _Tally:
+        owners, which = np.unique(_from_differences(blocks["owners"]), return_inverse=True)
+        counts = np.zeros(len(owners), np.int64)
+        np.add.at(counts, which, _numbers(blocks["counts"]))
+        return cls(owners, counts)
+
+
 @dataclass(frozen=True)
 class _Butterfly:
     """Groups whose addresses have `n_levels` digits in base `fan`."""
@@ -86,9 +111,10 @@ class _Butterfly:
     n_levels: int
 
     @classmethod
-    def with_groups(cls, n_groups: int) -> _Butterfly:
-        n_levels = next(n for n in count(1) if _MAX_FAN**n >= n_groups)
-        return cls(min(math.ceil(n_groups ** (1 / n_levels)), _MAX_FAN), n_levels)
+    def with_groups(cls, n_groups: int, max_fan: int | None = None) -> _Butterfly:
+        max_fan = max_fan or _MAX_FAN
+        n_levels = next(n for n in count(1) if max_fan**n >= n_groups)
+        return cls(min(math.ceil(n_groups ** (1 / n_levels)), max_fan), n_levels)
 
     def blocks_by_level(self, texts: DataFrame, hasher: Hasher) -> Iterator[DataFrame]:
         """The blocks that enter each shuffle."""
@@ -98,6 +124,13 @@ class _Butterfly:
             blocks = blocks.groupBy("address").applyInArrow(self._relay(level), _BLOCKS)
             yield blocks
 
+    def tallies_by_level(self, arrived: DataFrame) -> Iterator[DataFrame]:
+        """The blocks of counts that enter each shuffle, once all hashes have `arrived`."""
+        blocks = arrived
+        for level in range(self.n_levels):
+            blocks = blocks.groupBy("address").applyInArrow(self._send_back(level), _TALLIES)
+            yield blocks
+
     def _start(self, hasher: Hasher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         address = TaskContext.get().partitionId() * self.fan % self.fan**self.n_levels
         for part in (part for batch in batches for part in slices(batch)):
@@ -112,33 +145,69 @@ class _Butterfly:
 
         return relay
 
+    def _send_back(self, level: int) -> Callable[[pa.Table], pa.Table]:
+        def send_back(blocks: pa.Table) -> pa.Table:
+            tally = _Tally.of_tallies(blocks) if level else _Tally.of_hashes(blocks)
+            # The butterfly that brought the hashes may have more addresses than this one.
+            address = blocks["address"][0].as_py() % self.fan**self.n_levels
+            # One mixing would leave owners that differ only in their high bits in few groups.
+            order, starts = self._deal(scrambled(scrambled(tally.owners.view(np.uint64))), level)
+            tallies = {
+                "address": self._targets(address, level),
+                "owners": _as_differences(tally.owners[order], starts),
+                "counts": as_binaries(tally.counts[order], starts),
+            }
+            return pa.table(tallies).filter(np.diff(starts, append=len(order)) > 0)
+
+        return send_back
+
     def _pack(self, found: _Occurrences, address: int, level: int) -> pa.RecordBatch:
-        """A block for each value of the level's digit, with owners as differences, which compress.
+        """A block for each value of the level's digit.
 
         The surplus is dealt evenly over all blocks, so that copies burden no single group.
         """
-        found, place, values = found.reduced(), self.fan**level, np.arange(self.fan)
-        digits = ((found.hashes >> 32) // place % self.fan).astype(np.min_scalar_type(self.fan))
-        order = np.argsort(digits, kind="stable")
-        hashes, owners = found.hashes[order], found.owners[order]
-        starts = np.searchsorted(digits[order], values.astype(digits.dtype))
-        has_hashes = np.diff(starts, append=len(hashes)) > 0
-        differences = np.diff(owners, prepend=0)
-        differences[starts[has_hashes]] = owners[starts[has_hashes]]
-        shares = values * len(found.surplus) // self.fan
+        found = found.reduced()
+        order, starts = self._deal(found.hashes, level)
+        shares = np.arange(self.fan) * len(found.surplus) // self.fan
         hash_type = "<u4" if level == self.n_levels - 1 else "<u8"
         blocks = {
-            "address": address + (values - address // place % self.fan) * place,
-            "hashes": as_binaries(hashes.astype(hash_type), starts),
-            "owners": as_binaries(differences, starts),
+            "address": self._targets(address, level),
+            "hashes": as_binaries(found.hashes[order].astype(hash_type), starts),
+            "owners": _as_differences(found.owners[order], starts),
             "surplus": as_binaries(found.surplus, shares),
         }
+        has_hashes = np.diff(starts, append=len(order)) > 0
         has_surplus = np.diff(shares, append=len(found.surplus)) > 0
         return pa.record_batch(blocks).filter(has_hashes | has_surplus)
 
+    def _deal(self, hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The stable order of the hashes by the level's digit, and where each value starts."""
+        digits = (hashes >> 32) // self.fan**level % self.fan
+        digits = digits.astype(np.min_scalar_type(self.fan))
+        order = np.argsort(digits, kind="stable")
+        return order, np.searchsorted(digits[order], np.arange(self.fan, dtype=digits.dtype))
+
+    def _targets(self, address: int, level: int) -> np.ndarray:
+        """The address with the level's digit set to each of its values."""
+        place = self.fan**level
+        return address + (np.arange(self.fan) - address // place % self.fan) * place
+
+
+def _totals(blocks: pa.Table) -> pa.Table:
+    tally = _Tally.of_tallies(blocks)
+    return pa.table({"owner": tally.owners, "n_shared": tally.counts})
+
+
+def _as_differences(owners: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """Blocks that hold their first owner and then the steps to each next one, which compress."""
+    differences, firsts = np.diff(owners, prepend=0), starts[starts < len(owners)]
+    differences[firsts] = owners[firsts]
+    return as_binaries(differences, starts)
+
+
+def _from_differences(blocks: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(block, np.int64).cumsum() for block in blocks.to_pylist()])
+
 
-def _count(blocks: pa.Table) -> pa.Table:
-    found = _Occurrences.unpack(blocks, "<u4")
-    _, which, counts = np.unique(found.hashes, return_inverse=True, return_counts=True)
-    sharers = np.concatenate([found.owners[counts[which] > 1], found.surplus])
-    return pa.table(list(np.unique(sharers, return_counts=True)), ["owner", "n"])
+def _numbers(blocks: pa.ChunkedArray, kind: str = "int64") -> np.ndarray:
+    return np.frombuffer(b"".join(blocks.to_pylist()), kind)

@@ -2,11 +2,12 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from shoprelay.llm import sharing
 from shoprelay.llm.shingles import _hashed
-from tests.helpers import by_key
+from tests.helpers import by_key, rows
 
 WORDS = partial(_hashed, width=1)
 
@@ -38,3 +39,53 @@ def test_a_hash_in_every_slice_makes_no_group_grow_with_the_corpus(spark, monkey
             n_held = F.sum(F.length("owners") + F.length("surplus")) / 8
             groups = blocks.groupBy("address").agg(F.count("*"), n_held).collect()
             assert all(n_blocks <= 4 and n <= 500 for _, n_blocks, n in groups)
+
+
+def twins(spark, n_texts, owner="id"):
+    """Texts of a hundred words and 999 bytes. Each shares all its words with one other."""
+    words = "transform(sequence(100, 199), n -> concat(100000 + id DIV 2, n))"
+    texts = spark.range(0, n_texts, 1, 2)
+    return texts.selectExpr(f"{owner} AS owner", f"array_join({words}, ' ') AS text")
+
+
+def test_the_rows_that_groups_make_grow_no_faster_than_the_corpus(spark, monkeypatch):
+    apply, made = GroupedData.applyInArrow, []
+
+    def noted(*arguments):
+        made.append(apply(*arguments))
+        return made[-1]
+
+    def n_rows_made(n_texts):
+        made.clear()
+        counts = sharing.count_shared(twins(spark, n_texts), WORDS)
+        assert rows(counts) == [(owner, 100) for owner in range(n_texts)]
+        return sum(frame.count() for frame in made)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", noted)
+    monkeypatch.setattr(sharing, "_TEXT_BYTES_PER_GROUP", 250_000)
+    assert n_rows_made(5000) < 6 * n_rows_made(1000)
+
+
+def test_an_owner_of_half_the_texts_makes_no_group_grow_on_the_way_back(spark):
+    for n_groups in (4, 64):
+        texts = twins(spark, 40 * n_groups, owner="if(id % 2 = 0, 0, shiftleft(id, 44))")
+        *_, arrived = sharing._Butterfly.with_groups(n_groups).blocks_by_level(texts, WORDS)
+        for tallies in sharing._Butterfly.with_groups(n_groups, 4).tallies_by_level(arrived):
+            n_held = F.sum(F.length("counts")) / 8
+            groups = tallies.groupBy("address").agg(F.count("*"), n_held).collect()
+            assert all(n_blocks <= 4 and n <= 2000 for _, n_blocks, n in groups)
+
+
+@pytest.mark.parametrize("max_fan", [2, 5, 64])
+def test_each_owner_gets_one_sum_after_any_number_of_shuffles_back(spark, monkeypatch, max_fan):
+    monkeypatch.setattr(sharing, "_TEXT_BYTES_PER_GROUP", 9000)
+    monkeypatch.setattr(sharing, "_MAX_FAN", 3)
+    monkeypatch.setattr(sharing, "_MAX_FAN_BACK", max_fan)
+    ends = [(-(2**63), "low both"), (2**63 - 1, "high both"), (77, "alone")]
+    texts = twins(spark, 100, owner="id % 20 - 10").union(spark.createDataFrame(ends))
+    assert rows(sharing.count_shared(texts, WORDS)) == [
+        (-(2**63), 1),
+        *[(owner, 500) for owner in range(-10, 10)],
+        (2**63 - 1, 1),
+    ]
+    assert sharing.count_shared(texts.where("owner = 77"), WORDS).isEmpty()
