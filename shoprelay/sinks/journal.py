@@ -111,6 +111,8 @@ class _Notes:
         self._system, root = FileSystem.from_uri(folder)
         self._folder = f"{root}/{load_id}/{chunk_number}"
         self._chunk_number = chunk_number
+        # Listing a missing folder fails if another attempt makes it at that very moment.
+        self._system.create_dir(self._folder)
 
     def read(self) -> list[dict]:
         notes = []
@@ -126,7 +128,6 @@ class _Notes:
     def add(self, step: int, state: str, **more: object) -> None:
         note = {"chunk_number": self._chunk_number, "step": step, "state": state, **more}
         name = f"{step}-{state}-{uuid.uuid4().hex}"
-        self._system.create_dir(self._folder)
         with self._system.open_output_stream(f"{self._folder}/.{name}") as stream:
             stream.write(json.dumps(note).encode())
         self._system.move(f"{self._folder}/.{name}", f"{self._folder}/{name}.json")

@@ -1,8 +1,10 @@
 """Inserts at a receiver that simply appends every request, however its senders die."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from shoprelay import schemas as S
 from shoprelay.config import Run
@@ -89,6 +91,26 @@ def test_of_simultaneous_attempts_at_most_one_sends(crm, journal):
     assert len(sent) == len(set(sent))
 
 
+def test_another_attempt_may_make_the_folder_during_a_listing(crm, journal, monkeypatch):
+    class Overtaken(LocalFileSystem):
+        """Fails as pyarrow does if a folder appears just after it was found missing."""
+
+        @classmethod
+        def from_uri(cls, uri):
+            return cls(), LocalFileSystem.from_uri(uri)[1]
+
+        def get_file_info(self, selector):
+            if not Path(selector.base_dir).exists():
+                self.create_dir(selector.base_dir)
+                raise FileNotFoundError(selector.base_dir)
+            return super().get_file_info(selector)
+
+    monkeypatch.setattr("shoprelay.sinks.journal.FileSystem", Overtaken)
+    chunk = Chunk("load-1", Descriptor("order", None), "order_number\n7\n")
+    assert Journaled(crm.noted(), journal)(chunk) == Reply()
+    assert crm.take_numbers() == [1]
+
+
 def test_an_export_settles_a_chunk_that_was_taken_in_part(spark, shop, state, crm, journal):
     for key in range(1, 6):
         source = shop.order(key).change(S.POSTS, key).write()
