@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shoprelay.llm import sharing
 from shoprelay.llm.bpe import default_tokenizer
 from shoprelay.llm.frames import Steps
 from tests.helpers import by_key
@@ -64,6 +66,24 @@ def test_a_document_that_is_cut_below_the_quality_minimum_goes(spark):
     assert by_key(cut, "doc_id", "text") == {0: BANNER, 2: f" {prose(2, 20)}", 3: texts[3]}
 
 
+def test_near_copies_are_found_without_a_row_per_document_and_group(spark, tmp_path, monkeypatch):
+    apply, n_made = GroupedData.applyInArrow, []
+
+    def counted(*arguments):
+        made = apply(*arguments)
+        n_made.append(made.count())
+        return made
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    monkeypatch.setattr(sharing, "_TEXT_BYTES_PER_GROUP", 10_000)
+    docs = [(n, f"{prose(n // 2, 100)} {n}", "en", None, None) for n in range(200)]
+    folder = write_corpus(spark, tmp_path, docs, [])
+    stored = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, stored, folder)
+    assert by_key(kept, "doc_id", "text") == dict(doc[:2] for doc in docs[::2])
+    assert max(n_made) <= len(docs)
+
+
 def test_the_mix_follows_the_weights_in_token_ids(spark, tmp_path):
     # A word of the made-up second language takes about twice as many ids as an English one.
     accents = str.maketrans("abcfgh", "äßçøğħ")
