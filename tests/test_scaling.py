@@ -147,7 +147,9 @@ def test_the_work_for_ten_changes_does_not_grow_with_the_shop(spark, sample, mon
     work, write = [], Scratch.table
 
     def counting(scratch, frame):
-        work[-1] += frame.count() + sum(executed(frame)[1])
+        # Count every planned shuffle: Spark skips one if a small side happens to finish first.
+        with settings(spark, NO_BROADCAST):
+            work[-1] += frame.count() + sum(executed(frame)[1])
         return write(scratch, frame)
 
     monkeypatch.setattr(Scratch, "table", counting)
