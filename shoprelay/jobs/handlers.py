@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from shoprelay import schemas
 from shoprelay.config import RefundRule, Run, Site, StockRule
-from shoprelay.operators.changes import routed_keys
-from shoprelay.operators.joins import ByKey, Scope, fits_broadcast
+from shoprelay.jobs.changed_keys import ChangedKeys
+from shoprelay.operators.joins import ByKey, Scope
 from shoprelay.operators.merge import Load
 from shoprelay.operators.sets import union_all
 from shoprelay.plans import refunds
@@ -29,34 +28,28 @@ from shoprelay.storage.folders import Scratch
 
 @dataclass(frozen=True)
 class Work:
-    """What a handler is given: log rows by table, and the stored records for some keys."""
+    """What a handler is given: changed keys by table, and the stored records for some keys."""
 
     kind: schemas.CrmObject
     shop: Shop
     run: Run
-    changes: Mapping[str, DataFrame]
+    changes: Mapping[str, ChangedKeys]
     stored_for: Callable[[DataFrame], DataFrame]
     scratch: Scratch
     refund_ledger: RefundLedger
     refund_index: RefundIndex | None = None
 
-    @cached_property
+    @property
     def keys(self) -> dict[str, DataFrame]:
-        """The `routed_keys` of each table.
-
-        Those of a large batch are written down. They are then compacted only once, and whether
-        they may be broadcast is judged by their real size, however often a hot key was logged.
-        """
-        routes, keys = self.run.site.routes_to(self.kind.name), {}
-        for table, changes in self.changes.items():
-            routed = routed_keys(changes, [route for route in routes if route.table == table])
-            keys[table] = routed if fits_broadcast(changes) else self.scratch.table(routed)
-        return keys
+        """The `routed_keys` of each table that the object takes."""
+        return {table: keys.rows(self.kind.name) for table, keys in self.changes.items()}
 
     def scope(self, *tables: str) -> Scope:
         """The changed ids of the given tables, or of all."""
-        frames = [self.keys[table].select("id") for table in tables or self.changes]
-        return Scope(union_all(frames).distinct() if len(frames) > 1 else frames[0], self.scratch)
+        scopes = [self.changes[table].scope(self.kind.name) for table in tables or self.changes]
+        if len(scopes) == 1:
+            return scopes[0]
+        return Scope(union_all(scope.keys for scope in scopes).distinct(), self.scratch)
 
 
 Handler = Callable[[Work], list[Load]]
@@ -78,19 +71,19 @@ def load_members(work: Work) -> list[Load]:
         scope = posts.derive(members)
     else:
         scope = work.scope()
-    return [Load(member_records(work.shop, work.run, scope), keys=scope.keys)]
+    return [Load.within(scope, member_records(work.shop, work.run, scope))]
 
 
 def load_orders(work: Work) -> list[Load]:
     """Changed orders."""
     scope = work.scope()
-    return [Load(order_records(work.shop, work.run, scope), keys=scope.keys)]
+    return [Load.within(scope, order_records(work.shop, work.run, scope))]
 
 
 def load_teachers(work: Work) -> list[Load]:
     """Changed teachers."""
     scope = work.scope()
-    return [Load(teacher_records(work.shop, work.run, scope), keys=scope.keys)]
+    return [Load.within(scope, teacher_records(work.shop, work.run, scope))]
 
 
 def load_products(work: Work) -> list[Load]:
@@ -102,13 +95,13 @@ def load_products(work: Work) -> list[Load]:
         StockRule.ALWAYS: "true",
     }[site.stock_rule]
     batch = work.keys[schemas.POSTS].selectExpr("id", f"{sends_stock} AS sends_stock")
-    scope = Scope(batch.select("id"), work.scratch)
+    scope = work.scope(schemas.POSTS)
     records = product_records(work.shop, work.run, scope)
     records = records.join(batch.withColumnRenamed("id", key), key)
     if site.inherit_within_batch:
         records = inherit_within(records, batch, "sends_stock")
     if site.stock_rule is StockRule.ALWAYS:
-        return [Load(records.drop("sends_stock"), keys=scope.keys)]
+        return [Load.within(scope, records.drop("sends_stock"))]
     records = work.scratch.table(records)
     parts = records.where("sends_stock"), records.where("NOT sends_stock").drop("available_stock")
     return [Load(part.drop("sends_stock"), keys=part.select(key)) for part in parts]
@@ -131,13 +124,13 @@ def load_order_items(work: Work) -> list[Load]:
             ]
         case RefundRule.NONE:
             scope = work.scope()
-            return [Load(plain_item_records(work.shop, work.run, scope), keys=scope.keys)]
+            return [Load.within(scope, plain_item_records(work.shop, work.run, scope))]
 
 
 def load_sales_only(work: Work) -> list[Load]:
     """Changed sales lines as they were sold. Stored refund amounts stay."""
     scope = work.scope()
-    return [Load(sales_records(order_lines(work.shop, scope=scope), work.run), keys=scope.keys)]
+    return [Load.within(scope, sales_records(order_lines(work.shop, scope=scope), work.run))]
 
 
 def load_refunds_only(work: Work) -> list[Load]:
@@ -174,7 +167,7 @@ def _item_load(records: DataFrame) -> Load:
 
 
 def _adjustments(lines: DataFrame, work: Work) -> Load:
-    refunded = lines.select("refunded_item_id").dropna()
+    refunded = Scope(scratch=work.scratch).derive(lines.select("refunded_item_id")).keys
     uncounted = work.refund_ledger.uncounted(lines)
     return Load(
         refunds.adjusting_patches(uncounted, work.stored_for(refunded)),

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shoprelay.config import RefundRule, Run
+from shoprelay.jobs.changed_keys import SharedKeys
 from shoprelay.jobs.handlers import HANDLERS, Handler, Work, build_loads
 from shoprelay.operators.sets import union_all
 from shoprelay.schemas import OBJECTS, ORDER_ITEM, CrmObject
@@ -81,12 +82,14 @@ class Sync:
         """Load the queued batches, all objects at once. One that fails does not stop the others."""
         queued, report = self.queue.batches(), SyncReport()
 
-        def attempt(name: str) -> None:
+        def attempt(name: str, shared: SharedKeys) -> None:
             batches = [batch for batch in queued if name in batch.waiting]
             self.workspace.spark.sparkContext.setJobDescription(f"{self.name}: {name}")
             try:
                 with Scratch(self.workspace.spark) as scratch:
-                    report.receipts[name] = self.load_object(OBJECTS[name], batches, scratch)
+                    report.receipts[name] = self.load_object(
+                        OBJECTS[name], batches, scratch, shared=shared
+                    )
                 report.batches[name] = [batch.name for batch in batches]
                 logger.info("%s is up to date with %d new batches", name, len(batches))
             except Exception as error:
@@ -94,7 +97,9 @@ class Sync:
                 report.errors[name] = error
 
         names = objects or self.run.site.objects
-        in_parallel(self.workspace.spark, [partial(attempt, name) for name in names])
+        with Scratch(self.workspace.spark) as common:
+            shared = SharedKeys(self.run.site, common)
+            in_parallel(self.workspace.spark, [partial(attempt, name, shared) for name in names])
         return report
 
     def acknowledge(self, report: SyncReport) -> None:
@@ -103,27 +108,35 @@ class Sync:
         self.workspace.acknowledge(report.batches, errors)
 
     def load_object(
-        self, kind: CrmObject, batches: Sequence[Batch], scratch: Scratch, keep_sent: bool = False
+        self,
+        kind: CrmObject,
+        batches: Sequence[Batch],
+        scratch: Scratch,
+        keep_sent: bool = False,
+        shared: SharedKeys | None = None,
     ) -> Receipt:
-        """Build and upsert one object's records for those batches that its target still lacks."""
+        """Build and upsert one object's records for those batches that its target still lacks.
+
+        Objects with the same `shared` keys compact the changes that they have in common only once.
+        """
         workspace, target = self.workspace, self.workspace.target(kind)
         unapplied, names = workspace.unapplied(kind), {batch.name for batch in batches}
         fresh = [batch for batch in unapplied if batch.name in names]
         routed = {route.table for route in self.run.site.routes_to(kind.name)}
-        changes = {
-            table: self.queue.read([batch.name for batch in fresh if batch.table == table])
-            for table in sorted(routed & {batch.table for batch in fresh})
-        }
+        shared, changes, keys = shared or SharedKeys(self.run.site, scratch), {}, {}
+        for table in sorted(routed & {batch.table for batch in fresh}):
+            due = [batch.name for batch in fresh if batch.table == table]
+            changes[table] = workspace.uncovered(kind, self.queue.read(due))
+            keys[table] = shared.of(changes[table], table, origin=due + workspace.covers(kind))
         if not changes:
             return Receipt(target)
 
-        changes = {table: workspace.uncovered(kind, rows) for table, rows in changes.items()}
         marks = {self.name: workspace.applied(kind) + [batch.name for batch in fresh]}
         if fresh == unapplied:
             marks |= workspace.cover(None)
         shop = self._shop_for(kind, changes)
         refunds = workspace.refund_ledger, workspace.refund_index
-        work = Work(kind, shop, self.run, changes, target.read_for, scratch, *refunds)
+        work = Work(kind, shop, self.run, keys, target.read_for, scratch, *refunds)
         loads = build_loads(self.handlers[kind.name], work)
         return target.upsert(*loads, delivery=self.run.delivery, marks=marks, keep_sent=keep_sent)
 

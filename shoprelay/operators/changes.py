@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,18 +42,21 @@ def routed_keys(changes: DataFrame, routes: Sequence[Route]) -> DataFrame:
 
     Unlike `compact` this keeps flags rather than text, so Spark can aggregate without sorting.
     """
+    operations = {INSERT, *(route.operation for route in routes if route.operation)}
+    firsts = [
+        F.min_by(F.col("operation") == operation, "trigger_id").alias(_first_is(operation))
+        for operation in sorted(operations)
+    ]
+    any_is_insert = F.bool_or(F.col("operation") == INSERT).alias("any_is_insert")
+    return taken_by(changes.groupBy("id").agg(*firsts, any_is_insert), routes)
 
-    def first_is_among(*operations: str) -> Column:
-        return F.min_by(F.col("operation").isin(*operations), "trigger_id")
 
-    operations = {route.operation for route in routes}
-    taken = F.lit(True) if None in operations else first_is_among(*sorted(operations))
-    keys = changes.groupBy("id").agg(
-        taken.alias("taken"),
-        first_is_among(INSERT).alias("first_is_insert"),
-        F.bool_or(F.col("operation") == INSERT).alias("any_is_insert"),
-    )
-    return keys.where("taken").drop("taken")
+def taken_by(keys: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """The `routed_keys` that are left if only some of their routes count."""
+    if any(route.operation is None for route in routes):
+        return keys
+    flags = (F.col(_first_is(route.operation)) for route in routes)
+    return keys.where(reduce(or_, flags, F.lit(False)))
 
 
 def with_handlers(compacted: DataFrame, routes: Sequence[Route]) -> DataFrame:
@@ -79,3 +84,7 @@ def numbered(changes: DataFrame, first_id: int, rows_per_task: int = 2_000_000)
     lanes = changes.count() // rows_per_task + 1
     trigger_id = position_in_partition() * lanes + F.spark_partition_id() + first_id
     return changes.repartition(lanes).select(trigger_id.alias("trigger_id"), "*")
+
+
+def _first_is(operation: str) -> str:
+    return f"first_is_{operation.lower()}"

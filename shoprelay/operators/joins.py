@@ -7,6 +7,7 @@ bounded by construction.
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +58,22 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
 
 
+def is_cheap(rows: DataFrame) -> bool:
+    """Whether both the rows and all that they are computed from are small enough to broadcast."""
+    return fits_broadcast(rows) and input_bytes(rows) <= broadcast_threshold(rows)
+
+
 class Scope:
-    """The keys that a plan is limited to: one column of distinct ids, or None for all rows."""
+    """The keys that a plan is limited to: one column of distinct ids, or None for all rows.
+
+    Plans may share a scope, also across threads. Its ranges are then worked out only once.
+    """
 
     def __init__(self, keys: DataFrame | None = None, scratch: Scratch | None = None):
         self.keys = keys
         self.scratch = scratch
+        self._known_ranges: IdRanges | None = None
+        self._lock = Lock()
 
     def limit(self, rows: DataFrame, column: str) -> DataFrame:
         """Exactly the rows whose column is in scope."""
@@ -106,10 +117,10 @@ class Scope:
         """The scope of exactly the given ids, which were computed from this scope.
 
         Spark takes keys that come out of a large table to be large. Writing them down shows their
-        real size.
+        real size, and spares reading that table again for each use of them.
         """
         keys = keys.dropna().distinct()
-        if self.scratch and not fits_broadcast(keys):
+        if self.scratch and not is_cheap(keys):
             keys = self.scratch.table(keys)
         return Scope(keys, self.scratch)
 
@@ -128,9 +139,11 @@ class Scope:
     def _can_thin(self, rows: DataFrame) -> bool:
         return self.keys is not None and not fits_broadcast(rows)
 
-    @cached_property
+    @property
     def _ranges(self) -> IdRanges:
-        return IdRanges.of(self.keys)
+        with self._lock:
+            self._known_ranges = self._known_ranges or IdRanges.of(self.keys)
+            return self._known_ranges
 
     @cached_property
     def _is_small(self) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoprelay.operators.joins import lookup
+from shoprelay.operators.joins import Scope, lookup
 from shoprelay.operators.sets import union_all
 
 MISSING_KEY = "missing_key"
@@ -27,6 +27,7 @@ class Load:
     the stored value unless `ignore_nulls` is set. `keys` may give the records' keys, or more, from
     a cheaper source, so that costly records are built only once. `rejects` are rows with an
     `error` that could not even be made into records; they are kept with those that fail later.
+    `scope` is that of the `keys`, if the records were built for one.
     """
 
     records: DataFrame
@@ -34,6 +35,12 @@ class Load:
     ignore_nulls: bool = False
     keys: DataFrame | None = None
     rejects: DataFrame | None = None
+    scope: Scope | None = None
+
+    @classmethod
+    def within(cls, scope: Scope, records: DataFrame) -> Load:
+        """A load of records whose keys are all in scope."""
+        return cls(records, keys=scope.keys, scope=scope)
 
     @property
     def columns(self) -> list[str]:

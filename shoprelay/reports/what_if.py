@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shoprelay.config import CORRECTED, DEFAULT_RUN, Run, Site
+from shoprelay.jobs.changed_keys import ChangedKeys
 from shoprelay.jobs.handlers import HANDLERS, Work, build_loads
 from shoprelay.operators.merge import merge
 from shoprelay.operators.sets import conform, differences, union_tagged
@@ -32,7 +33,10 @@ def pending_overwrites(
         stored = conform(workspace.stored(kind), kind.fields)
         tables = {route.table for route in run.site.routes_to(kind.name)}
         due = scratch.table(workspace.due(kind, *tables))
-        changes = {table: due.where(due.table_name == table) for table in sorted(tables)}
+        changes = {
+            table: ChangedKeys(due.where(due.table_name == table), table, run.site, scratch)
+            for table in sorted(tables)
+        }
         ledger = workspace.refund_ledger
         work = Work(kind, workspace.shop, run, changes, lambda _: stored, scratch, ledger)
         synced = merge(stored, build_loads(HANDLERS[kind.name], work), kind.key)

@@ -156,7 +156,7 @@ class Target(KeyedTable):
             for position, load in enumerate(loads):
                 # Built once, so that every step sees the same rows even if the shop moves on.
                 records = scratch.table(load.records.withColumn(key, F.col(key).try_cast(LONG)))
-                load = replace(load, records=records, keys=records.select(key))
+                load = replace(load, records=records, keys=records.select(key), scope=None)
                 load = without(self._faults(load), load)
                 if not delivery:
                     accepted.append(load)
@@ -178,7 +178,8 @@ class Target(KeyedTable):
         keys = touched_keys(loads, self.kind.key)
         # Thinning out the target reads the keys twice, which must not mean building the records.
         are_cheap = all(load.keys is not None for load in loads) or fits_broadcast(keys)
-        stored = self._rows(base.parts, Scope(keys) if are_cheap else EVERYTHING)
+        scope = loads[0].scope if len(loads) == 1 and loads[0].scope else Scope(keys)
+        stored = self._rows(base.parts, scope if are_cheap else EVERYTHING)
         rows = merge(stored, loads, self.kind.key)
         stamps = {"created_in": F.coalesce("created_in", version), "loaded_in": version}
         return self._write(rows.withColumns(stamps), base, sized_by=keys)

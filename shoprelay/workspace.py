@@ -89,9 +89,13 @@ class Workspace:
         names = [] if changes is None else [self.log.queue.add_bitmap(changes)]
         return {self._cover_mark: names}
 
+    def covers(self, kind: CrmObject) -> list[str]:
+        """The bitmaps of the changes that a rebuild of the object covers."""
+        return self._targets[kind.name].applied(self._cover_mark)
+
     def uncovered(self, kind: CrmObject, changes: DataFrame) -> DataFrame:
         """The changes less those that a rebuild of the object covers."""
-        names = self._targets[kind.name].applied(self._cover_mark)
+        names = self.covers(kind)
         return without(changes, "trigger_id", self.log.queue.ids(names)) if names else changes
 
     def acknowledge(
