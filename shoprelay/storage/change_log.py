@@ -158,12 +158,14 @@ class ChangeLog:
         New `baselines` are published in the same step, so no edit is logged twice or never.
         """
         base, spark = self.state, self.root.spark
+        # Lower ids cannot clash with ours, and the source skips them by its statistics or index.
+        in_our_range = self._upstream().where(F.col("trigger_id") >= FIRST_OWN_ID)
         with Scratch(spark) as scratch:
             changes, *last_ids = in_parallel(
                 spark,
                 [
                     partial(scratch.table, changes),
-                    partial(_last_id, self._upstream()),
+                    partial(_last_id, in_our_range),
                     partial(self._last_stored_id, base),
                 ],
             )

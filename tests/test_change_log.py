@@ -15,13 +15,13 @@ from shoprelay.jobs.log_upkeep import (
 from shoprelay.jobs.replay import requeue_members
 from shoprelay.jobs.sync import sync_members
 from shoprelay.operators.capture import VISIBLE_CUSTOMER_EDITS
-from shoprelay.operators.changes import numbered
+from shoprelay.operators.changes import as_changes, numbered
 from shoprelay.sources.shop import open_shop
-from shoprelay.storage.change_log import ChangeLog
+from shoprelay.storage.change_log import FIRST_OWN_ID, ChangeLog
 from shoprelay.storage.versions import Versions
 from shoprelay.storage.work_queue import WorkQueue
 from shoprelay.workspace import Workspace
-from tests.helpers import rows
+from tests.helpers import measured, rows
 from tests.shops import ShopRows
 
 LONG_AGO = datetime.date(2020, 1, 31)
@@ -42,6 +42,25 @@ def test_enqueued_ids_are_unique_and_above_all_earlier_ones(spark, shop, state):
     assert (after[:3], len(after)) == (before, 55)
 
 
+def test_enqueueing_skips_the_shops_ordinary_changes(spark, shop, state, tmp_path):
+    source = shop.change(S.POSTS, *range(5_000)).write()
+    with measured(spark, tmp_path) as work:
+        logged = requeue_members(spark, source, [7], state)
+    assert rows(logged, "trigger_id") == [(FIRST_OWN_ID,)]
+    assert work["rows_read"] < 100
+
+
+@pytest.mark.parametrize(
+    ("taken", "offset"),
+    [([], 0), ([None, -1, FIRST_OWN_ID - 1], 0), ([None, 1, FIRST_OWN_ID, FIRST_OWN_ID], 1)],
+)
+def test_enqueued_ids_start_after_odd_ids_of_the_shop(spark, folder, taken, offset):
+    upstream = spark.createDataFrame([(value,) for value in taken], "trigger_id long")
+    changes = as_changes(spark.range(1), S.POSTS, "UPDATE")
+    logged = ChangeLog(folder, lambda: upstream).enqueue(changes, LONG_AGO)
+    assert rows(logged, "trigger_id") == [(FIRST_OWN_ID + offset,)]
+
+
 def test_a_sync_sees_enqueued_changes_and_the_shops_later_ones(spark, shop, state):
     source = shop.customer(1).customer(2).customer(3).change(S.CUSTOMERS, 1).write()
     sync_members(spark, source, state)
