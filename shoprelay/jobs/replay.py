@@ -66,8 +66,9 @@ def replay_manifest(
     run: Run = DEFAULT_RUN,
 ) -> DataFrame:
     """Log an insert for each order and each item row of a manifest, and return the new log rows."""
-    changes = replay_changes(read_manifest(spark, manifest))
-    return _enqueue(changes, source, state_dir, run)
+    with Scratch(spark) as scratch:
+        changes = replay_changes(read_manifest(spark, manifest), scratch)
+        return _enqueue(changes, source, state_dir, run)
 
 
 def build_replay_manifest(
@@ -91,7 +92,7 @@ def requeue_lost_items(
     """Log inserts for the lost items and their orders directly, for the next sync to pick up."""
     workspace = Workspace(spark, source, state_dir)
     with Scratch(spark) as scratch:
-        changes = replay_changes(scratch.table(lost_items(workspace)))
+        changes = replay_changes(lost_items(workspace), scratch)
         return workspace.log.enqueue(changes, run.date)
 
 
@@ -106,7 +107,7 @@ def replay_and_resync(
     lost = with_attributes(lost_items(workspace), workspace.shop, "is_refund")
     workspace.log = ChangeLog(workspace.root / unique_name("replay"))
     with Scratch(spark) as scratch:
-        workspace.log.enqueue(replay_changes(scratch.table(lost.where("NOT is_refund"))), run.date)
+        workspace.log.enqueue(replay_changes(lost.where("NOT is_refund"), scratch), run.date)
 
     handlers = {ORDER_ITEM.name: load_sales_only}
     sync = Sync("replay_and_resync", workspace, run.only("orders", "order_items"), handlers)
@@ -141,8 +142,13 @@ def lost_items(workspace: Workspace) -> DataFrame:
     return lost.join(orders, "order_id", "left_semi").select("order_id", key)
 
 
-def replay_changes(manifest: DataFrame) -> DataFrame:
-    """An insert for each distinct order and for each item row. Blank cells name nothing."""
+def replay_changes(manifest: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """An insert for each distinct order and for each item row. Blank cells name nothing.
+
+    The ids are written down, or Spark would compute the manifest for orders and again for items.
+    """
+    scratch = scratch or Scratch(manifest.sparkSession)
+    manifest = scratch.table(manifest.select("order_id", "order_item_id"))
     orders = as_changes(manifest.select("order_id").distinct(), POSTS, INSERT)
     items = as_changes(manifest.select("order_item_id"), ITEMS, INSERT)
     return orders.unionByName(items).dropna()
