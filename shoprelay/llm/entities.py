pii_surrogates: shuffle only the texts that may hold personal data

Symptom: Every text was shuffled and sorted to meet its surrogates, although most texts have none.
Evidence: At 0.10 GB the last join wrote 113 of the job's 114 MB of shuffle, while 3,619 of 51,282 texts changed.
Fix: A cheap filter that every text with a mention passes splits the corpus. Only those texts are searched in full and joined; the rest go straight to the output. Nothing new is broadcast or stored.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 640 -> 501 s, shuffle 0.69 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.83 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 3995 -> 3446 s, shuffle 6.98 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 12.31 -> 18.26 GB, longest task 75 -> 28 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 0.6 GB of input CPU 352 -> 317 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.54 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -13,7 +13,8 @@ _NO_LETTER_BEFORE = "(?<![A-Za-z0-9])"
 _NO_LETTER_AFTER, _NO_DIGIT_AFTER = r"(?![A-Za-z0-9])", r"(?!\.?\d)"
 _MAILBOX, _HOST = r"[\p{Lu}\p{Ll}\p{M}\d._%+-]", r"[\p{Lu}\p{Ll}\d-]++"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", "[0-9A-Fa-f]{1,4}"
-_SECRET_LABEL = r"""(?i:api[_-]?key|passw(?:or)?d|secret(?:_key)?|token)["']? *+[:=] *+["']?"""
+_SECRET_NAME = r"""(?i:api[_-]?key|passw(?:or)?d|secret(?:_key)?|token)["']?"""
+_SECRET_LABEL = rf"""{_SECRET_NAME} *+[:=] *+["']?"""
 # A value is all that is quoted, or else runs to the next space, less any closing punctuation. It
 # must have a digit or a symbol, or it could be a word of the sentence.
 _SECRET_VALUE = (
@@ -66,6 +67,22 @@ KINDS = {
     ),
     "han_name": Kind(rf"[{HAN_SURNAMES}]\p{{IsHan}}{{0,2}}{_HAN_TITLE}", tail=_HAN_TITLE),
 }
+# Every mention of the `KINDS` must contain its kind's clue, and every clue must begin with a
+# `_CLUE_START`. Those are rare in prose, so clues are much faster to look for than mentions.
+_CLUES = {
+    "email": rf"@{_HOST}\.",
+    "secret": r"AKIA|[_-][\w-]{20}",
+    "iban": r"\d\d(?: ?[A-Z0-9]{4}){3}",
+    "card": r"\d{4}[ -]?\d{4}",
+    "ipv4": r"\d(?:\.\d{1,3}){3}",
+    "ipv6": f":{_HEXTET}:",
+    "national_id": r"-\d\d-\d{4}",
+    "phone": r"\d{3}[ .-]\d{4}|\+\d",
+    "han_name": _HAN_TITLE,
+}
+# A lookbehind needs a bounded length, so four spaces stand for any label before them.
+_LABEL_CLUE = f"(?=[:=])(?<={_SECRET_NAME} {{0,3}}| {{4}})"
+_CLUE_START = "[0123456789@:=+_A先女小-]"
 # One word of a person's name. Its tail is an ending by which a surname shows gender.
 NAME = Kind(
     NAME_WORD,
@@ -79,6 +96,13 @@ def labelled_secrets(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
+def may_have_mentions(text: Column, names: Column) -> Column:
+    """True for each text that its `mention_pattern` matches, and for some others. Never null."""
+    clues = "|".join(_CLUES[kind] for kind in KINDS)
+    has_clue = text.rlike(f"(?={_CLUE_START})(?:{clues}|{_LABEL_CLUE})")
+    return F.coalesce(has_clue | (F.size(names) > 0), F.lit(False))
+
+
 def mention_pattern(secrets: Column, names: Column) -> Column:
     """The pattern of what may be a mention, for a text with these secrets and names.
 

@@ -12,7 +12,13 @@ import hmac
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprelay.llm.entities import kind_of, labelled_secrets, mention_pattern, trait
+from shoprelay.llm.entities import (
+    kind_of,
+    labelled_secrets,
+    may_have_mentions,
+    mention_pattern,
+    trait,
+)
 from shoprelay.llm.frames import Steps, characters, lasting, let, with_joined
 from shoprelay.llm.names import GIVEN_NAMES, NameLists, full_names, likely_gender, name_words
 from shoprelay.llm.surrogates import draw
@@ -44,10 +50,14 @@ def replace_pii(
     """
     identity = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("version"))
     secrets, names = labelled_secrets(F.col(text)), full_names(F.col(text), given_names)
+    # Only texts that may change are searched in full and shuffled to meet their surrogates.
+    is_suspect = may_have_mentions(F.col(text), names)
+    suspects, clean = docs.where(is_suspect), docs.where(~is_suspect)
 
     # The tables that hold the original values are removed; the one that stays has none of them.
     with Steps(docs.sparkSession) as steps:
-        found = docs.select(identity, text, secrets, names).toDF("doc", "text", "secrets", "names")
+        found = suspects.select(identity, text, secrets, names)
+        found = found.toDF("doc", "text", "secrets", "names")
         matches = F.regexp_extract_all("text", mention_pattern(found.secrets, found.names), 0)
         found = steps.table(found.select("doc", "names", matches.alias("mentions")))
         words = name_words(found.select("doc", F.explode("names").alias("name")), given_names)
@@ -74,7 +84,8 @@ def replace_pii(
             "surrogates": F.coalesce(surrogates, F.array()),
         }
 
-    return with_joined(docs, by_document, {"doc": identity}, results)
+    rewritten = with_joined(suspects, by_document, {"doc": identity}, results)
+    return rewritten.union(clean.withColumn("surrogates", F.array()))
 
 
 def _places(found: DataFrame, words: DataFrame) -> DataFrame:
