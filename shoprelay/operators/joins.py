@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoprelay.operators.thinning import IdBlocks, IdRanges, thin
@@ -124,10 +124,24 @@ class Scope:
             keys = self.scratch.table(keys)
         return Scope(keys, self.scratch)
 
+    def derive_from(self, rows: DataFrame, key: Column | str) -> tuple[DataFrame, Scope]:
+        """Rows in this scope, and the scope of their `key`, for one scan of the rows' tables."""
+        if self.scratch and not is_cheap(rows):
+            rows = self.scratch.table(rows)
+        return rows, self.derive(rows.select(key))
+
     def follow(self, keys: DataFrame, into: DataFrame) -> Scope:
         """The given ids, if they are worth computing to `prefilter` a table; or else all rows."""
         return self.derive(keys) if self.is_worth_following(keys, into) else EVERYTHING
 
+    def follow_from(
+        self, rows: DataFrame, key: Column | str, into: DataFrame
+    ) -> tuple[DataFrame, Scope]:
+        """Like `follow`, for the `key` of rows that the plan goes on to use. Use those returned."""
+        if self.is_worth_following(rows.select(key), into):
+            return self.derive_from(rows, key)
+        return rows, EVERYTHING
+
     def is_worth_following(self, via: DataFrame, into: DataFrame) -> bool:
         """Whether `into` is large, and this scope `is_few_of` the id column `via`."""
         return self._can_thin(into) and self.is_few_of(via)

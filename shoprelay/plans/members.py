@@ -31,7 +31,7 @@ CONTACT_ATTRIBUTES = {
 def member_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFrame:
     """One record for each customer in scope, guests included."""
     customers = scope.limit(shop.around(scope).customers, "customer_id")
-    users = scope.follow(customers.select("user_id"), into=shop.post_meta)
+    customers, users = scope.follow_from(customers, "user_id", into=shop.post_meta)
     accounts = contact_details(shop, users).join(standing(shop, run.site, users), "user_id", "full")
     return (
         lookup(customers, accounts, "user_id")
@@ -66,7 +66,9 @@ def standing(shop: Shop, site: Site, users: Scope = EVERYTHING) -> DataFrame:
     """
     active, membership = gives_plan(site), is_membership()
     posts = users.prefilter(shop.posts.where(active | membership), "post_author")
-    dates = membership_dates(shop, users.follow(posts.select("id"), into=shop.post_meta))
+    posts = posts.select("id", "post_author", "post_parent", "post_status", "post_type")
+    posts, held = users.follow_from(posts, "id", into=shop.post_meta)
+    dates = membership_dates(shop, held)
     newest_active = F.when(active, F.col("id"))
     return (
         posts.join(dates, "id", "left")
@@ -128,7 +130,9 @@ def members_of_posts(shop: Shop, posts: Scope) -> DataFrame:
     """The `customer_id` of everyone who holds a membership among the posts in scope."""
     held = posts.limit(shop.around(posts).posts.where(is_membership()), "id")
     holders = held.selectExpr("post_author AS user_id")
-    customers = posts.follow(holders, into=shop.customers).prefilter(shop.customers, "user_id")
+    users = posts.follow(holders, into=shop.customers)
+    customers = users.prefilter(shop.customers, "user_id")
+    holders = holders if users.keys is None else users.keys
     return restrict(customers, holders, "user_id").select("customer_id")
 
 

@@ -55,7 +55,7 @@ def with_attributes(
 def with_post(items: DataFrame, shop: Shop, scope: Scope = EVERYTHING) -> DataFrame:
     """The items whose order or refund post exists, with its type, status and date."""
     columns = ("id AS order_id", "post_type", "post_status", "post_date")
-    orders = scope.follow(items.select("order_id"), into=shop.posts.selectExpr(*columns))
+    items, orders = scope.follow_from(items, "order_id", into=shop.posts.selectExpr(*columns))
     posts = shop.around(orders).posts.selectExpr(*columns)
     return items.join(orders.prefilter(posts, "order_id"), "order_id")
 

@@ -29,11 +29,10 @@ _READERS = {"user_id": read_id, "order_total": read_amount}
 def order_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFrame:
     """One record for each order in scope that has a listed status. Missing data gives nulls."""
     near, users = shop.around(scope), EVERYTHING
-    orders = with_payment(scope.limit(synced_orders(near, run.site), "id"), shop, scope=scope)
+    posts = synced_orders(near, run.site).select("id", "post_date", "post_excerpt", "order_status")
+    orders = with_payment(scope.limit(posts, "id"), shop, scope=scope)
     if scope.is_worth_following(shop.posts.select("id"), into=shop.customers):
-        buyers = near.post_meta.where(F.col("meta_key") == PAYMENT_KEYS["user_id"])
-        named = scope.prefilter(buyers, "owner_id").select(read_id(F.col("meta_value")).alias("id"))
-        users = scope.derive(named)
+        orders, users = scope.derive_from(orders, "user_id")
     placed = F.col("post_date")
     return (
         lookup(orders, member_of_user(shop, users), "user_id")

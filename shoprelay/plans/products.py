@@ -22,8 +22,8 @@ def product_records(shop: Shop, run: Run, scope: Scope = EVERYTHING) -> DataFram
     Teacher and tags are those of the parent, if there is one; facets are always the post's own.
     """
     posts = scope.limit(product_posts(shop.around(scope)), "id")
+    posts, owners = scope.follow_from(posts, owner_of("id").alias("id"), into=shop.links)
     products = with_facets(with_price(posts, shop, scope), shop, run.site, scope)
-    owners = scope.follow(posts.select(owner_of("id").alias("id")), into=shop.links)
 
     posted = F.col("post_date")
     midnight = F.when(posted.isNotNull(), "00:00:00")
